@@ -91,6 +91,12 @@ def join_within_groups(members: DataFrame, keys: Sequence[str], member: str) ->
     return joined.where("low < high").select(*keys, "low", "high")
 
 
+def gather(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring the distinct rows of each key into one partition, or into several if the key is hot. Reads them twice."""
+    hot = HotKeys(rows, keys, ROWS_PER_TASK)
+    return hot.attach(rows).repartition(shuffle_width(rows.sparkSession), *keys, hot.part_of(*rows.columns)).drop(hot.COLUMN)
+
+
 class HotKeys:
     """The keys of a table that carry more load than one task should get, and the parts each needs.
 

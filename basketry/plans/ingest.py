@@ -46,7 +46,8 @@ def convert_to_blocks(lines: DataFrame, output_root: str) -> DataFrame:
     """
     numbered = stash(number_blocks(lines))
     text = F.when(F.col("follows_break"), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
-    write_files(numbered.select("file_name", F.col("line_no").alias("position"), text.alias("text")), output_root)
+    records = numbered.withColumns({"file_name": _readable_name("file_name"), "position": F.col("line_no"), "text": text})
+    write_files(records, output_root)
     return numbered
 
 
@@ -55,7 +56,7 @@ def restore_files(records: DataFrame, output_root: str) -> None:
 
     Rows with a ``run_id`` go below a folder like ``run_id=17``.
     """
-    name = _readable_name(F.col("file_name"))
+    name = _readable_name("file_name")
     if "run_id" in records.columns:
         name = F.concat(F.format_string("run_id=%d/", "run_id"), name)
     named = records.withColumn("file_name", name)
@@ -66,7 +67,7 @@ def restore_files(records: DataFrame, output_root: str) -> None:
         write_files(named.selectExpr("file_name", "line_no AS position", "line_text AS text"), output_root)
 
 
-def _readable_name(name: Column) -> Column:
-    """Escape what would make Spark skip a file, take it for a glob or try to decompress it."""
-    escaped = F.replace(F.replace(F.url_encode(name), F.lit("%2F"), F.lit("/")), F.lit("*"), F.lit("%2A"))
+def _readable_name(column: str) -> Column:
+    """Escape what would make Spark refuse or skip a file, take it for a glob or try to decompress it."""
+    escaped = F.expr(f"replace(replace(replace(url_encode({column}), '%2F', '/'), '+', ' '), '*', '%2A')")
     return F.regexp_replace(escaped, r"(?i)(?<=\A|/)(?=[._])|(?<=\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\z", "~")

@@ -46,5 +46,10 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose rows multiply afterwards, and which so must not be coalesced by size."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for a shuffle whose rows cause far more work than their size suggests.
+
+    The number differs from the session's own. Otherwise Spark would drop a repartition that follows an
+    aggregation by the same key, and then coalesce that aggregation's partitions by size.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return task_slots(spark) * (default // task_slots(spark) + 1)

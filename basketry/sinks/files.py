@@ -6,28 +6,24 @@ Renames then turn Spark's ``column=value`` folders into the wanted names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import shuffle_width
 from basketry.sources.lines import PIECE_FORMAT
 from basketry.storage.folders import Folder
 
 RECORDS_PER_PIECE = 2_000_000
 
+_RENAMES_AT_ONCE = 8
 
-def write_folders(lines: DataFrame, root: str) -> None:
-    """Write ``folder, line`` rows as part files of ``root/folder``, in no particular order.
 
-    Small folders get one file each, and large ones are spread over as many tasks as their size calls for.
-    """
-    rows = lines.selectExpr("folder AS target", "line").hint("rebalance", "target")
-    with _staged(rows, root) as (destination, targets):
-        for staged, name in targets:
-            destination.publish(staged, name)
+def write_folders(lines: DataFrame, root: str) -> None:
+    """Write ``folder, line`` rows as part files of ``root/folder``, from the partitions that they are in."""
+    _write_and_publish(lines.selectExpr("folder AS target", "line"), root, as_files=False)
 
 
 def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_PER_PIECE) -> None:
@@ -38,22 +34,23 @@ def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_
     """
     piece = F.expr(f"greatest(position - 1, 0) DIV {records_per_piece}")
     target = F.when(piece == 0, F.col("file_name")).otherwise(F.format_string(PIECE_FORMAT, "file_name", piece))
-    ordered = records.withColumn("target", target).repartition("target").sortWithinPartitions("target", "position")
-    with _staged(ordered.select("target", "text"), root) as (destination, targets):
-        for staged, name in targets:
-            (part_file,) = destination.names(staged)
-            destination.publish(f"{staged}/{part_file}", name)
+    gathered = records.withColumn("target", target).repartition(shuffle_width(records.sparkSession), "target")
+    _write_and_publish(gathered.sortWithinPartitions("target", "position").select("target", "text"), root, as_files=True)
 
 
-@contextmanager
-def _staged(rows: DataFrame, root: str) -> Iterator[tuple[Folder, list[tuple[str, str]]]]:
-    """Write rows by ``target``; yield the root and, for each target, its staged folder and its name."""
+def _write_and_publish(rows: DataFrame, root: str, as_files: bool) -> None:
+    """Write rows by ``target``, then give that name to each target's folder, or to the one file in it."""
     destination = Folder(rows.sparkSession, root)
     with destination.staging() as staging:
         written = f"{staging}/text"
         rows.write.partitionBy("target").option("maxRecordsPerFile", 0).text(destination / written, lineSep="\n")
-        targets = [(f"{written}/{entry}", unquote(entry.removeprefix("target="))) for entry in destination.names(written)]
-        for _, name in targets:
+        targets = {f"{written}/{entry}": unquote(entry.removeprefix("target=")) for entry in destination.names(written)}
+        for name in targets.values():
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"{name!r} is not a plain path below the output root")
-        yield destination, targets
+
+        def publish(staged: str) -> None:
+            destination.publish(f"{staged}/{destination.names(staged)[0]}" if as_files else staged, targets[staged])
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(publish, targets))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType
 
 from basketry.functions.sets import rule_label, set_label
 from basketry.functions.text import NAME, has_form
+from basketry.operators.joins import gather
 from basketry.sinks.files import write_folders
 
 
@@ -55,6 +56,8 @@ def _lines(rows: DataFrame, folder_format: str, items: Column, *fields: Column |
     folder = F.format_string(folder_format, "k") if "%d" in folder_format else F.lit(folder_format)
     if "run_id" in rows.columns:
         folder = F.concat(F.format_string("run_%06d/", "run_id"), folder)
+        # Runs are many, and every task would otherwise write a small file for each.
+        rows = gather(rows, ["run_id"])
     line = F.concat_ws("\t", *fields)
     if isinstance(rows.select(items).schema[0].dataType.elementType, StringType):
         unreadable = F.raise_error(F.concat(F.lit("an item holds a separator of the text format: "), line))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.kernels.splits import run_down
 from basketry.operators.joins import lookup
+from basketry.storage.folders import Folder
 from basketry.storage.scratch import stash_with
 
 LINES_PER_CHUNK = 1 << 17
@@ -46,6 +47,15 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name, line_no, line_text`` for the files below a folder, with names relative to it."""
+    scan = scan_lines(spark, root).withColumn("line_no", F.expr("1L"))
+    numbering = RunningValues(counted=("line_no",))
+    lines = numbering.across_splits(numbering.within_splits(scan), "line_no")
+    relative = f"substring(parse_url(file_name, 'PATH'), {len(Folder(spark, root).uri_path()) + 2})"
+    return lines.selectExpr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name", "line_no", "line_text")
+
+
 @dataclass(frozen=True)
 class RunningValues:
     """The columns to turn into running values. Counted columns are BIGINT and never null or negative."""

@@ -27,6 +27,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri_path(self) -> str:
+        """The folder's absolute path within its file system, escaped as in the addresses of its files."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getRawPath()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._hadoop_path(self / name))
