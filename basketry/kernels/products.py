@@ -41,3 +41,14 @@ def tile_counts(left: pa.Array, right: pa.Array, is_diagonal: bool, floor: int)
         row, column = np.divmod(cells, width)
         keep = (counts >= floor) & (row < column) if is_diagonal else counts >= floor
         yield [rows.dictionary.take(row[keep]), columns.dictionary.take(column[keep]), pa.array(counts[keep])]
+
+
+def among_best(items: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+    """Whether each score is among the ``limit`` highest of its item, or tied with the last of those."""
+    order = np.lexsort((-scores, items))
+    ordered = items[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    lengths = np.diff(starts, append=len(ordered))
+    is_best = np.empty(len(ordered), dtype=bool)
+    is_best[order] = scores[order] >= np.repeat(scores[order[starts + np.minimum(lengths, limit) - 1]], lengths)
+    return is_best

@@ -10,26 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def run_down(
-    batches: Iterator[pa.RecordBatch], split: Sequence[str], carried: Sequence[str], counted: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Fill ``carried`` columns forward and sum ``counted`` ones, starting anew when ``split`` changes."""
-    last: dict[str, pa.Scalar] = {}
-    for batch in batches:
-        for part in _cut_at_changes(batch, split):
-            continues = all(last.get(name) == part[name][0] for name in split)
-            columns = dict(zip(part.column_names, part.columns))
-            for name in carried:
-                filled = pc.fill_null_forward(columns[name])
-                columns[name] = filled.fill_null(last[name]) if continues else filled
-            for name in counted:
-                columns[name] = pc.cumulative_sum(columns[name], start=last[name] if continues else 0)
-            last = {name: columns[name][-1] for name in (*split, *carried, *counted)}
-            yield pa.record_batch(columns)
+def run_down(batches: Iterator[tuple[pa.Array, ...]], carried: Sequence[str], counted: Sequence[str]) -> Iterator[pa.Array]:
+    """Fill the ``carried`` columns forward and sum the ``counted`` ones, starting anew in each split.
 
-
-def _cut_at_changes(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    if len(batch):
-        changed = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(False) for name in names], axis=0)
-        for start, end in pairwise([0, *np.flatnonzero(changed) + 1, len(batch)]):
-            yield batch.slice(start, end - start)
+    A batch is a number that identifies each line's split, then the carried and then the counted columns.
+    """
+    names = [*carried, *counted]
+    current_split, last = None, {}
+    for splits, *columns in batches:
+        splits, parts = splits.to_numpy(), []
+        for start, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]):
+            if splits[start] != current_split:
+                current_split, last = splits[start], {**dict.fromkeys(carried), **dict.fromkeys(counted, 0)}
+            marks = {name: column[start:end] for name, column in zip(names, columns)}
+            filled = [pc.fill_null_forward(marks[name]).fill_null(last[name]) for name in carried]
+            summed = [pc.cumulative_sum(marks[name], start=last[name]) for name in counted]
+            parts.append(pa.StructArray.from_arrays([*filled, *summed], names))
+            last = parts[-1][-1].as_py()
+        yield pa.concat_arrays(parts)

@@ -5,56 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import build_baskets
 from basketry.operators.joins import SizedTable, lookup
-from basketry.operators.pairs import pair_counts
 from basketry.operators.ranking import rank_all, top_per_group
-from basketry.operators.similarity import Audiences, both_directions
+from basketry.operators.similarity import Audiences
 from basketry.session import shuffle_width
 from basketry.storage.scratch import stash
 
 # Votes are whole numbers of this many parts, so that their sum doesn't depend on the order of adding.
-_PARTS = 1 << 40
-# The vote for the most popular item; it only orders the items that no neighbour speaks for.
-_POPULARITY_VOTE = 0.001
+_PARTS = 1 << 32
 
 
 class NeighbourModel:
     """Each item of a basket votes for its nearest neighbours, by the cosine of their audiences.
 
     ``shrinkage`` is added to both audience sizes, so that a few chance meetings of rare items weigh little.
+    Inside the model an item is known by its *rank* in popularity, ties by lower item. The most popular
+    items that a basket lacks are then simply the lowest numbers that it lacks.
     """
 
     def __init__(self, views: DataFrame, n_neighbours: int = 10, shrinkage: int = 10, min_shared: int = 2):
         audiences = Audiences(views)
-        pairs = both_directions(audiences.with_sizes(pair_counts(audiences.views, min_shared)))
-        cosine = f"n_both / sqrt(double(n_item + {shrinkage}) * (n_other + {shrinkage}))"
-        votes = pairs.selectExpr("item AS voter", "other AS item", f"bigint({cosine} * {_PARTS}) AS vote")
-        self._neighbours = SizedTable.of(top_per_group(votes, ["voter"], [F.desc("vote"), "item"], n_neighbours).drop("place"))
-        self._charts = SizedTable.of(rank_all(audiences.sizes.rows, [F.desc("n"), "item"]).select("item", "place"))
-        self._baskets = stash(build_baskets(audiences.views.repartition(shuffle_width(views.sparkSession), "basket_id")))
+        ranked = rank_all(audiences.sizes.rows, [F.desc("n"), "item"]).selectExpr("item", "place AS rank")
+        self._ranks = SizedTable(ranked, audiences.sizes.n_bytes)
 
-    def recommend(self, limit: int) -> DataFrame:
-        """``basket_id, place, item, score``: ``limit`` new items per training basket, fewer only if fewer exist."""
-        votes = lookup(self._baskets.withColumn("voter", F.explode("items")), self._neighbours, "voter")
-        return _elect(_for_new_items(votes).union(self._popularity_votes(limit)), limit)
-
-    def most_popular(self, limit: int) -> DataFrame:
-        """The baseline to beat: the most seen items that each basket lacks, ties by lower item."""
-        return _elect(self._popularity_votes(limit), limit)
+        def squared_cosine(n_both, n_one, n_other):
+            return n_both * n_both / ((n_one + shrinkage) * (n_other + shrinkage))
 
-    def _popularity_votes(self, limit: int) -> DataFrame:
-        """A basket of ``n`` items finds ``limit`` new ones among the ``n + limit`` most popular."""
-        places = self._baskets.withColumn("place", F.expr(f"explode(sequence(1L, size(items) + {limit}))"))
-        charted = lookup(places, self._charts, "place")
-        return _for_new_items(charted.withColumn("vote", F.expr(f"{int(_POPULARITY_VOTE * _PARTS)}L DIV place")))
+        nearest = audiences.nearest(squared_cosine, n_neighbours, min_shared)
+        nearest = lookup(nearest, self._ranks.select("item", "rank AS voter"), "item")
+        nearest = lookup(nearest, self._ranks.select("item AS other", "rank"), "other")
+        self._votes = SizedTable.of(nearest.selectExpr("voter", "rank", f"bigint(sqrt(similarity) * {_PARTS}) AS vote"))
+        ranked_views = lookup(audiences.views, self._ranks, "item")
+        self._baskets = stash(ranked_views.groupBy("basket_id").agg(F.collect_list("rank").alias("ranks")))
 
+    def recommend(self, limit: int) -> DataFrame:
+        """``basket_id, place, item, score``: ``limit`` new items per training basket, fewer only if fewer exist.
+
+        Popular items break ties, and fill up the list with a score of 0 if too few items get a vote.
+        """
+        baskets = self._baskets.repartition(shuffle_width(self._baskets.sparkSession), "basket_id")
+        # The fillers ride along as negative voters, which match no neighbour and so stand for themselves.
+        voters = f"explode(concat(ranks, transform({_most_popular_unseen(limit)}, rank -> -rank)))"
+        votes = lookup(baskets.withColumn("voter", F.expr(voters)), self._votes, "voter", "left")
+        votes = votes.withColumn("rank", F.expr("coalesce(rank, abs(voter))")).where("NOT array_contains(ranks, rank)")
+        scores = votes.groupBy("basket_id", "rank").agg(F.expr(f"coalesce(sum(vote), 0) / {_PARTS} AS score"))
+        best = top_per_group(scores, ["basket_id"], [F.desc("score"), "rank"], limit)
+        return lookup(best, self._ranks, "rank").select("basket_id", "place", "item", "score")
 
-def _for_new_items(votes: DataFrame) -> DataFrame:
-    return votes.where("NOT array_contains(items, item)").select("basket_id", "item", "vote")
+    def most_popular(self, limit: int) -> DataFrame:
+        """``basket_id, item`` for the baseline to beat: the most popular items that each basket lacks."""
+        offers = self._baskets.withColumn("rank", F.expr(f"explode({_most_popular_unseen(limit)})"))
+        return lookup(offers, self._ranks, "rank").select("basket_id", "item")
 
 
-def _elect(votes: DataFrame, limit: int) -> DataFrame:
-    by_basket = votes.repartition(shuffle_width(votes.sparkSession), "basket_id")
-    scores = by_basket.groupBy("basket_id", "item").agg((F.sum("vote") / _PARTS).alias("score"))
-    return top_per_group(scores, ["basket_id"], [F.desc("score"), "item"], limit)
+def _most_popular_unseen(limit: int) -> str:
+    """Ranks past the end of the catalogue may appear here; they come last and match no item."""
+    return f"slice(array_except(sequence(1L, size(ranks) + {limit}), ranks), 1, {limit})"

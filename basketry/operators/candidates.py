@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,16 +29,19 @@ def leave_one_out(itemsets: DataFrame) -> DataFrame:
     return rows.withColumn("subset", without_item("itemset", F.col("left_out")))
 
 
-def generate_candidates(itemsets: DataFrame, *, prune: bool = False, by: Sequence[str] = ()) -> DataFrame:
+def generate_candidates(
+    itemsets: DataFrame, *, prune: bool = False, by: Sequence[str] = (), n_sets: float = math.inf
+) -> DataFrame:
     """``itemset, k``: every union of two sets of ``k - 1`` items that has exactly ``k`` items.
 
     Two sets qualify exactly when they agree after each leaves out one item, so they meet in an
     equi-join on that subset, and sets of all sizes can be given at once. With ``prune``, a candidate
     must have all its ``k`` subsets among ``itemsets``. That needs no further join, since every two of
-    its subsets produce it once. ``itemsets`` must be distinct and is read three times.
+    its subsets produce it once. ``itemsets`` must be distinct and is read several times; knowing their
+    number, ``n_sets``, can save one.
     """
     parents = leave_one_out(itemsets.select(*by, "itemset"))
-    siblings = join_within_groups(parents, [*by, "subset"], "left_out")
+    siblings = join_within_groups(parents, [*by, "subset"], "left_out", n_sets)
     unions = siblings.select(*by, F.concat("subset", F.array("low", "high")).alias("itemset"))
     candidates = distinct_itemsets(unions, by)
     if prune:

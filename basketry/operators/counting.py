@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from basketry.kernels.bitmaps import bitmaps_of, count_sets, holders_of_any
+from basketry.kernels.bitmaps import bitmaps_of, count_sets, holders_of_any, in_slices
 from basketry.operators.baskets import baskets_over, count_baskets, with_support
 from basketry.operators.containment import SetIndex, match_itemsets
 from basketry.operators.joins import SizedTable
 
-# Together these keep a task's bitmaps within 64 MB.
+# Keeps the bitmaps of a slice of baskets within 64 MB.
 MOST_BITMAP_ITEMS = 32_768
-_BASKETS_PER_BITMAP = 16_384
 
 
 class SetCounter:
@@ -40,7 +39,7 @@ class SetCounter:
         sized = SizedTable.of(itemsets.select("itemset", *labels, F.size("itemset").alias("k")))
         self.sets = sized.rows
         self.is_empty = sized.n_bytes == 0
-        self._shipped = self._ship() if sized.fits_broadcast else None
+        self._shipped = ship_sets(sized, self._labels)
 
     def count(self, baskets: DataFrame, per: str | None = None) -> DataFrame:
         """``itemset, k, support_count`` for the sets that at least one basket holds.
@@ -55,12 +54,10 @@ class SetCounter:
         def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table, vocabulary, groups = shipped.value
             totals: dict[pa.Scalar | None, np.ndarray] = {}
-            for batch in batches:
+            for batch in in_slices(batches):
                 for value in batch[per].unique() if per else [None]:
                     items = batch["items"].filter(pc.equal(batch[per], value)) if per else batch["items"]
-                    for start in range(0, len(items), _BASKETS_PER_BITMAP):
-                        bitmaps = bitmaps_of(items.slice(start, _BASKETS_PER_BITMAP), vocabulary)
-                        totals[value] = totals.get(value, 0) + count_sets(bitmaps, groups)
+                    totals[value] = totals.get(value, 0) + count_sets(bitmaps_of(items, vocabulary), groups)
             for value, counts in totals.items():
                 counted = table.select(["itemset", "k"]).append_column("support_count", pa.array(counts))
                 if per:
@@ -82,15 +79,13 @@ class SetCounter:
         def find_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table, vocabulary, groups = shipped.value
             first_rows = np.cumsum([0, *map(len, groups)])
-            for batch in batches:
-                for start in range(0, len(batch), _BASKETS_PER_BITMAP):
-                    part = batch.slice(start, _BASKETS_PER_BITMAP)
-                    bitmaps = bitmaps_of(part["items"], vocabulary)
-                    for first_row, sets in zip(first_rows, groups):
-                        held = part.take(holders_of_any(bitmaps, sets))
-                        for label in labels:
-                            held = held.append_column(label, pa.repeat(table[label][first_row], len(held)))
-                        yield held
+            for batch in in_slices(batches):
+                bitmaps = bitmaps_of(batch["items"], vocabulary)
+                for first_row, sets in zip(first_rows, groups):
+                    held = batch.take(holders_of_any(bitmaps, sets))
+                    for label in labels:
+                        held = held.append_column(label, pa.repeat(table[label][first_row], len(held)))
+                    yield held
 
         fields = [*baskets.schema, *(self.sets.schema[label] for label in labels)]
         return self._worth_reading(baskets).mapInArrow(find_in_task, StructType(fields).toNullable())
@@ -102,17 +97,25 @@ class SetCounter:
     def _index(self) -> SetIndex:
         return SetIndex(self.sets)
 
-    def _ship(self) -> Broadcast | None:
-        """Broadcast the sets, their items, and their item codes by label; None if the items are too many."""
-        table = self.sets.toArrow().sort_by([(label, "ascending") for label in self._labels]).combine_chunks()
-        entries = pc.list_flatten(table["itemset"]).combine_chunks().dictionary_encode()
-        if len(entries.dictionary) > MOST_BITMAP_ITEMS:
-            return None
-        shapes = table.group_by(self._labels, use_threads=False).aggregate([([], "count_all")])
-        sizes, lengths = shapes["k"].to_numpy(), shapes["count_all"].to_numpy()
-        codes = np.split(entries.indices.to_numpy(), np.cumsum(sizes * lengths)[:-1])
-        groups = [group.reshape(-1, size) for group, size in zip(codes, sizes)]
-        return self.sets.sparkSession.sparkContext.broadcast((table, entries.dictionary, groups))
+
+def ship_sets(sets: SizedTable, labels: Sequence[str]) -> Broadcast | None:
+    """Broadcast ``itemset, k`` rows for use on bitmaps; None if they are too large or have too many items.
+
+    The value is the rows sorted by ``labels``, which must include ``k``; their distinct items; and for each
+    combination of the labels, its sets as rows of positions among those items.
+    """
+    if not sets.fits_broadcast:
+        return None
+    order = [(label, "ascending") for label in labels]
+    table = sets.rows.toArrow().sort_by(order).combine_chunks()
+    entries = pc.list_flatten(table["itemset"]).combine_chunks().dictionary_encode()
+    if len(entries.dictionary) > MOST_BITMAP_ITEMS:
+        return None
+    shapes = table.group_by(labels).aggregate([([], "count_all")]).sort_by(order)
+    sizes, lengths = shapes["k"].to_numpy(), shapes["count_all"].to_numpy()
+    codes = np.split(entries.indices.to_numpy(), np.cumsum(sizes * lengths)[:-1])
+    groups = [group.reshape(-1, size) for group, size in zip(codes, sizes)]
+    return sets.rows.sparkSession.sparkContext.broadcast((table, entries.dictionary, groups))
 
 
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

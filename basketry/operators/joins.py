@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -74,13 +75,14 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str =
     return salted.drop(hot.COLUMN).join(copied.drop(hot.COLUMN), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_within_groups(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+def join_within_groups(members: DataFrame, keys: Sequence[str], member: str, max_group: float = math.inf) -> DataFrame:
     """Self-join on ``keys``: one row ``keys, low, high`` for two different values of ``member``.
 
     This is for results that consist of such pairs, like candidate sets. A large group is cut into
-    tiles that are joined in different tasks. ``members`` is read three times and must have no repeats.
+    tiles that are joined in different tasks. ``members`` must have no repeats. It is read three times, or
+    twice given a small bound ``max_group`` on the size of any group.
     """
-    hot = HotKeys(members, list(keys), TILE_ROWS)
+    hot = HotKeys(members, list(keys), TILE_ROWS, max_load=max_group)
     tiled = hot.attach(members)
     own, every = hot.part_of(member), hot.every_part()
     low = tiled.select(*keys, F.col(member).alias("low"), own.alias("_row"), every.alias("_column"))
@@ -102,18 +104,26 @@ class HotKeys:
 
     The load of a key is the sum of ``load`` over its rows, by default their number. Only the hottest
     hundred thousand keys are split, which bounds their broadcast; any other has too small a share
-    of the load to matter, and stays whole.
+    of the load to matter, and stays whole. The rows are read once, unless ``max_load``, a bound on any
+    key's load, shows that none can be hot.
     """
 
     COLUMN = "_parts"
 
-    def __init__(self, rows: DataFrame, keys: list[str], load_per_part: int, load: Column | None = None):
-        self._keys = keys
+    def __init__(
+        self, rows: DataFrame, keys: list[str], load_per_part: int, load: Column | None = None, max_load: float = math.inf
+    ):
+        self._keys, self._n_hot = keys, 0
+        if max_load <= load_per_part:
+            return
         total = F.count("*") if load is None else F.sum(load)
         parts = rows.groupBy(*keys).agg(F.ceil(total / load_per_part).alias(self.COLUMN))
         hottest = parts.where(F.col(self.COLUMN) > 1).orderBy(F.desc(self.COLUMN)).limit(_MOST_HOT_KEYS)
         self._hot, self._n_hot = checkpoint_with(hottest, F.count("*"))
 
+    def __len__(self) -> int:
+        return self._n_hot
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the number of parts of each row's key, which `part_of` and `every_part` read."""
         if not self._n_hot:

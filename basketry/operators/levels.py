@@ -23,13 +23,13 @@ def count_first_level(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def count_next_level(
-    baskets: DataFrame, previous: DataFrame, k: int, min_count: int, by: Sequence[str] = ()
+    baskets: DataFrame, previous: DataFrame, k: int, n_previous: int, min_count: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``itemset, k, support_count`` for the sets of ``k`` items whose subsets are all in ``previous``.
 
-    Sets in fewer than ``min_count`` baskets may be left out.
+    ``n_previous`` is the number of those. Sets in fewer than ``min_count`` baskets may be left out.
     """
-    if k == 2 and not by and previous.count() > MOST_PAIRED_ITEMS:
+    if k == 2 and not by and n_previous > MOST_PAIRED_ITEMS:
         pairs = pair_counts(keep_items(explode_baskets(baskets), members(previous)), min_count)
         return pairs.selectExpr("array(item_a, item_b) AS itemset", "2 AS k", "support_count")
-    return count_itemsets(baskets, generate_candidates(previous, prune=True, by=by), by)
+    return count_itemsets(baskets, generate_candidates(previous, prune=True, by=by, n_sets=n_previous), by)

@@ -88,7 +88,7 @@ def _mine_by_level(plan: ShardPlan, max_size: int | None) -> DataFrame:
         # A set of k + 1 items has k + 1 subsets of k items, and all of them must be frequent.
         if n_sets <= k or k == max_size:
             return reduce(DataFrame.unionByName, levels)
-        counts = count_next_level(baskets.where(F.size("items") > k), level, k + 1, plan.least_count, plan.by)
+        counts = count_next_level(baskets.where(F.size("items") > k), level, k + 1, n_sets, plan.least_count, plan.by)
 
 
 def _keep_frequent(counts: DataFrame, plan: ShardPlan) -> DataFrame:

@@ -8,13 +8,12 @@ and the finished counts. The pairs inside a basket never become rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from basketry.kernels.products import tile_counts
 from basketry.operators.joins import HotKeys, SizedTable, lookup
@@ -23,12 +22,16 @@ from basketry.session import shuffle_width, task_slots
 PRODUCTS_PER_TASK = 64_000_000
 LONG_BASKET = 3_000
 
+_TILE = ("row_block", "column_block")
 _MOST_SET_ASIDE = 62
 _FEWEST_BLOCKS = 4
 _ITEMS_PER_BLOCK = 1_024
 # What it costs to move one row to a task, in products.
 _ROW_COST = 16
 
+# Takes a batch of `one, other, support_count` with final counts, and returns the rows worth keeping.
+Sieve = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 class PairCounter:
     """Co-occurrence counts over distinct views, which are read several times."""
@@ -46,17 +49,17 @@ class PairCounter:
         long = self._lengths.where(F.col("length") > LONG_BASKET).orderBy(F.desc("length"), "basket_id")
         return dict(long.take(min(limit, _MOST_SET_ASIDE)))
 
-    def count(self, min_count: int = 1, set_aside: dict[Any, int] | None = None) -> DataFrame:
+    def count(self, min_count: int = 1, set_aside: dict[Any, int] | None = None, sieve: Sieve | None = None) -> DataFrame:
         """``item_a, item_b, support_count``, with ``item_a < item_b``, for pairs in ``min_count`` baskets or more.
 
         Baskets that are set aside are not multiplied out; they only add to pairs found elsewhere. By
         default these are the ``min_count - 1`` longest, which loses nothing: they cannot lift a pair
-        to ``min_count`` on their own.
+        to ``min_count`` on their own. A ``sieve`` may drop further pairs before they leave their task.
         """
         set_aside = self.longest_baskets(min_count - 1) if set_aside is None else set_aside
         ordinary = self._views.where(~F.col("basket_id").isin(*set_aside)) if set_aside else self._views
         products = max(0, self._products - sum(length**2 / 2 for length in set_aside.values()))
-        counts = _multiply(ordinary, products, max(1, min_count - len(set_aside)))
+        counts = _multiply(ordinary, products, max(1, min_count - len(set_aside)), sieve)
         if set_aside:
             counts = self._add_baskets(counts, list(set_aside))
         return counts.where(F.col("support_count") >= min_count)
@@ -81,45 +84,50 @@ def pair_counts(views: DataFrame, min_count: int = 1) -> DataFrame:
     return PairCounter(views).count(min_count)
 
 
-def _multiply(views: DataFrame, products: float, floor: int) -> DataFrame:
-    """Pair counts; those below ``floor`` are dropped inside the tasks wherever a task sees a whole tile."""
+def _multiply(views: DataFrame, products: float, floor: int, sieve: Sieve | None) -> DataFrame:
+    """Pair counts. A task that sees a whole tile has final counts, and so applies the floor and the sieve itself."""
     spark = views.sparkSession
     n_tasks = max(task_slots(spark), math.ceil(4 * products / PRODUCTS_PER_TASK))
+    n_blocks = _block_count(views, n_tasks)
+    n_tiles = n_blocks * (n_blocks + 1) // 2
+    factors = _factors(views, n_blocks)
+
+    # A tile with too much work, as a popular item causes, is split by basket and its parts are added up.
+    load = F.expr(f"bigint(size(row_items)) * size(column_items) + {_ROW_COST}")
+    hot = HotKeys(factors, list(_TILE), PRODUCTS_PER_TASK, load, max_load=2 * products)
+    width = max(n_tasks, n_tiles, shuffle_width(spark) if hot else 1)
+    parts = hot.attach(factors).withColumns({"part": hot.part_of("basket_id"), "is_whole": F.col(hot.COLUMN) == 1})
+    task = F.expr(f"int(pmod(column_block * (column_block + 1) DIV 2 + row_block + part * {n_tiles}, {width}))")
+    tasks = parts.withColumn("task", task).repartitionById(width, "task").groupBy("task", "part", *_TILE, "is_whole")
+
+    def multiply_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_block, column_block, is_whole = (value.as_py() for value in key[2:])
+        rows = pa.concat_batches(list(batches))
+        least = floor if is_whole else 1
+        for columns in tile_counts(rows["row_items"], rows["column_items"], row_block == column_block, least):
+            cells = pa.record_batch(columns, names=["one", "other", "support_count"])
+            yield sieve(cells) if sieve and is_whole else cells
+
+    item_type = views.schema["item"].dataType.simpleString()
+    cells = tasks.applyInArrow(multiply_tile, f"one {item_type}, other {item_type}, support_count BIGINT")
+    counts = cells.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "support_count")
+    return counts.groupBy("item_a", "item_b").agg(F.sum("support_count").alias("support_count")) if hot else counts
+
+
+def _block_count(views: DataFrame, n_tasks: int) -> int:
+    """Enough blocks for a tile per task, but not so many that a basket's slices shrink to single items."""
     n_blocks = math.ceil(math.sqrt(2 * n_tasks))
-    if n_blocks > _FEWEST_BLOCKS:
-        n_items = views.agg(F.approx_count_distinct("item")).first()[0]
-        n_blocks = min(n_blocks, max(_FEWEST_BLOCKS, n_items // _ITEMS_PER_BLOCK))
+    if n_blocks <= _FEWEST_BLOCKS:
+        return n_blocks
+    n_items = views.agg(F.approx_count_distinct("item")).first()[0]
+    return min(n_blocks, max(_FEWEST_BLOCKS, n_items // _ITEMS_PER_BLOCK))
+
 
+def _factors(views: DataFrame, n_blocks: int) -> DataFrame:
+    """For each basket and each tile on or above the diagonal, its items in the tile's rows and columns."""
     block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("block")
     slices = views.groupBy("basket_id", block).agg(F.sort_array(F.collect_list("item")).alias("items"))
     left = slices.selectExpr("basket_id", "block AS row_block", "items AS row_items")
     right = slices.selectExpr("basket_id", "block AS column_block", "items AS column_items")
-    factors = left.join(right, "basket_id").where(
-        "row_block < column_block OR (row_block = column_block AND size(row_items) > 1)"
-    )
-
-    tile = ["row_block", "column_block"]
-    is_split = products > PRODUCTS_PER_TASK / 2
-    if is_split:
-        hot = HotKeys(factors, tile, PRODUCTS_PER_TASK, F.expr(f"bigint(size(row_items)) * size(column_items) + {_ROW_COST}"))
-        factors = hot.attach(factors).withColumns({"part": hot.part_of("basket_id"), "is_whole": F.col(hot.COLUMN) == 1})
-    else:
-        factors = factors.withColumns({"part": F.lit(0), "is_whole": F.lit(True)})
-
-    def multiply_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, row_block, column_block, _, is_whole = (value.as_py() for value in key)
-        rows = pa.concat_batches(list(batches))
-        cells = tile_counts(rows["row_items"], rows["column_items"], row_block == column_block, floor if is_whole else 1)
-        for columns in cells:
-            yield pa.record_batch(columns, names=["one", "other", "support_count"])
-
-    item_type = views.schema["item"].dataType
-    schema = StructType([StructField("one", item_type), StructField("other", item_type), StructField("support_count", LongType())])
-    n_tiles = n_blocks * (n_blocks + 1) // 2
-    width = max(n_tasks, n_tiles, shuffle_width(spark) if is_split else 1)
-    task = F.expr(f"int(pmod(column_block * (column_block + 1) DIV 2 + row_block + part * {n_tiles}, {width}))")
-    tasks = factors.withColumn("task", task).repartitionById(width, "task").groupBy("task", *tile, "part", "is_whole")
-    counts = tasks.applyInArrow(multiply_tile, schema).selectExpr(
-        "least(one, other) AS item_a", "greatest(one, other) AS item_b", "support_count"
-    )
-    return counts.groupBy("item_a", "item_b").agg(F.sum("support_count").alias("support_count")) if is_split else counts
+    crossed = left.join(right.hint("merge"), "basket_id")
+    return crossed.where("row_block < column_block OR (row_block = column_block AND size(row_items) > 1)")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import cached_property, reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
 from basketry.functions.sets import with_item
-from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views, keep_items
+from basketry.kernels.bitmaps import bitmaps_of, chain_forward, in_slices
+from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views
 from basketry.operators.containment import SetIndex
-from basketry.operators.counting import SetCounter
+from basketry.operators.counting import SetCounter, ship_sets
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ranking import top_per_group
@@ -26,12 +29,10 @@ class RuleBook:
 
     def __init__(self, rules: DataFrame):
         self._rules = SizedTable.of(rules.select("antecedent", "consequent", "confidence"))
-        self._antecedents = SetIndex(self._rules.rows.select("antecedent"), "antecedent")
 
     def relevant(self, views: DataFrame) -> DataFrame:
         """The views of the items that some rule mentions; no other affects what fires."""
-        mentioned = self._rules.rows.selectExpr("explode(array_append(antecedent, consequent)) AS item")
-        return keep_items(views, mentioned.distinct())
+        return lookup(views, self._items, "item", "left_semi")
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row, with the columns of both, for each basket and rule whose whole antecedent it holds."""
@@ -39,8 +40,7 @@ class RuleBook:
 
     def fire(self, baskets: DataFrame) -> DataFrame:
         """The rows of `match` whose basket doesn't hold the consequent yet."""
-        spread = baskets.repartition(shuffle_width(baskets.sparkSession), "basket_id")
-        return self.match(spread).where("NOT array_contains(items, consequent)")
+        return self.match(_spread(baskets)).where("NOT array_contains(items, consequent)")
 
     def recommend(self, views: DataFrame, limit: int) -> DataFrame:
         """``basket_id, place, item, score, n_rules``: each basket's best new items, ties by lower item.
@@ -54,18 +54,44 @@ class RuleBook:
     def chain(self, views: DataFrame) -> DataFrame:
         """``basket_id, item, step``: all that the rules lead to if each step adds every item that fires.
 
-        Only the baskets that grew in one step take part in the next.
+        Baskets don't affect each other, so rules that fit a broadcast take all their steps in one pass.
         """
-        growing = build_baskets(self.relevant(views))
+        baskets = build_baskets(self.relevant(views))
+        as_sets = self._rules.rows.selectExpr("array_append(antecedent, consequent) AS itemset", "size(antecedent) + 1 AS k")
+        shipped = ship_sets(SizedTable(as_sets, self._rules.n_bytes), ["k"])
+        if shipped is None:
+            return self._chain_by_joins(baskets)
+
+        def chain_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _, vocabulary, groups = shipped.value
+            for batch in in_slices(batches):
+                for step, (codes, owners) in enumerate(chain_forward(bitmaps_of(batch["items"], vocabulary), groups), 1):
+                    steps = pa.repeat(pa.scalar(step, pa.int32()), len(codes))
+                    yield pa.record_batch({"basket_id": batch["basket_id"].take(owners), "item": vocabulary.take(codes), "step": steps})
+
+        schema = views.selectExpr("basket_id", "item", "1 AS step").schema.toNullable()
+        return _spread(baskets).mapInArrow(chain_in_task, schema)
+
+    def _chain_by_joins(self, growing: DataFrame) -> DataFrame:
+        """One join per step, on only the baskets that grew in the step before."""
         additions = []
         for step in count(1):
-            grown = self.fire(growing).groupBy("basket_id").agg(F.first("items").alias("items"), F.collect_set("consequent").alias("added"))
+            fired = self.fire(growing).groupBy("basket_id")
+            grown = fired.agg(F.first("items").alias("items"), F.collect_set("consequent").alias("added"))
             grown, n_grown = stash_with(grown, F.count("*"))
             additions.append(grown.selectExpr("basket_id", "explode(added) AS item", f"{step} AS step"))
             if not n_grown:
                 return reduce(DataFrame.union, additions)
             growing = grown.selectExpr("basket_id", "concat(items, added) AS items")
 
+    @cached_property
+    def _items(self) -> SizedTable:
+        return SizedTable.of(self._rules.rows.selectExpr("explode(array_append(antecedent, consequent)) AS item").distinct())
+
+    @cached_property
+    def _antecedents(self) -> SetIndex:
+        return SetIndex(self._rules.rows.select("antecedent"), "antecedent")
+
 
 def recheck_rules(rules: DataFrame, views: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Measure every given rule on other views, whether or not any basket holds its antecedent.
@@ -104,3 +130,8 @@ def forecast_check(past: DataFrame, future: DataFrame, min_support: float = DEFA
     followed = SetIndex(rules.select(*keys), "antecedent", ["consequent"]).match(newly_seen).groupBy(*keys).count()
     checked = rules.join(followed, keys, "left").selectExpr(*rules.columns, "coalesce(count, 0) AS n_followed")
     return checked.withColumn("follow_rate", share("n_followed", "n_open"))
+
+
+def _spread(baskets: DataFrame) -> DataFrame:
+    """A basket is small next to the firings it causes, so partitions sized by bytes would be too few."""
+    return baskets.repartition(shuffle_width(baskets.sparkSession), "basket_id")

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.measures import DEFAULT_MIN_SUPPORT, jaccard, share
+from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
+from basketry.kernels.products import among_best
 from basketry.operators.baskets import count_baskets, distinct_views
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import SizedTable, lookup
-from basketry.operators.pairs import PairCounter, pair_counts
+from basketry.operators.pairs import PairCounter, Sieve, pair_counts
 from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import stash
 
+# Arithmetic on the shared baskets and the two audience sizes, given as columns or as arrays of doubles.
+# It must be symmetric, rise with the first and fall with the others.
+Similarity = Callable[[Any, Any, Any], Any]
+
 
 class Audiences:
     """Distinct views, stored, and the number of baskets of each item."""
@@ -30,6 +38,50 @@ class Audiences:
             pairs = lookup(pairs, self.sizes.select(f"item AS item_{side}", f"n AS n_{side}"), f"item_{side}")
         return pairs.selectExpr("item_a", "item_b", "n_a", "n_b", "support_count AS n_both")
 
+    def nearest(self, similarity: Similarity, limit: int, min_shared: int = 1) -> DataFrame:
+        """``item, other, n_both, similarity, place``: each item's ``limit`` most similar, ties by lower item.
+
+        The result is exact among the items that share at least ``min_shared`` baskets with it.
+        """
+        counter = PairCounter(self.views)
+        longest = counter.longest_baskets(1)
+        pairs = counter.count(min_shared, longest, self._sieve(similarity, limit, min_shared, list(longest)))
+        if longest and min_shared == 1:
+            pairs = pairs.union(self._best_pairs_within(*longest, limit))
+            pairs = pairs.groupBy("item_a", "item_b").agg(F.max("support_count").alias("support_count"))
+        score = similarity(*(F.col(name).cast("double") for name in ("n_both", "n_item", "n_other")))
+        scored = both_directions(self.with_sizes(pairs)).select("item", "other", "n_both", score.alias("similarity"))
+        return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], limit)
+
+    def _sieve(self, similarity: Similarity, limit: int, min_shared: int, set_aside: list[Any]) -> Sieve | None:
+        """Lets a task drop the pairs that already lose within its own tile, if the sizes fit a broadcast."""
+        if not self.sizes.fits_broadcast:
+            return None
+        marked = self.views.where(F.col("basket_id").isin(set_aside)).selectExpr("item", "1 AS is_set_aside")
+        catalogue = self.sizes.rows.join(marked, "item", "left").fillna(0, ["is_set_aside"])
+        shipped = self.views.sparkSession.sparkContext.broadcast(catalogue.toArrow().combine_chunks())
+
+        def sieve(cells: pa.RecordBatch) -> pa.RecordBatch:
+            items, sizes, is_set_aside = shipped.value.columns
+            sizes, is_set_aside = sizes.to_numpy().astype(float), is_set_aside.to_numpy()
+            one, other = (pc.index_in(cells[side], value_set=items).to_numpy() for side in ("one", "other"))
+            n_both = cells["support_count"].to_numpy() + is_set_aside[one] * is_set_aside[other]
+            scores = similarity(n_both.astype(float), sizes[one], sizes[other]) * (n_both >= min_shared)
+            return cells.filter(among_best(one, scores, limit) | among_best(other, scores, limit))
+
+        return sieve
+
+    def _best_pairs_within(self, basket_id: Any, limit: int) -> DataFrame:
+        """The pairs of one very long basket that can rank although no other basket holds them.
+
+        Such pairs all share one basket, so the smaller the partner's audience, the more similar it is. Each
+        item therefore needs to meet only the basket's least seen items, of which it may be one itself.
+        """
+        held = lookup(self.views.where(F.col("basket_id") == basket_id), self.sizes, "item")
+        least_seen = [row.item for row in held.orderBy("n", "item").take(limit + 1)]
+        pairs = held.withColumn("other", F.explode(F.lit(least_seen))).where("item != other")
+        return pairs.selectExpr("least(item, other)", "greatest(item, other)", "1L")
+
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """``item, other, n_item, n_other, n_both``: each row of `Audiences.with_sizes` as seen from either item."""
@@ -39,30 +91,25 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 
 def similar_items(views: DataFrame, limit: int) -> DataFrame:
-    """``item, place, other, n_both, similarity``: each item's ``limit`` nearest by Jaccard, ties by lower item."""
-    audiences = Audiences(views)
-    counter = PairCounter(audiences.views)
-    longest = counter.longest_baskets(1)
-    pairs = counter.count(set_aside=longest)
-    for basket_id in longest:
-        pairs = pairs.union(_best_pairs_within(audiences, basket_id, limit))
-        pairs = pairs.groupBy("item_a", "item_b").agg(F.max("support_count").alias("support_count"))
-    similarity = jaccard(F.col("n_both"), F.col("n_item"), F.col("n_other")).alias("similarity")
-    scored = both_directions(audiences.with_sizes(pairs)).select("item", "other", "n_both", similarity)
-    return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], limit)
+    """`Audiences.nearest` by Jaccard similarity: the baskets with both items over those with either."""
+    return Audiences(views).nearest(lambda n_both, n_one, n_other: n_both / (n_one + n_other - n_both), limit)
 
 
 def long_tail_rules(
     views: DataFrame, min_count: int, min_confidence: float, max_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
-    """``antecedent, consequent, n_both, confidence, lift`` for strong rules between two items that are not frequent."""
+    """``antecedent, consequent, n_both, confidence, lift`` for strong rules between two infrequent items."""
     audiences = Audiences(views)
     n_baskets = count_baskets(audiences.views)
     is_rare = (F.col("n") >= min_count) & (share("n", n_baskets) <= max_support)
     pairs = pair_counts(lookup(audiences.views, audiences.sizes, "item").where(is_rare), min_count)
-    rules = both_directions(audiences.with_sizes(pairs)).withColumn("confidence", share("n_both", "n_item"))
-    rules = rules.where(F.col("confidence") >= min_confidence).withColumn("lift", share("confidence", share("n_other", n_baskets)))
-    return rules.selectExpr("item AS antecedent", "other AS consequent", "n_both", "confidence", "lift")
+    return (
+        both_directions(audiences.with_sizes(pairs))
+        .withColumn("confidence", share("n_both", "n_item"))
+        .where(F.col("confidence") >= min_confidence)
+        .withColumn("lift", share("confidence", share("n_other", n_baskets)))
+        .selectExpr("item AS antecedent", "other AS consequent", "n_both", "confidence", "lift")
+    )
 
 
 def item_families(views: DataFrame, min_count: int, min_similarity: Fraction) -> DataFrame:
@@ -78,15 +125,3 @@ def item_families(views: DataFrame, min_count: int, min_similarity: Fraction) ->
     return audiences.sizes.rows.join(families, "item", "left").selectExpr(
         "item", "coalesce(component, item) AS family_id", "coalesce(component_size, 1) AS family_size"
     )
-
-
-def _best_pairs_within(audiences: Audiences, basket_id: Any, limit: int) -> DataFrame:
-    """The pairs of one very long basket that can rank although no other basket holds them.
-
-    Such pairs all share one basket, so the smaller the partner's audience, the more similar it is. Each
-    item therefore needs to meet only the basket's least seen items, of which it may be one itself.
-    """
-    held = lookup(audiences.views.where(F.col("basket_id") == basket_id), audiences.sizes, "item")
-    least_seen = [row.item for row in held.orderBy("n", "item").take(limit + 1)]
-    pairs = held.withColumn("other", F.explode(F.lit(least_seen))).where("item != other")
-    return pairs.selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b", "1L AS support_count")

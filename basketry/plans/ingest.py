@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.exports import number_blocks
@@ -46,8 +46,7 @@ def convert_to_blocks(lines: DataFrame, output_root: str) -> DataFrame:
     """
     numbered = stash(number_blocks(lines))
     text = F.when(F.col("follows_break"), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
-    records = numbered.withColumns({"file_name": _readable_name("file_name"), "position": F.col("line_no"), "text": text})
-    write_files(records, output_root)
+    write_files(numbered.select("file_name", F.col("line_no").alias("position"), text.alias("text")), output_root)
     return numbered
 
 
@@ -56,18 +55,10 @@ def restore_files(records: DataFrame, output_root: str) -> None:
 
     Rows with a ``run_id`` go below a folder like ``run_id=17``.
     """
-    name = _readable_name("file_name")
     if "run_id" in records.columns:
-        name = F.concat(F.format_string("run_id=%d/", "run_id"), name)
-    named = records.withColumn("file_name", name)
+        records = records.withColumn("file_name", F.expr("concat('run_id=', run_id, '/', file_name)"))
     if "block_text" in records.columns:
-        blocks = named.selectExpr("file_name", "block_no AS position", r"concat(block_text, '\n') AS text")
+        blocks = records.selectExpr("file_name", "block_no AS position", r"concat(block_text, '\n') AS text")
         write_files(blocks, output_root, BLOCKS_PER_PIECE)
     else:
-        write_files(named.selectExpr("file_name", "line_no AS position", "line_text AS text"), output_root)
-
-
-def _readable_name(column: str) -> Column:
-    """Escape what would make Spark refuse or skip a file, take it for a glob or try to decompress it."""
-    escaped = F.expr(f"replace(replace(replace(url_encode({column}), '%2F', '/'), '+', ' '), '*', '%2A')")
-    return F.regexp_replace(escaped, r"(?i)(?<=\A|/)(?=[._])|(?<=\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\z", "~")
+        write_files(records.selectExpr("file_name", "line_no AS position", "line_text AS text"), output_root)

@@ -11,14 +11,11 @@ from basketry.operators.baskets import build_baskets, distinct_views, keep_items
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ratings import HAS_IDS, latest_ratings
-from basketry.session import small_frame
 from basketry.sinks.results import basket_lines, write_results
 from basketry.sources.tables import ITEMSET_SCHEMA, RATING_LOG_SCHEMA, VIEW_SCHEMA
 from basketry.storage.commits import CommitFolder, MergedTable
 from basketry.storage.scratch import stash
 
-_LOAD_SCHEMA = "load_id STRING"
-
 
 class LatestRatings:
     """Each user's current rating of each movie, under re-ratings, copies and late rows."""
@@ -26,15 +23,13 @@ class LatestRatings:
     def __init__(self, spark: SparkSession, root: str):
         self._store = CommitFolder(spark, root)
         self._table = MergedTable(self._store, "ratings", RATING_LOG_SCHEMA, latest_ratings)
-        self._loads = MergedTable(self._store, "loads", _LOAD_SCHEMA)
 
     def upsert(self, load_id: str, rows: DataFrame) -> bool:
         """Apply a load of log rows, all or nothing. Returns False, doing nothing, if that load was applied before."""
-        if not self._loads.read().where(F.col("load_id") == load_id).isEmpty():
+        if self._store.holds_label(load_id):
             return False
-        with self._store.commit(self._store.next_number()) as commit:
+        with self._store.commit(self._store.next_number(), load_id) as commit:
             self._table.upsert(commit, latest_ratings(rows.where(HAS_IDS)))
-            self._loads.upsert(commit, small_frame(rows.sparkSession, [(load_id,)], _LOAD_SCHEMA))
             commit.write("rejected", rows.where(f"NOT ({HAS_IDS})"))
         return True
 

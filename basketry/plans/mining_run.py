@@ -58,10 +58,10 @@ def mine_files(
 ) -> MiningResult:
     """Mine all the exports at ``paths`` together, rated or not, into an empty ``output_root``.
 
-    Faulty lines go to the table ``_rejected`` below the root, or in strict mode end the run.
+    Lines that must be dropped go to the table ``_rejected`` below the root, or in strict mode end the run.
     """
     Folder(spark, output_root).require_empty()
-    text = read_rating_files(spark, paths, layout, strict=strict)
+    text = read_rating_files(spark, paths, layout, strict=strict, ids_only=True)
     set_aside(text.faults, output_root)
     return mine_ratings(text.ratings, output_root, settings)
 
@@ -74,5 +74,5 @@ def mine_ratings(ratings: DataFrame, output_root: str, settings: MiningSettings
     itemsets = frequent_itemsets(views, settings.min_support, max_size=settings.max_size)
     rules = association_rules(itemsets)
     write_results(output_root, itemset_lines(itemsets), rule_lines(rules))
-    root.mark_finished()
+    root.touch("_SUCCESS")
     return MiningResult(itemsets, rules)

@@ -57,7 +57,7 @@ def mine_resumably(
     n_sets = store.read("itemsets", level_schema, [k]).count()
     while n_sets > k and k < (max_size or math.inf):
         previous, k = store.read("itemsets", level_schema, [k]), k + 1
-        counts = count_next_level(baskets.where(F.size("items") >= k), previous, k, math.floor(min_support * n_baskets))
+        counts = count_next_level(baskets.where(F.size("items") >= k), previous, k, n_sets, math.floor(min_support * n_baskets))
         with store.commit(k) as commit:
             level = filter_frequent(with_support(counts, n_baskets), min_support)
             n_sets = commit.write("itemsets", level).count()

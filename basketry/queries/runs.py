@@ -53,7 +53,8 @@ def mine_capped_blocks(
 
 def count_block_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users, movies, views and blocks in the block files exactly; the first divides every support."""
-    return export_totals(read_rating_files(spark, text_files(spark, data_dir, "rating_blocks"), "blocks").kept)
+    text = read_rating_files(spark, text_files(spark, data_dir, "rating_blocks"), "blocks", ids_only=True)
+    return export_totals(text.kept)
 
 
 def build_first_level(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ Renames then turn Spark's ``column=value`` folders into the wanted names.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from basketry.storage.folders import Folder
 RECORDS_PER_PIECE = 2_000_000
 
 _RENAMES_AT_ONCE = 8
+# Where a name would make Spark skip the file as hidden, or take plain text for compressed.
+_MISLEADING = re.compile(r"(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.IGNORECASE)
 
 
 def write_folders(lines: DataFrame, root: str) -> None:
@@ -30,7 +33,8 @@ def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_
     """Write ``file_name, position, text`` rows as the files ``root/file_name``, in order of position.
 
     Positions count from 1. One task writes at most ``records_per_piece`` of them; a longer file continues
-    in numbered pieces beside it, which this library's readers take for one file.
+    in numbered pieces beside it, which this library's readers take for one file. Names that Spark could
+    not read back are escaped.
     """
     piece = F.expr(f"greatest(position - 1, 0) DIV {records_per_piece}")
     target = F.when(piece == 0, F.col("file_name")).otherwise(F.format_string(PIECE_FORMAT, "file_name", piece))
@@ -50,7 +54,12 @@ def _write_and_publish(rows: DataFrame, root: str, as_files: bool) -> None:
                 raise ValueError(f"{name!r} is not a plain path below the output root")
 
         def publish(staged: str) -> None:
-            destination.publish(f"{staged}/{destination.names(staged)[0]}" if as_files else staged, targets[staged])
+            destination.publish(f"{staged}/{destination.names(staged)[0]}" if as_files else staged, _readable(targets[staged]))
 
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
             list(pool.map(publish, targets))
+
+
+def _readable(name: str) -> str:
+    """Percent-escape glob characters and colons, and put a tilde wherever the name would mislead a reader."""
+    return _MISLEADING.sub(r"\g<0>~", quote(name, safe="/ =+").replace("~", "%7E"))

@@ -8,17 +8,17 @@ lines they are ranges of line numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketry.kernels.splits import run_down
 from basketry.operators.joins import lookup
 from basketry.storage.folders import Folder
-from basketry.storage.scratch import stash_with
+from basketry.storage.scratch import stash
 
 LINES_PER_CHUNK = 1 << 17
 
@@ -31,8 +31,6 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 Paths = str | Sequence[str]
 
-_SPLIT = ("file_name", "split_start")
-
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name, split_start, line_text`` for every line in files, globs or whole folder trees."""
@@ -51,7 +49,7 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """``file_name, line_no, line_text`` for the files below a folder, with names relative to it."""
     scan = scan_lines(spark, root).withColumn("line_no", F.expr("1L"))
     numbering = RunningValues(counted=("line_no",))
-    lines = numbering.across_splits(numbering.within_splits(scan), "line_no")
+    lines = numbering.across_splits(numbering.within_splits(scan))
     relative = f"substring(parse_url(file_name, 'PATH'), {len(Folder(spark, root).uri_path()) + 2})"
     return lines.selectExpr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name", "line_no", "line_text")
 
@@ -73,40 +71,50 @@ class RunningValues:
             *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, line_no)) AS {name}") for name in self.carried),
             *(F.sum(name).alias(name) for name in self.counted),
         )
-        return self._add_earlier(within.join(self._earlier(summaries, keys, "file_name", "chunk"), keys)).drop("chunk")
+        return self._add_earlier(within.join(self._earlier(summaries, "chunk", "chunk"), keys)).drop("chunk")
 
     def within_splits(self, scan: DataFrame) -> DataFrame:
         """First half for a scan: run the values down each split. No shuffle may lie before this step."""
-        kernel = partial(run_down, split=_SPLIT, carried=self.carried, counted=self.counted)
-        return scan.mapInArrow(kernel, scan.schema.toNullable())
+        carried, counted = self.carried, self.counted
+        names = [*carried, *counted]
+
+        # An iterator function sees a task's rows in order, and only its own arguments leave the JVM.
+        @F.arrow_udf(scan.select(*names).schema.toNullable())
+        def run_down_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            return run_down(batches, carried, counted)
 
-    def across_splits(self, lines: DataFrame, position: str) -> DataFrame:
-        """Second half: continue the values from split to split. ``position`` counts each split's lines.
+        keyed = scan.withColumn("split", F.xxhash64("file_name", "split_start"))
+        running = keyed.withColumn("running", run_down_task.asNondeterministic()("split", *names))
+        return running.select(*(name for name in keyed.columns if name not in names), "running.*")
 
-        The lines are stored first, since a second scan might cut the files at other places.
+    def across_splits(self, lines: DataFrame) -> DataFrame:
+        """Second half: continue the values from split to split. ``line_no`` must be among the counted ones.
+
+        The lines are stored first, since a second scan might cut the files at other places. Only the
+        first line of each split stores the name of the file.
         """
-        continues_file = (F.col("split_start") > 0) | F.col("file_name").contains(".piece-")
-        lines, any_continues = stash_with(lines, F.bool_or(continues_file))
-        if not any_continues:
-            return lines
-        summaries = lines.groupBy(*_SPLIT).agg(
-            *(F.max_by(name, position).alias(name) for name in self.carried),
+        origin = F.expr("if(line_no = 1, struct(file_name, split_start), NULL)")
+        lines = stash(lines.withColumn("origin", origin).drop("file_name", "split_start"))
+        ends = lines.groupBy("split").agg(
+            *(F.max_by(name, "line_no").alias(name) for name in self.carried),
             *(F.max(name).alias(name) for name in self.counted),
         )
-        summaries = summaries.withColumn("whole_file", F.regexp_replace("file_name", _PIECE_SUFFIX, ""))
-        earlier = self._earlier(summaries, [*_SPLIT, "whole_file"], "whole_file", F.length("file_name"), *_SPLIT)
-        continued = self._add_earlier(lookup(lines, earlier, _SPLIT))
-        return continued.drop("file_name").withColumnRenamed("whole_file", "file_name")
+        origins = lines.where("line_no = 1").select(
+            "split", "origin", F.regexp_replace("origin.file_name", _PIECE_SUFFIX, "").alias("file_name")
+        )
+        earlier = self._earlier(origins.join(ends, "split"), "split", F.length("origin.file_name"), "origin")
+        return self._add_earlier(lookup(lines.drop("origin"), earlier, "split"))
 
-    def _over(self, window) -> dict:
+    def _over(self, window: WindowSpec) -> dict[str, Column]:
         return {
             **{name: F.last(name, ignorenulls=True).over(window) for name in self.carried},
             **{name: F.sum(name).over(window) for name in self.counted},
         }
 
-    def _earlier(self, summaries: DataFrame, keys: list[str], file: str, *order) -> DataFrame:
-        before = Window.partitionBy(file).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return summaries.select(*keys, *(value.alias(f"earlier_{name}") for name, value in self._over(before).items()))
+    def _earlier(self, summaries: DataFrame, chunk: str, *order: Column | str) -> DataFrame:
+        """For each chunk, the values at the end of the chunks before it in its file."""
+        before = Window.partitionBy("file_name").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.select("file_name", chunk, *(value.alias(f"earlier_{name}") for name, value in self._over(before).items()))
 
     def _add_earlier(self, lines: DataFrame) -> DataFrame:
         values = {

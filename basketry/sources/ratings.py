@@ -33,6 +33,7 @@ RATING_COLUMNS = ("movie_id", "user_id", "rating", "rated_on")
 
 # Carried down in place of a movie after a bad header or the end of a block. Ids in text are never negative.
 _NO_MOVIE = -1
+_LACKS_MOVIE = f"coalesce(heading, {_NO_MOVIE}) = {_NO_MOVIE}"
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ class RatingText:
         The reason is the first that applies of ``bad_header``, ``no_movie``, ``bad_user``, ``bad_rating``
         and ``bad_date``. The last two don't drop the line.
         """
-        is_orphan = f"kind = 'view' AND coalesce(heading, {_NO_MOVIE}) = {_NO_MOVIE}"
-        judged = self.lines.withColumn("reason", F.expr(f"if({is_orphan}, 'no_movie', own_fault)"))
+        judged = self.lines.withColumn("reason", F.expr(f"if(is_view AND {_LACKS_MOVIE}, 'no_movie', own_fault)"))
         return judged.where("reason IS NOT NULL").selectExpr(
             "file_name", "line_no", "reason", "reason NOT IN ('bad_rating', 'bad_date') AS dropped", "line_text"
         )
@@ -70,7 +70,7 @@ class RatingText:
         """Raise `MalformedInputError` if a line would be dropped or a block has a second header."""
         problems = self.faults.where("dropped").select("file_name", "line_no", "reason")
         if self.layout == "blocks":
-            headers = self.lines.where("kind = 'header'").groupBy("file_name", "block_no")
+            headers = self.lines.where("is_header").groupBy("file_name", "block_no")
             crowded = headers.agg(F.count("*").alias("n_headers"), F.max("line_no").alias("line_no")).where("n_headers > 1")
             problems = problems.union(crowded.selectExpr("file_name", "line_no", "'second_header'"))
         if problem := problems.first():
@@ -78,39 +78,54 @@ class RatingText:
         return self
 
 
-def read_rating_files(spark: SparkSession, paths: Paths, layout: Layout, *, strict: bool = False) -> RatingText:
-    """Read exports of either layout. In strict mode, fail on lines that would otherwise be set aside."""
+def read_rating_files(
+    spark: SparkSession, paths: Paths, layout: Layout, *, strict: bool = False, ids_only: bool = False
+) -> RatingText:
+    """Read exports of either layout.
+
+    In ``strict`` mode, fail on lines that would otherwise be dropped. With ``ids_only``, ratings and dates
+    are neither read nor judged, which is all that mining needs and much faster.
+    """
     if not paths:
         raise ValueError("at least one input path is needed")
-    text = parse_rating_scan(scan_lines(spark, paths), layout)
+    text = parse_rating_scan(scan_lines(spark, paths), layout, ids_only=ids_only)
     return text.require_sound() if strict else text
 
 
-def parse_rating_scan(scan: DataFrame, layout: Layout) -> RatingText:
+def parse_rating_scan(scan: DataFrame, layout: Layout, *, ids_only: bool = False) -> RatingText:
     """Parse the rows of a line scan in one pass and without a shuffle."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    ends_block = "line_text = ''" if layout == "blocks" else "false"
+    marked = _parse_lines(scan, ids_only).withColumns(
+        {
+            "heading": F.expr(f"if({ends_block}, {_NO_MOVIE}, heading)"),
+            "line_no": F.expr("1L"),
+            "block_no": F.expr(f"bigint({ends_block})"),
+        }
+    )
     running = RunningValues(carried=("heading",), counted=("line_no", "block_no"))
-    lines = running.within_splits(_parse_lines(scan, layout).withColumn("line_no", F.expr("1L")))
-    may_be_faulty = f"own_fault IS NOT NULL OR coalesce(heading, {_NO_MOVIE}) = {_NO_MOVIE}"
-    lines = lines.withColumn("line_text", F.expr(f"if({may_be_faulty}, line_text, NULL)"))
-    return RatingText(running.across_splits(lines, "line_no"), layout)
+    text_if_faulty = F.expr(f"if(own_fault IS NOT NULL OR {_LACKS_MOVIE}, line_text, NULL)")
+    lines = running.within_splits(marked).withColumn("line_text", text_if_faulty)
+    return RatingText(running.across_splits(lines), layout)
 
 
 def parse_raw_lines(lines: DataFrame) -> RatingText:
     """Parse raw exports that are kept as a table of ``file_name, line_no, line_text``."""
-    return RatingText(RunningValues(carried=("heading",)).down_table(_parse_lines(lines, "raw")), "raw")
+    headed = RunningValues(carried=("heading",)).down_table(_parse_lines(lines))
+    return RatingText(headed.withColumn("block_no", F.expr("0L")), "raw")
 
 
 def explode_blocks(blocks: DataFrame) -> DataFrame:
     """The ratings in a table with one ``block_text`` per row, beside that table's other columns."""
     others = [name for name in blocks.columns if name != "block_text"]
     # Cutting before every header leaves sections in which only the first line can be one.
-    sections = blocks.select(*others, F.explode(F.split("block_text", f"\n(?=[^\n]*:[{PADDING}]*(?:\n|\\z))")).alias("section"))
+    before_header = f"\n(?=[^\n]*:[{PADDING}]*(?:\n|\\z))"
+    sections = blocks.select(*others, F.explode(F.split("block_text", before_header)).alias("section"))
     heading = header_movie(strip(F.substring_index("section", "\n", 1)))
     headed = sections.withColumn("movie_id", heading).where("movie_id IS NOT NULL")
     lines = headed.select(*others, "movie_id", F.explode(F.split("section", "\n")).alias("line_text"))
-    return _parse_lines(lines, "raw").where("user_id IS NOT NULL").select(*others, *RATING_COLUMNS)
+    return _parse_lines(lines).where("user_id IS NOT NULL").select(*others, *RATING_COLUMNS)
 
 
 def header_movie(line: Column) -> Column:
@@ -118,16 +133,15 @@ def header_movie(line: Column) -> Column:
     return F.when(line.endswith(":"), parse_item(F.left(line, F.length(line) - 1)))
 
 
-def _parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add what each line says by itself. ``heading`` and ``block_no`` are marks that are yet to be run down."""
-    ends_block = "line_text = ''" if layout == "blocks" else "false"
+def _parse_lines(lines: DataFrame, ids_only: bool = False) -> DataFrame:
+    """Add what each line says by itself. ``heading`` is set on headers only, and is yet to be run down."""
+    more_fields = "CAST(NULL AS ARRAY<STRING>)" if ids_only else "if(is_view, split(line, ',', 4), NULL)"
     fields = (
         lines.withColumn("line", strip("line_text"))
-        .selectExpr("*", "CASE WHEN line = '' THEN 'blank' WHEN endswith(line, ':') THEN 'header' ELSE 'view' END AS kind")
-        .selectExpr("*", "if(kind = 'view', split(line, ',', 4), NULL) AS fields")
+        .selectExpr("*", "endswith(line, ':') AS is_header", "line != '' AND NOT endswith(line, ':') AS is_view")
+        .selectExpr("*", "if(is_view, substring_index(line, ',', 1), NULL) AS user_field", f"{more_fields} AS fields")
         .selectExpr(
             "*",
-            "get(fields, 0) AS user_field",
             "if(array_size(fields) > 2, get(fields, 1), NULL) AS rating_field",
             "coalesce(get(fields, 2), get(fields, 1)) AS date_field",
         )
@@ -142,15 +156,15 @@ def _parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     return parsed.selectExpr(
         *lines.columns,
-        "kind",
+        "is_header",
+        "is_view",
         "user_id",
         "rating",
         "rated_on",
-        f"if(kind = 'header' OR {ends_block}, coalesce(header_id, {_NO_MOVIE}), NULL) AS heading",
-        *([] if "block_no" in lines.columns else [f"bigint({ends_block}) AS block_no"]),
+        f"if(is_header, coalesce(header_id, {_NO_MOVIE}), NULL) AS heading",
         """CASE
-            WHEN kind = 'header' AND header_id IS NULL THEN 'bad_header'
-            WHEN kind = 'view' AND user_id IS NULL THEN 'bad_user'
+            WHEN is_header AND header_id IS NULL THEN 'bad_header'
+            WHEN is_view AND user_id IS NULL THEN 'bad_user'
             WHEN rating_field IS NOT NULL AND rating IS NULL THEN 'bad_rating'
             WHEN date_field IS NOT NULL AND rated_on IS NULL THEN 'bad_date'
         END AS own_fault""",

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +58,17 @@ class CommitFolder:
         """Whether that step has finished."""
         return self._root.holds(_name(number))
 
+    def holds_label(self, label: str) -> bool:
+        """Whether a step with that label has finished."""
+        return self._root.holds_any(f"commit_*/{_marker(label)}")
+
     @contextmanager
-    def commit(self, number: int) -> Iterator[Commit]:
+    def commit(self, number: int, label: str | None = None) -> Iterator[Commit]:
         """Write a step. It becomes visible when the block ends without an error, and not otherwise."""
         with self._root.staging() as staged:
             yield Commit(number, self._root / staged)
+            if label is not None:
+                self._root.touch(f"{staged}/{_marker(label)}")
             self._root.publish(staged, _name(number))
 
     def path(self, number: int, table: str) -> str:
@@ -119,5 +126,9 @@ class MergedTable:
         return self.merge(changes) if self.merge else changes
 
 
+def _marker(label: str) -> str:
+    return f"_label-{quote(label, safe='')}"
+
+
 def _name(number: int) -> str:
     return f"commit_{number:08d}"

@@ -35,6 +35,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._hadoop_path(self / name))
 
+    def holds_any(self, pattern: str) -> bool:
+        """Whether anything matches a glob with a wildcard."""
+        return len(self._files.globStatus(self._hadoop_path(self / pattern))) > 0
+
     def names(self, within: str = "") -> list[str]:
         """The entries that Spark would read, sorted: those not starting with ``_`` or ``.``."""
         if not self.holds(within):
@@ -48,9 +52,9 @@ class Folder:
         if self.names():
             raise FileExistsError(f"{self.path} is not empty")
 
-    def mark_finished(self) -> None:
-        """Leave the ``_SUCCESS`` file that downstream jobs wait for."""
-        self._files.createNewFile(self._hadoop_path(self / "_SUCCESS"))
+    def touch(self, name: str) -> None:
+        """Create an empty marker file."""
+        self._files.createNewFile(self._hadoop_path(self / name))
 
     def publish(self, staged: str, name: str) -> None:
         """Give a staged file or folder its final name. Nothing that exists is ever replaced."""

@@ -69,8 +69,9 @@ def test_trades_keep_both_margins(baskets):
 
 
 def test_running_values_cross_batches_but_not_splits():
-    table = pa.table({"split": list("aaabbb"), "mark": [None, 5, None, None, 7, None], "n": [1] * 6})
+    table = pa.table({"split": [1, 1, 1, 2, 2, 2], "mark": [None, 5, None, None, 7, None], "n": [1] * 6})
     for batch_size in range(1, 7):
-        result = pa.Table.from_batches(splits.run_down(table.to_batches(batch_size), ["split"], ["mark"], ["n"]))
-        assert result["mark"].to_pylist() == [None, 5, 5, None, 7, 7]
-        assert result["n"].to_pylist() == [1, 2, 3, 1, 2, 3]
+        batches = (batch.columns for batch in table.to_batches(batch_size))
+        result = pa.concat_arrays(list(splits.run_down(batches, ["mark"], ["n"])))
+        assert result.field("mark").to_pylist() == [None, 5, 5, None, 7, 7]
+        assert result.field("n").to_pylist() == [1, 2, 3, 1, 2, 3]
