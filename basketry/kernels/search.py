@@ -15,9 +15,11 @@ _SETS_PER_BATCH = 50_000
 
 # A prefix of item codes, the codes that extend it, and the number of baskets that hold each extension.
 Family = tuple[tuple[int, ...], np.ndarray, np.ndarray]
+# Sets as lists of items, and their counts.
+Found = tuple[pa.Array, pa.Array]
 
 
-def common_sets(items: pa.Array, floor: int, max_size: int | None) -> Iterator[tuple[pa.Array, pa.Array]]:
+def common_sets(items: pa.Array, floor: int, max_size: int | None) -> Iterator[Found]:
     """Batches of the sets that at least ``floor`` of the baskets hold, unsorted, with their counts."""
     # Starting from the rarest items keeps the lists of extensions short.
     vocabulary = _common_items(items, floor, order="counts")
@@ -33,7 +35,17 @@ def common_sets(items: pa.Array, floor: int, max_size: int | None) -> Iterator[t
     yield from (_decode(*_spell_out(families), vocabulary) for families in waiting.values())
 
 
-def best_sets(items: pa.Array, floor: int, size: int, limit: int) -> tuple[pa.Array, pa.Array]:
+def within_budget(batches: Iterator[Found], budget: float) -> Iterator[Found]:
+    """Pass on batches of sets. Past ``budget`` sets, give up and say so by reporting the empty set."""
+    for sets, counts in batches:
+        budget -= len(sets)
+        if budget < 0:
+            yield pa.array([[]], sets.type), pa.array([0], counts.type)
+            return
+        yield sets, counts
+
+
+def best_sets(items: pa.Array, floor: int, size: int, limit: int) -> Found:
     """The ``limit`` most common sets of one size that reach ``floor``, ties by lower items.
 
     Sets come up in the order that breaks ties, so once ``limit`` are known only higher counts matter.
@@ -78,6 +90,6 @@ def _spell_out(families: list[Family]) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([heads, np.concatenate(extensions)]), np.concatenate(counts)
 
 
-def _decode(sets: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
+def _decode(sets: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) -> Found:
     offsets = np.arange(len(sets) + 1, dtype=np.int32) * sets.shape[1]
     return pa.ListArray.from_arrays(offsets, vocabulary.take(sets.ravel())), pa.array(counts)

@@ -69,6 +69,10 @@ class SetCounter:
         partial = self._worth_reading(baskets).mapInArrow(count_in_task, schema)
         return partial.groupBy(*apart, "itemset", "k").agg(F.sum("support_count").alias("support_count"))
 
+    def count_all(self, baskets: DataFrame) -> DataFrame:
+        """Like `count`, but with a count of 0 for the sets that no basket holds."""
+        return self.sets.join(self.count(baskets), ["itemset", "k"], "left").fillna(0, ["support_count"])
+
     def holders(self, baskets: DataFrame) -> DataFrame:
         """The rows of ``baskets``, once for each label and ``k`` under which they hold at least one set."""
         shipped, labels = self._shipped, self._labels

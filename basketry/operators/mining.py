@@ -6,14 +6,17 @@ that some shards kept quiet about, and that may still be frequent, is counted ag
 So the number of passes does not depend on the size of the largest set, and no item is a shuffle key
 for the baskets, however popular it is.
 
-At thresholds so low that a shard could not tell frequent from rare, mining goes level by level instead
-(Agrawal and Srikant, VLDB 1994). Both methods give the same rows.
+Mining goes level by level instead (Agrawal and Srikant, VLDB 1994) at thresholds so low that a shard could
+not tell frequent from rare, and whenever a shard finds more sets than it may report. The latter guards
+against copies of one long basket that fall just short of the threshold, and would make every subset of
+that basket look common in a shard. Both methods give the same rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 from typing import Literal
 
@@ -21,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_max_size, check_min_support, share
-from basketry.kernels.search import common_sets
+from basketry.kernels.search import common_sets, within_budget
 from basketry.operators.counting import count_itemsets
 from basketry.operators.levels import count_first_level, count_next_level
 from basketry.operators.shards import ShardPlan
 from basketry.storage.scratch import checkpoint, checkpoint_with, stash, stash_with
 
+SETS_PER_SHARD = 1_000_000
+
 
 def frequent_itemsets(
     views: DataFrame,
@@ -67,11 +72,20 @@ def frequent_itemsets(
     return itemsets.select(*by, "itemset", "k", "support_count", "n_baskets", share("support_count", "n_baskets").alias("support"))
 
 
+def mined_baskets(itemsets: DataFrame) -> int:
+    """The number of baskets that the sets of one population were mined from; 0 if there are no sets."""
+    return next((row.n_baskets for row in itemsets.take(1)), 0)
+
+
 def _mine_in_shards(plan: ShardPlan, max_size: int | None, max_error: float) -> DataFrame:
     baskets = plan.baskets()
-    possible = plan.tally(baskets, partial(common_sets, max_size=max_size)).where("support_count + unreported >= min_count")
-    is_open = F.col("unreported") > F.col("n_baskets") * max_error
-    possible, n_open = checkpoint_with(possible, F.count_if(is_open))
+    budget = SETS_PER_SHARD if plan.n_shards > 1 else math.inf
+    tallies = plan.tally(baskets, lambda items, floor: within_budget(common_sets(items, floor, max_size), budget))
+    gave_up, is_open = F.col("k") == 0, F.col("unreported") > F.col("n_baskets") * max_error
+    possible = tallies.where(F.expr("support_count + unreported >= min_count") | gave_up)
+    possible, any_gave_up, n_open = checkpoint_with(possible, F.bool_or(gave_up), F.count_if(is_open))
+    if any_gave_up:
+        return _mine_by_level(plan, max_size)
     if not n_open:
         return possible
     recounted = _keep_frequent(count_itemsets(baskets, possible.where(is_open), plan.by), plan)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.operators.baskets import filter_frequent, keep_items, members, with_support
 from basketry.operators.containment import SetIndex
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.mining import frequent_itemsets, mined_baskets
 from basketry.session import shuffle_width
 from basketry.storage.scratch import stash, stash_with
 
@@ -25,7 +25,7 @@ def frequent_sequences(views: DataFrame, time: str, min_support: float = DEFAULT
     """
     views = views.select("basket_id", "item", time).dropna()
     pairs = frequent_itemsets(views, min_support, max_size=2).where("k = 2")
-    n_baskets = next((row.n_baskets for row in pairs.take(1)), 0)
+    n_baskets = mined_baskets(pairs)
     firsts = keep_items(views, members(pairs)).groupBy("basket_id", "item").agg(F.min(time).alias("time"))
     histories = stash(timelines(firsts))
 

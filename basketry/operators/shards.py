@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from basketry.functions.measures import least_frequent_count
+from basketry.kernels.search import Found
 from basketry.operators.baskets import build_baskets
 from basketry.operators.joins import SizedTable, lookup, total_bytes
 from basketry.session import task_slots
@@ -25,7 +26,7 @@ COMFORTABLE_SHARE = 150
 LEAST_SHARE = 30
 
 # Takes the item lists of one shard and its floor; yields batches of sets and their counts in that shard.
-Search = Callable[[pa.Array, int], Iterator[tuple[pa.Array, pa.Array]]]
+Search = Callable[[pa.Array, int], Iterator[Found]]
 
 _PLAN_COLUMNS = ("n_baskets", "min_count", "n_shards", "floor")
 

@@ -14,7 +14,7 @@ from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.kernels.trades import random_copies
 from basketry.operators.baskets import build_baskets
 from basketry.operators.counting import SetCounter
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.mining import frequent_itemsets, mined_baskets
 from basketry.session import shuffle_width
 
 BASKETS_PER_SHARD = 4_000
@@ -55,8 +55,7 @@ def surprising_itemsets(
     if n_copies < 2:
         raise ValueError(f"n_copies must be at least 2, not {n_copies}")
     itemsets = frequent_itemsets(views, min_support).where("k > 1")
-    n_baskets = next((row.n_baskets for row in itemsets.take(1)), 0)
-    copies = randomize_baskets(build_baskets(views), n_baskets, n_copies, seed)
+    copies = randomize_baskets(build_baskets(views), mined_baskets(itemsets), n_copies, seed)
     by_chance = SetCounter(itemsets).count(copies, per="copy").selectExpr("itemset", "double(support_count) AS chance")
     moments = (
         itemsets.join(by_chance, "itemset", "left")

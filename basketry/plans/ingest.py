@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.operators.exports import number_blocks
 from basketry.sinks.files import write_files
@@ -11,6 +12,7 @@ from basketry.sinks.tables import write_table
 from basketry.sources.lines import Paths
 from basketry.sources.ratings import Layout, read_rating_files
 from basketry.sources.results import Parsed
+from basketry.sources.tables import RATING_SCHEMA
 from basketry.storage.folders import Folder
 from basketry.storage.scratch import stash
 
@@ -30,7 +32,7 @@ def load_ratings(spark: SparkSession, paths: Paths, output_root: str, layout: La
     Folder(spark, output_root).require_empty()
     text = read_rating_files(spark, paths, layout, strict=strict)
     set_aside(text.faults, output_root)
-    return write_table(text.ratings, f"{output_root}/ratings")
+    return write_table(text.ratings.to(StructType.fromDDL(RATING_SCHEMA)), f"{output_root}/ratings")
 
 
 def accept(parsed: Parsed, output_root: str) -> DataFrame:

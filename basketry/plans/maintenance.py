@@ -11,7 +11,7 @@ from basketry.operators.baskets import build_baskets, distinct_views, keep_items
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ratings import HAS_IDS, latest_ratings
-from basketry.sinks.results import basket_lines, write_results
+from basketry.sinks.results import write_baskets
 from basketry.sources.tables import ITEMSET_SCHEMA, RATING_LOG_SCHEMA, VIEW_SCHEMA
 from basketry.storage.commits import CommitFolder, MergedTable
 from basketry.storage.scratch import stash
@@ -99,5 +99,5 @@ def merge_into_baskets(stored: DataFrame, arriving: DataFrame, output_root: str)
     merged = both.groupBy("basket_id").agg(collect_canonical("item").alias("items"), F.size(F.collect_set("stored")).alias("n_stored"))
     status = "CASE WHEN n_stored = 0 THEN 'inserted' WHEN size(items) > n_stored THEN 'updated' ELSE 'unchanged' END"
     baskets = stash(merged.selectExpr("basket_id", "items", "size(items) - n_stored AS n_added", f"{status} AS status"))
-    write_results(output_root, basket_lines(baskets))
+    write_baskets(baskets, output_root)
     return baskets

@@ -14,7 +14,7 @@ from basketry.operators.baskets import build_baskets, filter_frequent, frequent_
 from basketry.operators.candidates import generate_candidates, leave_one_out
 from basketry.operators.counting import SetCounter, count_itemsets
 from basketry.operators.rules import association_rules
-from basketry.sinks.results import basket_lines, candidate_lines, itemset_lines, rule_lines, write_results
+from basketry.sinks.results import basket_lines, itemset_lines, rule_lines, write_candidates, write_results, write_rules
 from basketry.storage.scratch import checkpoint, stash
 
 
@@ -30,7 +30,7 @@ def write_first_level(views: DataFrame, output_root: str, min_support: float = D
 def write_next_candidates(itemsets: DataFrame, output_root: str, *, prune: bool = False) -> DataFrame:
     """Write and return the candidates that follow from each level of ``itemsets``, run by run."""
     candidates = stash(generate_candidates(stash(itemsets), prune=prune, by=_runs(itemsets)))
-    write_results(output_root, candidate_lines(candidates))
+    write_candidates(candidates, output_root)
     return candidates
 
 
@@ -62,7 +62,7 @@ def write_counted_candidates(
 def write_rules_of(itemsets: DataFrame, output_root: str) -> DataFrame:
     """Write and return the rules of stored frequent sets, run by run, without reading any baskets."""
     rules = stash(association_rules(stash(itemsets), by=_runs(itemsets)))
-    write_results(output_root, rule_lines(rules))
+    write_rules(rules, output_root)
     return rules
 
 

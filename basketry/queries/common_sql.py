@@ -129,6 +129,14 @@ pairs AS MATERIALIZED (
     FROM (SELECT v.item AS a, w.item AS b, count(*) AS n_both FROM views v JOIN views w USING (basket_id) GROUP BY ALL)
     JOIN audiences x ON x.item = a JOIN audiences y ON y.item = b WHERE a <> b)"""
 
+# Needs `log`, and numbers each user's sittings in it.
+SITTINGS = """
+sittings AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY loaded_at) AS sitting
+    FROM (
+        SELECT *, loaded_at > lag(loaded_at) OVER in_order + INTERVAL 30 MINUTE AS starts
+        FROM log WINDOW in_order AS (PARTITION BY user_id ORDER BY loaded_at)))"""
+
 SELECT_FREQUENT = f"SELECT {label('itemset')} AS itemset, k, support_count, support FROM frequent"
 
 

@@ -42,6 +42,11 @@ def maximal_itemsets(spark: SparkSession, data_dir: str, min_support: float = DE
     return flat(lattice.maximal_itemsets(itemsets), *ITEMSET_COLUMNS)
 
 
+def minimal_rare_itemsets(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """Count the movie sets that just fail to be frequent: all their subsets are, but they are not."""
+    return flat(contrast.minimal_rare_itemsets(logged_views(spark, data_dir), min_support), *ITEMSET_COLUMNS)
+
+
 def top_itemsets(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
     """Rank the most common pairs, triples and quadruples of movies, with no threshold."""
     ranked = top_sets.top_itemsets(logged_views(spark, data_dir), (2, 3, 4), limit)

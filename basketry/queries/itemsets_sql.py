@@ -19,6 +19,14 @@ CLOSED_ITEMSETS = f"{FREQUENT_ITEMSETS} WHERE NOT EXISTS ({_HAS_LARGER} AND larg
 
 MAXIMAL_ITEMSETS = f"{FREQUENT_ITEMSETS} WHERE NOT EXISTS ({_HAS_LARGER})"
 
+MINIMAL_RARE_ITEMSETS = f"""
+WITH RECURSIVE {_FREQUENT},
+extended AS (
+    SELECT list_sort(list_append(itemset, item)) AS members, len(list_intersect(s.holders, i.holders)) AS n, s.n_baskets
+    FROM frequent s JOIN frequent_items i ON NOT list_contains(itemset, item))
+SELECT {label('members')} AS itemset, len(members)::INT AS k, n AS support_count, n / n_baskets AS support
+FROM extended GROUP BY members, n, n_baskets HAVING count(*) = k AND support <= 0.1::DOUBLE"""
+
 # The 500th count among the sets of the 33 most seen movies is a floor for the 500th count overall.
 TOP_ITEMSETS = f"""
 WITH RECURSIVE {LOGGED_VIEWS},

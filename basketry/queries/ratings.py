@@ -10,7 +10,7 @@ from basketry.operators import baskets
 from basketry.operators.ratings import load_profile
 from basketry.plans.maintenance import LatestRatings, StoredItemsets, merge_into_baskets
 from basketry.queries.common import BASKET_COLUMNS, flat, logged_views, output_folder
-from basketry.sinks.results import basket_lines, write_results
+from basketry.sinks.results import write_baskets
 from basketry.sources.results import parse_basket_views, read_written_baskets
 from basketry.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def keep_frequent_movies(spark: SparkSession, data_dir: str, min_support: float
 def build_baskets(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Export one basket per user as text, and return what the written files hold."""
     root = output_folder(spark, output_root)
-    write_results(root, basket_lines(baskets.build_baskets(logged_views(spark, data_dir))))
+    write_baskets(baskets.build_baskets(logged_views(spark, data_dir)), root)
     return flat(read_written_baskets(spark, root), *BASKET_COLUMNS)
 
 

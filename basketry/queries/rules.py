@@ -11,9 +11,11 @@ from basketry.operators.joins import lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ratings import in_movie_order, opinion_views
 from basketry.operators.rulebook import RuleBook, forecast_check, recheck_rules
+from basketry.operators.sittings import sittings
 from basketry.queries.common import STRONG_CONFIDENCE, flat, logged_views, output_folder, published_rules
 from basketry.sinks.tables import write_table
 from basketry.sources.tables import read_table
+from basketry.storage.scratch import stash
 
 
 def association_rules(
@@ -50,6 +52,14 @@ def opinion_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02)
     return flat(derived.withColumn("antecedent", in_movie_order("antecedent")), "antecedent", "consequent", "support", "confidence")
 
 
+def sitting_rules(spark: SparkSession, data_dir: str, min_support: float = 0.002) -> DataFrame:
+    """Mine rules on what users log in one sitting, not in all their years, to suggest what to queue next."""
+    baskets = sittings(logged_views(spark, data_dir, "loaded_at"), "loaded_at")
+    views = stash(baskets).selectExpr("struct(basket_id, started_at) AS basket_id", "explode(items) AS item")
+    measured = rules.measure_rules(frequent_itemsets(views, min_support))
+    return flat(measured, "antecedent", "consequent", "support", "confidence", "lift")
+
+
 def rule_holdout_check(spark: SparkSession, data_dir: str, future_from: str = "2024-01-01") -> DataFrame:
     """Test rules as forecasts: mine them on the views before a day, and count who saw the predicted movie later."""
     views = logged_views(spark, data_dir, "rated_on")

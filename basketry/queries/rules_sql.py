@@ -1,6 +1,6 @@
 """What the queries of `basketry.queries.rules` return, in DuckDB SQL."""
 
-from basketry.queries.common_sql import LOG, LOGGED_VIEWS, PUBLISHED_RULES, RULES, frequent_sets, holders_of, label, views_of
+from basketry.queries.common_sql import LOG, LOGGED_VIEWS, PUBLISHED_RULES, RULES, SITTINGS, frequent_sets, holders_of, label, views_of
 
 _MINED = f"{LOGGED_VIEWS}, {frequent_sets(0.1)}, {RULES}"
 _APPLIED = f"{LOGGED_VIEWS}, {PUBLISHED_RULES}, {holders_of('published', 'antecedent')}"
@@ -45,6 +45,13 @@ SELECT {label('[member.text FOR member IN r.antecedent]')} AS antecedent, r.cons
     support / antecedent_support AS confidence
 FROM rules r"""
 
+SITTING_RULES = f"""
+WITH RECURSIVE {LOG}, {SITTINGS}, {views_of('sittings', "concat(user_id, ' ', sitting)")},
+{frequent_sets(0.002)}, {RULES}
+SELECT {_ANTECEDENT}, consequent, r.support, r.support / antecedent_support AS confidence,
+    confidence / c.support AS lift
+FROM rules r JOIN frequent c ON c.itemset = [consequent]"""
+
 RULE_HOLDOUT_CHECK = f"""
 WITH RECURSIVE {LOG}, {views_of("log WHERE rated_on < DATE '2024-01-01'")}, {frequent_sets(0.1)}, {RULES},
 {holders_of('rules', 'antecedent')},

@@ -1,6 +1,6 @@
 """What the queries of `basketry.queries.streams` hold at the end, as batch statements in DuckDB SQL."""
 
-from basketry.queries.common_sql import BLOCK_RATINGS, LOG, PUBLISHED_RULES, SELECT_FREQUENT, frequent_sets, label, views_of
+from basketry.queries.common_sql import BLOCK_RATINGS, LOG, PUBLISHED_RULES, SELECT_FREQUENT, SITTINGS, frequent_sets, label, views_of
 from basketry.queries.stored_sql import CANDIDATE_SUPPORT
 
 _MOVIES = f"{label('list_sort(list(DISTINCT movie_id))')} AS movies, count(DISTINCT movie_id)::INT AS n_movies"
@@ -32,11 +32,9 @@ JOIN (SELECT week_start, count(DISTINCT user_id) AS n_all FROM dated GROUP BY AL
 QUALIFY place <= 10"""
 
 STREAM_SESSION_BASKETS = f"""
-WITH {LOG},
-marked AS (
-    SELECT *, loaded_at > lag(loaded_at) OVER (PARTITION BY user_id ORDER BY loaded_at) + INTERVAL 30 MINUTE AS starts FROM log),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY loaded_at) AS sitting FROM marked)
-SELECT user_id, min(loaded_at) AS started_at, max(loaded_at) AS ended_at, {_MOVIES} FROM numbered GROUP BY user_id, sitting"""
+WITH {LOG}, {SITTINGS}
+SELECT user_id, min(loaded_at) AS started_at, max(loaded_at) AS ended_at, {_MOVIES}
+FROM sittings GROUP BY user_id, sitting"""
 
 STREAM_RULE_TRIGGERS = f"""
 WITH {LOG}, {PUBLISHED_RULES},

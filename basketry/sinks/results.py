@@ -47,8 +47,28 @@ def candidate_lines(candidates: DataFrame) -> DataFrame:
     return _lines(candidates, "join_iteration_%d", F.col("itemset"), set_label("itemset"))
 
 
+def write_itemsets(itemsets: DataFrame, root: str) -> None:
+    """Write the `itemset_lines` of all levels."""
+    write_folders(itemset_lines(itemsets), root)
+
+
+def write_rules(rules: DataFrame, root: str) -> None:
+    """Write the `rule_lines` of all levels."""
+    write_folders(rule_lines(rules), root)
+
+
+def write_baskets(baskets: DataFrame, root: str) -> None:
+    """Write the `basket_lines`."""
+    write_folders(basket_lines(baskets), root)
+
+
+def write_candidates(candidates: DataFrame, root: str) -> None:
+    """Write the `candidate_lines` of all levels."""
+    write_folders(candidate_lines(candidates), root)
+
+
 def write_results(root: str, *lines: DataFrame) -> None:
-    """Write lines of any kinds below ``root``."""
+    """Write lines of several kinds in one job."""
     write_folders(reduce(DataFrame.unionByName, lines), root)
 
 

@@ -14,7 +14,6 @@ from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
 from basketry.sources.tables import ITEMSET_SCHEMA, VIEW_SCHEMA
 from basketry.storage.commits import Commit, MergedTable
-from basketry.storage.scratch import stash_with
 from basketry.streaming.job import CommittingJob, first_arrivals
 
 
@@ -76,10 +75,11 @@ class WindowItemsets(CommittingJob):
         return self.store.read_latest("views", self._STATE_SCHEMA)
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        latest = self.views().unionByName(batch).groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))
-        latest, now = stash_with(latest, F.max(micros("loaded_at")))
-        window = commit.write("views", latest.where(micros("loaded_at") > (now or 0) - self._length))
-        commit.write("itemsets", frequent_itemsets(window, self._min_support))
+        known = self.views().unionByName(batch)
+        now = known.agg(F.max(micros("loaded_at"))).first()[0] or 0
+        recent = known.where(micros("loaded_at") > now - self._length)
+        window = recent.groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))
+        commit.write("itemsets", frequent_itemsets(commit.write("views", window), self._min_support))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Sittings: short baskets of what a user rated in one go."""
+"""Sittings, stored as the stream completes them."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.sets import collect_canonical
 from basketry.functions.times import in_micros, micros
 from basketry.operators.baskets import movie_views
+from basketry.operators.sittings import DEFAULT_GAP, sittings
 from basketry.storage.commits import Commit
 from basketry.storage.scratch import stash_with
 from basketry.streaming.job import CommittingJob
@@ -22,42 +22,21 @@ class SessionBaskets(CommittingJob):
 
     A session is appended to the table ``closed`` once the stream has moved on too far for it to grow.
     Until then it is in the small table ``open``, where it can be read too; a session window would keep
-    it hidden. Rows must arrive in order of ``loaded_at``, give or take ``lateness``.
+    it hidden. Rows should arrive in order of ``loaded_at``, give or take ``lateness``. A later one is not
+    dropped, but cannot join a session that has closed.
     """
 
-    def __init__(
-        self, ratings: DataFrame, root: str, gap: timedelta = timedelta(minutes=30), lateness: timedelta = timedelta(0)
-    ):
-        if gap <= timedelta(0):
-            raise ValueError(f"gap must be positive, not {gap}")
+    def __init__(self, ratings: DataFrame, root: str, gap: timedelta = DEFAULT_GAP, lateness: timedelta = timedelta(0)):
         super().__init__(movie_views(ratings, "loaded_at"), root)
-        self._gap, self._lateness = in_micros(gap), in_micros(lateness)
+        self._gap, self._lateness = gap, lateness
 
     def result(self) -> DataFrame:
         """``basket_id, started_at, ended_at, items`` for all sessions, closed or open."""
         return self.store.read("closed", _SCHEMA).union(self.store.read_latest("open", _SCHEMA))
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        # The rows in a slot as long as the gap always share a session. Folding them first leaves even the
-        # busiest user with one row per slot.
-        moments = batch.selectExpr("basket_id", "item", "loaded_at AS started_at", "loaded_at AS ended_at")
-        slots = _fold(moments.withColumn("part", micros("started_at") - F.pmod(micros("started_at"), self._gap)))
-        spans = self.store.read_latest("open", _SCHEMA).unionByName(slots)
-
-        in_order = Window.partitionBy("basket_id").orderBy("started_at")
-        pause = micros("started_at") - F.max(micros("ended_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = spans.withColumn("pause", pause).withColumn("part", F.count_if(F.col("pause") > self._gap).over(in_order))
-        sessions = _fold(numbered.withColumn("item", F.explode("items")))
+        sessions = sittings(batch, "loaded_at", self._gap, earlier=self.store.read_latest("open", _SCHEMA))
         sessions, now = stash_with(sessions, F.max(micros("ended_at")))
-
-        is_closed = micros("ended_at") < (now or 0) - self._gap - self._lateness
+        is_closed = micros("ended_at") < (now or 0) - in_micros(self._gap + self._lateness)
         commit.write("closed", sessions.where(is_closed))
         commit.write("open", sessions.where(~is_closed))
-
-
-def _fold(views: DataFrame) -> DataFrame:
-    """One span for the views of each basket and ``part``."""
-    spans = views.groupBy("basket_id", "part").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), collect_canonical("item").alias("items")
-    )
-    return spans.drop("part")

@@ -72,6 +72,13 @@ def test_a_threshold_too_low_for_shards_goes_level_by_level(spark, monkeypatch):
     assert mapping(frequent_itemsets(views_of(spark, baskets), 0.01)) == frequent_counts(baskets, 0.01)
 
 
+def test_copies_of_a_long_basket_just_below_the_threshold_do_not_flood_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "COMFORTABLE_SHARE", 30)
+    monkeypatch.setattr(mining, "SETS_PER_SHARD", 1_000)
+    baskets = {basket: range(60) if basket < 120 else [basket % 60] for basket in range(1_200)}
+    assert mapping(frequent_itemsets(views_of(spark, baskets))) == {(item,): 138 for item in range(60)}
+
+
 @pytest.mark.parametrize("method", ["auto", "levels"])
 def test_each_population_has_its_own_threshold(spark, many_small_shards, method):
     shops = {"large": random_baskets(6, n_baskets=200), "small": random_baskets(7, n_baskets=9, longest=3)}

@@ -4,9 +4,23 @@ from collections import Counter
 import pytest
 
 from basketry.operators import significance
+from basketry.operators.contrast import typical_itemsets
 from basketry.operators.significance import randomize_baskets, surprising_itemsets
 from basketry.operators.summaries import covering_items, summary_itemsets
-from tests.support import audiences, baskets_of, mapping, random_baskets, rows, views_of
+from tests.support import audiences, baskets_of, frequent_counts, mapping, random_baskets, rows, subset_counts, views_of
+
+
+def test_typical_sets_are_the_closed_sets_of_each_group_against_all_baskets(spark):
+    baskets = random_baskets(5)
+    overall, expected = subset_counts(baskets), Counter()
+    for group in range(3):
+        members = {basket: items for basket, items in baskets.items() if basket % 3 == group}
+        counts = frequent_counts(members, 0.12)
+        for itemset, n in counts.items():
+            if not any(m == n and set(other) > set(itemset) for other, m in counts.items()):
+                expected[group, itemset, n / len(members) / (overall[itemset] / len(baskets))] += 1
+    views = views_of(spark, baskets).selectExpr("*", "basket_id % 3 AS third")
+    assert rows(typical_itemsets(views, "third", 0.12), "third", "itemset", "lift") == expected
 
 
 def test_covering_stops_once_everyone_is_covered(spark):
