@@ -49,7 +49,8 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.layout == "parquet":
         result = mine_ratings(spark.read.parquet(*options.inputs), options.output, settings)
     else:
-        result = mine_files(spark, options.inputs, options.output, settings, layout=options.layout, strict=options.strict)
+        reading = {"layout": options.layout, "strict": options.strict}
+        result = mine_files(spark, options.inputs, options.output, settings, **reading)
     level_stats(result.itemsets).orderBy("k").show()
 
 
@@ -89,13 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     strictness = argparse.ArgumentParser(add_help=False)
     strictness.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
 
-    mine = commands.add_parser("mine", parents=[paths, limits, strictness], help="write frequent sets and rules as text")
+    mine = commands.add_parser("mine", parents=[paths, limits, strictness], help="write frequent sets and rules")
     mine.add_argument("--layout", choices=(*LAYOUTS, "parquet"), default="blocks")
     mine.add_argument("--max-movie-id", type=int, help="keep the movies up to and including this id")
     mine.add_argument("--max-user-id", type=int, help="keep the users strictly below this id")
     mine.set_defaults(run=_mine)
 
-    resume = commands.add_parser("resume", parents=[paths, limits], help="start or continue a level-wise run on Parquet ratings")
+    resume = commands.add_parser("resume", parents=[paths, limits], help="mine Parquet ratings level by stored level")
     resume.set_defaults(run=_resume)
 
     load = commands.add_parser("load", parents=[paths, strictness], help="load exports into a Parquet table")

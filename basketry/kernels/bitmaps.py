@@ -28,10 +28,10 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def bitmaps_of(items: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """One row per entry of ``vocabulary``, whose position is its *code*; bit ``i`` is set if list ``i`` holds it."""
     codes = pc.index_in(items.flatten(), value_set=vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-    baskets = owners(items)[codes >= 0]
+    baskets, codes = owners(items)[codes >= 0], codes[codes >= 0]
     n_words = (len(items) + 63) // 64
     words = np.zeros(len(vocabulary) * n_words, dtype=np.uint64)
-    np.bitwise_or.at(words, codes[codes >= 0] * n_words + (baskets >> 6), np.uint64(1) << (baskets & 63).astype(np.uint64))
+    np.bitwise_or.at(words, codes * n_words + (baskets >> 6), np.uint64(1) << (baskets & 63).astype(np.uint64))
     return words.reshape(len(vocabulary), n_words)
 
 

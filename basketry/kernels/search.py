@@ -52,7 +52,11 @@ def best_sets(items: pa.Array, floor: int, size: int, limit: int) -> Found:
     """
     vocabulary = _common_items(items, floor, order="values")
     sets, counts = np.empty((0, size), dtype=np.int64), np.empty(0, dtype=np.int64)
-    for family in _families(bitmaps_of(items, vocabulary), lambda: counts[-1] + 1 if len(counts) == limit else floor, size):
+
+    def count_to_reach() -> int:
+        return counts[-1] + 1 if len(counts) == limit else floor
+
+    for family in _families(bitmaps_of(items, vocabulary), count_to_reach, size):
         if len(family[0]) + 1 == size:
             sets, counts = (np.concatenate(both) for both in zip((sets, counts), _spell_out([family])))
             best = np.argsort(-counts, kind="stable")[:limit]

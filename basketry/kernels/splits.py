@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def run_down(batches: Iterator[tuple[pa.Array, ...]], carried: Sequence[str], counted: Sequence[str]) -> Iterator[pa.Array]:
+def run_down(
+    batches: Iterator[tuple[pa.Array, ...]], carried: Sequence[str], counted: Sequence[str]
+) -> Iterator[pa.Array]:
     """Fill the ``carried`` columns forward and sum the ``counted`` ones, starting anew in each split.
 
     A batch is a number that identifies each line's split, then the carried and then the counted columns.

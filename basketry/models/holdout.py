@@ -26,7 +26,8 @@ def mark_hits(offers: DataFrame, held_out: DataFrame) -> DataFrame:
 def hit_report(held_out: DataFrame, **offers: DataFrame) -> DataFrame:
     """One row with ``n_held_out`` and, for each named table of offers, ``<name>_hits`` and ``<name>_recall``."""
     for name, offered in offers.items():
-        held_out = held_out.join(offered.selectExpr("basket_id", "item", f"true AS {name}"), ["basket_id", "item"], "left")
+        marked = offered.selectExpr("basket_id", "item", f"true AS {name}")
+        held_out = held_out.join(marked, ["basket_id", "item"], "left")
     hits = [f"count({name}) AS {name}_hits" for name in offers]
     recalls = [f"try_divide(count({name}), count(*)) AS {name}_recall" for name in offers]
     return held_out.selectExpr("count(*) AS n_held_out", *hits, *recalls)

@@ -43,10 +43,11 @@ def _examples(stars: DataFrame, movie_id: int | None) -> DataFrame:
     """``user_id, liked, features`` for each user who rated the movie. Its own rating is in no feature."""
     rows = stars.withColumn("is_target", F.col("movie_id") == F.lit(movie_id))
     other_rating = f"if(is_target, NULL, rating - {(LOWEST_RATING + HIGHEST_RATING) // 2})"
-    opinion = f"CASE WHEN is_target THEN NULL WHEN {LIKED} THEN 'liked ' WHEN {DISLIKED} THEN 'disliked ' END || string(movie_id)"
+    other_movie = "if(is_target, NULL, string(movie_id))"
+    opinion = f"CASE WHEN {LIKED} THEN 'liked ' WHEN {DISLIKED} THEN 'disliked ' END || {other_movie}"
     users = rows.groupBy("user_id").agg(
         F.expr(f"max(if(is_target, {LIKED}, NULL)) AS liked"),
-        F.expr(f"concat(collect_list(if(is_target, NULL, string(movie_id))), collect_list({opinion})) AS facts"),
+        F.expr(f"concat(collect_list({other_movie}), collect_list({opinion})) AS facts"),
         F.expr(f"coalesce(sum({other_rating}), 0) / (count({other_rating}) + 1) AS generosity"),
     )
     hashed = HashingTF(inputCol="facts", outputCol="hashed", numFeatures=_HASHED_FEATURES, binary=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.ratings import HIGHEST_RATING, LOWEST_RATING
+from basketry.session import first_value
 
 
 class BiasModel:
@@ -17,7 +18,7 @@ class BiasModel:
     """
 
     def __init__(self, ratings: DataFrame, shrinkage: float = 3.0, n_sweeps: int = 2):
-        self.mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
+        self.mean = first_value(ratings, F.avg("rating"), (LOWEST_RATING + HIGHEST_RATING) / 2)
         self._biases: dict[str, SizedTable] = {}
         for key in ("movie_id", "user_id") * n_sweeps:
             self._biases.pop(key, None)
@@ -40,5 +41,6 @@ class BiasModel:
     def _unbounded(self, pairs: DataFrame) -> DataFrame:
         rows = pairs.withColumn("predicted", F.lit(self.mean))
         for key, biases in self._biases.items():
-            rows = lookup(rows, biases, key, "left").selectExpr(*pairs.columns, "predicted + coalesce(bias, 0) AS predicted")
+            rows = lookup(rows, biases, key, "left")
+            rows = rows.selectExpr(*pairs.columns, "predicted + coalesce(bias, 0) AS predicted")
         return rows

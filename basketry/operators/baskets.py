@@ -72,7 +72,8 @@ def item_counts(views: DataFrame) -> DataFrame:
 
 def with_support(counts: DataFrame, n_baskets: int) -> DataFrame:
     """Add ``n_baskets`` and ``support`` to rows that have a ``support_count``."""
-    return counts.withColumns({"n_baskets": F.lit(n_baskets).cast("bigint"), "support": share("support_count", n_baskets)})
+    with_total = counts.withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
+    return with_total.withColumn("support", share("support_count", "n_baskets"))
 
 
 def item_support(views: DataFrame, n_baskets: int | None = None) -> DataFrame:

@@ -29,12 +29,13 @@ def near_duplicate_baskets(baskets: DataFrame, min_similarity: float, miss_chanc
     named, n_baskets = stash_with(named, F.count("*"))
     contents = SizedTable.of(named.groupBy("content").agg(F.first("items").alias("items")))
 
-    pairs = join_within_groups(stash(_buckets(contents.rows, n_baskets, min_similarity, miss_chance)), ["bucket"], "content")
-    pairs = pairs.select("low", "high").distinct()
+    buckets = stash(_buckets(contents.rows, n_baskets, min_similarity, miss_chance))
+    pairs = join_within_groups(buckets, ["bucket"], "content").select("low", "high").distinct()
     for side in ("low", "high"):
         pairs = lookup(pairs, contents.select(f"content AS {side}", f"items AS {side}_items"), side)
-    similarity = jaccard(F.size(F.array_intersect("low_items", "high_items")), F.size("low_items"), F.size("high_items"))
-    similar = stash(pairs.select("low", "high", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity))
+    n_shared = F.size(F.array_intersect("low_items", "high_items"))
+    scored = pairs.withColumn("similarity", jaccard(n_shared, F.size("low_items"), F.size("high_items")))
+    similar = stash(scored.where(F.col("similarity") >= min_similarity).select("low", "high", "similarity"))
 
     # The baskets are the large side of both joins, so the copies of one content stay spread over tasks.
     one_side = lookup(named.selectExpr("content AS low", "basket_id AS one"), similar, "low")
@@ -47,7 +48,8 @@ def _buckets(contents: DataFrame, n_baskets: int, min_similarity: float, miss_ch
     """``content, bucket`` for each band. Bands widen as baskets multiply, so chance meetings stay rare."""
     width = max(4, math.ceil(math.log(max(n_baskets, 1), 1 / _BACKGROUND_SIMILARITY)))
     n_bands = math.ceil(math.log(miss_chance) / math.log1p(-(min_similarity**width)))
-    minima = f"transform(sequence(1, {width}), row -> array_min(transform(items, item -> xxhash64(band * {width} + row, item))))"
+    minimum = f"array_min(transform(items, item -> xxhash64(band * {width} + row, item)))"
+    minima = f"transform(sequence(1, {width}), row -> {minimum})"
     spread = contents.repartition(shuffle_width(contents.sparkSession), "content")
     bands = spread.selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
     return bands.selectExpr("content", f"xxhash64({minima}) AS bucket")

@@ -77,7 +77,9 @@ def export_totals(kept: DataFrame) -> DataFrame:
     users = kept.agg(F.count_distinct("user_id").alias("n_users"))
     blocks = kept.groupBy("file_name", "block_no", "movie_id").count()
     others = blocks.selectExpr(
-        "count(DISTINCT movie_id) AS n_movies", "sum(count) AS n_views", "count(DISTINCT file_name, block_no) AS n_blocks"
+        "count(DISTINCT movie_id) AS n_movies",
+        "sum(count) AS n_views",
+        "count(DISTINCT file_name, block_no) AS n_blocks",
     )
     both = users.unionByName(others, allowMissingColumns=True)
     return both.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in both.columns))
@@ -91,7 +93,9 @@ def block_support_gap(kept: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT)
     """
     n_users = kept.select("user_id").distinct().count()
     blocks = kept.groupBy("movie_id", "file_name", "block_no").count()
-    by_block = blocks.groupBy("movie_id").agg(F.count("*").alias("n_blocks"), share(F.max("count"), n_users).alias("block_support"))
+    by_block = blocks.groupBy("movie_id").agg(
+        F.count("*").alias("n_blocks"), share(F.max("count"), n_users).alias("block_support")
+    )
     by_user = kept.groupBy("movie_id").agg(share(F.count_distinct("user_id"), n_users).alias("support"))
     differs = (F.col("block_support") > min_support) != (F.col("support") > min_support)
     return by_block.join(by_user, "movie_id").withColumn("verdict_differs", differs)

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             labels = _follow(labels, merges, "label")
         merged = _follow(_follow(edges, merges, "a"), merges, "b").where("a != b")
-        edges, n_edges = stash_with(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), F.count("*"))
+        merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, n_edges = stash_with(merged, F.count("*"))
         if not n_edges:
             break
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
@@ -58,7 +59,8 @@ def dense_core(views: DataFrame, min_items: int, min_baskets: int) -> DataFrame:
         if len(dropped) <= MOST_FILTERED_ITEMS:
             baskets = stored.withColumn("items", F.filter("items", lambda item: ~item.isin(dropped))).where(is_long)
         else:
-            stored = baskets = stash(build_baskets(lookup(explode_baskets(baskets), rare, "item", "left_anti")).where(is_long))
+            remaining = lookup(explode_baskets(baskets), rare, "item", "left_anti")
+            stored = baskets = stash(build_baskets(remaining).where(is_long))
             dropped = []
 
 

@@ -96,7 +96,8 @@ def join_within_groups(members: DataFrame, keys: Sequence[str], member: str, max
 def gather(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Bring the distinct rows of each key into one partition, or into several if the key is hot. Reads them twice."""
     hot = HotKeys(rows, keys, ROWS_PER_TASK)
-    return hot.attach(rows).repartition(shuffle_width(rows.sparkSession), *keys, hot.part_of(*rows.columns)).drop(hot.COLUMN)
+    width = shuffle_width(rows.sparkSession)
+    return hot.attach(rows).repartition(width, *keys, hot.part_of(*rows.columns)).drop(hot.COLUMN)
 
 
 class HotKeys:
@@ -111,7 +112,12 @@ class HotKeys:
     COLUMN = "_parts"
 
     def __init__(
-        self, rows: DataFrame, keys: list[str], load_per_part: int, load: Column | None = None, max_load: float = math.inf
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        load_per_part: int,
+        load: Column | None = None,
+        max_load: float = math.inf,
     ):
         self._keys, self._n_hot = keys, 0
         if max_load <= load_per_part:

@@ -28,6 +28,7 @@ from basketry.kernels.search import common_sets, within_budget
 from basketry.operators.counting import count_itemsets
 from basketry.operators.levels import count_first_level, count_next_level
 from basketry.operators.shards import ShardPlan
+from basketry.session import first_value
 from basketry.storage.scratch import checkpoint, checkpoint_with, stash, stash_with
 
 SETS_PER_SHARD = 1_000_000
@@ -69,12 +70,13 @@ def frequent_itemsets(
         itemsets = _mine_by_level(plan, max_size)
     else:
         itemsets = _mine_in_shards(plan, max_size, max_error)
-    return itemsets.select(*by, "itemset", "k", "support_count", "n_baskets", share("support_count", "n_baskets").alias("support"))
+    counts = itemsets.select(*by, "itemset", "k", "support_count", "n_baskets")
+    return counts.withColumn("support", share("support_count", "n_baskets"))
 
 
 def mined_baskets(itemsets: DataFrame) -> int:
     """The number of baskets that the sets of one population were mined from; 0 if there are no sets."""
-    return next((row.n_baskets for row in itemsets.take(1)), 0)
+    return first_value(itemsets, "n_baskets")
 
 
 def _mine_in_shards(plan: ShardPlan, max_size: int | None, max_error: float) -> DataFrame:

@@ -49,7 +49,9 @@ class PairCounter:
         long = self._lengths.where(F.col("length") > LONG_BASKET).orderBy(F.desc("length"), "basket_id")
         return dict(long.take(min(limit, _MOST_SET_ASIDE)))
 
-    def count(self, min_count: int = 1, set_aside: dict[Any, int] | None = None, sieve: Sieve | None = None) -> DataFrame:
+    def count(
+        self, min_count: int = 1, set_aside: dict[Any, int] | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
         """``item_a, item_b, support_count``, with ``item_a < item_b``, for pairs in ``min_count`` baskets or more.
 
         Baskets that are set aside are not multiplied out; they only add to pairs found elsewhere. By

@@ -51,7 +51,7 @@ def opinion_views(log: DataFrame) -> DataFrame:
 
 def in_movie_order(opinions: str) -> Column:
     """A set of opinions sorted by their movies rather than as text."""
-    keyed = F.transform(opinions, lambda opinion: F.struct(F.substr(opinion, F.lit(2)).cast("bigint"), opinion.alias("opinion")))
+    keyed = F.expr(f"transform({opinions}, opinion -> struct(bigint(substring(opinion, 2)) AS movie_id, opinion))")
     return F.sort_array(keyed)["opinion"]
 
 

@@ -49,7 +49,9 @@ def threshold_sweep(views: DataFrame, percents: Sequence[int]) -> DataFrame:
     One run at the lowest threshold serves all the others.
     """
     itemsets = frequent_itemsets(views, min(percents) / 100)
-    passed = itemsets.withColumn("threshold_pct", F.explode(F.lit(sorted(set(percents))))).where("support > threshold_pct / 100")
+    thresholds = F.explode(F.lit(sorted(set(percents))))
+    passed = itemsets.withColumn("threshold_pct", thresholds).where("support > threshold_pct / 100")
     level = ["threshold_pct", "k"]
     holders = SetCounter(passed, ["threshold_pct"]).holders(baskets_over(views, itemsets.where("k = 1")))
-    return level_stats(passed, ["threshold_pct"]).join(holders.groupBy(*level).agg(F.count("*").alias("n_baskets")), level)
+    coverage = holders.groupBy(*level).agg(F.count("*").alias("n_baskets"))
+    return level_stats(passed, ["threshold_pct"]).join(coverage, level)

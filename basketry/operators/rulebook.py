@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
 from basketry.functions.sets import with_item
 from basketry.kernels.bitmaps import bitmaps_of, chain_forward, in_slices
-from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views
+from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views, members
 from basketry.operators.containment import SetIndex
 from basketry.operators.counting import SetCounter, ship_sets
 from basketry.operators.joins import SizedTable, lookup
@@ -48,7 +48,9 @@ class RuleBook:
         ``score`` is the highest confidence among the ``n_rules`` rules that fire for the item.
         """
         firings = self.fire(build_baskets(self.relevant(views))).withColumnRenamed("consequent", "item")
-        offers = firings.groupBy("basket_id", "item").agg(F.max("confidence").alias("score"), F.count("*").alias("n_rules"))
+        offers = firings.groupBy("basket_id", "item").agg(
+            F.max("confidence").alias("score"), F.count("*").alias("n_rules")
+        )
         return top_per_group(offers, ["basket_id"], [F.desc("score"), "item"], limit)
 
     def chain(self, views: DataFrame) -> DataFrame:
@@ -57,17 +59,17 @@ class RuleBook:
         Baskets don't affect each other, so rules that fit a broadcast take all their steps in one pass.
         """
         baskets = build_baskets(self.relevant(views))
-        as_sets = self._rules.rows.selectExpr("array_append(antecedent, consequent) AS itemset", "size(antecedent) + 1 AS k")
-        shipped = ship_sets(SizedTable(as_sets, self._rules.n_bytes), ["k"])
+        shipped = ship_sets(SizedTable(self._as_sets(), self._rules.n_bytes), ["k"])
         if shipped is None:
             return self._chain_by_joins(baskets)
 
         def chain_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, vocabulary, groups = shipped.value
+            _, items, groups = shipped.value
             for batch in in_slices(batches):
-                for step, (codes, owners) in enumerate(chain_forward(bitmaps_of(batch["items"], vocabulary), groups), 1):
-                    steps = pa.repeat(pa.scalar(step, pa.int32()), len(codes))
-                    yield pa.record_batch({"basket_id": batch["basket_id"].take(owners), "item": vocabulary.take(codes), "step": steps})
+                additions = chain_forward(bitmaps_of(batch["items"], items), groups)
+                for step, (codes, owners) in enumerate(additions, 1):
+                    added = pa.record_batch({"basket_id": batch["basket_id"].take(owners), "item": items.take(codes)})
+                    yield added.append_column("step", pa.repeat(pa.scalar(step, pa.int32()), len(added)))
 
         schema = views.selectExpr("basket_id", "item", "1 AS step").schema.toNullable()
         return _spread(baskets).mapInArrow(chain_in_task, schema)
@@ -84,9 +86,13 @@ class RuleBook:
                 return reduce(DataFrame.union, additions)
             growing = grown.selectExpr("basket_id", "concat(items, added) AS items")
 
+    def _as_sets(self) -> DataFrame:
+        """``itemset, k``: each rule's items, the consequent last."""
+        return self._rules.rows.selectExpr("array_append(antecedent, consequent) AS itemset", "size(itemset) AS k")
+
     @cached_property
     def _items(self) -> SizedTable:
-        return SizedTable.of(self._rules.rows.selectExpr("explode(array_append(antecedent, consequent)) AS item").distinct())
+        return SizedTable.of(members(self._as_sets()))
 
     @cached_property
     def _antecedents(self) -> SetIndex:
@@ -101,7 +107,8 @@ def recheck_rules(rules: DataFrame, views: DataFrame, min_support: float = DEFAU
     rules = checkpoint(rules.withColumn("itemset", with_item("antecedent", "consequent")))
     counter = SetCounter(rules.selectExpr("explode(array(antecedent, itemset)) AS itemset").distinct())
     counts = SizedTable.of(counter.count(baskets_over(views, counter.sets)))
-    counted = lookup(rules, counts.select("itemset AS antecedent", "support_count AS n_antecedent"), "antecedent", "left")
+    antecedent_counts = counts.select("itemset AS antecedent", "support_count AS n_antecedent")
+    counted = lookup(rules, antecedent_counts, "antecedent", "left")
     counted = lookup(counted, counts.select("itemset", "support_count AS n_both"), "itemset", "left")
     return counted.fillna(0, ["n_antecedent", "n_both"]).select(
         "antecedent",
@@ -120,13 +127,13 @@ def forecast_check(past: DataFrame, future: DataFrame, min_support: float = DEFA
     ``n_open`` past baskets held the antecedent but not the consequent, and ``n_followed`` of them got it
     later. Returns these with ``antecedent, consequent, confidence, follow_rate``.
     """
-    itemsets = frequent_itemsets(past, min_support)
-    rules = checkpoint(counted_rules(itemsets).selectExpr("antecedent", "consequent", "confidence", "antecedent_count - support_count AS n_open"))
+    mined = counted_rules(frequent_itemsets(past, min_support))
+    keys = ["antecedent", "consequent"]
+    rules = checkpoint(mined.selectExpr(*keys, "confidence", "antecedent_count - support_count AS n_open"))
     predicted = SizedTable.of(rules.selectExpr("consequent AS item").distinct())
     arrivals = distinct_views(lookup(future, predicted, "item", "left_semi")).withColumnRenamed("item", "consequent")
     baskets = build_baskets(lookup(past, predicted, "item", "left_semi"))
     newly_seen = arrivals.join(baskets, "basket_id").where("NOT array_contains(items, consequent)")
-    keys = ["antecedent", "consequent"]
     followed = SetIndex(rules.select(*keys), "antecedent", ["consequent"]).match(newly_seen).groupBy(*keys).count()
     checked = rules.join(followed, keys, "left").selectExpr(*rules.columns, "coalesce(count, 0) AS n_followed")
     return checked.withColumn("follow_rate", share("n_followed", "n_open"))

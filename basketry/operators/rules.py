@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import exact_product, share
@@ -24,8 +24,10 @@ def association_rules(itemsets: DataFrame, min_confidence: float | None = None,
     """
     counts = ["support_count AS antecedent_count"] if "support_count" in itemsets.columns else []
     antecedents = itemsets.selectExpr(*by, "itemset AS antecedent", "support AS antecedent_support", *counts)
-    splits = leave_one_out(itemsets.where("k > 1")).withColumnsRenamed({"subset": "antecedent", "left_out": "consequent"})
-    rules = splits.join(antecedents, [*by, "antecedent"]).withColumn("confidence", share("support", "antecedent_support"))
+    splits = leave_one_out(itemsets.where("k > 1"))
+    splits = splits.withColumnsRenamed({"subset": "antecedent", "left_out": "consequent"})
+    confidence = share("support", "antecedent_support")
+    rules = splits.join(antecedents, [*by, "antecedent"]).withColumn("confidence", confidence)
     return rules if min_confidence is None else rules.where(F.col("confidence") >= min_confidence)
 
 
@@ -61,7 +63,12 @@ def non_redundant_rules(itemsets: DataFrame) -> DataFrame:
     parents, so rules that don't are dropped first, and the rest meet in a containment join.
     """
     rules = _with_consequent(association_rules(itemsets), itemsets).selectExpr(
-        "antecedent", "consequent", "support_count AS hits", "antecedent_count AS tries", "consequent_count", "n_baskets"
+        "antecedent",
+        "consequent",
+        "support_count AS hits",
+        "antecedent_count AS tries",
+        "consequent_count",
+        "n_baskets",
     )
     rules = checkpoint(rules.where(_beats("consequent_count", "n_baskets")))
     as_simpler = ("antecedent AS simpler", "consequent", "hits AS simpler_hits", "tries AS simpler_tries")
@@ -84,7 +91,7 @@ def non_redundant_rules(itemsets: DataFrame) -> DataFrame:
     )
 
 
-def _beats(other_hits: str, other_tries: str):
+def _beats(other_hits: str, other_tries: str) -> Column:
     """Whether ``hits / tries`` is strictly the larger fraction; doubles could not tell close ones apart."""
     return exact_product(F.col("hits"), F.col(other_tries)) > exact_product(F.col(other_hits), F.col("tries"))
 

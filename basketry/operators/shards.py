@@ -43,11 +43,12 @@ class ShardPlan:
     def __init__(self, views: DataFrame, min_support: float, min_count: int = 1, by: Sequence[str] = ()):
         self.by = list(by)
         self._views = views
+        threshold = F.greatest(least_frequent_count(F.col("n_baskets"), min_support), F.lit(min_count))
         lengths = views.groupBy(*by, "basket_id").count()
         plan = (
             lengths.groupBy(*by)
             .agg(F.count("*").alias("n_baskets"), F.expr("coalesce(sum(count), 0) AS n_views"))
-            .withColumn("min_count", F.greatest(least_frequent_count(F.col("n_baskets"), min_support), F.lit(min_count)))
+            .withColumn("min_count", threshold)
             .withColumn("most_items", F.expr("n_views DIV min_count"))
             .withColumn("n_shards", _shard_count(task_slots(views.sparkSession)))
             .withColumn("floor", _safe_floor())
@@ -106,7 +107,8 @@ class ShardPlan:
         sums = reports.groupBy(*by, F.sort_array("items").alias("itemset")).agg(
             F.sum("count").alias("support_count"), F.count("*").alias("n_reports")
         )
-        return self.attach(sums).selectExpr("*", "size(itemset) AS k", "(n_shards - n_reports) * (floor - 1) AS unreported")
+        unreported = "(n_shards - n_reports) * (floor - 1) AS unreported"
+        return self.attach(sums).selectExpr("*", "size(itemset) AS k", unreported)
 
 
 def _shard_count(slots: int) -> Column:

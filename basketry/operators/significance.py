@@ -36,13 +36,21 @@ def randomize_baskets(baskets: DataFrame, n_baskets: int, n_copies: int, seed: i
     n_shards = max(1, math.ceil(n_baskets / BASKETS_PER_SHARD))
     width = min(n_shards, shuffle_width(baskets.sparkSession))
     dealt = baskets.selectExpr("basket_id", "items", f"pmod(xxhash64(basket_id), {n_shards}) AS shard")
-    shards = dealt.withColumn("task", F.expr(f"int(shard % {width})")).repartitionById(width, "task").groupBy("task", "shard")
+    shards = (
+        dealt.withColumn("task", F.expr(f"int(shard % {width})"))
+        .repartitionById(width, "task")
+        .groupBy("task", "shard")
+    )
     schema = StructType([StructField("copy", IntegerType()), dealt.schema["basket_id"], dealt.schema["items"]])
     return shards.applyInArrow(trade_in_shard, schema.toNullable())
 
 
 def surprising_itemsets(
-    views: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, n_copies: int = 20, min_z_score: float = 5.0, seed: int = 0
+    views: DataFrame,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    n_copies: int = 20,
+    min_z_score: float = 5.0,
+    seed: int = 0,
 ) -> DataFrame:
     """Test each frequent set of two or more items against randomised copies of the baskets.
 

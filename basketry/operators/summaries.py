@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import share
@@ -54,23 +56,30 @@ def summary_itemsets(views: DataFrame, min_support: float, limit: int) -> DataFr
     """
     counter = SetCounter(frequent_itemsets(views, min_support).where("k > 1"))
     baskets = stash(baskets_over(views, counter.sets).where(F.size("items") > 1))
-    picks: list[tuple[Any, ...]] = []
-    n_explained = 0
+    picks: list[Row] = []
     while len(picks) < limit:
-        usage = counter.count(baskets.withColumn("items", _left_over([pick[1] for pick in picks])))
+        usage = counter.count(baskets.withColumn("items", _left_over([pick.itemset for pick in picks])))
         worth = usage.withColumn("n_saved", F.expr("(k - 1) * support_count - k")).where("n_saved > 0")
         shortlist = worth.orderBy(F.desc("n_saved"), "itemset").take(_SHORTLIST)
         if not shortlist:
             break
-        taken: set[Any] = set()
-        for row in shortlist:
-            if len(picks) < limit and row.n_saved >= _GOOD_ENOUGH * shortlist[0].n_saved and taken.isdisjoint(row.itemset):
-                taken.update(row.itemset)
-                n_explained += row.k * row.support_count
-                picks.append((len(picks) + 1, row.itemset, row.k, row.support_count, row.n_saved, n_explained))
+        picks = [*picks, *_best_disjoint(shortlist)][:limit]
+
+    n_explained = accumulate(pick.k * pick.support_count for pick in picks)
+    rows = [(place, *pick, n_views) for place, (pick, n_views) in enumerate(zip(picks, n_explained), 1)]
     set_type = counter.sets.schema["itemset"].dataType.simpleString()
     schema = f"place INT, itemset {set_type}, k INT, n_baskets BIGINT, n_saved BIGINT, explained BIGINT"
-    return small_frame(views.sparkSession, picks, schema).withColumn("explained", share("explained", distinct_views(views).count()))
+    summary = small_frame(views.sparkSession, rows, schema)
+    return summary.withColumn("explained", share("explained", distinct_views(views).count()))
+
+
+def _best_disjoint(shortlist: list[Row]) -> Iterator[Row]:
+    """The best set, and the good enough ones after it that share no item with an earlier pick."""
+    taken: set[Any] = set()
+    for row in shortlist:
+        if row.n_saved >= _GOOD_ENOUGH * shortlist[0].n_saved and taken.isdisjoint(row.itemset):
+            taken.update(row.itemset)
+            yield row
 
 
 def _left_over(itemsets: list[list[Any]]) -> Column:

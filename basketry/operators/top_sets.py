@@ -15,6 +15,7 @@ from basketry.operators.baskets import item_counts
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ranking import top_per_group
 from basketry.operators.shards import COMFORTABLE_SHARE, ShardPlan
+from basketry.session import first_value
 from basketry.storage.scratch import checkpoint_with
 
 _DESCENT = 4
@@ -46,7 +47,7 @@ def _highest_useful_count(views: DataFrame, size: int, limit: int) -> int:
     """So many sets need a certain number of items, and the least seen of those caps their count."""
     n_items = next(n for n in count(size) if math.comb(n, size) >= limit)
     most_seen = item_counts(views).orderBy(F.desc("support_count")).limit(n_items)
-    return most_seen.agg(F.min("support_count")).first()[0] or 1
+    return first_value(most_seen, F.min("support_count"), 1)
 
 
 def _sets_reaching(views: DataFrame, min_count: int, sizes: list[int], limit: int) -> DataFrame:

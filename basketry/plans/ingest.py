@@ -27,7 +27,9 @@ def set_aside(rejects: DataFrame, output_root: str) -> None:
     rejects.write.parquet(f"{output_root}/{REJECTED}")
 
 
-def load_ratings(spark: SparkSession, paths: Paths, output_root: str, layout: Layout, *, strict: bool = False) -> DataFrame:
+def load_ratings(
+    spark: SparkSession, paths: Paths, output_root: str, layout: Layout, *, strict: bool = False
+) -> DataFrame:
     """Load exports into the typed table ``ratings`` below an empty root, setting faulty lines aside."""
     Folder(spark, output_root).require_empty()
     text = read_rating_files(spark, paths, layout, strict=strict)

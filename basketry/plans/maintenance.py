@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_min_support
 from basketry.functions.sets import collect_canonical
-from basketry.operators.baskets import build_baskets, distinct_views, keep_items, members
+from basketry.operators.baskets import build_baskets, combine_views, distinct_views, keep_items, members
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ratings import HAS_IDS, latest_ratings
@@ -80,13 +80,14 @@ class StoredItemsets:
             self.read().selectExpr("itemset", "k", "support_count AS new_count"), ["itemset", "k"], "full"
         )
         changed = SetCounter(compared.where("old_count IS NULL OR new_count IS NULL"))
+        # A set that entered lacks its count in the old views, and a set that left its count in the new ones.
         states = self._views.read(as_of=last - 1).selectExpr("*", "'entered' AS status")
         states = states.union(self._views.read().selectExpr("*", "'left'"))
         missing = changed.count(build_baskets(keep_items(states, members(changed.sets)), ["status"]), per="status")
-        status = F.expr("CASE WHEN old_count IS NULL THEN 'entered' WHEN new_count IS NULL THEN 'left' ELSE 'stayed' END")
-        return compared.withColumn("status", status).join(missing, ["itemset", "k", "status"], "left").selectExpr(
-            "itemset", "k", *(f"coalesce({name}, support_count, 0) AS {name}" for name in ("old_count", "new_count")), "status"
-        )
+        status = "CASE WHEN old_count IS NULL THEN 'entered' WHEN new_count IS NULL THEN 'left' ELSE 'stayed' END"
+        completed = compared.withColumn("status", F.expr(status)).join(missing, ["itemset", "k", "status"], "left")
+        counts = [f"coalesce({name}, support_count, 0) AS {name}" for name in ("old_count", "new_count")]
+        return completed.selectExpr("itemset", "k", *counts, "status")
 
 
 def merge_into_baskets(stored: DataFrame, arriving: DataFrame, output_root: str) -> DataFrame:
@@ -95,8 +96,10 @@ def merge_into_baskets(stored: DataFrame, arriving: DataFrame, output_root: str)
     Nothing is ever removed, so merging the same views again changes no basket. Returns
     ``basket_id, items, n_added, status``, the status being ``inserted``, ``updated`` or ``unchanged``.
     """
-    both = stored.selectExpr("basket_id", "item", "item AS stored").union(arriving.selectExpr("basket_id", "item", "NULL"))
-    merged = both.groupBy("basket_id").agg(collect_canonical("item").alias("items"), F.size(F.collect_set("stored")).alias("n_stored"))
+    both = combine_views(stored.withColumn("stored", F.col("item")), arriving)
+    merged = both.groupBy("basket_id").agg(
+        collect_canonical("item").alias("items"), F.size(F.collect_set("stored")).alias("n_stored")
+    )
     status = "CASE WHEN n_stored = 0 THEN 'inserted' WHEN size(items) > n_stored THEN 'updated' ELSE 'unchanged' END"
     baskets = stash(merged.selectExpr("basket_id", "items", "size(items) - n_stored AS n_added", f"{status} AS status"))
     write_baskets(baskets, output_root)

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from basketry.errors import RunStopped
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_max_size, check_min_support
-from basketry.operators.baskets import build_baskets, count_baskets, filter_frequent, item_support, keep_items, members, with_support
+from basketry.operators.baskets import (
+    build_baskets,
+    count_baskets,
+    filter_frequent,
+    item_support,
+    keep_items,
+    members,
+    with_support,
+)
 from basketry.operators.levels import count_next_level
+from basketry.session import small_frame
 from basketry.storage.commits import Commit, CommitFolder
 
 _RUN_SCHEMA = "n_baskets BIGINT, min_support DOUBLE"
@@ -57,7 +66,8 @@ def mine_resumably(
     n_sets = store.read("itemsets", level_schema, [k]).count()
     while n_sets > k and k < (max_size or math.inf):
         previous, k = store.read("itemsets", level_schema, [k]), k + 1
-        counts = count_next_level(baskets.where(F.size("items") >= k), previous, k, n_sets, math.floor(min_support * n_baskets))
+        long_enough = baskets.where(F.size("items") >= k)
+        counts = count_next_level(long_enough, previous, k, n_sets, math.floor(min_support * n_baskets))
         with store.commit(k) as commit:
             level = filter_frequent(with_support(counts, n_baskets), min_support)
             n_sets = commit.write("itemsets", level).count()
@@ -67,8 +77,8 @@ def mine_resumably(
 
 def _write_first_level(commit: Commit, views: DataFrame, min_support: float) -> None:
     n_baskets = count_baskets(views)
-    run = views.sparkSession.range(1, numPartitions=1)
-    commit.write("run", run.select(F.lit(n_baskets).cast("bigint").alias("n_baskets"), F.lit(float(min_support)).alias("min_support")))
+    commit.write("run", small_frame(views.sparkSession, [(n_baskets, min_support)], _RUN_SCHEMA))
     items = filter_frequent(item_support(views, n_baskets), min_support)
-    singles = commit.write("itemsets", items.selectExpr("array(item) AS itemset", "1 AS k", "support_count", "n_baskets", "support"))
+    singles = items.selectExpr("array(item) AS itemset", "1 AS k", "support_count", "n_baskets", "support")
+    singles = commit.write("itemsets", singles)
     commit.write("baskets", build_baskets(keep_items(views, members(singles))).where(F.size("items") > 1))

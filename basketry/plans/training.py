@@ -22,7 +22,9 @@ from basketry.storage.scratch import stash
 _log = logging.getLogger(__name__)
 
 
-def train_rule_recommender(views: DataFrame, output_root: str, min_support: float, max_size: int, limit: int) -> DataFrame:
+def train_rule_recommender(
+    views: DataFrame, output_root: str, min_support: float, max_size: int, limit: int
+) -> DataFrame:
     """Store ``rules`` mined from the training views and the ``offers`` they make; return the offers with ``is_hit``."""
     training, held_out = split_views(views)
     rules = counted_rules(frequent_itemsets(training, min_support, max_size=max_size))

@@ -37,7 +37,9 @@ def movie_families(spark: SparkSession, data_dir: str, min_count: int = 3, min_p
     return families.withColumnRenamed("item", "movie_id")
 
 
-def near_duplicate_baskets(spark: SparkSession, data_dir: str, min_movies: int = 40, min_similarity: float = 0.8) -> DataFrame:
+def near_duplicate_baskets(
+    spark: SparkSession, data_dir: str, min_movies: int = 40, min_similarity: float = 0.8
+) -> DataFrame:
     """Find accounts with nearly the same long history. Short histories agree by chance and are not compared."""
     long = build_baskets(logged_views(spark, data_dir)).where(F.size("items") >= min_movies)
     pairs = duplicates.near_duplicate_baskets(long, min_similarity)

@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from basketry.queries import audiences, commerce, estimates, exports, itemsets, models, ratings, rules, runs, stored, streams
+from basketry.queries import (
+    audiences,
+    commerce,
+    estimates,
+    exports,
+    itemsets,
+    models,
+    ratings,
+    rules,
+    runs,
+    stored,
+    streams,
+)
 
 MODULES = (runs, exports, stored, ratings, itemsets, rules, audiences, commerce, estimates, streams, models)
 

@@ -18,8 +18,9 @@ from basketry.storage.scratch import stash
 def brand_rules(spark: SparkSession, data_dir: str, min_support: float = 0.003) -> DataFrame:
     """Find which brands are ordered together, and how well some brands of an order predict another."""
     brands = read_table(spark, data_dir, "part").withColumnRenamed("p_partkey", "l_partkey")
-    views = stash(to_views(lookup(read_table(spark, data_dir, "lineitem"), brands, "l_partkey"), "l_orderkey", "p_brand"))
-    return flat(association_rules(frequent_itemsets(views, min_support)), "antecedent", "consequent", "k", "support", "confidence")
+    lines = lookup(read_table(spark, data_dir, "lineitem"), brands, "l_partkey")
+    itemsets = frequent_itemsets(stash(to_views(lines, "l_orderkey", "p_brand")), min_support)
+    return flat(association_rules(itemsets), "antecedent", "consequent", "k", "support", "confidence")
 
 
 def daily_event_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.005) -> DataFrame:

@@ -8,7 +8,8 @@ _PURCHASES = "lineitem JOIN orders ON l_orderkey = o_orderkey WHERE l_partkey IS
 
 BRAND_RULES = f"""
 WITH RECURSIVE {views_of(_BRANDED_LINES, 'l_orderkey', 'p_brand')}, {frequent_sets(0.003)}, {RULES}
-SELECT {label('r.antecedent')} AS antecedent, consequent, k, support, support / antecedent_support AS confidence FROM rules r"""
+SELECT {label('r.antecedent')} AS antecedent, consequent, k, support, support / antecedent_support AS confidence
+FROM rules r"""
 
 DAILY_EVENT_ITEMSETS = f"""
 WITH RECURSIVE {views_of(_COMPLETE_EVENTS, "concat(user_id, ' ', ts::DATE)", 'event_type')}, {frequent_sets(0.005)}

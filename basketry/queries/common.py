@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from basketry.functions.sets import set_label
@@ -19,8 +19,8 @@ BASKET_COLUMNS = ("basket_id AS user_id", "items AS movies", "size(items) AS n_m
 STRONG_CONFIDENCE = 0.8
 
 
-def logged_views(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
-    """The views in the ratings log."""
+def logged_views(spark: SparkSession, data_dir: str, *carried: Column | str) -> DataFrame:
+    """The views in the ratings log, with any further columns."""
     return movie_views(read_table(spark, data_dir, "ratings"), *carried)
 
 

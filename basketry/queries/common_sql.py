@@ -31,12 +31,15 @@ audiences AS (SELECT item, count(*) AS n FROM views GROUP BY item),
 total AS (SELECT count(DISTINCT basket_id) AS n_baskets FROM views)"""
 
 
-def frequent_sets(min_support: float, max_size: int = 1000, views: str = "views", name: str = "frequent", by: str = "0") -> str:
-    """``name(population, itemset, k, support_count, n_baskets, support, holders)``, by intersecting lists of baskets."""
+def frequent_sets(
+    min_support: float, max_size: int = 1000, views: str = "views", name: str = "frequent", by: str = "0"
+) -> str:
+    """``name(population, itemset, k, support_count, n_baskets, support, holders)``, from lists of baskets."""
     return f"""
 {name}_items AS MATERIALIZED (
     SELECT * FROM (SELECT {by} AS population, item, list(basket_id) AS holders FROM {views} GROUP BY ALL)
-    JOIN (SELECT {by} AS population, count(DISTINCT basket_id) AS n_baskets FROM {views} GROUP BY ALL) USING (population)
+    JOIN (SELECT {by} AS population, count(DISTINCT basket_id) AS n_baskets FROM {views} GROUP BY ALL)
+        USING (population)
     WHERE len(holders) / n_baskets > {min_support}::DOUBLE),
 {name}_grown AS (
     SELECT population, [item] AS itemset, holders, n_baskets FROM {name}_items
@@ -47,7 +50,8 @@ def frequent_sets(min_support: float, max_size: int = 1000, views: str = "views"
         WHERE len(s.itemset) < {max_size})
     WHERE len(shared) / n_baskets > {min_support}::DOUBLE),
 {name} AS MATERIALIZED (
-    SELECT *, len(itemset)::INT AS k, len(holders) AS support_count, len(holders) / n_baskets AS support FROM {name}_grown)"""
+    SELECT *, len(itemset)::INT AS k, len(holders) AS support_count, len(holders) / n_baskets AS support
+    FROM {name}_grown)"""
 
 
 def _rating_lines(name: str, lines: str, scope: str) -> str:
@@ -55,7 +59,8 @@ def _rating_lines(name: str, lines: str, scope: str) -> str:
     return f"""
 {name}_headed AS (
     SELECT *, line LIKE '%:' AS is_header, string_split(line, ',') AS fields,
-        last_value(CASE WHEN line LIKE '%:' THEN line END IGNORE NULLS) OVER (PARTITION BY {scope} ORDER BY line_no) AS header
+        last_value(CASE WHEN line LIKE '%:' THEN line END IGNORE NULLS)
+            OVER (PARTITION BY {scope} ORDER BY line_no) AS header
     FROM (SELECT *, {STRIPPED} AS line FROM {lines}) WHERE line <> ''),
 {name}_lines AS (
     SELECT *,
@@ -92,7 +97,9 @@ _RULE_LINES = _tabbed("rule_lines", rf"\[{ID}(, {ID})*\] -> {ID}\t{FRACTION}")
 _IN_RANGE = "TRY_CAST(tail AS DOUBLE) > 0 AND TRY_CAST(tail AS DOUBLE) <= 1"
 
 FILED_VIEWS = f"""
-filed AS (SELECT file_name, line_no, TRY_CAST(head AS BIGINT) AS user_id, unnest({id_set('tail')}) AS movie_id FROM {_BASKET_LINES})"""
+filed AS (
+    SELECT file_name, line_no, TRY_CAST(head AS BIGINT) AS user_id, unnest({id_set('tail')}) AS movie_id
+    FROM {_BASKET_LINES})"""
 
 CANDIDATES = f"""
 candidates AS (

@@ -17,28 +17,34 @@ def sampled_itemsets(spark: SparkSession, data_dir: str, max_error: float = 0.02
     return flat(itemsets, "itemset", "k", "support AS est_support")
 
 
-def approx_heavy_pairs(spark: SparkSession, data_dir: str, min_support: float = 0.005, max_error: float = 0.001) -> DataFrame:
+def approx_heavy_pairs(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005, max_error: float = 0.001
+) -> DataFrame:
     """Find the common movie pairs while each task forgets its rare ones.
 
     A count may fall short by ``max_error`` times the number of users, and is never too high.
     """
     itemsets = frequent_itemsets(logged_views(spark, data_dir), min_support, max_size=2, max_error=max_error)
-    return itemsets.where("k = 2").selectExpr("itemset[0] AS movie_a", "itemset[1] AS movie_b", "support_count AS est_count")
+    pairs = itemsets.where("k = 2")
+    return pairs.selectExpr("itemset[0] AS movie_a", "itemset[1] AS movie_b", "support_count AS est_count")
 
 
 def approx_movie_audience(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store a small summary of each movie's users per year, and estimate the audiences per year and overall from them."""
-    views = logged_views(spark, data_dir, "rated_on").withColumn("period", F.expr("coalesce(string(year(rated_on)), 'undated')"))
-    stored = write_table(sketches.audience_sketches(views, ["period"]), f"{output_folder(spark, output_root)}/audience_sketches")
-    estimates = sketches.estimate_audiences(stored.withColumn("period", F.expr("explode(array(period, 'all'))")), ["period"])
+    """Store a small summary of each movie's users per year; estimate yearly and overall audiences from these."""
+    period = F.expr("coalesce(string(year(rated_on)), 'undated') AS period")
+    summaries = sketches.audience_sketches(logged_views(spark, data_dir, period), ["period"])
+    stored = write_table(summaries, f"{output_folder(spark, output_root)}/audience_sketches")
+    also_overall = stored.withColumn("period", F.expr("explode(array(period, 'all'))"))
+    estimates = sketches.estimate_audiences(also_overall, ["period"])
     return estimates.selectExpr("item AS movie_id", "period", "estimate AS est_users")
 
 
 def approx_candidate_support(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store a small summary of each movie's users, and estimate from these alone how many saw all of each candidate set."""
+    """Store a small summary of each movie's users; estimate from these alone how many saw each whole candidate."""
     summaries = sketches.overlap_sketches(logged_views(spark, data_dir))
     stored = write_table(summaries, f"{output_folder(spark, output_root)}/overlap_sketches")
-    return flat(sketches.estimate_support(stored, listed_candidates(spark, data_dir)), "itemset", "k", "estimate AS est_count")
+    estimates = sketches.estimate_support(stored, listed_candidates(spark, data_dir))
+    return flat(estimates, "itemset", "k", "estimate AS est_count")
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

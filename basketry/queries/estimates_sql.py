@@ -18,7 +18,8 @@ WITH {LOGGED_VIEWS}, {CANDIDATES}, {holders_of('candidates')},
 extremes AS (
     SELECT itemset, min(coalesce(n, 0)) AS least_seen, max(coalesce(n, 0)) AS most_seen
     FROM (SELECT itemset, unnest(itemset) AS item FROM candidates) LEFT JOIN audiences USING (item) GROUP BY itemset)
-SELECT {label('itemset')}, count(basket_id), least_seen, most_seen FROM extremes LEFT JOIN held USING (itemset) GROUP BY ALL"""
+SELECT {label('itemset')}, count(basket_id), least_seen, most_seen FROM extremes LEFT
+JOIN held USING (itemset) GROUP BY ALL"""
 
 SORTED_SIZES = f"""
 WITH {LOGGED_VIEWS}

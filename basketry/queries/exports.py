@@ -22,13 +22,17 @@ def convert_raw_to_blocks(spark: SparkSession, data_dir: str, output_root: str |
     return exports.assemble_blocks(numbered)
 
 
-def read_rating_blocks(spark: SparkSession, data_dir: str, output_root: str | None = None, strict: bool = False) -> DataFrame:
+def read_rating_blocks(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the block files into a typed ratings table."""
     files = text_files(spark, data_dir, "rating_blocks")
     return load_ratings(spark, files, output_folder(spark, output_root), "blocks", strict=strict)
 
 
-def read_raw_ratings(spark: SparkSession, data_dir: str, output_root: str | None = None, strict: bool = False) -> DataFrame:
+def read_raw_ratings(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the raw exports, in which a header governs all lines up to the next, into a typed ratings table."""
     files = text_files(spark, data_dir, "raw_lines")
     return load_ratings(spark, files, output_folder(spark, output_root), "raw", strict=strict)
@@ -54,7 +58,9 @@ def combine_rating_sources(spark: SparkSession, data_dir: str, output_root: str
     }
     tagged = (rows.select(*RATING_COLUMNS, F.lit(name).alias("source")) for name, rows in sources.items())
     views = write_table(combine_views(*tagged), f"{output_folder(spark, output_root)}/views")
-    return views.groupBy("user_id", "movie_id").agg(*(F.count_if(views.source == name).alias(f"n_{name}") for name in sources))
+    return views.groupBy("user_id", "movie_id").agg(
+        *(F.count_if(views.source == name).alias(f"n_{name}") for name in sources)
+    )
 
 
 def block_support_gap(spark: SparkSession, data_dir: str) -> DataFrame:

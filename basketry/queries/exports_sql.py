@@ -4,7 +4,8 @@ from basketry.queries.common_sql import BLOCK_RATINGS, ID, LINES_OF_BLOCKS, LOG,
 
 CONVERT_RAW_TO_BLOCKS = f"""
 WITH filled AS (
-    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1 OR regexp_full_match(line, '[0-9]+:') AS starts
+    SELECT *,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1 OR regexp_full_match(line, '[0-9]+:') AS starts
     FROM (SELECT *, {STRIPPED} AS line FROM raw_lines) WHERE line <> ''),
 numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY file_name ORDER BY line_no)::BIGINT AS block_no FROM filled)
 SELECT file_name, block_no, count(*) AS n_lines, string_agg(line, chr(10) ORDER BY line_no) AS block_text

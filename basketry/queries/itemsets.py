@@ -19,9 +19,12 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = D
     return flat(mining.frequent_itemsets(logged_views(spark, data_dir), min_support), *ITEMSET_COLUMNS)
 
 
-def frequent_itemsets_max_size(spark: SparkSession, data_dir: str, min_support: float = 0.01, max_size: int = 3) -> DataFrame:
+def frequent_itemsets_max_size(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01, max_size: int = 3
+) -> DataFrame:
     """Mine at a low threshold, where the full result would be huge, up to a limited set size."""
-    return flat(mining.frequent_itemsets(logged_views(spark, data_dir), min_support, max_size=max_size), *ITEMSET_COLUMNS)
+    itemsets = mining.frequent_itemsets(logged_views(spark, data_dir), min_support, max_size=max_size)
+    return flat(itemsets, *ITEMSET_COLUMNS)
 
 
 def level_stats(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -59,17 +62,19 @@ def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.withColumnsRenamed({"n_items": "n_movies", "n_baskets": "n_users"})
 
 
-def itemsets_per_year(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, min_count: int = 5) -> DataFrame:
+def itemsets_per_year(
+    spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, min_count: int = 5
+) -> DataFrame:
     """Mine each calendar year against its own audience, in one job. ``min_count`` guards against stray years."""
-    views = logged_views(spark, data_dir, "rated_on").withColumn("rated_year", F.year("rated_on"))
+    views = logged_views(spark, data_dir, F.year("rated_on").alias("rated_year"))
     itemsets = mining.frequent_itemsets(views, min_support, min_count=min_count, by=["rated_year"])
     return flat(itemsets, "rated_year", *ITEMSET_COLUMNS)
 
 
 def emerging_itemsets(spark: SparkSession, data_dir: str, late_from: str = "2023-01-01") -> DataFrame:
     """Find the movie sets that gained or lost audience between the views before a day and those from it on."""
-    views = logged_views(spark, data_dir, "rated_on").withColumn("is_late", F.col("rated_on") >= F.lit(late_from).cast("date"))
-    changes = contrast.emerging_itemsets(views)
+    is_late = F.col("rated_on") >= F.lit(late_from).cast("date")
+    changes = contrast.emerging_itemsets(logged_views(spark, data_dir, is_late.alias("is_late")))
     return flat(changes, *changes.columns)
 
 

@@ -3,7 +3,7 @@
 from basketry.queries.common_sql import LOG, LOGGED_VIEWS, SELECT_FREQUENT, frequent_sets, label
 
 _FREQUENT = f"{LOGGED_VIEWS}, {frequent_sets(0.1)}"
-_HAS_LARGER = "SELECT 1 FROM frequent larger WHERE larger.k > frequent.k AND list_has_all(larger.itemset, frequent.itemset)"
+_HAS_LARGER = "SELECT 1 FROM frequent f WHERE f.k > frequent.k AND list_has_all(f.itemset, frequent.itemset)"
 
 FREQUENT_ITEMSETS = f"WITH RECURSIVE {_FREQUENT} {SELECT_FREQUENT}"
 
@@ -15,7 +15,7 @@ SELECT k, count(*) AS n_itemsets, CASE WHEN k > 1 THEN k * count(*) ELSE 0 END A
     len(list_distinct(flatten(list(itemset)))) AS n_movies
 FROM frequent GROUP BY k"""
 
-CLOSED_ITEMSETS = f"{FREQUENT_ITEMSETS} WHERE NOT EXISTS ({_HAS_LARGER} AND larger.support_count = frequent.support_count)"
+CLOSED_ITEMSETS = f"{FREQUENT_ITEMSETS} WHERE NOT EXISTS ({_HAS_LARGER} AND f.support_count = frequent.support_count)"
 
 MAXIMAL_ITEMSETS = f"{FREQUENT_ITEMSETS} WHERE NOT EXISTS ({_HAS_LARGER})"
 
@@ -40,7 +40,8 @@ popular AS (
     FROM popular p JOIN holders h ON is_popular AND item > members[-1] WHERE len(members) < 4),
 bar AS (
     SELECT CASE WHEN count(*) = 3 THEN greatest(min(n), 1) ELSE 1 END AS least_count
-    FROM (SELECT len(users) AS n FROM popular QUALIFY row_number() OVER (PARTITION BY len(members) ORDER BY n DESC) = 500)),
+    FROM (SELECT len(users) AS n FROM popular
+    QUALIFY row_number() OVER (PARTITION BY len(members) ORDER BY n DESC) = 500)),
 grown AS (
     SELECT [item] AS members, users FROM holders, bar WHERE len(users) >= least_count
     UNION ALL
@@ -71,14 +72,17 @@ views AS (SELECT DISTINCT rated_on >= DATE '2023-01-01' AS is_late, user_id AS b
 baskets AS (SELECT is_late, list(item) AS items FROM views GROUP BY is_late, basket_id),
 {frequent_sets(0.1, by='is_late')}
 SELECT {label('members')} AS itemset, len(members)::INT AS k,
-    count(*) FILTER (NOT is_late AND list_has_all(items, members)) / greatest(count(*) FILTER (NOT is_late), 1) AS early_support,
+    count(*) FILTER (NOT is_late AND list_has_all(items, members))
+        / greatest(count(*) FILTER (NOT is_late), 1) AS early_support,
     count(*) FILTER (is_late AND list_has_all(items, members)) / greatest(count(*) FILTER (is_late), 1) AS late_support,
     late_support / nullif(early_support, 0) AS growth
 FROM (SELECT DISTINCT itemset AS members FROM frequent), baskets GROUP BY members"""
 
 MOVIE_GENRE_ITEMSETS = f"""
 WITH RECURSIVE {LOG},
-tags AS (SELECT movie_id, lower(trim(name, ' ')) AS genre FROM (SELECT movie_id, unnest(genres) AS name FROM movies) WHERE genre <> ''),
+tags AS (
+    SELECT movie_id, lower(trim(name, ' ')) AS genre
+    FROM (SELECT movie_id, unnest(genres) AS name FROM movies) WHERE genre <> ''),
 views AS (
     SELECT user_id AS basket_id, {{'genre': '', 'movie': movie_id}} AS item FROM log
     UNION SELECT user_id, {{'genre': genre, 'movie': 0}} FROM log JOIN tags USING (movie_id)),
@@ -87,12 +91,15 @@ mixed AS (
     SELECT [m.movie FOR m IN itemset IF m.genre = ''] AS ids, [m.genre FOR m IN itemset IF m.genre <> ''] AS names,
         k, support_count, support
     FROM frequent)
-SELECT coalesce({label('ids')}, '') AS movies, coalesce(array_to_string(names, '|'), '') AS genres, k, support_count, support
+SELECT coalesce({label('ids')}, '') AS movies, coalesce(array_to_string(names, '|'), '') AS genres, k, support_count,
+    support
 FROM mixed WHERE NOT EXISTS (SELECT 1 FROM tags WHERE list_contains(ids, movie_id) AND list_contains(names, genre))"""
 
 VIEWING_SEQUENCES = f"""
 WITH RECURSIVE {LOG},
-firsts AS MATERIALIZED (SELECT user_id, movie_id, min(rated_on) AS day FROM log WHERE rated_on IS NOT NULL GROUP BY ALL),
+firsts AS MATERIALIZED (
+    SELECT user_id, movie_id, min(rated_on) AS day
+    FROM log WHERE rated_on IS NOT NULL GROUP BY ALL),
 total AS (SELECT count(DISTINCT user_id) AS n_users FROM firsts),
 followers AS (
     SELECT [movie_id] AS movies, user_id, day FROM firsts
@@ -100,5 +107,6 @@ followers AS (
     SELECT list_append(movies, movie_id) AS longer, user_id, firsts.day
     FROM followers JOIN firsts USING (user_id), total WHERE firsts.day > followers.day
     QUALIFY count(*) OVER (PARTITION BY longer) / n_users > 0.1::DOUBLE)
-SELECT {label('movies')} AS movie_sequence, len(movies)::INT AS k, count(*) AS support_count, count(*) / n_users AS support
+SELECT {label('movies')} AS movie_sequence, len(movies)::INT AS k, count(*) AS support_count,
+    count(*) / n_users AS support
 FROM followers, total WHERE len(movies) > 1 GROUP BY movies, n_users"""

@@ -14,5 +14,6 @@ FROM scored s ANTI JOIN views ON basket_id = user_id AND item = movie_id QUALIFY
 
 CURRENT_STARS = f"""
 WITH {LOG}
-SELECT user_id, movie_id, first(rating ORDER BY rated_on DESC NULLS LAST, rating DESC) FILTER (rating BETWEEN 1 AND 5) AS rating
+SELECT user_id, movie_id,
+    first(rating ORDER BY rated_on DESC NULLS LAST, rating DESC) FILTER (rating BETWEEN 1 AND 5) AS rating
 FROM log GROUP BY ALL"""

@@ -17,7 +17,8 @@ from basketry.sources.tables import read_table
 
 def movie_support(spark: SparkSession, data_dir: str, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Count each movie's audience and support, and mark the frequent movies."""
-    supports = baskets.item_support(logged_views(spark, data_dir)).withColumn("is_frequent", F.col("support") > min_support)
+    supports = baskets.item_support(logged_views(spark, data_dir))
+    supports = supports.withColumn("is_frequent", F.col("support") > min_support)
     return supports.selectExpr("item AS movie_id", "support_count", "support", "is_frequent")
 
 
@@ -53,7 +54,9 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_root: str |
     return table.read()
 
 
-def refresh_itemsets(spark: SparkSession, data_dir: str, output_root: str | None = None, new_from: str = "2024-01-01") -> DataFrame:
+def refresh_itemsets(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, new_from: str = "2024-01-01"
+) -> DataFrame:
     """Store the frequent sets as of a day, bring them up to date with the later rows, and report what changed."""
     views = logged_views(spark, data_dir, "loaded_at")
     is_new = views.loaded_at >= F.lit(new_from).cast("timestamp_ntz")

@@ -24,7 +24,8 @@ merged AS (
     GROUP BY ALL)
 SELECT user_id, string_agg(movie_id, ',' ORDER BY movie_id) AS movies, count(*)::INT AS n_movies,
     count(*) FILTER (NOT was_stored)::INT AS n_added,
-    CASE WHEN NOT bool_or(was_stored) THEN 'inserted' WHEN bool_and(was_stored) THEN 'unchanged' ELSE 'updated' END AS status
+    CASE WHEN NOT bool_or(was_stored) THEN 'inserted' WHEN bool_and(was_stored) THEN 'unchanged'
+        ELSE 'updated' END AS status
 FROM merged GROUP BY user_id"""
 
 UPSERT_LATEST_RATINGS = f"""
@@ -40,7 +41,8 @@ old_baskets AS (SELECT list(item) AS items FROM old_views GROUP BY basket_id),
 {frequent_sets(0.1, views='old_views', name='earlier')}, {frequent_sets(0.1, name='later')},
 compared AS (
     SELECT itemset AS members, k,
-        CASE WHEN earlier.support IS NULL THEN 'entered' WHEN later.support IS NULL THEN 'left' ELSE 'stayed' END AS status
+        CASE WHEN earlier.support IS NULL THEN 'entered' WHEN later.support IS NULL THEN 'left'
+            ELSE 'stayed' END AS status
     FROM earlier FULL JOIN later USING (itemset, k))
 SELECT {label('members')} AS itemset, k,
     (SELECT count(*) FROM old_baskets WHERE list_has_all(items, members)) AS old_count,

@@ -32,7 +32,9 @@ def rule_measures(spark: SparkSession, data_dir: str, min_support: float = DEFAU
     return flat(measured, "antecedent", "consequent", "support", "confidence", "lift", "leverage", "conviction")
 
 
-def top_rules_per_antecedent(spark: SparkSession, data_dir: str, output_root: str | None = None, limit: int = 3) -> DataFrame:
+def top_rules_per_antecedent(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, limit: int = 3
+) -> DataFrame:
     """Publish a lookup table: for each frequent set, the titles that its viewers most surely also saw."""
     best = rules.best_rules_per_antecedent(rules.counted_rules(frequent_itemsets(logged_views(spark, data_dir))), limit)
     titles = read_table(spark, data_dir, "movies").selectExpr("movie_id AS consequent", "title")
@@ -48,8 +50,9 @@ def non_redundant_rules(spark: SparkSession, data_dir: str, min_support: float =
 
 def opinion_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
     """Mine rules on what users liked (``+id``) and disliked (``-id``), not just on what they saw."""
-    derived = rules.association_rules(frequent_itemsets(opinion_views(read_table(spark, data_dir, "ratings")), min_support))
-    return flat(derived.withColumn("antecedent", in_movie_order("antecedent")), "antecedent", "consequent", "support", "confidence")
+    itemsets = frequent_itemsets(stash(opinion_views(read_table(spark, data_dir, "ratings"))), min_support)
+    derived = rules.association_rules(itemsets).withColumn("antecedent", in_movie_order("antecedent"))
+    return flat(derived, "antecedent", "consequent", "support", "confidence")
 
 
 def sitting_rules(spark: SparkSession, data_dir: str, min_support: float = 0.002) -> DataFrame:

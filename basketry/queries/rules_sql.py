@@ -1,6 +1,16 @@
 """What the queries of `basketry.queries.rules` return, in DuckDB SQL."""
 
-from basketry.queries.common_sql import LOG, LOGGED_VIEWS, PUBLISHED_RULES, RULES, SITTINGS, frequent_sets, holders_of, label, views_of
+from basketry.queries.common_sql import (
+    LOG,
+    LOGGED_VIEWS,
+    PUBLISHED_RULES,
+    RULES,
+    SITTINGS,
+    frequent_sets,
+    holders_of,
+    label,
+    views_of,
+)
 
 _MINED = f"{LOGGED_VIEWS}, {frequent_sets(0.1)}, {RULES}"
 _APPLIED = f"{LOGGED_VIEWS}, {PUBLISHED_RULES}, {holders_of('published', 'antecedent')}"
@@ -12,14 +22,16 @@ SELECT {_ANTECEDENT}, consequent, k, support, support / antecedent_support AS co
 
 RULE_MEASURES = f"""
 WITH RECURSIVE {_MINED}
-SELECT {_ANTECEDENT}, consequent, r.support, r.support / antecedent_support AS confidence, confidence / c.support AS lift,
+SELECT {_ANTECEDENT}, consequent, r.support, r.support / antecedent_support AS confidence,
+    confidence / c.support AS lift,
     r.support - antecedent_support * c.support AS leverage,
     CASE WHEN r.support_count < antecedent_count THEN (1 - c.support) / (1 - confidence) END AS conviction
 FROM rules r JOIN frequent c ON c.itemset = [consequent]"""
 
 TOP_RULES_PER_ANTECEDENT = f"""
 WITH RECURSIVE {_MINED}
-SELECT {_ANTECEDENT}, row_number() OVER (PARTITION BY r.antecedent ORDER BY support_count DESC, consequent)::INT AS place,
+SELECT {_ANTECEDENT},
+    row_number() OVER (PARTITION BY r.antecedent ORDER BY support_count DESC, consequent)::INT AS place,
     consequent, title, support_count / antecedent_count AS confidence
 FROM rules r LEFT JOIN movies ON movie_id = consequent QUALIFY place <= 3"""
 
@@ -37,7 +49,8 @@ GROUP BY ALL HAVING bool_and(r.support_count * s.antecedent_count > s.support_co
 OPINION_RULES = f"""
 WITH RECURSIVE {LOG},
 opinions AS (
-    SELECT user_id, rating, {{'movie': movie_id, 'text': concat(CASE WHEN rating > 3 THEN '+' ELSE '-' END, movie_id)}} AS opinion
+    SELECT user_id, rating,
+        {{'movie': movie_id, 'text': concat(CASE WHEN rating > 3 THEN '+' ELSE '-' END, movie_id)}} AS opinion
     FROM log WHERE rating BETWEEN 1 AND 5
     QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_on DESC NULLS LAST, rating DESC) = 1),
 {views_of('opinions WHERE rating <> 3', item='opinion')}, {frequent_sets(0.02)}, {RULES}
@@ -55,7 +68,9 @@ FROM rules r JOIN frequent c ON c.itemset = [consequent]"""
 RULE_HOLDOUT_CHECK = f"""
 WITH RECURSIVE {LOG}, {views_of("log WHERE rated_on < DATE '2024-01-01'")}, {frequent_sets(0.1)}, {RULES},
 {holders_of('rules', 'antecedent')},
-future AS (SELECT user_id AS basket_id, list(movie_id) AS later FROM log WHERE rated_on >= DATE '2024-01-01' GROUP BY ALL)
+future AS (
+    SELECT user_id AS basket_id, list(movie_id) AS later
+    FROM log WHERE rated_on >= DATE '2024-01-01' GROUP BY ALL)
 SELECT {_ANTECEDENT}, consequent, support_count / antecedent_count AS confidence,
     count(*) FILTER (NOT list_contains(items, consequent)) AS n_open,
     count(*) FILTER (NOT list_contains(items, consequent) AND list_contains(later, consequent)) AS n_followed,
@@ -65,7 +80,8 @@ GROUP BY 1, 2, 3"""
 
 RECOMMEND_FROM_RULES = f"""
 WITH {_APPLIED}
-SELECT basket_id AS user_id, row_number() OVER (PARTITION BY basket_id ORDER BY max(confidence) DESC, consequent)::INT AS place,
+SELECT basket_id AS user_id,
+    row_number() OVER (PARTITION BY basket_id ORDER BY max(confidence) DESC, consequent)::INT AS place,
     consequent AS movie_id, max(confidence) AS score, count(*) AS n_rules
 FROM published JOIN held USING (antecedent) JOIN baskets USING (basket_id) WHERE NOT list_contains(items, consequent)
 GROUP BY basket_id, consequent QUALIFY place <= 5"""

@@ -30,7 +30,9 @@ def mine_rating_blocks(spark: SparkSession, data_dir: str, output_root: str | No
     return flat(result.rules, "itemset", "consequent", "k", "support", "confidence").union(singles)
 
 
-def mine_raw_exports(spark: SparkSession, data_dir: str, output_root: str | None = None, min_support: float = 0.15) -> DataFrame:
+def mine_raw_exports(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, min_support: float = 0.15
+) -> DataFrame:
     """Mine the rated and unrated raw exports together, with no reformatting step; return the written lines."""
     root = output_folder(spark, output_root)
     mine_files(spark, [text_files(spark, data_dir, "raw_lines")], root, MiningSettings(min_support), layout="raw")
@@ -47,7 +49,8 @@ def mine_capped_blocks(
 ) -> DataFrame:
     """Mine the block files under a cap on movie ids (inclusive) and on user ids (exclusive), as in a scale-up study."""
     settings = MiningSettings(min_support, max_movie_id=max_movie_id, max_user_id=max_user_id)
-    result = mine_files(spark, [text_files(spark, data_dir, "rating_blocks")], output_folder(spark, output_root), settings)
+    files = text_files(spark, data_dir, "rating_blocks")
+    result = mine_files(spark, [files], output_folder(spark, output_root), settings)
     return flat(result.itemsets, "itemset", "k", "support_count", "n_baskets AS n_users", "support")
 
 

@@ -30,7 +30,8 @@ SELECT concat('iteration_', k, '/probabilities'), concat('[', array_to_string(an
 FROM rules"""
 
 MINE_CAPPED_BLOCKS = f"""
-WITH RECURSIVE {BLOCK_RATINGS}, {views_of('block_ratings WHERE movie_id <= 10000 AND user_id < 40000')}, {frequent_sets(0.1)}
+WITH RECURSIVE {BLOCK_RATINGS}, {views_of('block_ratings WHERE movie_id <= 10000 AND user_id < 40000')},
+    {frequent_sets(0.1)}
 SELECT {label('itemset')} AS itemset, k, support_count, n_baskets AS n_users, support FROM frequent"""
 
 COUNT_BLOCK_USERS = f"""

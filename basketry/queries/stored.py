@@ -10,8 +10,23 @@ from basketry.operators.containment import match_itemsets
 from basketry.operators.lattice import audit_itemsets, compare_runs
 from basketry.plans.ingest import accept
 from basketry.plans.stages import write_rules_of
-from basketry.queries.common import BASKET_COLUMNS, ITEMSET_COLUMNS, flat, listed_candidates, logged_views, output_folder, text_files
-from basketry.sources.results import parse_baskets, parse_itemsets, read_baskets, read_candidates, read_itemset_runs, read_rules
+from basketry.queries.common import (
+    BASKET_COLUMNS,
+    ITEMSET_COLUMNS,
+    flat,
+    listed_candidates,
+    logged_views,
+    output_folder,
+    text_files,
+)
+from basketry.sources.results import (
+    parse_baskets,
+    parse_itemsets,
+    read_baskets,
+    read_candidates,
+    read_itemset_runs,
+    read_rules,
+)
 from basketry.sources.tables import read_table
 from basketry.storage.scratch import stash
 

@@ -1,6 +1,15 @@
 """What the queries of `basketry.queries.stored` return, in DuckDB SQL."""
 
-from basketry.queries.common_sql import CANDIDATES, FILED_VIEWS, LOGGED_VIEWS, PUBLISHED_RULES, STORED_ITEMSETS, holders_of, label, views_of
+from basketry.queries.common_sql import (
+    CANDIDATES,
+    FILED_VIEWS,
+    LOGGED_VIEWS,
+    PUBLISHED_RULES,
+    STORED_ITEMSETS,
+    holders_of,
+    label,
+    views_of,
+)
 
 _SPLITS = """
 splits AS (
@@ -15,13 +24,16 @@ SELECT user_id, {label('list_sort(list(DISTINCT movie_id))')} AS movies, count(D
     count(DISTINCT (file_name, line_no)) AS n_lines
 FROM filed GROUP BY user_id"""
 
-READ_ITEMSET_FILES = f"WITH {STORED_ITEMSETS} SELECT run_id, {label('itemset')} AS itemset, k, support, n_lines FROM stored"
+READ_ITEMSET_FILES = f"""
+WITH {STORED_ITEMSETS}
+SELECT run_id, {label('itemset')} AS itemset, k, support, n_lines FROM stored"""
 
 READ_CANDIDATE_FILES = f"WITH {CANDIDATES} SELECT {label('itemset')} AS itemset, k, n_lines FROM candidates"
 
 READ_RULE_FILES = f"""
 WITH {PUBLISHED_RULES}
-SELECT {label('p.antecedent')} AS antecedent, consequent, len(p.antecedent)::INT + 1 AS k, confidence FROM published p"""
+SELECT {label('p.antecedent')} AS antecedent, consequent, len(p.antecedent)::INT + 1 AS k, confidence
+FROM published p"""
 
 AUDIT_STORED_ITEMSETS = f"""
 WITH {STORED_ITEMSETS}, {_SPLITS}
@@ -43,7 +55,8 @@ FROM complete c LEFT JOIN stored s ON s.run_id = c.run_id AND s.itemset = member
 
 RULES_FROM_STORED_ITEMSETS = f"""
 WITH {STORED_ITEMSETS}, {_SPLITS}
-SELECT s.run_id, {label('subset')} AS antecedent, left_out AS consequent, s.k, s.support, s.support / p.support AS confidence
+SELECT s.run_id, {label('subset')} AS antecedent, left_out AS consequent, s.k, s.support,
+    s.support / p.support AS confidence
 FROM splits s JOIN stored p ON p.run_id = s.run_id AND p.itemset = s.subset"""
 
 COMPARE_STORED_RUNS = f"""

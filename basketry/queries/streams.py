@@ -7,7 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.queries.common import BASKET_COLUMNS, ITEMSET_COLUMNS, STRONG_CONFIDENCE, flat, listed_candidates, output_folder, published_rules
+from basketry.queries.common import (
+    BASKET_COLUMNS,
+    ITEMSET_COLUMNS,
+    STRONG_CONFIDENCE,
+    flat,
+    listed_candidates,
+    output_folder,
+    published_rules,
+)
 from basketry.sources.tables import read_table
 from basketry.streaming.audiences import BlockIngest, WeeklyChart
 from basketry.streaming.baskets import DistinctViews, LiveBaskets
@@ -54,7 +62,8 @@ def stream_trending_movies(spark: SparkSession, data_dir: str, output_root: str
 def stream_session_baskets(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Cut the ratings stream into sittings at gaps of over 30 minutes, giving one short basket per sitting."""
     sessions = _backfill(spark, data_dir, output_root, SessionBaskets)
-    return flat(sessions, "basket_id AS user_id", "started_at", "ended_at", "items AS movies", "size(items) AS n_movies")
+    user, *movies = BASKET_COLUMNS
+    return flat(sessions, user, "started_at", "ended_at", *movies)
 
 
 def stream_rule_triggers(

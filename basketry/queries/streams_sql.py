@@ -1,6 +1,15 @@
 """What the queries of `basketry.queries.streams` hold at the end, as batch statements in DuckDB SQL."""
 
-from basketry.queries.common_sql import BLOCK_RATINGS, LOG, PUBLISHED_RULES, SELECT_FREQUENT, SITTINGS, frequent_sets, label, views_of
+from basketry.queries.common_sql import (
+    BLOCK_RATINGS,
+    LOG,
+    PUBLISHED_RULES,
+    SELECT_FREQUENT,
+    SITTINGS,
+    frequent_sets,
+    label,
+    views_of,
+)
 from basketry.queries.stored_sql import CANDIDATE_SUPPORT
 
 _MOVIES = f"{label('list_sort(list(DISTINCT movie_id))')} AS movies, count(DISTINCT movie_id)::INT AS n_movies"
@@ -41,7 +50,8 @@ WITH {LOG}, {PUBLISHED_RULES},
 firsts AS (SELECT user_id, movie_id, min(loaded_at) AS since FROM log GROUP BY ALL),
 completions AS (
     SELECT user_id, consequent, confidence, max(since) AS fired_at
-    FROM (SELECT *, unnest(antecedent) AS movie_id FROM published WHERE confidence >= 0.8::DOUBLE) JOIN firsts USING (movie_id)
+    FROM (SELECT *, unnest(antecedent) AS movie_id FROM published WHERE confidence >= 0.8::DOUBLE)
+    JOIN firsts USING (movie_id)
     GROUP BY user_id, antecedent, consequent, confidence HAVING count(*) = len(antecedent))
 SELECT c.user_id, consequent AS movie_id, fired_at, confidence
 FROM completions c ANTI JOIN firsts f ON f.user_id = c.user_id AND f.movie_id = consequent AND since <= fired_at

@@ -1,6 +1,6 @@
-"""A Spark session with the settings that suit these jobs.
+"""Starting a session, asking it for its size, and passing a few values in and out of it.
 
-Every function of the library works with any session; this builder is what the command line and the
+Every function of the library works with any session; `build_session` is what the command line and the
 tests use.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Delete a checkpoint once no DataFrame uses it; matters for long loops and streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for each column expression triples the time to build a plan.
+    # Recording a Python call site for each column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -40,6 +40,12 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(table, struct)
 
 
+def first_value(rows: DataFrame, column: Column | str, default: Any = 0) -> Any:
+    """A value from the first row, or an aggregate of all rows; ``default`` if there is none or it is null."""
+    row = rows.select(column).first()
+    return default if row is None or row[0] is None else row[0]
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -39,7 +39,8 @@ def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_
     piece = F.expr(f"greatest(position - 1, 0) DIV {records_per_piece}")
     target = F.when(piece == 0, F.col("file_name")).otherwise(F.format_string(PIECE_FORMAT, "file_name", piece))
     gathered = records.withColumn("target", target).repartition(shuffle_width(records.sparkSession), "target")
-    _write_and_publish(gathered.sortWithinPartitions("target", "position").select("target", "text"), root, as_files=True)
+    in_order = gathered.sortWithinPartitions("target", "position").select("target", "text")
+    _write_and_publish(in_order, root, as_files=True)
 
 
 def _write_and_publish(rows: DataFrame, root: str, as_files: bool) -> None:
@@ -54,7 +55,8 @@ def _write_and_publish(rows: DataFrame, root: str, as_files: bool) -> None:
                 raise ValueError(f"{name!r} is not a plain path below the output root")
 
         def publish(staged: str) -> None:
-            destination.publish(f"{staged}/{destination.names(staged)[0]}" if as_files else staged, _readable(targets[staged]))
+            source = f"{staged}/{destination.names(staged)[0]}" if as_files else staged
+            destination.publish(source, _readable(targets[staged]))
 
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
             list(pool.map(publish, targets))

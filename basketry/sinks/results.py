@@ -33,7 +33,8 @@ def itemset_lines(itemsets: DataFrame) -> DataFrame:
 def rule_lines(rules: DataFrame) -> DataFrame:
     """Lines for ``antecedent, consequent, k, confidence`` rows."""
     items = F.array_append("antecedent", F.col("consequent"))
-    return _lines(rules, "iteration_%d/probabilities", items, rule_label("antecedent", F.col("consequent")), "confidence")
+    label = rule_label("antecedent", F.col("consequent"))
+    return _lines(rules, "iteration_%d/probabilities", items, label, "confidence")
 
 
 def basket_lines(baskets: DataFrame) -> DataFrame:

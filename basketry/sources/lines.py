@@ -114,7 +114,8 @@ class RunningValues:
     def _earlier(self, summaries: DataFrame, chunk: str, *order: Column | str) -> DataFrame:
         """For each chunk, the values at the end of the chunks before it in its file."""
         before = Window.partitionBy("file_name").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return summaries.select("file_name", chunk, *(value.alias(f"earlier_{name}") for name, value in self._over(before).items()))
+        values = [value.alias(f"earlier_{name}") for name, value in self._over(before).items()]
+        return summaries.select("file_name", chunk, *values)
 
     def _add_earlier(self, lines: DataFrame) -> DataFrame:
         values = {

@@ -30,6 +30,7 @@ from basketry.sources.lines import Paths, RunningValues, scan_lines
 Layout = Literal["blocks", "raw"]
 LAYOUTS = ("blocks", "raw")
 RATING_COLUMNS = ("movie_id", "user_id", "rating", "rated_on")
+FAULT_SCHEMA = "file_name STRING, line_no BIGINT, reason STRING, dropped BOOLEAN, line_text STRING"
 
 # Carried down in place of a movie after a bad header or the end of a block. Ids in text are never negative.
 _NO_MOVIE = -1
@@ -71,8 +72,9 @@ class RatingText:
         problems = self.faults.where("dropped").select("file_name", "line_no", "reason")
         if self.layout == "blocks":
             headers = self.lines.where("is_header").groupBy("file_name", "block_no")
-            crowded = headers.agg(F.count("*").alias("n_headers"), F.max("line_no").alias("line_no")).where("n_headers > 1")
-            problems = problems.union(crowded.selectExpr("file_name", "line_no", "'second_header'"))
+            blocks = headers.agg(F.count("*").alias("n_headers"), F.max("line_no").alias("last_header"))
+            crowded = blocks.where("n_headers > 1")
+            problems = problems.union(crowded.selectExpr("file_name", "last_header", "'second_header'"))
         if problem := problems.first():
             raise MalformedInputError(f"{problem.reason} in line {problem.line_no} of {problem.file_name}")
         return self

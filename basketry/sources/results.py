@@ -46,7 +46,9 @@ def parse_basket_views(lines: DataFrame, item_type: str = "bigint") -> Parsed:
 def parse_baskets(lines: DataFrame, item_type: str = "bigint") -> Parsed:
     """``basket_id, items, n_lines``, merging the lines of each basket."""
     views, rejects = parse_basket_views(lines, item_type)
-    merged = views.groupBy("basket_id").agg(collect_canonical("item").alias("items"), F.expr("count_if(position = 0) AS n_lines"))
+    merged = views.groupBy("basket_id").agg(
+        collect_canonical("item").alias("items"), F.expr("count_if(position = 0) AS n_lines")
+    )
     return Parsed(merged, rejects)
 
 
@@ -103,7 +105,8 @@ def read_itemset_runs(spark: SparkSession, paths: Paths, item_type: str = "bigin
     """`parse_itemsets` on the files of many runs, each below a folder like ``run_000017`` or ``run_id=17``."""
     named = [F.nullif(F.regexp_extract("file_name", folder, 1), F.lit("")) for folder in _RUN_FOLDERS]
     unplaced = F.raise_error(F.concat(F.lit("not below a run folder: "), "file_name"))
-    return parse_itemsets(scan_lines(spark, paths).withColumn("run_id", F.coalesce(*named, unplaced).cast("bigint")), item_type)
+    run_id = F.coalesce(*named, unplaced).cast("bigint")
+    return parse_itemsets(scan_lines(spark, paths).withColumn("run_id", run_id), item_type)
 
 
 def read_rules(spark: SparkSession, paths: Paths, item_type: str = "bigint") -> Parsed:
@@ -115,14 +118,18 @@ def read_run_lines(spark: SparkSession, root: str) -> DataFrame:
     """``folder, label, measure`` for every line in the itemset and rule folders of a run, as written."""
     folder = F.regexp_extract("file_name", r"/(iteration_[0-9]+/(?:itemsets|probabilities))/[^/]+\z", 1)
     label, measure = _around_tab("line_text")
-    lines = scan_lines(spark, root).select(folder.alias("folder"), label.alias("label"), measure.try_cast("double").alias("measure"))
+    lines = scan_lines(spark, root).select(
+        folder.alias("folder"), label.alias("label"), measure.try_cast("double").alias("measure")
+    )
     return lines.where("folder != ''")
 
 
 def read_written_baskets(spark: SparkSession, paths: Paths) -> DataFrame:
     """``basket_id, items`` from files that this library wrote. They need no merging, and may hold any BIGINT ids."""
     head, tail = _around_tab("line_text")
-    return scan_lines(spark, paths).select(head.cast("bigint").alias("basket_id"), F.split(tail, ",").cast("array<bigint>").alias("items"))
+    return scan_lines(spark, paths).select(
+        head.cast("bigint").alias("basket_id"), F.split(tail, ",").cast("array<bigint>").alias("items")
+    )
 
 
 def _around_tab(line: str = "line") -> tuple[Column, Column]:

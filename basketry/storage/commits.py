@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.sinks.tables import write_table
 from basketry.storage.folders import Folder
@@ -95,8 +96,8 @@ class MergedTable:
 
     A step thus costs what it changes rather than what the table holds. Every ``compact_every``-th
     step stores the whole merged table, which bounds the folders a reader opens. Steps must be
-    numbered from 0 without gaps, and ``merge`` must accept its own output as input. Without
-    ``merge``, changes are simply appended.
+    numbered from 0 without gaps, ``compact_every`` must not change over the table's life, and
+    ``merge`` must accept its own output as input. Without ``merge``, changes are simply appended.
     """
 
     folder: CommitFolder
@@ -126,6 +127,11 @@ class MergedTable:
         return self.merge(changes) if self.merge else changes
 
 
+def summed(column: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``merge`` for tables of counters: it adds up one column over the rows that agree in all others."""
+    return lambda rows: rows.groupBy(*rows.drop(column).columns).agg(F.sum(column).alias(column))
+
+
 def _marker(label: str) -> str:
     return f"_label-{quote(label, safe='')}"
 

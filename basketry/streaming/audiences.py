@@ -13,9 +13,10 @@ from basketry.functions.measures import share
 from basketry.operators.baskets import movie_views
 from basketry.operators.joins import lookup
 from basketry.operators.ranking import top_per_group
-from basketry.sources.ratings import parse_rating_scan
+from basketry.session import first_value
+from basketry.sources.ratings import FAULT_SCHEMA, parse_rating_scan
 from basketry.sources.tables import RATING_SCHEMA
-from basketry.storage.commits import Commit, MergedTable
+from basketry.storage.commits import Commit, MergedTable, summed
 from basketry.storage.scratch import stash
 from basketry.streaming.job import CommittingJob, first_arrivals
 
@@ -31,9 +32,7 @@ class AudienceCounts(CommittingJob):
         super().__init__(first_arrivals(views.selectExpr(*by, "basket_id", "explode(array(item, NULL)) AS item")), root)
         self._keys = [*by, "item"]
         schema = f"{views.select(*self._keys).schema.toNullable().toDDL()}, n_baskets BIGINT"
-        self._counts = MergedTable(
-            self.store, "counts", schema, lambda rows: rows.groupBy(*self._keys).agg(F.sum("n_baskets").alias("n_baskets"))
-        )
+        self._counts = MergedTable(self.store, "counts", schema, summed("n_baskets"))
 
     def result(self) -> DataFrame:
         """``item, n_baskets`` and the columns of ``by``."""
@@ -65,8 +64,10 @@ class WeeklyChart(AudienceCounts):
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
         gains = self._keep(self._gains(batch))
-        counts = stash(lookup(self._counts.preview(gains), gains.select("week_start").distinct(), "week_start", "left_semi"))
-        best = top_per_group(counts.where("item IS NOT NULL"), ["week_start"], [F.desc("n_baskets"), "item"], self._length)
+        touched = gains.select("week_start").distinct()
+        counts = stash(lookup(self._counts.preview(gains), touched, "week_start", "left_semi"))
+        movies = counts.where("item IS NOT NULL")
+        best = top_per_group(movies, ["week_start"], [F.desc("n_baskets"), "item"], self._length)
         totals = counts.where("item IS NULL").selectExpr("week_start", "n_baskets AS n_all")
         charts = best.join(totals, "week_start").selectExpr(
             "week_start", "place", "item", "n_baskets", "n_baskets / n_all AS support", f"{commit.number}L AS commit"
@@ -84,9 +85,7 @@ class BlockIngest(CommittingJob):
 
     def __init__(self, lines: DataFrame, root: str):
         super().__init__(lines, root)
-        self._view_counts = MergedTable(
-            self.store, "view_counts", "item BIGINT, n_views BIGINT", lambda rows: rows.groupBy("item").agg(F.sum("n_views").alias("n_views"))
-        )
+        self._view_counts = MergedTable(self.store, "view_counts", "item BIGINT, n_views BIGINT", summed("n_views"))
         appended = self.spark.readStream.schema(RATING_SCHEMA).parquet(self.store.pattern("ratings"))
         self.audiences = AudienceCounts(movie_views(appended), f"{root}/audiences")
 
@@ -105,12 +104,12 @@ class BlockIngest(CommittingJob):
 
     def faults(self) -> DataFrame:
         """Every faulty line so far."""
-        return self.store.read("faults", "file_name STRING, line_no BIGINT, reason STRING, dropped BOOLEAN, line_text STRING")
+        return self.store.read("faults", FAULT_SCHEMA)
 
     def result(self) -> DataFrame:
         """``item, n_views, n_baskets, support`` for each movie."""
         counts = self.audiences.result()
-        n_all = next((row.n_baskets for row in counts.where("item IS NULL").take(1)), 0)
+        n_all = first_value(counts.where("item IS NULL"), "n_baskets")
         return self._view_counts.read().join(counts, "item").withColumn("support", share("n_baskets", n_all))
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:

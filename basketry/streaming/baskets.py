@@ -36,7 +36,8 @@ class LiveBaskets(CommittingJob):
 
     def __init__(self, ratings: DataFrame, root: str):
         by_user = movie_views(ratings, "rated_on").groupBy("basket_id")
-        super().__init__(by_user.agg(collect_canonical("item").alias("items"), F.max("rated_on").alias("last_rated_on")), root)
+        baskets = by_user.agg(collect_canonical("item").alias("items"), F.max("rated_on").alias("last_rated_on"))
+        super().__init__(baskets, root)
         schema = "basket_id BIGINT, items ARRAY<BIGINT>, last_rated_on DATE"
         self._baskets = MergedTable(self.store, "baskets", schema, _newest_baskets)
 

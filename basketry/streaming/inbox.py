@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import micros
 from basketry.plans.ingest import restore_files
+from basketry.session import first_value
 from basketry.sources.lines import TEXT_OPTIONS, locate_lines
 from basketry.sources.tables import RATING_LOG_SCHEMA
 from basketry.storage.folders import Folder
@@ -33,28 +35,34 @@ def replay_log(log: DataFrame, make_job: Callable[[DataFrame, str], Job], root:
 
     The job stops after each load and resumes from its checkpoint for the next.
     """
-    spark = log.sparkSession
     shares = [index / n_loads for index in range(1, n_loads + 1)]
-    ends = log.agg(F.percentile_approx(micros("loaded_at"), shares, 100)).first()[0] or []
+    ends = first_value(log, F.percentile_approx(micros("loaded_at"), shares, 100), [])
     load = sum(((micros("loaded_at") > end).cast("int") for end in ends[:-1]), F.lit(0))
-    writer = log.withColumn("load", load).write.partitionBy("load")
-    inbox = Folder(spark, f"{root}/inbox")
-    return _replay(inbox, writer.parquet, lambda: make_job(rating_stream(spark, inbox.path), f"{root}/job"))
+    write_loads = log.withColumn("load", load).write.partitionBy("load").parquet
+    return _replay(log.sparkSession, root, write_loads, rating_stream, make_job)
 
 
 def replay_files(records: DataFrame, make_job: Callable[[DataFrame, str], Job], root: str, n_loads: int = 3) -> Job:
     """Backfill a job from text that is archived as a table, a share of the files at a time."""
-    spark = records.sparkSession
-    in_load = records.withColumn("file_name", F.expr(f"'load-' || string(pmod(xxhash64(file_name), {n_loads})) || '/' || file_name"))
+    path_in_load = F.expr(f"concat('load-', pmod(xxhash64(file_name), {n_loads}), '/', file_name)")
+    write_loads = partial(restore_files, records.withColumn("file_name", path_in_load))
+    return _replay(records.sparkSession, root, write_loads, line_stream, make_job)
+
+
+def _replay(
+    spark: SparkSession,
+    root: str,
+    write_loads: Callable[[str], None],
+    read_stream: Callable[[SparkSession, str], DataFrame],
+    make_job: Callable[[DataFrame, str], Job],
+) -> Job:
+    """Write one hidden folder per load, then move them into the inbox one by one and let the job catch up."""
     inbox = Folder(spark, f"{root}/inbox")
-    return _replay(inbox, lambda path: restore_files(in_load, path), lambda: make_job(line_stream(spark, inbox.path), f"{root}/job"))
-
-
-def _replay(inbox: Folder, write_loads: Callable[[str], None], make_job: Callable[[], Job]) -> Job:
-    with inbox.staging() as waiting:
-        write_loads(inbox / f"{waiting}/loads")
-        job = make_job()
-        for name in sorted(inbox.names(f"{waiting}/loads"), key=len):
-            inbox.publish(f"{waiting}/loads/{name}", name)
+    with inbox.staging() as staging:
+        waiting = f"{staging}/loads"
+        write_loads(inbox / waiting)
+        job = make_job(read_stream(spark, inbox.path), f"{root}/job")
+        for name in sorted(inbox.names(waiting), key=len):
+            inbox.publish(f"{waiting}/{name}", name)
             job.catch_up()
     return job

@@ -12,8 +12,9 @@ from basketry.functions.times import in_micros, micros
 from basketry.operators.baskets import movie_views, with_support
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
+from basketry.session import first_value
 from basketry.sources.tables import ITEMSET_SCHEMA, VIEW_SCHEMA
-from basketry.storage.commits import Commit, MergedTable
+from basketry.storage.commits import Commit, MergedTable, summed
 from basketry.streaming.job import CommittingJob, first_arrivals
 
 
@@ -35,19 +36,21 @@ class WatchedSets(CommittingJob):
         earlier = F.filter("views", lambda view: view["batch"] != this_batch)
         super().__init__(baskets.select(F.col("views.item").alias("after"), earlier["item"].alias("before")), root)
         self._counter = SetCounter(itemsets)
-        self._counts = MergedTable(self.store, "counts", "itemset ARRAY<BIGINT>, k INT, support_count BIGINT", _add_up)
+        schema = "itemset ARRAY<BIGINT>, k INT, support_count BIGINT"
+        self._counts = MergedTable(self.store, "counts", schema, summed("support_count"))
 
     def result(self) -> DataFrame:
         """``itemset, k, support_count, n_baskets, support`` for the sets that some user has completed."""
         counts = self._counts.read()
-        return with_support(counts.where("k > 0"), next((row.support_count for row in counts.where("k = 0").take(1)), 0))
+        return with_support(counts.where("k > 0"), first_value(counts.where("k = 0"), "support_count"))
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
         changed = self._keep(batch)
         signed = changed.selectExpr("stack(2, 1, after, -1, before) AS (sign, items)").where(F.size("items") > 0)
-        gains = self._counter.count(signed, per="sign").selectExpr("itemset", "k", "sign * support_count AS support_count")
+        counts = self._counter.count(signed, per="sign")
+        gains = counts.selectExpr("itemset", "k", "sign * support_count AS support_count")
         newcomers = changed.where(F.size("before") == 0).selectExpr("before", "0", "1L")
-        self._counts.upsert(commit, _add_up(gains.union(newcomers)).where("support_count > 0"))
+        self._counts.upsert(commit, self._counts.merge(gains.union(newcomers)).where("support_count > 0"))
 
 
 class WindowItemsets(CommittingJob):
@@ -60,7 +63,11 @@ class WindowItemsets(CommittingJob):
     _STATE_SCHEMA = f"{VIEW_SCHEMA}, loaded_at TIMESTAMP_NTZ"
 
     def __init__(
-        self, ratings: DataFrame, root: str, length: timedelta = timedelta(days=365), min_support: float = DEFAULT_MIN_SUPPORT
+        self,
+        ratings: DataFrame,
+        root: str,
+        length: timedelta = timedelta(days=365),
+        min_support: float = DEFAULT_MIN_SUPPORT,
     ):
         check_min_support(min_support)
         super().__init__(movie_views(ratings, "loaded_at"), root)
@@ -76,11 +83,7 @@ class WindowItemsets(CommittingJob):
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
         known = self.views().unionByName(batch)
-        now = known.agg(F.max(micros("loaded_at"))).first()[0] or 0
+        now = first_value(known, F.max(micros("loaded_at")))
         recent = known.where(micros("loaded_at") > now - self._length)
         window = recent.groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))
         commit.write("itemsets", frequent_itemsets(commit.write("views", window), self._min_support))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("itemset", "k").agg(F.sum("support_count").alias("support_count"))

@@ -61,7 +61,9 @@ class RuleTriggers(CommittingJob):
         matches = self._rules.match(timelines(firsts))
         timed = matches.withColumn("fired_at", F.expr("array_max(transform(antecedent, item -> times[item]))"))
         firings = timed.where("coalesce(times[consequent] > fired_at, true)")
-        first = firings.groupBy("basket_id", "consequent").agg(F.expr("min(struct(fired_at, -confidence AS doubt)) AS first"))
+        first = firings.groupBy("basket_id", "consequent").agg(
+            F.expr("min(struct(fired_at, -confidence AS doubt)) AS first")
+        )
         return first.selectExpr("basket_id", "consequent AS item", "first.fired_at", "-first.doubt AS confidence")
 
 

@@ -8,8 +8,19 @@ import pyarrow.parquet as pq
 
 _LINES = {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
 _COLUMNS = {
-    "ratings": {"movie_id": pa.int64(), "user_id": pa.int64(), "rating": pa.int32(), "rated_on": pa.date32(), "loaded_at": pa.timestamp("us")},
-    "movies": {"movie_id": pa.int64(), "title": pa.string(), "release_year": pa.int32(), "genres": pa.list_(pa.string())},
+    "ratings": {
+        "movie_id": pa.int64(),
+        "user_id": pa.int64(),
+        "rating": pa.int32(),
+        "rated_on": pa.date32(),
+        "loaded_at": pa.timestamp("us"),
+    },
+    "movies": {
+        "movie_id": pa.int64(),
+        "title": pa.string(),
+        "release_year": pa.int32(),
+        "genres": pa.list_(pa.string()),
+    },
     "rating_blocks": {"file_name": pa.string(), "block_no": pa.int64(), "block_text": pa.string()},
     "raw_lines": _LINES,
     "basket_lines": _LINES,
@@ -24,8 +35,35 @@ _COLUMNS = {
 
 _HUGE = 2**63 - 1
 _BAD_USERS = ["", "-4", "+4", "4 ", "4\r", "4\u2028", "４", "1" * 19, "user"]
-_ENDINGS = ["", ",", ",,", ",2024-02-29", ",2023-02-29", ",4", ",4,2024-01-05", ",04,2024-1-5", ",6,0000-01-01", ",5,1582-10-10,tv", ", 5,2024-01-05 10:00"]
-_HEADERS = ["2:", "02:", " 10:\r", "10:", "7:", "9:", "10001:", "9" * 18 + ":", "9" * 19 + ":", ":", "m3:", "3::", "3,4:", "3 :"]
+_ENDINGS = [
+    "",
+    ",",
+    ",,",
+    ",2024-02-29",
+    ",2023-02-29",
+    ",4",
+    ",4,2024-01-05",
+    ",04,2024-1-5",
+    ",6,0000-01-01",
+    ",5,1582-10-10,tv",
+    ", 5,2024-01-05 10:00",
+]
+_HEADERS = [
+    "2:",
+    "02:",
+    " 10:\r",
+    "10:",
+    "7:",
+    "9:",
+    "10001:",
+    "9" * 18 + ":",
+    "9" * 19 + ":",
+    ":",
+    "m3:",
+    "3::",
+    "3,4:",
+    "3 :",
+]
 
 
 def write_empty(folder):
@@ -49,15 +87,39 @@ def write_odd(folder):
         "rating_blocks": _files({name: _blocks(generator) for name in ("one/rated.txt", "one/_unrated", "two#{a,b}")}),
         "basket_lines": _files({"users/a": _basket_lines(generator), "users/b": _basket_lines(generator)}),
         "candidate_lines": _files(
-            {"join_iteration_2/a": ["10,2", "2,10", " 02,10,2\r", "7,7", "2,7,10", "2,99", "9,10", "", "2,,7", ",2", "2, 7", "2\t7", "２"]}
+            {
+                "join_iteration_2/a": [
+                    "10,2",
+                    "2,10",
+                    " 02,10,2\r",
+                    "7,7",
+                    "2,7,10",
+                    "2,99",
+                    "9,10",
+                    "",
+                    "2,,7",
+                    ",2",
+                    "2, 7",
+                    "2\t7",
+                    "２",
+                ]
+            }
         ),
         "rule_lines": _files({"iteration_2/probabilities/a": _rule_lines()}),
-        "itemset_lines": [(run, *row) for run in (-70_000, 1, 4, 65_536, _HUGE) for row in _files({f"run_9/of {run}": _itemset_lines(generator)})],
+        "itemset_lines": [
+            (run, *row)
+            for run in (-70_000, 1, 4, 65_536, _HUGE)
+            for row in _files({f"run_9/of {run}": _itemset_lines(generator)})
+        ],
         "orders": [(order, generator.choice([None, *range(7)])) for order in range(30)],
         "lineitem": [(generator.randrange(33), generator.choice([None, *range(8)])) for _ in range(90)],
         "part": list(enumerate(["b", "B", "b ", None, "é", "b"])),
         "events": [
-            (generator.choice([None, 1, 2, _HUGE]), generator.choice([None, *_moments()]), generator.choice([None, "view", "View", "\uffee", "😀"]))
+            (
+                generator.choice([None, 1, 2, _HUGE]),
+                generator.choice([None, *_moments()]),
+                generator.choice([None, "view", "View", "\uffee", "😀"]),
+            )
             for _ in range(80)
         ],
     }
@@ -67,12 +129,29 @@ def write_odd(folder):
 def _moments():
     """Instants on and around the edges of years, sittings and the 365-day window."""
     last = datetime(2024, 12, 31, 2, 30)
-    edges = [datetime(2024, 1, 1), last - timedelta(days=365), last - timedelta(minutes=30), last - timedelta(minutes=60)]
-    return [datetime(1969, 12, 31, 23, 50), last, *(edge + timedelta(microseconds=step) for edge in edges for step in (-1, 0, 1))]
+    edges = [
+        datetime(2024, 1, 1),
+        last - timedelta(days=365),
+        last - timedelta(minutes=30),
+        last - timedelta(minutes=60),
+    ]
+    return [
+        datetime(1969, 12, 31, 23, 50),
+        last,
+        *(edge + timedelta(microseconds=step) for edge in edges for step in (-1, 0, 1)),
+    ]
 
 
 def _ratings(generator):
-    days = [None, date(1969, 12, 28), date(2022, 12, 31), date(2023, 1, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)]
+    days = [
+        None,
+        date(1969, 12, 28),
+        date(2022, 12, 31),
+        date(2023, 1, 1),
+        date(2023, 12, 31),
+        date(2024, 1, 1),
+        date(2024, 2, 29),
+    ]
     users = [None, -_HUGE, -5, _HUGE, *range(22)]
     movies = [None, -3, 0, 9, _HUGE, *[2, 7, 10] * 3]
     log = [
@@ -107,21 +186,60 @@ def _blocks(generator):
 
 
 def _basket_lines(generator):
-    sound = [f"{generator.randrange(12):02d}\t{','.join(generator.choices(['2', '02', '7', '9', '10', '11'], k=3))}" for _ in range(9)]
-    return [*sound, sound[0], " 40\t10,2 \r", "", "5", "5\t", "\t5", "5\t2,", "5\t2\t7", "5 2", "x\t2", "5\t2," + "1" * 19]
+    sound = [
+        f"{generator.randrange(12):02d}\t{','.join(generator.choices(['2', '02', '7', '9', '10', '11'], k=3))}"
+        for _ in range(9)
+    ]
+    return [
+        *sound,
+        sound[0],
+        " 40\t10,2 \r",
+        "",
+        "5",
+        "5\t",
+        "\t5",
+        "5\t2,",
+        "5\t2\t7",
+        "5 2",
+        "x\t2",
+        "5\t2," + "1" * 19,
+    ]
 
 
 def _itemset_lines(generator):
     sets = ["2", "7", "9", "10", "2,7", "7,02", "2,10", "7,10", "9,10", "10,7,2", "2,2", "7,9,10,11"]
     supports = ["0.5", "0.25", "1.0", "9.5E-4", "0.05E1", "00.30"]
     sound = [f"{itemset}\t{generator.choice(supports)}" for itemset in generator.sample(sets, 9)]
-    return [*sound, "", *(f"3\t{bad}" for bad in ("", "NaN", "0.0", "1.5", "1", ".5", "5e-1", "1.0E400", "1.0E-400", "0.5\t0.5", "0.5d"))]
+    return [
+        *sound,
+        "",
+        *(
+            f"3\t{bad}"
+            for bad in ("", "NaN", "0.0", "1.5", "1", ".5", "5e-1", "1.0E400", "1.0E-400", "0.5\t0.5", "0.5d")
+        ),
+    ]
 
 
 def _rule_lines():
-    sound = ["[2] -> 7\t0.8", "[02] -> 7\t0.7", "[7] -> 2\t0.9", "[10, 7, 7] -> 9\t0.9\r", "[9] -> 55\t1.0", "[55, 2] -> 56\t8.5E-1"]
+    sound = [
+        "[2] -> 7\t0.8",
+        "[02] -> 7\t0.7",
+        "[7] -> 2\t0.9",
+        "[10, 7, 7] -> 9\t0.9\r",
+        "[9] -> 55\t1.0",
+        "[55, 2] -> 56\t8.5E-1",
+    ]
     tied = ["[2] -> 9\t0.9", "[10] -> 0\t0.79", "[404] -> 2\t0.9"]
-    broken = ["[2, 7] -> 7\t0.9", "[] -> 7\t0.9", "[2,10] -> 8\t0.9", "[2] → 8\t0.9", "[2] -> 8", "[2] -> 8\t1.1", "[2] -> 3] -> 8\t0.9", ""]
+    broken = [
+        "[2, 7] -> 7\t0.9",
+        "[] -> 7\t0.9",
+        "[2,10] -> 8\t0.9",
+        "[2] → 8\t0.9",
+        "[2] -> 8",
+        "[2] -> 8\t1.1",
+        "[2] -> 3] -> 8\t0.9",
+        "",
+    ]
     return [*sound, *tied, *broken]
 
 

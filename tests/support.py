@@ -17,7 +17,10 @@ def random_baskets(seed, n_baskets=60, n_items=9, longest=7):
     """Baskets with repeats, in which low items are the popular ones."""
     generator = random.Random(seed)
     weights = [1 / (item + 2) for item in range(n_items)]
-    return {basket: generator.choices(range(n_items), weights, k=generator.randint(1, longest)) for basket in range(n_baskets)}
+    return {
+        basket: generator.choices(range(n_items), weights, k=generator.randint(1, longest))
+        for basket in range(n_baskets)
+    }
 
 
 def views_of(spark, baskets, item_type="BIGINT"):
@@ -51,7 +54,9 @@ def subset_counts(baskets, max_size=None):
     """How many baskets hold each set that occurs at all."""
     distinct = [sorted(set(items)) for items in baskets.values()]
     return Counter(
-        subset for items in distinct for size in range(1, (max_size or len(items)) + 1) for subset in combinations(items, size)
+        subset for items in distinct for size in range(
+            1, (max_size or len(items)) + 1
+        ) for subset in combinations(items, size)
     )
 
 
@@ -70,7 +75,10 @@ def audiences(baskets):
 
 def as_export(baskets, separator="\n\n"):
     """Baskets as the text of a rating export."""
-    blocks = ("\n".join([f"{item}:", *(f"{user},3,2024-05-05" for user in sorted(users))]) for item, users in audiences(baskets).items())
+    blocks = (
+        "\n".join([f"{item}:", *(f"{user},3,2024-05-05" for user in sorted(users))])
+        for item, users in audiences(baskets).items()
+    )
     return separator.join(blocks) + "\n"
 
 

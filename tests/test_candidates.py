@@ -8,11 +8,23 @@ from basketry.operators.baskets import cap_baskets, cap_items, combine_views
 from basketry.operators.candidates import distinct_itemsets, generate_candidates
 from basketry.operators.containment import match_itemsets
 from basketry.operators.counting import SetCounter, itemset_support, reduce_baskets
-from tests.support import TINY, baskets_of, frequent_counts, mapping, random_baskets, rows, sets_of, subset_counts, views_of
+from tests.support import (
+    TINY,
+    baskets_of,
+    frequent_counts,
+    mapping,
+    random_baskets,
+    rows,
+    sets_of,
+    subset_counts,
+    views_of,
+)
 
 BASKETS = random_baskets(1, n_baskets=150)
 CANDIDATES = [(0,), (8,), (0, 1), (2, 7), (0, 1, 2), (5, 6, 7, 8), (0, 1, 2, 3), (0, 404)]
-MATCHES = [(basket, itemset) for basket, items in BASKETS.items() for itemset in CANDIDATES if set(itemset) <= set(items)]
+MATCHES = [
+    (basket, itemset) for basket, items in BASKETS.items() for itemset in CANDIDATES if set(itemset) <= set(items)
+]
 
 
 def test_the_item_cap_is_inclusive_and_the_basket_cap_exclusive(spark):

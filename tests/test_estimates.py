@@ -25,7 +25,11 @@ def exact(data_dir, statement):
 @pytest.fixture(scope="module")
 def multiples(spark):
     """Far more baskets than a sample or sketch keeps. Basket n holds those of 2, 3, 5 and 13 that divide n."""
-    return spark.range(300_000).selectExpr("id AS basket_id", "explode(array(1L, 2L, 3L, 5L, 13L)) AS item").where("basket_id % item = 0")
+    return (
+        spark.range(300_000)
+        .selectExpr("id AS basket_id", "explode(array(1L, 2L, 3L, 5L, 13L)) AS item")
+        .where("basket_id % item = 0")
+    )
 
 
 def test_a_real_sample_stays_within_its_error(multiples):
@@ -42,12 +46,16 @@ def test_sketches_stay_small_and_accurate_on_large_audiences(spark, multiples):
     assert max(len(row.sketch) for row in audience.collect()) <= 17 * 1024
     for item, estimate in rows(sketches.estimate_audiences(audience)):
         assert estimate == pytest.approx(300_000 / item, rel=0.05)
-    for itemset, estimate in rows(sketches.estimate_support(overlap, sets_of(spark, [[2], [2, 3], [2, 5, 13], [2, 4]]))):
+    for itemset, estimate in rows(
+        sketches.estimate_support(overlap, sets_of(spark, [[2], [2, 3], [2, 5, 13], [2, 4]]))
+    ):
         assert estimate == (0 if 4 in itemset else pytest.approx(300_000 / math.prod(itemset), abs=0.05 * 150_000))
 
 
 def test_sampled_itemsets(spark, data_dir):
-    true, found = dict(exact(data_dir, estimates_sql.EXACT_SUPPORTS)), mapping(estimates.sampled_itemsets(spark, data_dir), value="est_support")
+    true, found = dict(exact(data_dir, estimates_sql.EXACT_SUPPORTS)), mapping(
+        estimates.sampled_itemsets(spark, data_dir), value="est_support"
+    )
     assert {itemset for itemset, support in true.items() if support > 0.12} <= set(found)
     assert all(estimate > 0.1 and abs(estimate - true[itemset]) <= 0.02 for itemset, estimate in found.items())
 
@@ -57,7 +65,9 @@ def test_heavy_pairs(spark, data_dir):
     counts, n = {(a, b): count for a, b, count, _ in true}, true[0][3]
     found = {(a, b): estimate for a, b, estimate in rows(estimates.approx_heavy_pairs(spark, data_dir))}
     assert {pair for pair, count in counts.items() if count > 0.005 * n} <= set(found)
-    assert all(counts[pair] >= 0.004 * n and 0 <= counts[pair] - estimate <= 0.001 * n for pair, estimate in found.items())
+    assert all(
+        counts[pair] >= 0.004 * n and 0 <= counts[pair] - estimate <= 0.001 * n for pair, estimate in found.items()
+    )
 
 
 def test_movie_audiences(spark, data_dir):
@@ -75,7 +85,9 @@ def test_candidate_support(spark, data_dir):
 
 
 def test_size_quantiles(spark, data_dir):
-    sizes, found = dict(exact(data_dir, estimates_sql.SORTED_SIZES)), rows(estimates.approx_size_quantiles(spark, data_dir))
+    sizes, found = dict(exact(data_dir, estimates_sql.SORTED_SIZES)), rows(
+        estimates.approx_size_quantiles(spark, data_dir)
+    )
     assert len(found) == 10
     for measure, per_mille, estimate in found:
         ranked, n = sizes[measure], len(sizes[measure])

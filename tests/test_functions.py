@@ -20,12 +20,16 @@ def test_an_id_is_one_to_eighteen_ascii_digits(spark):
 
 def test_a_date_must_be_real_and_exactly_of_its_form(spark):
     assert apply(spark, text.parse_date, ["2024-02-29"]) == [date(2024, 2, 29)]
-    assert set(apply(spark, text.parse_date, ["2023-02-29", "2024-2-9", "2024-02", "0000-01-01", "2024-02-09 10:00"])) == {None}
+    assert set(
+        apply(spark, text.parse_date, ["2023-02-29", "2024-2-9", "2024-02", "0000-01-01", "2024-02-09 10:00"])
+    ) == {None}
 
 
 def test_a_fraction_lies_above_zero_and_at_most_at_one(spark):
     assert apply(spark, text.parse_fraction, ["0.25", "1.0", "9.5E-4", "0.05E1"]) == [0.25, 1.0, 0.00095, 0.5]
-    assert set(apply(spark, text.parse_fraction, ["0.0", "1.01", "1", ".5", "NaN", "5.0e-1", "0.5d", "1.0E-400"])) == {None}
+    assert set(
+        apply(spark, text.parse_fraction, ["0.0", "1.01", "1", ".5", "NaN", "5.0e-1", "0.5d", "1.0E-400"])
+    ) == {None}
 
 
 def test_one_bad_id_spoils_a_list(spark):
@@ -42,7 +46,9 @@ def test_containment_is_the_same_spelled_out_or_not(spark, max_size):
     def holds(itemset):
         return sets.contains_all(F.lit([1, 2, 3]), itemset, max_size)
 
-    assert apply(spark, holds, [[1], [3, 1], [1, 2, 3], [1, 4], [1, 2, 4]], "ARRAY<INT>") == [True, True, True, False, False]
+    assert apply(
+        spark, holds, [[1], [3, 1], [1, 2, 3], [1, 4], [1, 2, 4]], "ARRAY<INT>"
+    ) == [True, True, True, False, False]
 
 
 def test_labels_order_numbers_by_value(spark):

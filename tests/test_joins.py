@@ -13,7 +13,9 @@ from tests.support import physical_plan, rows
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_join, how):
-    facts = small_frame(spark, [(1, 0)] * 70 + [(1, n) for n in range(30)] + [(2, 1), (3, 1), (None, 1)], "key INT, value INT")
+    facts = small_frame(
+        spark, [(1, 0)] * 70 + [(1, n) for n in range(30)] + [(2, 1), (3, 1), (None, 1)], "key INT, value INT"
+    )
     table = small_frame(spark, [(1, "a"), (1, "b"), (2, None), (9, "c"), (None, "d")], "key INT, name STRING")
     joined = lookup(facts, table, "key", how)
     assert rows(joined) == rows(facts.join(table, "key", how))
@@ -42,7 +44,9 @@ def test_a_hot_key_is_spread_evenly_and_others_stay_whole(spark):
 
 def test_join_within_groups_has_each_pair_once(spark, either_join):
     groups = {"large": range(14), "small": range(2), "alone": range(1)}
-    members = small_frame(spark, [(name, member) for name, group in groups.items() for member in group], "name STRING, member INT")
+    members = small_frame(
+        spark, [(name, member) for name, group in groups.items() for member in group], "name STRING, member INT"
+    )
     expected = Counter((name, *pair) for name, group in groups.items() for pair in combinations(group, 2))
     assert rows(join_within_groups(members, ["name"], "member")) == expected
 

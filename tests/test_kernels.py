@@ -27,7 +27,11 @@ def counts_of(baskets, max_size=None):
 def test_common_sets_equal_enumeration(baskets, floor, max_size):
     with mock.patch.object(search, "_SETS_PER_BATCH", 7):
         batches = list(search.common_sets(sliced(baskets), floor, max_size))
-    found = [(tuple(sorted(itemset)), n) for sets, counts in batches for itemset, n in zip(sets.to_pylist(), counts.to_pylist())]
+    found = [
+        (tuple(sorted(itemset)), n)
+        for sets, counts in batches
+        for itemset, n in zip(sets.to_pylist(), counts.to_pylist())
+    ]
     assert sorted(found) == sorted(pair for pair in counts_of(baskets, max_size).items() if pair[1] >= floor)
 
 
@@ -55,8 +59,14 @@ def test_bitmaps_count_and_locate_holders(baskets):
 def test_a_diagonal_tile_has_each_pair_once(baskets, floor):
     with mock.patch.object(products, "_PRODUCTS_PER_STEP", 11):
         batches = list(products.tile_counts(sliced(baskets), sliced(baskets), True, floor))
-    found = [(tuple(sorted(cell[:2])), cell[2]) for batch in batches for cell in zip(*(column.to_pylist() for column in batch))]
-    assert sorted(found) == sorted(pair for pair in counts_of(baskets, 2).items() if len(pair[0]) == 2 and pair[1] >= floor)
+    found = [
+        (tuple(sorted(cell[:2])), cell[2])
+        for batch in batches
+        for cell in zip(*(column.to_pylist() for column in batch))
+    ]
+    assert sorted(found) == sorted(
+        pair for pair in counts_of(baskets, 2).items() if len(pair[0]) == 2 and pair[1] >= floor
+    )
 
 
 @examples

@@ -38,7 +38,9 @@ def test_twenty_nine_in_a_hundred_is_not_above_0_29(spark):
 
 def test_baskets_without_a_frequent_item_count_but_null_rows_do_not(spark):
     baskets = {1: [1, 2, 2], 2: [1, 2, None], 3: [3] * 9, 4: [4], 5: [None], None: [3]}
-    assert mapping(frequent_itemsets(views_of(spark, baskets), 0.4), value="support") == {(1,): 0.5, (2,): 0.5, (1, 2): 0.5}
+    assert mapping(
+        frequent_itemsets(views_of(spark, baskets), 0.4), value="support"
+    ) == {(1,): 0.5, (2,): 0.5, (1, 2): 0.5}
 
 
 @pytest.mark.parametrize("method", ["auto", "levels"])
@@ -82,10 +84,16 @@ def test_copies_of_a_long_basket_just_below_the_threshold_do_not_flood_the_shard
 @pytest.mark.parametrize("method", ["auto", "levels"])
 def test_each_population_has_its_own_threshold(spark, many_small_shards, method):
     shops = {"large": random_baskets(6, n_baskets=200), "small": random_baskets(7, n_baskets=9, longest=3)}
-    views = [(shop, basket, item) for shop, baskets in shops.items() for basket, items in baskets.items() for item in items]
+    views = [
+        (shop, basket, item) for shop, baskets in shops.items() for basket, items in baskets.items() for item in items
+    ]
     frame = small_frame(spark, [*views, (None, 1, 1)], "shop STRING, basket_id INT, item INT")
-    expected = Counter((shop, *pair) for shop, baskets in shops.items() for pair in frequent_counts(baskets, 0.15).items())
-    assert rows(frequent_itemsets(frame, 0.15, by=["shop"], method=method), "shop", "itemset", "support_count") == expected
+    expected = Counter(
+        (shop, *pair) for shop, baskets in shops.items() for pair in frequent_counts(baskets, 0.15).items()
+    )
+    assert rows(
+        frequent_itemsets(frame, 0.15, by=["shop"], method=method), "shop", "itemset", "support_count"
+    ) == expected
 
 
 def test_text_items_sort_by_code_point(spark, many_small_shards):
@@ -106,7 +114,9 @@ def test_only_the_two_id_columns_are_read(spark, data_root):
     assert "IsNotNull(user_id)" in plan and "rated_on" not in plan
 
 
-@pytest.mark.parametrize("arguments", [{"min_support": -0.1}, {"min_support": float("nan")}, {"max_size": 0}, {"method": "guess"}])
+@pytest.mark.parametrize(
+    "arguments", [{"min_support": -0.1}, {"min_support": float("nan")}, {"max_size": 0}, {"method": "guess"}]
+)
 def test_bad_arguments_are_refused(spark, arguments):
     with pytest.raises(ValueError):
         frequent_itemsets(views_of(spark, TINY), **arguments)
@@ -116,7 +126,9 @@ def test_top_sets_equal_enumeration_across_shards(spark, many_small_shards):
     baskets = random_baskets(10, n_baskets=150)
     ranked = sorted(subset_counts(baskets, 3).items(), key=lambda pair: (-pair[1], pair[0]))
     expected = Counter(
-        (k, place, *pair) for k in (2, 3) for place, pair in enumerate([pair for pair in ranked if len(pair[0]) == k][:12], 1)
+        (k, place, *pair) for k in (2, 3) for place, pair in enumerate(
+            [pair for pair in ranked if len(pair[0]) == k][:12], 1
+        )
     )
     assert rows(top_itemsets(views_of(spark, baskets), (2, 3), 12)) == expected
 
@@ -128,7 +140,11 @@ def test_top_sets_do_not_list_the_ties_of_a_long_basket(spark):
 
 def test_sequences_equal_enumeration(spark):
     generator = random.Random(11)
-    views = [(user, item, item // 2 + generator.randrange(3) + item) for user in range(50) for item in generator.choices(range(5), k=8)]
+    views = [
+        (user, item, item // 2 + generator.randrange(3) + item)
+        for user in range(50)
+        for item in generator.choices(range(5), k=8)
+    ]
     firsts = {}
     for user, item, day in views:
         firsts.setdefault(user, {})[item] = min(day, firsts.get(user, {}).get(item, day))

@@ -51,10 +51,14 @@ def test_taste_recommender_beats_popularity(spark, data_dir, stars, tmp_path):
     holders = audiences(training)
     charts = sorted(holders, key=lambda movie: (-len(holders[movie]), movie))
     popular_hits = sum(
-        (user, movie) in stars for user, seen in training.items() for movie in [m for m in charts[: len(seen) + 10] if m not in seen][:10]
+        (user, movie) in stars for user, seen in training.items() for movie in [
+            m for m in charts[: len(seen) + 10] if m not in seen
+        ][:10]
     )
     offers = sorted(rows(models.taste_recommender(spark, data_dir, str(tmp_path))).elements())
-    assert [(user, place) for user, place, _, _ in offers] == [(user, place) for user in sorted(training) for place in range(1, 11)]
+    assert [(user, place) for user, place, _, _ in offers] == [
+        (user, place) for user in sorted(training) for place in range(1, 11)
+    ]
     assert len({(user, movie) for user, _, movie, _ in offers}) == len(offers)
     assert all(movie in holders and movie not in training[user] for user, _, movie, _ in offers)
     assert all(first[3] >= second[3] for first, second in zip(offers, offers[1:]) if first[0] == second[0])
@@ -76,8 +80,13 @@ def test_offers_run_out_only_with_the_catalogue(spark, either_join):
 
 
 def test_rating_predictions_beat_the_mean(spark, data_dir, stars, tmp_path):
-    found = {(user, movie): (actual, guess) for user, movie, actual, guess in rows(models.predict_ratings(spark, data_dir, str(tmp_path)))}
-    assert {pair: actual for pair, (actual, _) in found.items()} == {p: r for p, r in stars.items() if r is None or sum(p) % 10 == 0}
+    found = {
+        (user, movie): (actual, guess)
+        for user, movie, actual, guess in rows(models.predict_ratings(spark, data_dir, str(tmp_path)))
+    }
+    assert {pair: actual for pair, (actual, _) in found.items()} == {
+        p: r for p, r in stars.items() if r is None or sum(p) % 10 == 0
+    }
     assert all(1 <= guess <= 5 for _, guess in found.values())
     mean = np.mean([rating for pair, rating in stars.items() if pair not in found])
     actual, guess = np.array([pair for pair in found.values() if pair[0]]).T
@@ -99,7 +108,9 @@ def test_held_out_ratings_do_not_change_the_predictions(spark, data_root, tmp_pa
 def test_liking_is_ranked_well_above_chance(spark, data_dir, stars):
     target = Counter(movie for _, movie in stars).most_common(1)[0][0]
     found = list(rows(models.predict_liking(spark, data_dir)).elements())
-    labels = {user: rating >= 4 for (user, movie), rating in stars.items() if movie == target and rating and user % 5 == 0}
+    labels = {
+        user: rating >= 4 for (user, movie), rating in stars.items() if movie == target and rating and user % 5 == 0
+    }
     assert sorted(row[:2] for row in found) == sorted(labels.items())
     liked, others = (np.array([chance for _, label, chance in found if label == side]) for side in (True, False))
     assert np.mean(np.sign(liked[:, None] - others) + 1) / 2 >= 0.75
@@ -108,13 +119,19 @@ def test_liking_is_ranked_well_above_chance(spark, data_dir, stars):
 def test_held_out_labels_do_not_change_the_probabilities(spark, data_root):
     known = current_stars(read_table(spark, data_root / "sf0.001", "ratings"))
     target, held_out = most_seen_movie(known), is_held_out("user_id", one_in=5)
-    flipped = known.withColumn("rating", F.when(held_out & (known.movie_id == target), 6 - known.rating).otherwise(known.rating))
-    first, second = (mapping(predict_liking(rated, target, held_out), "user_id", "probability") for rated in (known, flipped))
+    flipped = known.withColumn(
+        "rating", F.when(held_out & (known.movie_id == target), 6 - known.rating).otherwise(known.rating)
+    )
+    first, second = (
+        mapping(predict_liking(rated, target, held_out), "user_id", "probability") for rated in (known, flipped)
+    )
     assert first == pytest.approx(second)
 
 
 def test_liking_needs_neither_both_labels_nor_other_movies(spark):
-    known = small_frame(spark, [(1, 7, 5), (2, 7, 4), (5, 7, 1), (10, 7, None)], "user_id BIGINT, movie_id BIGINT, rating INT")
+    known = small_frame(
+        spark, [(1, 7, 5), (2, 7, 4), (5, 7, 1), (10, 7, None)], "user_id BIGINT, movie_id BIGINT, rating INT"
+    )
     assert set(rows(predict_liking(known, 7, is_held_out("user_id", one_in=5)))) == {(5, False, 0.75)}
 
 
@@ -123,7 +140,9 @@ def test_segments_are_tight_and_stored_with_their_means(spark, data_dir, stars,
     frequent = [movie for movie, users in audiences(baskets).items() if len(users) / len(baskets) > 0.1]
     users, sizes, segments = np.array(list(rows(models.audience_segments(spark, data_dir, str(tmp_path))).elements())).T
     profiles = np.array([[movie in baskets[user] for movie in frequent] for user in users], dtype=float)
-    assert sorted(users) == sorted(baskets) and list(sizes) == list(profiles.sum(axis=1)) and set(segments) == set(range(8))
+    assert sorted(users) == sorted(baskets) and list(sizes) == list(
+        profiles.sum(axis=1)
+    ) and set(segments) == set(range(8))
     assert len(np.unique(np.c_[profiles, segments], axis=0)) == len(np.unique(profiles, axis=0))
     spread = sum(profiles[segments == segment].var(axis=0).sum() * np.sum(segments == segment) for segment in range(8))
     assert spread <= 0.5 * profiles.var(axis=0).sum() * len(users)

@@ -23,7 +23,9 @@ def expected_pairs(baskets, min_count):
 
 
 @pytest.mark.parametrize("min_count", [1, 3])
-@pytest.mark.parametrize("limits", [{}, {"PRODUCTS_PER_TASK": 900}, {"LONG_BASKET": 10}], ids=["whole", "split", "set_aside"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"PRODUCTS_PER_TASK": 900}, {"LONG_BASKET": 10}], ids=["whole", "split", "set_aside"]
+)
 def test_pair_counts_equal_enumeration(spark, monkeypatch, limits, min_count):
     for name, value in limits.items():
         monkeypatch.setattr(pairs, name, value)
@@ -42,16 +44,27 @@ def test_similar_items_equal_a_full_comparison(spark, monkeypatch, long_basket):
     holders = audiences(SPARSE)
     expected = Counter()
     for item, own in holders.items():
-        scored = sorted((-len(own & theirs) / len(own | theirs), other) for other, theirs in holders.items() if other != item and own & theirs)
-        expected.update((item, place, other, len(own & holders[other]), -score) for place, (score, other) in enumerate(scored[:4], 1))
+        scored = sorted(
+            (-len(own & theirs) / len(own | theirs), other)
+            for other, theirs in holders.items()
+            if other != item and own & theirs
+        )
+        expected.update(
+            (item, place, other, len(own & holders[other]), -score)
+            for place, (score, other) in enumerate(scored[:4], 1)
+        )
     assert rows(similar_items(views_of(spark, SPARSE), 4), "item", "place", "other", "n_both", "similarity") == expected
 
 
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
-    edges = [(node, node + 1) for node in range(150)] + [(1_000, leaf) for leaf in range(900, 990)] + [(-5, -5), (-2, -1), (-1, -2)]
+    edges = [(node, node + 1) for node in range(150)] + [
+        (1_000, leaf) for leaf in range(900, 990)
+    ] + [(-5, -5), (-2, -1), (-1, -2)]
     groups = [range(151), [*range(900, 990), 1_000], [-5], [-2, -1]]
     found = connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT"))
-    assert rows(found, "node", "component", "component_size") == Counter((node, min(g), len(g)) for g in groups for node in g)
+    assert rows(found, "node", "component", "component_size") == Counter(
+        (node, min(g), len(g)) for g in groups for node in g
+    )
 
 
 @pytest.mark.parametrize("most_filtered", [2, 5_000])
@@ -62,7 +75,11 @@ def test_dense_core_equals_peeling(spark, monkeypatch, most_filtered):
     core, before = {basket: set(items) for basket, items in baskets.items()}, None
     while core != before:
         before, holders = core, audiences(core)
-        core = {basket: {item for item in items if len(holders[item]) >= 2} for basket, items in core.items() if len(items) >= 3}
+        core = {
+            basket: {item for item in items if len(holders[item]) >= 2}
+            for basket, items in core.items()
+            if len(items) >= 3
+        }
     assert core and not set(chain) & set(core)
     found = dense_core(views_of(spark, baskets), 3, 2)
     assert mapping(found, "basket_id", "items") == {basket: tuple(sorted(items)) for basket, items in core.items()}

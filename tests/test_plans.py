@@ -34,7 +34,10 @@ def test_a_run_writes_each_level_in_the_text_formats(spark, tiny_blocks, tmp_pat
     mine_files(spark, [tiny_blocks], root)
     assert written_lines(root / "iteration_1/itemsets") == ["1\t0.8", "2\t0.8", "3\t0.8", "4\t0.8"]
     assert written_lines(root / "iteration_4/itemsets") == ["1,2,3,4\t0.6"]
-    assert written_lines(root / "iteration_4/probabilities")[-2:] == ["[1, 3, 4] -> 2\t1.0", "[2, 3, 4] -> 1\t0.7499999999999999"]
+    assert written_lines(root / "iteration_4/probabilities")[-2:] == [
+        "[1, 3, 4] -> 2\t1.0",
+        "[2, 3, 4] -> 1\t0.7499999999999999",
+    ]
     assert lines_per_level(root, "probabilities") == [12, 12, 4]
     assert {path.name for path in root.glob("_*")} == {"_SUCCESS", "_rejected"}
     assert {path.name for path in tmp_path.iterdir()} == {"blocks.txt", "out"}
@@ -42,7 +45,11 @@ def test_a_run_writes_each_level_in_the_text_formats(spark, tiny_blocks, tmp_pat
 
 @pytest.mark.parametrize(
     ("settings", "n_users", "per_level"),
-    [(MiningSettings(max_size=2), 5, [4, 6]), (MiningSettings(max_movie_id=1), 4, [1]), (MiningSettings(0.75, max_user_id=5), 4, [1])],
+    [
+        (MiningSettings(max_size=2), 5, [4, 6]),
+        (MiningSettings(max_movie_id=1), 4, [1]),
+        (MiningSettings(0.75, max_user_id=5), 4, [1]),
+    ],
 )
 def test_caps_apply_before_the_users_are_counted(spark, tiny_blocks, tmp_path, settings, n_users, per_level):
     result = mine_files(spark, [tiny_blocks], tmp_path / "out", settings)
@@ -67,7 +74,9 @@ def test_the_stages_chain_into_the_same_result_as_one_run(spark, tiny_blocks, tm
     for k in (2, 3, 4):
         write_next_candidates(read_itemsets(spark, [root / f"iteration_{k - 1}/itemsets"]).rows, root)
         baskets = read_baskets(spark, [root / f"iteration_{k - 1}/users"]).rows
-        write_counted_candidates(baskets, read_candidates(spark, [root / f"join_iteration_{k}"]).rows, root, n_baskets=len(TINY))
+        write_counted_candidates(
+            baskets, read_candidates(spark, [root / f"join_iteration_{k}"]).rows, root, n_baskets=len(TINY)
+        )
     assert lines_per_level(root, "users") == [5, 4, 4, 3]
 
     mine_files(spark, [tiny_blocks], tmp_path / "whole")
@@ -101,7 +110,10 @@ def test_upserts_ignore_late_rows_order_and_repeated_loads(spark, tmp_path):
     late = (1, 1, 5, date(2024, 4, 1), datetime(2024, 7, 1))
     undated = (1, 1, 5, None, datetime(2024, 8, 1))
     orphan = (1, None, 5, None, datetime(2024, 8, 1))
-    loads = {"may": small_frame(spark, [newer, newer], RATING_LOG_SCHEMA), "july": small_frame(spark, [late, undated, orphan], RATING_LOG_SCHEMA)}
+    loads = {
+        "may": small_frame(spark, [newer, newer], RATING_LOG_SCHEMA),
+        "july": small_frame(spark, [late, undated, orphan], RATING_LOG_SCHEMA),
+    }
     for name, order in {"forward": ["may", "july"], "backward": ["july", "may"]}.items():
         table = LatestRatings(spark, tmp_path / name)
         assert all([table.upsert(load, loads[load]) for load in order])
@@ -117,7 +129,13 @@ def test_a_refresh_completes_sets_across_loads(spark, tmp_path):
     stored.refresh(views_of(spark, {1: [2], 2: [2, 1], 3: [4]}))
     assert mapping(stored.read()) == {(1,): 2, (2,): 2, (1, 2): 2}
     assert rows(stored.last_changes(), "itemset", "old_count", "new_count", "status") == Counter(
-        [((1,), 2, 2, "stayed"), ((2,), 0, 2, "entered"), ((1, 2), 0, 2, "entered"), ((3,), 1, 1, "left"), ((1, 3), 1, 1, "left")]
+        [
+            ((1,), 2, 2, "stayed"),
+            ((2,), 0, 2, "entered"),
+            ((1, 2), 0, 2, "entered"),
+            ((3,), 1, 1, "left"),
+            ((1, 3), 1, 1, "left"),
+        ]
     )
 
 
@@ -125,9 +143,15 @@ def test_merging_the_same_views_again_changes_no_basket(spark, tmp_path):
     arriving = views_of(spark, {1: [2, 9], 3: [4]})
     first = merge_into_baskets(views_of(spark, {1: [10, 2], 2: [5]}), arriving, tmp_path / "first")
     assert mapping(first, "basket_id", "status") == {1: "updated", 2: "unchanged", 3: "inserted"}
-    again = merge_into_baskets(explode_baskets(read_baskets(spark, [tmp_path / "first"]).rows), arriving, tmp_path / "again")
+    again = merge_into_baskets(
+        explode_baskets(read_baskets(spark, [tmp_path / "first"]).rows), arriving, tmp_path / "again"
+    )
     assert set(rows(again, "status")) == {("unchanged",)}
-    assert written_lines(tmp_path / "again/users") == written_lines(tmp_path / "first/users") == ["1\t2,9,10", "2\t5", "3\t4"]
+    assert written_lines(tmp_path / "again/users") == written_lines(tmp_path / "first/users") == [
+        "1\t2,9,10",
+        "2\t5",
+        "3\t4",
+    ]
 
 
 def test_the_command_line_converts_loads_and_mines(spark, tmp_path, capsys):
@@ -137,7 +161,9 @@ def test_the_command_line_converts_loads_and_mines(spark, tmp_path, capsys):
     assert main(["convert", str(raw), str(blocks)]) == 0
     assert (blocks / "a.txt").read_text() == as_export(TINY)
     assert main(["load", f"{blocks},{blocks}/a.txt", str(loaded), "--strict"]) == 0
-    assert main(["mine", f"{loaded}/ratings", str(tmp_path / "out"), "--layout", "parquet", "--min-support", "0.6"]) == 0
+    assert main(
+        ["mine", f"{loaded}/ratings", str(tmp_path / "out"), "--layout", "parquet", "--min-support", "0.6"]
+    ) == 0
     assert lines_per_level(tmp_path / "out", "itemsets") == [4, 3, 1]
     assert main(["resume", f"{loaded}/ratings", str(tmp_path / "levels"), "--max-size", "1"]) == 0
     assert main(["list"]) == 0 and "frequent_itemsets: " in capsys.readouterr().out
@@ -145,7 +171,9 @@ def test_the_command_line_converts_loads_and_mines(spark, tmp_path, capsys):
 
 def test_the_command_line_keeps_a_query_result(spark, data_root, tmp_path):
     assert main(["query", "read_rule_files", str(data_root / "sf0.001"), "--output", str(tmp_path)]) == 0
-    assert spark.read.parquet(f"{tmp_path}/result").count() > spark.read.parquet(f"{tmp_path}/stored/{REJECTED}").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() > spark.read.parquet(
+        f"{tmp_path}/stored/{REJECTED}"
+    ).count() > 0
 
 
 def test_the_command_line_reports_failure(spark, tiny_blocks, tmp_path):

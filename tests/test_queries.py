@@ -12,7 +12,10 @@ from tests.odd_tables import write_empty, write_odd
 from tests.support import physical_plan, rows, run_sql
 
 QUERIES = all_queries()
-STATEMENTS = {name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in QUERIES.items()
+}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

@@ -37,7 +37,11 @@ def test_non_redundant_rules_equal_a_check_of_all_subsets(spark, either_join):
     for itemset in (itemset for itemset in counts if len(itemset) > 1):
         for consequent in itemset:
             antecedent = tuple(item for item in itemset if item != consequent)
-            best = max(confidence(simpler, consequent) for size in range(len(antecedent)) for simpler in combinations(antecedent, size))
+            best = max(
+                confidence(simpler, consequent)
+                for size in range(len(antecedent))
+                for simpler in combinations(antecedent, size)
+            )
             if confidence(antecedent, consequent) > best:
                 expected[antecedent, consequent, float(confidence(antecedent, consequent)), float(best)] += 1
     assert rows(non_redundant_rules(frequent_itemsets(views_of(spark, baskets), 0.04))) == expected
@@ -47,27 +51,41 @@ def test_fractions_too_close_for_doubles_are_told_apart(spark):
     n = 10**10
     counts = [([1], n), ([2], n), ([1, 2], n - 1)]
     assert (n - 1) / n == n / (n + 1)
-    beaten = small_frame(spark, [(itemset, len(itemset), c, n + 1, c / (n + 1)) for itemset, c in counts], ITEMSET_SCHEMA)
+    beaten = small_frame(
+        spark, [(itemset, len(itemset), c, n + 1, c / (n + 1)) for itemset, c in counts], ITEMSET_SCHEMA
+    )
     assert non_redundant_rules(beaten).count() == 0
     counts = [([1], n + 1), ([2], 4 * n - 1), ([1, 2], n)]
     assert n / (n + 1) == (4 * n - 1) / (4 * n + 3)
-    better = small_frame(spark, [(itemset, len(itemset), c, 4 * n + 3, c / (4 * n + 3)) for itemset, c in counts], ITEMSET_SCHEMA)
+    better = small_frame(
+        spark, [(itemset, len(itemset), c, 4 * n + 3, c / (4 * n + 3)) for itemset, c in counts], ITEMSET_SCHEMA
+    )
     assert non_redundant_rules(better).count() == 2
 
 
 def test_offers_take_the_best_rule_and_skip_seen_items(spark, either_join):
-    rules = small_frame(spark, [([1], 2, 0.9), ([1], 5, 0.4), ([1, 2], 5, 0.7), ([2], 4, 0.7), ([2], 6, 0.1), ([3], 7, 1.0)], RULE_SCHEMA)
+    rules = small_frame(
+        spark,
+        [([1], 2, 0.9), ([1], 5, 0.4), ([1, 2], 5, 0.7), ([2], 4, 0.7), ([2], 6, 0.1), ([3], 7, 1.0)],
+        RULE_SCHEMA,
+    )
     offers = RuleBook(rules).recommend(views_of(spark, {10: [1, 2, 2], 11: [8]}), 2)
-    assert set(rows(offers, "basket_id", "place", "item", "score", "n_rules")) == {(10, 1, 4, 0.7, 1), (10, 2, 5, 0.7, 2)}
+    assert set(
+        rows(offers, "basket_id", "place", "item", "score", "n_rules")
+    ) == {(10, 1, 4, 0.7, 1), (10, 2, 5, 0.7, 2)}
 
 
 def test_chains_end_despite_cycles(spark, either_join):
-    rules = small_frame(spark, [([1], 2, 1.0), ([2], 1, 1.0), ([2], 3, 1.0), ([1, 3], 4, 1.0), ([4, 9], 5, 1.0)], RULE_SCHEMA)
+    rules = small_frame(
+        spark, [([1], 2, 1.0), ([2], 1, 1.0), ([2], 3, 1.0), ([1, 3], 4, 1.0), ([4, 9], 5, 1.0)], RULE_SCHEMA
+    )
     added = RuleBook(rules).chain(views_of(spark, {10: [1], 11: [2], 12: [3]}))
     assert rows(added) == Counter([(10, 2, 1), (10, 3, 2), (10, 4, 3), (11, 1, 1), (11, 3, 1), (11, 4, 2)])
 
 
 def test_runs_follow_each_other_across_any_gap(spark):
     ids = [-(2**63), -1, 0, 65_535, 65_536, 2**32, 2**48 + 1, 2**63 - 1]
-    stored = small_frame(spark, [(run, [1], 0.5) for run in ids], "run_id BIGINT, itemset ARRAY<BIGINT>, support DOUBLE")
+    stored = small_frame(
+        spark, [(run, [1], 0.5) for run in ids], "run_id BIGINT, itemset ARRAY<BIGINT>, support DOUBLE"
+    )
     assert rows(compare_runs(stored), "previous_run_id", "run_id") == Counter(zip(ids, ids[1:]))

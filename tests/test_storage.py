@@ -70,10 +70,14 @@ def test_a_step_cannot_be_committed_twice(spark, tmp_path):
 def test_compaction_keeps_the_contents_and_bounds_what_is_read(spark, tmp_path):
     store = CommitFolder(spark, tmp_path)
     schema = "key INT, n BIGINT"
-    table = MergedTable(store, "sums", schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_every=3)
+    table = MergedTable(
+        store, "sums", schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_every=3
+    )
     for number in range(8):
         with store.commit(number) as commit:
             table.upsert(commit, small_frame(spark, [(number % 2, 1)], schema))
     assert mapping(table.read(), "key", "n") == {0: 4, 1: 4}
     assert mapping(table.read(as_of=4), "key", "n") == {0: 3, 1: 2}
-    assert {Path(path).parent.parent.name for path in table.read().inputFiles()} == {"commit_00000006", "commit_00000007"}
+    assert {
+        Path(path).parent.parent.name for path in table.read().inputFiles()
+    } == {"commit_00000006", "commit_00000007"}

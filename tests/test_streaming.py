@@ -29,7 +29,9 @@ def view(user, movie, loaded_at=NOON, rated_on=None):
 
 
 def with_rules(spark, *rules):
-    return partial(RuleTriggers, rules=small_frame(spark, rules, "antecedent ARRAY<BIGINT>, consequent BIGINT, confidence DOUBLE"))
+    return partial(
+        RuleTriggers, rules=small_frame(spark, rules, "antecedent ARRAY<BIGINT>, consequent BIGINT, confidence DOUBLE")
+    )
 
 
 class Feed:
@@ -64,16 +66,27 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_crashes_on_either_side_of_a_commit_neither_lose_nor_double(spark, tmp_path, name):
     generator = random.Random(1)
-    log = [view(generator.randrange(9), generator.randrange(1, 6), at(minute // 20 * 20), date(2024, 5, generator.randint(1, 20))) for minute in range(0, 400, 7)]
+    log = [
+        view(
+            generator.randrange(9),
+            generator.randrange(1, 6),
+            at(minute // 20 * 20),
+            date(2024, 5, generator.randint(1, 20)),
+        )
+        for minute in range(0, 400, 7)
+    ]
     expected = rows(Feed(spark, tmp_path / "calm", JOBS[name](spark)).send(*log).result())
     publish = Folder.publish
 
+    def crash(*arguments):
+        raise OSError("lost before the commit")
+
     def publish_and_crash(*arguments):
         publish(*arguments)
         raise OSError("lost after the commit")
 
     feed = Feed(spark, tmp_path / "rough", JOBS[name](spark))
-    with mock.patch.object(Folder, "publish", side_effect=OSError("lost before the commit")), pytest.raises(StreamingQueryException):
+    with mock.patch.object(Folder, "publish", crash), pytest.raises(StreamingQueryException):
         feed.send(*log[:25])
     with mock.patch.object(Folder, "publish", publish_and_crash), pytest.raises(StreamingQueryException):
         feed.job.catch_up()
@@ -116,14 +129,23 @@ def test_a_gap_of_exactly_thirty_minutes_continues_a_session_across_batches(spar
     feed = Feed(spark, tmp_path, SessionBaskets)
     feed.send(view(1, 1), view(2, 1), view(3, 1, at(30)))
     job = feed.send(view(1, 2, at(30)), view(2, 2, at(30, 1)))
-    assert set(rows(job.result())) == {(1, NOON, at(30), (1, 2)), (2, NOON, NOON, (1,)), (2, at(30, 1), at(30, 1), (2,)), (3, at(30), at(30), (1,))}
+    assert set(rows(job.result())) == {
+        (1, NOON, at(30), (1, 2)),
+        (2, NOON, NOON, (1,)),
+        (2, at(30, 1), at(30, 1), (2,)),
+        (3, at(30), at(30), (1,)),
+    }
 
 
 def test_an_offer_waits_for_the_other_rows_of_its_instant(spark, tmp_path):
     feed = Feed(spark, tmp_path, with_rules(spark, ([1], 2, 0.8), ([3], 2, 0.9)))
     assert not rows(feed.send(view(10, 1), view(11, 1), view(12, 1), view(13, 1)).sent())
     job = feed.send(view(10, 2), view(11, 3), view(12, 2, at(1)))
-    assert rows(job.sent()) == rows(job.result()) == {(11, 2, NOON, 0.9): 1, (12, 2, NOON, 0.8): 1, (13, 2, NOON, 0.8): 1}
+    assert rows(job.sent()) == rows(job.result()) == {
+        (11, 2, NOON, 0.9): 1,
+        (12, 2, NOON, 0.8): 1,
+        (13, 2, NOON, 0.8): 1,
+    }
 
 
 def test_block_files_are_ingested_once_and_bad_lines_set_aside(spark, tmp_path):

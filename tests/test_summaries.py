@@ -64,8 +64,12 @@ def test_random_copies_keep_the_margins_and_ignore_partitioning(spark, monkeypat
     for number in range(2):
         copy = {basket: set(items) for n, basket, items in copies if n == number}
         assert copy != baskets
-        assert {basket: len(items) for basket, items in copy.items()} == {basket: len(items) for basket, items in baskets.items()}
-        assert Counter(item for items in copy.values() for item in items) == Counter(item for items in baskets.values() for item in items)
+        assert {basket: len(items) for basket, items in copy.items()} == {
+            basket: len(items) for basket, items in baskets.items()
+        }
+        assert Counter(item for items in copy.values() for item in items) == Counter(
+            item for items in baskets.values() for item in items
+        )
 
 
 def unrelated_baskets():

@@ -59,7 +59,9 @@ def test_headers_reach_across_splits_but_not_into_other_files(spark, spark_setti
     text = read_rating_files(spark, str(tmp_path), layout)
     assert rows(text.ratings) == ratings + ratings + ratings
     bad = lines.index("x:") + 1
-    assert rows(text.faults, "line_no", "line_text") == {(number, lines[number - 1]): 3 for number in [1, *range(bad, bad + 701)]}
+    assert rows(text.faults, "line_no", "line_text") == {
+        (number, lines[number - 1]): 3 for number in [1, *range(bad, bad + 701)]
+    }
     assert export_totals(text.kept).first().n_blocks == (18 if layout == "blocks" else 3)
     assert snapshot(tmp_path) == before
 
@@ -73,7 +75,9 @@ def test_headers_reach_across_the_chunks_of_a_table(spark, monkeypatch):
 def test_the_pieces_of_a_long_file_are_read_as_one_file(spark, tmp_path):
     lines, ratings = long_export([])
     table = numbered(spark, {"in put/a+b": lines})
-    write_files(table.selectExpr("file_name", "line_no AS position", "line_text AS text"), tmp_path, records_per_piece=300)
+    write_files(
+        table.selectExpr("file_name", "line_no AS position", "line_text AS text"), tmp_path, records_per_piece=300
+    )
     assert len(list(tmp_path.glob("in put/a+b*"))) == 7
     assert rows(read_rating_files(spark, [tmp_path], "raw").ratings) == ratings
     assert rows(read_numbered_lines(spark, str(tmp_path))) == rows(table)
@@ -87,7 +91,12 @@ def test_an_empty_line_ends_a_block_but_not_a_raw_section(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "problem"),
-    [("1:\nx,3\n", "bad_user in line 2"), ("one:\n", "bad_header"), ("5\n", "no_movie"), ("1:\n5\n2:\n5\n", "second_header in line 3")],
+    [
+        ("1:\nx,3\n", "bad_user in line 2"),
+        ("one:\n", "bad_header"),
+        ("5\n", "no_movie"),
+        ("1:\n5\n2:\n5\n", "second_header in line 3"),
+    ],
 )
 def test_strict_mode_names_the_problem(spark, tmp_path, content, problem):
     (tmp_path / "a").write_text(content)
@@ -102,18 +111,24 @@ def test_strict_mode_tolerates_extra_blank_lines_and_lone_headers(spark, tmp_pat
 
 def test_converting_puts_one_empty_line_between_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_source, "LINES_PER_CHUNK", 2)
-    raw = numbered(spark, {"x/a": ["", " 1:\r", "5", "", "bad:", "2:", "3:", "5", "5"], "b": ["junk", "1:"], "c": [" "]})
+    raw = numbered(
+        spark, {"x/a": ["", " 1:\r", "5", "", "bad:", "2:", "3:", "5", "5"], "b": ["junk", "1:"], "c": [" "]}
+    )
     blocks = assemble_blocks(convert_to_blocks(raw, tmp_path))
     assert (tmp_path / "x/a").read_text() == "1:\n5\nbad:\n\n2:\n\n3:\n5\n5\n"
     assert (tmp_path / "b").read_text() == "junk\n\n1:\n"
-    assert set(rows(blocks.where("file_name = 'x/a'"), "block_no", "block_text")) == {(1, "1:\n5\nbad:"), (2, "2:"), (3, "3:\n5\n5")}
+    assert set(
+        rows(blocks.where("file_name = 'x/a'"), "block_no", "block_text")
+    ) == {(1, "1:\n5\nbad:"), (2, "2:"), (3, "3:\n5\n5")}
 
 
 def test_every_format_survives_a_round_trip_exactly(spark, tmp_path):
     baskets = random_baskets(3, n_baskets=1_300)
     itemsets = frequent_itemsets(views_of(spark, baskets), 0)
     rules, candidates = association_rules(itemsets), generate_candidates(itemsets)
-    lines = itemset_lines(itemsets), rule_lines(rules), candidate_lines(candidates), basket_lines(baskets_of(spark, baskets))
+    lines = itemset_lines(itemsets), rule_lines(rules), candidate_lines(candidates), basket_lines(
+        baskets_of(spark, baskets)
+    )
     write_results(tmp_path, *lines)
     for read, pattern, written in [
         (read_itemsets, "iteration_*/itemsets", itemsets.select("itemset", "k", "support")),
@@ -127,7 +142,9 @@ def test_every_format_survives_a_round_trip_exactly(spark, tmp_path):
 def test_named_items_survive_a_round_trip(spark, tmp_path):
     rules = association_rules(frequent_itemsets(views_of(spark, {1: ["Brand#1", "tea bag", "é"]}, "STRING")))
     write_results(tmp_path, rule_lines(rules))
-    assert rows(read_rules(spark, [tmp_path], "string").rows) == rows(rules, "antecedent", "consequent", "k", "confidence")
+    assert rows(read_rules(spark, [tmp_path], "string").rows) == rows(
+        rules, "antecedent", "consequent", "k", "confidence"
+    )
 
 
 @pytest.mark.parametrize("name", ["a,b", "a\tb", "a\nb"])
@@ -138,7 +155,10 @@ def test_an_item_that_holds_a_separator_is_refused(spark, tmp_path, name):
 
 
 def test_run_folders_keep_runs_apart_and_bad_lines_are_rejected(spark, tmp_path):
-    files = {"run_000007/iteration_1/itemsets/a": ["1\t0.5", "01\t0.75", "", "1\tNaN"], "run_12/iteration_9/itemsets/a": ["1\t0.25"]}
+    files = {
+        "run_000007/iteration_1/itemsets/a": ["1\t0.5", "01\t0.75", "", "1\tNaN"],
+        "run_12/iteration_9/itemsets/a": ["1\t0.25"],
+    }
     restore_files(numbered(spark, files), tmp_path)
     parsed = read_itemset_runs(spark, [tmp_path])
     assert set(rows(parsed.rows)) == {(7, (1,), 1, 0.75, 2), (12, (1,), 1, 0.25, 1)}
