@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import SizedTable, lookup
+from basketry.operators.partitioning import spread
 from basketry.operators.ranking import rank_all, top_per_group
 from basketry.operators.similarity import Audiences
-from basketry.session import shuffle_width
 from basketry.storage.scratch import stash
 
 # Votes are whole numbers of this many parts, so that their sum doesn't depend on the order of adding.
@@ -43,7 +43,7 @@ class NeighbourModel:
 
         Popular items break ties, and fill up the list with a score of 0 if too few items get a vote.
         """
-        baskets = self._baskets.repartition(shuffle_width(self._baskets.sparkSession), "basket_id")
+        baskets = spread(self._baskets, "basket_id")
         # The fillers ride along as negative voters, which match no neighbour and so stand for themselves.
         voters = f"explode(concat(ranks, transform({_most_popular_unseen(limit)}, rank -> -rank)))"
         votes = lookup(baskets.withColumn("voter", F.expr(voters)), self._votes, "voter", "left")

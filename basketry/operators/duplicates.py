@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import jaccard
 from basketry.operators.joins import SizedTable, join_within_groups, lookup
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import spread
 from basketry.storage.scratch import stash, stash_with
 
 # Unrelated long baskets overlap about this much, through the most popular items.
@@ -50,6 +50,5 @@ def _buckets(contents: DataFrame, n_baskets: int, min_similarity: float, miss_ch
     n_bands = math.ceil(math.log(miss_chance) / math.log1p(-(min_similarity**width)))
     minimum = f"array_min(transform(items, item -> xxhash64(band * {width} + row, item)))"
     minima = f"transform(sequence(1, {width}), row -> {minimum})"
-    spread = contents.repartition(shuffle_width(contents.sparkSession), "content")
-    bands = spread.selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
+    bands = spread(contents, "content").selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
     return bands.selectExpr("content", f"xxhash64({minima}) AS bucket")

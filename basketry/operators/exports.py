@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
 from basketry.functions.text import has_form, parse_item, strip
+from basketry.operators.joins import lookup
 from basketry.sources.lines import RunningValues
 from basketry.sources.ratings import header_movie
 
@@ -49,14 +50,14 @@ def number_blocks(lines: DataFrame) -> DataFrame:
     A block starts at the first line of a file and at every line of digits and a colon. Blocks count from 1.
     """
     filled = lines.select("file_name", "line_no", strip("line_text").alias("line")).where("line != ''")
-    marked = filled.withColumn("is_header", has_form(F.col("line"), "[0-9]+:"))
-    first_lines = marked.groupBy("file_name").agg(F.min("line_no").alias("line_no"), F.lit(True).alias("is_first"))
-    starts = marked.join(first_lines, ["file_name", "line_no"], "left").selectExpr(
+    marked = filled.withColumn("is_header", F.col("line").endswith(":") & has_form(F.col("line"), "[0-9]+:"))
+    first_lines = marked.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    starts = lookup(marked, first_lines, "file_name").selectExpr(
         "file_name",
         "line_no",
         "line",
-        "bigint(is_header OR is_first IS NOT NULL) AS block_no",
-        "is_header AND is_first IS NULL AS follows_break",
+        "bigint(is_header OR line_no = first_line) AS block_no",
+        "is_header AND line_no > first_line AS follows_break",
     )
     return RunningValues(counted=("block_no",)).down_table(starts)
 

@@ -10,14 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import HotKeys, spread
 from basketry.storage.scratch import checkpoint_with
 
 BROADCAST_BYTES = 64 << 20
-ROWS_PER_TASK = 2_000_000
 TILE_ROWS = 1_024
 
-_MOST_HOT_KEYS = 100_000
 _FIELD_BYTES = 8
 
 
@@ -37,6 +35,11 @@ class SizedTable:
                 return bounded
         return cls(*checkpoint_with(rows, total_bytes(rows)))
 
+    @classmethod
+    def stored(cls, rows: DataFrame) -> SizedTable:
+        """Measure rows that are cheap to read again, such as those of a Parquet table, without copying them."""
+        return cls(rows, rows.agg(total_bytes(rows)).first()[0])
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table may be sent to every executor."""
@@ -68,7 +71,7 @@ def lookup(facts: DataFrame, table: DataFrame | SizedTable, on: str | Sequence[s
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each hot key of ``facts`` over tasks and copies only its rows of ``table``."""
-    hot = HotKeys(facts, keys, ROWS_PER_TASK)
+    hot = HotKeys(facts, keys)
     # The partition id separates rows that are exact copies, which a hash of their values cannot.
     salted = hot.attach(facts).withColumn("_salt", hot.part_of(F.spark_partition_id(), *facts.columns))
     copied = hot.attach(table).withColumn("_salt", hot.every_part())
@@ -88,63 +91,10 @@ def join_within_groups(members: DataFrame, keys: Sequence[str], member: str, max
     low = tiled.select(*keys, F.col(member).alias("low"), own.alias("_row"), every.alias("_column"))
     high = tiled.select(*keys, F.col(member).alias("high"), every.alias("_row"), own.alias("_column"))
     cell = [*keys, "_row", "_column"]
-    width = shuffle_width(members.sparkSession)
-    joined = low.repartition(width, *cell).join(high.repartition(width, *cell).hint("merge"), cell)
+    joined = spread(low, *cell).join(spread(high, *cell).hint("merge"), cell)
     return joined.where("low < high").select(*keys, "low", "high")
 
 
-def gather(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring the distinct rows of each key into one partition, or into several if the key is hot. Reads them twice."""
-    hot = HotKeys(rows, keys, ROWS_PER_TASK)
-    width = shuffle_width(rows.sparkSession)
-    return hot.attach(rows).repartition(width, *keys, hot.part_of(*rows.columns)).drop(hot.COLUMN)
-
-
-class HotKeys:
-    """The keys of a table that carry more load than one task should get, and the parts each needs.
-
-    The load of a key is the sum of ``load`` over its rows, by default their number. Only the hottest
-    hundred thousand keys are split, which bounds their broadcast; any other has too small a share
-    of the load to matter, and stays whole. The rows are read once, unless ``max_load``, a bound on any
-    key's load, shows that none can be hot.
-    """
-
-    COLUMN = "_parts"
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: list[str],
-        load_per_part: int,
-        load: Column | None = None,
-        max_load: float = math.inf,
-    ):
-        self._keys, self._n_hot = keys, 0
-        if max_load <= load_per_part:
-            return
-        total = F.count("*") if load is None else F.sum(load)
-        parts = rows.groupBy(*keys).agg(F.ceil(total / load_per_part).alias(self.COLUMN))
-        hottest = parts.where(F.col(self.COLUMN) > 1).orderBy(F.desc(self.COLUMN)).limit(_MOST_HOT_KEYS)
-        self._hot, self._n_hot = checkpoint_with(hottest, F.count("*"))
-
-    def __len__(self) -> int:
-        return self._n_hot
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the number of parts of each row's key, which `part_of` and `every_part` read."""
-        if not self._n_hot:
-            return rows.withColumn(self.COLUMN, F.lit(1).cast("bigint"))
-        return rows.join(F.broadcast(self._hot), self._keys, "left").fillna(1, [self.COLUMN])
-
-    def part_of(self, *columns: Column | str) -> Column:
-        """The one part that a row belongs to, by a hash of ``columns``."""
-        return F.pmod(F.xxhash64(*columns), self.COLUMN)
-
-    def every_part(self) -> Column:
-        """A generator that repeats a row for each part of its key."""
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(self.COLUMN) - 1))
-
-
 def _fixed_bytes(rows: DataFrame) -> int:
     return _FIELD_BYTES * (len(rows.columns) + 2)
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.kernels.products import tile_counts
-from basketry.operators.joins import HotKeys, SizedTable, lookup
-from basketry.session import shuffle_width, task_slots
+from basketry.operators.joins import SizedTable, lookup
+from basketry.operators.partitioning import HotKeys, deal, task_slots
 
 PRODUCTS_PER_TASK = 64_000_000
 LONG_BASKET = 3_000
@@ -88,22 +88,19 @@ def pair_counts(views: DataFrame, min_count: int = 1) -> DataFrame:
 
 def _multiply(views: DataFrame, products: float, floor: int, sieve: Sieve | None) -> DataFrame:
     """Pair counts. A task that sees a whole tile has final counts, and so applies the floor and the sieve itself."""
-    spark = views.sparkSession
-    n_tasks = max(task_slots(spark), math.ceil(4 * products / PRODUCTS_PER_TASK))
+    n_tasks = max(task_slots(views.sparkSession), math.ceil(4 * products / PRODUCTS_PER_TASK))
     n_blocks = _block_count(views, n_tasks)
-    n_tiles = n_blocks * (n_blocks + 1) // 2
     factors = _factors(views, n_blocks)
 
     # A tile with too much work, as a popular item causes, is split by basket and its parts are added up.
     load = F.expr(f"bigint(size(row_items)) * size(column_items) + {_ROW_COST}")
     hot = HotKeys(factors, list(_TILE), PRODUCTS_PER_TASK, load, max_load=2 * products)
-    width = max(n_tasks, n_tiles, shuffle_width(spark) if hot else 1)
     parts = hot.attach(factors).withColumns({"part": hot.part_of("basket_id"), "is_whole": F.col(hot.COLUMN) == 1})
-    task = F.expr(f"int(pmod(column_block * (column_block + 1) DIV 2 + row_block + part * {n_tiles}, {width}))")
-    tasks = parts.withColumn("task", task).repartitionById(width, "task").groupBy("task", "part", *_TILE, "is_whole")
+    number = F.expr("column_block * (column_block + 1) DIV 2 + row_block + part")
+    tasks = deal(parts, number, *_TILE, "is_whole", "part")
 
     def multiply_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_block, column_block, is_whole = (value.as_py() for value in key[2:])
+        row_block, column_block, is_whole = (value.as_py() for value in key[:3])
         rows = pa.concat_batches(list(batches))
         least = floor if is_whole else 1
         for columns in tile_counts(rows["row_items"], rows["column_items"], row_block == column_block, least):

@@ -18,9 +18,9 @@ from basketry.operators.containment import SetIndex
 from basketry.operators.counting import SetCounter, ship_sets
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
+from basketry.operators.partitioning import spread
 from basketry.operators.ranking import top_per_group
 from basketry.operators.rules import counted_rules
-from basketry.session import shuffle_width
 from basketry.storage.scratch import checkpoint, stash_with
 
 
@@ -40,7 +40,7 @@ class RuleBook:
 
     def fire(self, baskets: DataFrame) -> DataFrame:
         """The rows of `match` whose basket doesn't hold the consequent yet."""
-        return self.match(_spread(baskets)).where("NOT array_contains(items, consequent)")
+        return self.match(spread(baskets, "basket_id")).where("NOT array_contains(items, consequent)")
 
     def recommend(self, views: DataFrame, limit: int) -> DataFrame:
         """``basket_id, place, item, score, n_rules``: each basket's best new items, ties by lower item.
@@ -72,7 +72,7 @@ class RuleBook:
                     yield added.append_column("step", pa.repeat(pa.scalar(step, pa.int32()), len(added)))
 
         schema = views.selectExpr("basket_id", "item", "1 AS step").schema.toNullable()
-        return _spread(baskets).mapInArrow(chain_in_task, schema)
+        return spread(baskets, "basket_id").mapInArrow(chain_in_task, schema)
 
     def _chain_by_joins(self, growing: DataFrame) -> DataFrame:
         """One join per step, on only the baskets that grew in the step before."""
@@ -137,8 +137,3 @@ def forecast_check(past: DataFrame, future: DataFrame, min_support: float = DEFA
     followed = SetIndex(rules.select(*keys), "antecedent", ["consequent"]).match(newly_seen).groupBy(*keys).count()
     checked = rules.join(followed, keys, "left").selectExpr(*rules.columns, "coalesce(count, 0) AS n_followed")
     return checked.withColumn("follow_rate", share("n_followed", "n_open"))
-
-
-def _spread(baskets: DataFrame) -> DataFrame:
-    """A basket is small next to the firings it causes, so partitions sized by bytes would be too few."""
-    return baskets.repartition(shuffle_width(baskets.sparkSession), "basket_id")

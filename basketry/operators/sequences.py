@@ -12,7 +12,7 @@ from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.operators.baskets import filter_frequent, keep_items, members, with_support
 from basketry.operators.containment import SetIndex
 from basketry.operators.mining import frequent_itemsets, mined_baskets
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import spread
 from basketry.storage.scratch import stash, stash_with
 
 
@@ -44,7 +44,7 @@ def frequent_sequences(views: DataFrame, time: str, min_support: float = DEFAULT
 
 def timelines(firsts: DataFrame) -> DataFrame:
     """``basket_id, items, times`` from one ``basket_id, item, time`` row per item; ``times`` is a map by item."""
-    by_basket = firsts.repartition(shuffle_width(firsts.sparkSession), "basket_id").groupBy("basket_id")
+    by_basket = spread(firsts, "basket_id").groupBy("basket_id")
     times = by_basket.agg(F.map_from_entries(F.collect_list(F.struct("item", "time"))).alias("times"))
     return times.select("basket_id", F.map_keys("times").alias("items"), "times")
 

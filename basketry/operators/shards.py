@@ -7,13 +7,12 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from basketry.functions.measures import least_frequent_count
 from basketry.kernels.search import Found
 from basketry.operators.baskets import build_baskets
 from basketry.operators.joins import SizedTable, lookup, total_bytes
-from basketry.session import task_slots
+from basketry.operators.partitioning import deal, task_slots
 from basketry.storage.scratch import checkpoint_with
 
 # A shard is bounded both in the views it gets and in the bits that its bitmaps can need.
@@ -90,20 +89,18 @@ class ShardPlan:
         by = self.by
 
         def search_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, floor, *population = key
+            floor, *population, _shard, _task = key
             items = pa.concat_arrays([batch["items"] for batch in batches])
             for sets, counts in search(items, floor.as_py()):
                 labels = [pa.repeat(value, len(sets)) for value in population]
                 yield pa.record_batch([*labels, sets, counts], names=[*by, "items", "count"])
 
-        # Each population starts at a task of its own and deals its baskets over the tasks that follow.
-        width = max(1, self.n_shards)
-        first_task = F.pmod(F.xxhash64(*by), F.lit(width)) if by else F.lit(0)
-        task = ((first_task + F.expr("pmod(xxhash64(basket_id), n_shards)")) % width).cast("int")
-        dealt = self.attach(baskets, "n_shards", "floor").select(task.alias("task"), "floor", *by, "items")
-        schema = StructType([*(dealt.schema[name] for name in (*by, "items")), StructField("count", LongType())])
-        shards = dealt.repartitionById(width, "task").groupBy("task", "floor", *by)
-        reports = shards.applyInArrow(search_shard, schema.toNullable())
+        shard = "pmod(xxhash64(basket_id), n_shards) AS shard"
+        rows = self.attach(baskets, "n_shards", "floor").selectExpr(shard, "floor", *by, "items")
+        # Each population starts at a task of its own, so that the first shards of all don't meet in one.
+        number = F.col("shard") + F.hash(*by) if by else F.col("shard")
+        schema = rows.selectExpr(*by, "items", "0L AS count").schema.toNullable()
+        reports = deal(rows, number, "floor", *by, "shard").applyInArrow(search_shard, schema)
         sums = reports.groupBy(*by, F.sort_array("items").alias("itemset")).agg(
             F.sum("count").alias("support_count"), F.count("*").alias("n_reports")
         )
@@ -122,7 +119,10 @@ def _shard_count(slots: int) -> Column:
 
 
 def _safe_floor() -> Column:
-    """A shard's count of a set is binomial; allow for the largest shortfall likely in any of the shards."""
+    """A shard's count of a set is binomial; allow for the largest shortfall likely in any of the shards.
+
+    The chance that some shard falls further short is below 1%, and lower the more a second pass would cost.
+    """
     even_share = "(min_count / n_shards)"
-    shortfall = f"sqrt(2 * ln(100 * n_shards) * {even_share} * (1 - 1 / n_shards))"
+    shortfall = f"sqrt(2 * ln(greatest(100 * n_shards, min_count)) * {even_share} * (1 - 1 / n_shards))"
     return F.expr(f"ceil({even_share} - least({shortfall}, {even_share} / 3))")

@@ -8,14 +8,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.kernels.trades import random_copies
 from basketry.operators.baskets import build_baskets
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets, mined_baskets
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import deal
 
 BASKETS_PER_SHARD = 4_000
 
@@ -29,20 +28,14 @@ def randomize_baskets(baskets: DataFrame, n_baskets: int, n_copies: int, seed: i
 
     def trade_in_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.concat_batches(list(batches)).sort_by("basket_id")
-        for copy, items in enumerate(random_copies(shard["items"], n_copies, [seed, key[1].as_py()])):
+        for copy, items in enumerate(random_copies(shard["items"], n_copies, [seed, key[0].as_py()])):
             copies = pa.repeat(pa.scalar(copy, pa.int32()), len(items))
             yield pa.record_batch([copies, shard["basket_id"], items], names=["copy", "basket_id", "items"])
 
     n_shards = max(1, math.ceil(n_baskets / BASKETS_PER_SHARD))
-    width = min(n_shards, shuffle_width(baskets.sparkSession))
-    dealt = baskets.selectExpr("basket_id", "items", f"pmod(xxhash64(basket_id), {n_shards}) AS shard")
-    shards = (
-        dealt.withColumn("task", F.expr(f"int(shard % {width})"))
-        .repartitionById(width, "task")
-        .groupBy("task", "shard")
-    )
-    schema = StructType([StructField("copy", IntegerType()), dealt.schema["basket_id"], dealt.schema["items"]])
-    return shards.applyInArrow(trade_in_shard, schema.toNullable())
+    rows = baskets.selectExpr("basket_id", "items", f"pmod(xxhash64(basket_id), {n_shards}) AS shard")
+    schema = rows.selectExpr("0 AS copy", "basket_id", "items").schema.toNullable()
+    return deal(rows, "shard", "shard").applyInArrow(trade_in_shard, schema)
 
 
 def surprising_itemsets(

@@ -12,7 +12,7 @@ from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.operators.baskets import distinct_views, keep_items, members
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import spread
 from basketry.storage.scratch import checkpoint_with
 
 # Both kinds of sketch get 2^14 slots, for a relative standard error of about 0.8%.
@@ -60,8 +60,7 @@ def estimate_support(sketches: DataFrame, itemsets: DataFrame) -> DataFrame:
     The error is relative to the audience of the set's most seen item. A set with an unseen item gets 0.
     Members are intersected one position at a time, so a row never holds more than two summaries.
     """
-    spread = itemsets.repartition(shuffle_width(itemsets.sparkSession), "itemset")
-    rows, max_size = checkpoint_with(spread, F.max(F.size("itemset")))
+    rows, max_size = checkpoint_with(spread(itemsets, "itemset"), F.max(F.size("itemset")))
     needed = SizedTable.of(keep_items(sketches, members(rows)))
     for position in range(max_size or 1):
         rows = lookup(rows.withColumn("item", F.get("itemset", position)), needed, "item", "left")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.kernels.search import best_sets
-from basketry.operators.baskets import item_counts
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ranking import top_per_group
 from basketry.operators.shards import COMFORTABLE_SHARE, ShardPlan
@@ -44,10 +43,10 @@ def top_itemsets(views: DataFrame, sizes: Sequence[int], limit: int) -> DataFram
 
 
 def _highest_useful_count(views: DataFrame, size: int, limit: int) -> int:
-    """So many sets need a certain number of items, and the least seen of those caps their count."""
+    """So many sets need a certain number of items, and the views of the least seen of those cap their count."""
     n_items = next(n for n in count(size) if math.comb(n, size) >= limit)
-    most_seen = item_counts(views).orderBy(F.desc("support_count")).limit(n_items)
-    return first_value(most_seen, F.min("support_count"), 1)
+    most_seen = views.groupBy("item").count().orderBy(F.desc("count")).limit(n_items)
+    return first_value(most_seen, F.min("count"), 1)
 
 
 def _sets_reaching(views: DataFrame, min_count: int, sizes: list[int], limit: int) -> DataFrame:

@@ -59,7 +59,7 @@ class StoredItemsets:
         """Add a load of views and replace the frequent sets, all or nothing. Repeating a load does no harm."""
         with self._store.commit(self._store.next_number()) as commit:
             load = stash(distinct_views(views))
-            commit.write("itemsets", frequent_itemsets(self._views.preview(load), self._min_support))
+            commit.replace("itemsets", frequent_itemsets(self._views.preview(load), self._min_support))
             self._views.upsert(commit, load)
 
     def read(self) -> DataFrame:

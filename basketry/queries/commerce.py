@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import count_baskets, distinct_views, to_views, with_support
-from basketry.operators.joins import lookup
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.pairs import pair_counts
 from basketry.operators.rules import association_rules
@@ -18,7 +18,7 @@ from basketry.storage.scratch import stash
 def brand_rules(spark: SparkSession, data_dir: str, min_support: float = 0.003) -> DataFrame:
     """Find which brands are ordered together, and how well some brands of an order predict another."""
     brands = read_table(spark, data_dir, "part").withColumnRenamed("p_partkey", "l_partkey")
-    lines = lookup(read_table(spark, data_dir, "lineitem"), brands, "l_partkey")
+    lines = lookup(read_table(spark, data_dir, "lineitem"), SizedTable.stored(brands), "l_partkey")
     itemsets = frequent_itemsets(stash(to_views(lines, "l_orderkey", "p_brand")), min_support)
     return flat(association_rules(itemsets), "antecedent", "consequent", "k", "support", "confidence")
 
@@ -33,7 +33,7 @@ def daily_event_itemsets(spark: SparkSession, data_dir: str, min_support: float
 def customer_part_pairs(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
     """Find pairs of parts bought by the same customers, in a catalogue too sparse for a relative threshold."""
     customers = read_table(spark, data_dir, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
-    purchases = lookup(read_table(spark, data_dir, "lineitem"), customers, "l_orderkey")
+    purchases = lookup(read_table(spark, data_dir, "lineitem"), SizedTable.stored(customers), "l_orderkey")
     views = stash(distinct_views(to_views(purchases, "o_custkey", "l_partkey")))
     pairs = with_support(pair_counts(views, min_count), count_baskets(views))
     return pairs.selectExpr("item_a AS part_a", "item_b AS part_b", "support_count", "support")

@@ -1,4 +1,4 @@
-"""Starting a session, asking it for its size, and passing a few values in and out of it.
+"""Starting a session, and passing a few values in and out of it.
 
 Every function of the library works with any session; `build_session` is what the command line and the
 tests use.
@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches generate the same code again and again, more of it than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -44,18 +46,3 @@ def first_value(rows: DataFrame, column: Column | str, default: Any = 0) -> Any:
     """A value from the first row, or an aggregate of all rows; ``default`` if there is none or it is null."""
     row = rows.select(column).first()
     return default if row is None or row[0] is None else row[0]
-
-
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose rows cause far more work than their size suggests.
-
-    The number differs from the session's own. Otherwise Spark would drop a repartition that follows an
-    aggregation by the same key, and then coalesce that aggregation's partitions by size.
-    """
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return task_slots(spark) * (default // task_slots(spark) + 1)

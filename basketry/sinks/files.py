@@ -13,7 +13,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import shuffle_width
+from basketry.operators.partitioning import spread
 from basketry.sources.lines import PIECE_FORMAT
 from basketry.storage.folders import Folder
 
@@ -38,7 +38,7 @@ def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_
     """
     piece = F.expr(f"greatest(position - 1, 0) DIV {records_per_piece}")
     target = F.when(piece == 0, F.col("file_name")).otherwise(F.format_string(PIECE_FORMAT, "file_name", piece))
-    gathered = records.withColumn("target", target).repartition(shuffle_width(records.sparkSession), "target")
+    gathered = spread(records.withColumn("target", target), "target")
     in_order = gathered.sortWithinPartitions("target", "position").select("target", "text")
     _write_and_publish(in_order, root, as_files=True)
 

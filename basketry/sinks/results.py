@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 
 from basketry.functions.sets import rule_label, set_label
 from basketry.functions.text import NAME, has_form
-from basketry.operators.joins import gather
+from basketry.operators.partitioning import gather
 from basketry.sinks.files import write_folders
 
 

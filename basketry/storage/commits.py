@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,19 @@ class Commit:
 
     number: int
     path: str
+    tables: set[str] = field(default_factory=set)
+    replaced: set[str] = field(default_factory=set)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table to the step. The rows that are returned can be read until the step is committed."""
+        self.tables.add(table)
         return write_table(rows, f"{self.path}/{table}")
 
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """`write` the whole of a table, which supersedes what earlier steps wrote to it."""
+        self.replaced.add(table)
+        return self.write(table, rows)
+
 
 class CommitFolder:
     """The committed steps under one root."""
@@ -41,6 +49,9 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
+        # For each table, the steps in which this object wrote it: since its last replacement, and before that.
+        self._current: dict[str, list[int]] = {}
+        self._previous: dict[str, list[int]] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the finished steps, ascending."""
@@ -67,10 +78,12 @@ class CommitFolder:
     def commit(self, number: int, label: str | None = None) -> Iterator[Commit]:
         """Write a step. It becomes visible when the block ends without an error, and not otherwise."""
         with self._root.staging() as staged:
-            yield Commit(number, self._root / staged)
+            commit = Commit(number, self._root / staged)
+            yield commit
             if label is not None:
                 self._root.touch(f"{staged}/{_marker(label)}")
             self._root.publish(staged, _name(number))
+        self._drop_superseded(commit)
 
     def path(self, number: int, table: str) -> str:
         """Where a finished step keeps one of its tables."""
@@ -89,6 +102,15 @@ class CommitFolder:
         """A table that every step replaces; empty before the first."""
         return self.read(table, schema, self.numbers()[-1:])
 
+    def _drop_superseded(self, commit: Commit) -> None:
+        """Remove this run's own copies of a table that it has replaced twice. One old version stays for readers."""
+        for table in commit.replaced:
+            for number in self._previous.get(table, []):
+                self._root.withdraw(_name(number), table)
+            self._previous[table] = self._current.pop(table, [])
+        for table in commit.tables:
+            self._current.setdefault(table, []).append(commit.number)
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -116,8 +138,10 @@ class MergedTable:
 
     def upsert(self, commit: Commit, changes: DataFrame) -> None:
         """Add ``changes`` to the table as part of a step."""
-        compact = commit.number > 0 and commit.number % self.compact_every == 0
-        commit.write(self.name, self.preview(changes) if compact else changes)
+        if commit.number > 0 and commit.number % self.compact_every == 0:
+            commit.replace(self.name, self.preview(changes))
+        else:
+            commit.write(self.name, changes)
 
     def _changes(self, as_of: int | None) -> DataFrame:
         last = self.folder.next_number() - 1 if as_of is None else as_of

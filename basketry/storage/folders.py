@@ -23,6 +23,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._published: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -65,6 +66,13 @@ class Folder:
             self._files.mkdirs(target.getParent())
         if not self._files.rename(self._hadoop_path(self / staged), target):
             raise OSError(f"could not move {self / staged} to {self / name}")
+        self._published.add(name)
+
+    def withdraw(self, name: str, part: str) -> None:
+        """Remove a part of a folder that this very object has published. Anything else is refused."""
+        if name not in self._published:
+            raise PermissionError(f"{self / name} was not made by this run")
+        self._files.delete(self._hadoop_path(self / f"{name}/{part}"), True)
 
     @contextmanager
     def staging(self) -> Iterator[str]:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_min_support
 from basketry.functions.times import in_micros, micros
-from basketry.operators.baskets import movie_views, with_support
+from basketry.operators.baskets import members, movie_views, with_support
 from basketry.operators.counting import SetCounter
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.session import first_value
 from basketry.sources.tables import ITEMSET_SCHEMA, VIEW_SCHEMA
@@ -21,7 +22,7 @@ from basketry.streaming.job import CommittingJob, first_arrivals
 class WatchedSets(CommittingJob):
     """The exact support of a fixed list of distinct sets.
 
-    The state store keeps each user's movies, tagged with the batch that brought them. A batch counts the
+    The state store keeps each user's watched movies, tagged with the batch that brought them. A batch counts the
     sets in the baskets that it changed, with and without its own movies, and stores the difference.
     The empty set, which every basket holds, carries the number of users.
     """
@@ -29,13 +30,14 @@ class WatchedSets(CommittingJob):
     output_mode = "update"
 
     def __init__(self, ratings: DataFrame, root: str, itemsets: DataFrame):
+        self._counter = SetCounter(itemsets)
+        views = _blank_unwatched(movie_views(ratings), SizedTable.of(members(self._counter.sets)))
         # In a stream, this is one value per micro-batch, and the same again if the batch is repeated.
         this_batch = F.current_timestamp()
-        tagged = first_arrivals(movie_views(ratings)).withColumn("batch", this_batch)
+        tagged = first_arrivals(views).withColumn("batch", this_batch)
         baskets = tagged.groupBy("basket_id").agg(F.collect_list(F.struct("item", "batch")).alias("views"))
         earlier = F.filter("views", lambda view: view["batch"] != this_batch)
         super().__init__(baskets.select(F.col("views.item").alias("after"), earlier["item"].alias("before")), root)
-        self._counter = SetCounter(itemsets)
         schema = "itemset ARRAY<BIGINT>, k INT, support_count BIGINT"
         self._counts = MergedTable(self.store, "counts", schema, summed("support_count"))
 
@@ -86,4 +88,12 @@ class WindowItemsets(CommittingJob):
         now = first_value(known, F.max(micros("loaded_at")))
         recent = known.where(micros("loaded_at") > now - self._length)
         window = recent.groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))
-        commit.write("itemsets", frequent_itemsets(commit.write("views", window), self._min_support))
+        commit.replace("itemsets", frequent_itemsets(commit.replace("views", window), self._min_support))
+
+
+def _blank_unwatched(views: DataFrame, watched: SizedTable) -> DataFrame:
+    """Turn the items that are in no set into null, so that they take no state but their user still counts."""
+    if not watched.fits_broadcast:
+        return views
+    marked = lookup(views, watched.select("item", "item AS watched"), "item", "left")
+    return marked.selectExpr("basket_id", "watched AS item")

@@ -15,6 +15,7 @@ from basketry.storage.commits import Commit, MergedTable
 from basketry.storage.scratch import stash
 from basketry.streaming.job import CommittingJob
 
+_PAIR = ["basket_id", "item"]
 _OFFER_SCHEMA = f"{VIEW_SCHEMA}, fired_at TIMESTAMP_NTZ, confidence DOUBLE"
 
 
@@ -24,12 +25,16 @@ class RuleTriggers(CommittingJob):
     A rule fires when the last movie of its antecedent arrives, unless the user has the consequent by
     then. Rows should arrive in order of ``loaded_at``. A firing at the very last instant of a batch waits
     in the table ``pending`` until time moves on, since the next batch may bring more rows of that instant.
+
+    The job remembers when each user first had each movie that a rule mentions, and what they were offered.
+    A batch scans that history but shuffles only the part of its own users.
     """
 
     def __init__(self, ratings: DataFrame, root: str, rules: DataFrame):
         super().__init__(movie_views(ratings, F.col("loaded_at").alias("time")), root)
         self._rules = RuleBook(rules)
-        self._history = MergedTable(self.store, "views", f"{VIEW_SCHEMA}, time TIMESTAMP_NTZ", _earliest)
+        self._seen = MergedTable(self.store, "seen", f"{VIEW_SCHEMA}, time TIMESTAMP_NTZ", _earliest)
+        self._offered = MergedTable(self.store, "offered", VIEW_SCHEMA)
 
     def result(self) -> DataFrame:
         """``basket_id, item, fired_at, confidence`` for all offers, sent or pending."""
@@ -43,29 +48,29 @@ class RuleTriggers(CommittingJob):
         return self.store.read_latest("pending", _OFFER_SCHEMA)
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
+        now, n_rows = batch.agg(F.max(micros("time")), F.count("*")).first()
         arrivals = self._keep(_earliest(self._rules.relevant(batch)))
-        now, n_arrivals = arrivals.agg(F.max(micros("time")), F.count("*")).first()
-        users = SizedTable.of(arrivals.select("basket_id").distinct(), max_rows=n_arrivals)
+        users = SizedTable.of(arrivals.select("basket_id").distinct(), max_rows=n_rows)
 
-        firings = self._first_firings(lookup(self._history.preview(arrivals), users, "basket_id", "left_semi"))
-        unsent = firings.join(lookup(self.sent(), users, "basket_id", "left_semi"), ["basket_id", "item"], "left_anti")
+        firings = self._first_firings(lookup(self._seen.preview(arrivals), users, "basket_id", "left_semi"))
+        unsent = firings.join(lookup(self._offered.read(), users, "basket_id", "left_semi"), _PAIR, "left_anti")
         due = stash(unsent.unionByName(lookup(self._pending(), users, "basket_id", "left_anti")))
 
         is_final = F.lit(False) if now is None else micros("fired_at") < now
-        commit.write("offers", due.where(is_final))
-        commit.write("pending", due.where(~is_final))
-        self._history.upsert(commit, arrivals)
+        sent = commit.write("offers", due.where(is_final))
+        commit.replace("pending", due.where(~is_final))
+        self._offered.upsert(commit, sent.select(*_PAIR))
+        self._seen.upsert(commit, arrivals)
 
     def _first_firings(self, firsts: DataFrame) -> DataFrame:
         """The earliest firing for each user and consequent, with the best confidence among the rules firing then."""
         matches = self._rules.match(timelines(firsts))
         timed = matches.withColumn("fired_at", F.expr("array_max(transform(antecedent, item -> times[item]))"))
         firings = timed.where("coalesce(times[consequent] > fired_at, true)")
-        first = firings.groupBy("basket_id", "consequent").agg(
-            F.expr("min(struct(fired_at, -confidence AS doubt)) AS first")
-        )
+        earliest = F.expr("min(struct(fired_at, -confidence AS doubt)) AS first")
+        first = firings.groupBy("basket_id", "consequent").agg(earliest)
         return first.selectExpr("basket_id", "consequent AS item", "first.fired_at", "-first.doubt AS confidence")
 
 
 def _earliest(views: DataFrame) -> DataFrame:
-    return views.groupBy("basket_id", "item").agg(F.min("time").alias("time"))
+    return views.groupBy(*_PAIR).agg(F.min("time").alias("time"))

@@ -39,4 +39,4 @@ class SessionBaskets(CommittingJob):
         sessions, now = stash_with(sessions, F.max(micros("ended_at")))
         is_closed = micros("ended_at") < (now or 0) - in_micros(self._gap + self._lateness)
         commit.write("closed", sessions.where(is_closed))
-        commit.write("open", sessions.where(~is_closed))
+        commit.replace("open", sessions.where(~is_closed))

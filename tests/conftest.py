@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from basketry import build_session
-from basketry.operators import joins
+from basketry.operators import joins, partitioning
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +12,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.default.parallelism": "4",
+        # Jobs this short never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
     session = build_session("local[*]", settings)
@@ -46,7 +49,7 @@ def either_join(request, monkeypatch, spark_setting):
     """Run a test as it is, and again as if no table fitted a broadcast and most keys were hot."""
     if request.param == "shuffle":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-        monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+        monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
         monkeypatch.setattr(joins, "TILE_ROWS", 3)
         spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     return request.param

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import joins
-from basketry.operators.joins import HotKeys, SizedTable, join_within_groups, lookup
+from basketry.operators.joins import SizedTable, join_within_groups, lookup
+from basketry.operators.partitioning import HotKeys
 from basketry.operators.ranking import rank_all, top_per_group
 from basketry.session import small_frame
 from tests.support import physical_plan, rows

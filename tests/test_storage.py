@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.session import small_frame
 from basketry.storage.commits import CommitFolder, MergedTable
+from basketry.storage.folders import Folder
 from basketry.storage.scratch import checkpoint_folder, checkpoint_with, scratch_scope, stash
 from tests.support import mapping, snapshot
 
@@ -67,6 +68,19 @@ def test_a_step_cannot_be_committed_twice(spark, tmp_path):
     assert store.read("numbers", "id BIGINT").count() == 3
 
 
+def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+    for numbers in ([0], [1, 2, 3, 4]):
+        store = CommitFolder(spark, tmp_path)
+        for number in numbers:
+            with store.commit(number) as commit:
+                commit.replace("state", spark.range(number))
+                commit.write("feed", spark.range(1))
+    assert [number for number in range(5) if Path(store.path(number, "state")).exists()] == [0, 3, 4]
+    assert (store.read_latest("state", "id BIGINT").count(), store.read("feed", "id BIGINT").count()) == (4, 5)
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).withdraw("commit_00000000", "state")
+
+
 def test_compaction_keeps_the_contents_and_bounds_what_is_read(spark, tmp_path):
     store = CommitFolder(spark, tmp_path)
     schema = "key INT, n BIGINT"
