@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketry.functions.sets import canonical
+
 # The forms of the fields, as Java regular expressions. Eighteen digits always fit a BIGINT. The formats
 # have no escapes, so a name can hold none of their separators and no outer white space.
 ID = "[0-9]{1,18}"
@@ -27,17 +29,9 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
-def parse_item(field: Column, item_type: str = "bigint") -> Column:
-    """An id as a number, so that ``07`` is 7, or with ``item_type="string"`` a name."""
-    return F.when(has_form(field, ITEM_FORMS[item_type]), field.try_cast(item_type))
-
-
-def parse_set(field: Column, item_type: str = "bigint", separator: str = ",") -> Column:
-    """A list of one or more items as a sorted array without repeats."""
-    item = ITEM_FORMS[item_type]
-    # The repeat is possessive, or a long list would overflow the stack.
-    is_list = has_form(field, f"{item}(?:{separator}{item})*+")
-    return F.when(is_list, F.sort_array(F.array_distinct(F.split(field, separator).try_cast(f"array<{item_type}>"))))
+def parse_id(field: Column) -> Column:
+    """An id as a number, so that ``07`` is 7."""
+    return F.when(has_form(field, ID), field.try_cast("bigint"))
 
 
 def parse_stars(field: Column) -> Column:
@@ -50,7 +44,12 @@ def parse_date(field: Column) -> Column:
     return F.when(has_form(field, DATE), field.try_cast("date"))
 
 
-def parse_fraction(field: Column) -> Column:
-    """A support or confidence above 0 and at most 1, such as ``0.25`` or ``9.5E-4``."""
-    value = field.try_cast("double")
-    return F.when(has_form(field, FRACTION) & (value > 0) & (value <= 1), value)
+def list_form(item_type: str, separator: str = ",") -> str:
+    """The form of one or more items. The repeat is possessive, or a long list would overflow the stack."""
+    item = ITEM_FORMS[item_type]
+    return f"{item}(?:{separator}{item})*+"
+
+
+def split_set(field: Column, item_type: str, separator: str = ",") -> Column:
+    """A list that is known to have its form, as a canonical set."""
+    return canonical(F.split(field, separator).try_cast(f"array<{item_type}>"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
-from basketry.functions.text import has_form, parse_item, strip
+from basketry.functions.text import has_form, parse_id, strip
 from basketry.operators.joins import lookup
 from basketry.sources.lines import RunningValues
 from basketry.sources.ratings import header_movie
@@ -21,7 +21,7 @@ def validate_blocks(blocks: DataFrame) -> DataFrame:
     lines = blocks.select("file_name", "block_no", F.posexplode(F.split("block_text", "\n")).alias("position", "line"))
     line = F.col("line")
     is_filled, is_header = line != "", line.endswith(":")
-    has_bad_user = is_filled & ~is_header & parse_item(F.substring_index(line, ",", 1)).isNull()
+    has_bad_user = is_filled & ~is_header & parse_id(F.substring_index(line, ",", 1)).isNull()
     tallies = (
         lines.withColumn("line", strip("line"))
         .groupBy("file_name", "block_no")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.errors import MalformedInputError
-from basketry.functions.text import PADDING, parse_date, parse_item, parse_stars, strip
+from basketry.functions.text import PADDING, parse_date, parse_id, parse_stars, strip
 from basketry.sources.lines import Paths, RunningValues, scan_lines
 
 Layout = Literal["blocks", "raw"]
@@ -132,7 +132,7 @@ def explode_blocks(blocks: DataFrame) -> DataFrame:
 
 def header_movie(line: Column) -> Column:
     """The movie of a stripped line that is a sound header, else null."""
-    return F.when(line.endswith(":"), parse_item(F.left(line, F.length(line) - 1)))
+    return F.when(line.endswith(":"), parse_id(F.left(line, F.length(line) - 1)))
 
 
 def _parse_lines(lines: DataFrame, ids_only: bool = False) -> DataFrame:
@@ -151,7 +151,7 @@ def _parse_lines(lines: DataFrame, ids_only: bool = False) -> DataFrame:
     parsed = fields.withColumns(
         {
             "header_id": header_movie(F.col("line")),
-            "user_id": parse_item(F.col("user_field")),
+            "user_id": parse_id(F.col("user_field")),
             "rating": parse_stars(F.col("rating_field")),
             "rated_on": parse_date(F.col("date_field")),
         }

@@ -7,9 +7,11 @@ itemsets    ``a,b,c<TAB>support``
 rules       ``[a, b] -> c<TAB>confidence``
 ==========  ===============================
 
-A line counts only if, once stripped, it has exactly its form. Lists stand for sets, so their order and
-repeats don't matter. Each ``parse_`` function takes any rows with a ``line_text``, and each ``read_``
-function applies it to files. Items are ids, or names with ``item_type="string"``.
+A line counts only if, once stripped, it has exactly its form, with a support or confidence above 0 and at
+most 1. Lists stand for sets, so their order and repeats don't matter.
+
+Each ``parse_`` function takes any rows with a ``line_text``, and each ``read_`` function applies it to
+files. Items are ids, or names with ``item_type="string"``.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.sets import collect_canonical
-from basketry.functions.text import parse_fraction, parse_item, parse_set, strip
+from basketry.functions.text import FRACTION, ID, ITEM_FORMS, has_form, list_form, split_set, strip
 from basketry.operators.candidates import distinct_itemsets
 from basketry.sources.lines import Paths, scan_lines
 
 # A file's run is named by the innermost folder like `run_id=17` or, failing that, like `run_000017`.
 _RUN_FOLDERS = (r".*/run_id=(-?[0-9]+)/", r".*/run_(-?[0-9]+)/")
-_RULE_LABEL = r"(?s)\A\[(.*)\] -> (.*)\z"
+_ARROW = "] -> "
 
 
 class Parsed(NamedTuple):
@@ -39,8 +41,10 @@ class Parsed(NamedTuple):
 def parse_basket_views(lines: DataFrame, item_type: str = "bigint") -> Parsed:
     """``basket_id, position, item``: the views in basket lines, with their position from 0 in the line."""
     head, tail = _around_tab()
-    good, rejects = _sort_out(lines, {"basket_id": parse_item(head), "items": parse_set(tail, item_type)})
-    return Parsed(good.select("basket_id", F.posexplode("items").alias("position", "item")), rejects)
+    fields = {"basket_id": head.try_cast("bigint"), "items": split_set(tail, item_type)}
+    good, rejects = _sort_out(lines, rf"{ID}\t{list_form(item_type)}", fields)
+    # No list is empty. The outer form keeps Spark from checking that, by parsing each list twice more.
+    return Parsed(good.select("basket_id", F.posexplode_outer("items").alias("position", "item")), rejects)
 
 
 def parse_baskets(lines: DataFrame, item_type: str = "bigint") -> Parsed:
@@ -54,7 +58,7 @@ def parse_baskets(lines: DataFrame, item_type: str = "bigint") -> Parsed:
 
 def parse_candidates(lines: DataFrame, item_type: str = "bigint") -> Parsed:
     """``itemset, k, n_lines`` for each distinct set."""
-    good, rejects = _sort_out(lines, {"itemset": parse_set(F.col("line"), item_type)})
+    good, rejects = _sort_out(lines, list_form(item_type), {"itemset": split_set(F.col("line"), item_type)})
     return Parsed(distinct_itemsets(good).withColumnRenamed("n_copies", "n_lines"), rejects)
 
 
@@ -65,7 +69,8 @@ def parse_itemsets(lines: DataFrame, item_type: str = "bigint") -> Parsed:
     """
     by = [name for name in lines.columns if name == "run_id"]
     head, tail = _around_tab()
-    good, rejects = _sort_out(lines, {"itemset": parse_set(head, item_type), "support": parse_fraction(tail)})
+    fields = {"itemset": split_set(head, item_type), "support": tail.try_cast("double")}
+    good, rejects = _sort_out(lines, rf"{list_form(item_type)}\t{FRACTION}", fields, "support > 0 AND support <= 1")
     merged = good.groupBy(*by, "itemset").agg(F.max("support").alias("support"), F.count("*").alias("n_lines"))
     return Parsed(merged.selectExpr(*by, "itemset", "size(itemset) AS k", "support", "n_lines"), rejects)
 
@@ -77,11 +82,13 @@ def parse_rules(lines: DataFrame, item_type: str = "bigint") -> Parsed:
     """
     label, measure = _around_tab()
     fields = {
-        "antecedent": parse_set(F.regexp_extract(label, _RULE_LABEL, 1), item_type, ", "),
-        "consequent": parse_item(F.regexp_extract(label, _RULE_LABEL, 2), item_type),
-        "confidence": parse_fraction(measure),
+        "antecedent": split_set(F.substr(F.substring_index(label, _ARROW, 1), F.lit(2)), item_type, ", "),
+        "consequent": F.substring_index(label, _ARROW, -1).try_cast(item_type),
+        "confidence": measure.try_cast("double"),
     }
-    good, rejects = _sort_out(lines, fields, "NOT array_contains(antecedent, consequent)")
+    form = rf"\[{list_form(item_type, ', ')}{_ARROW}{ITEM_FORMS[item_type]}\t{FRACTION}"
+    condition = "confidence > 0 AND confidence <= 1 AND NOT array_contains(antecedent, consequent)"
+    good, rejects = _sort_out(lines, form, fields, condition)
     merged = good.groupBy("antecedent", "consequent").agg(F.max("confidence").alias("confidence"))
     return Parsed(merged.selectExpr("antecedent", "consequent", "size(antecedent) + 1 AS k", "confidence"), rejects)
 
@@ -133,12 +140,11 @@ def read_written_baskets(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _around_tab(line: str = "line") -> tuple[Column, Column]:
-    parts = F.split(line, "\t", 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    return F.substring_index(line, "\t", 1), F.substring_index(line, "\t", -1)
 
 
-def _sort_out(lines: DataFrame, fields: dict[str, Column], *conditions: str) -> Parsed:
-    """Parse ``fields`` from the stripped ``line``. A line is well-formed if none is null and the conditions hold."""
+def _sort_out(lines: DataFrame, form: str, fields: dict[str, Column], condition: str = "true") -> Parsed:
+    """A line is well-formed if, stripped, it has ``form`` and the ``fields`` taken from it meet ``condition``."""
     parsed = lines.withColumn("line", strip("line_text")).withColumns(fields)
-    is_sound = F.expr(" AND ".join([*(f"{name} IS NOT NULL" for name in fields), *conditions]))
+    is_sound = has_form(F.col("line"), form) & F.expr(condition)
     return Parsed(parsed.where(is_sound), parsed.where(~is_sound).where("line != ''").select(*lines.columns))

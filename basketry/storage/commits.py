@@ -17,6 +17,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.session import small_frame
 from basketry.sinks.tables import write_table
 from basketry.storage.folders import Folder
 
@@ -96,7 +97,7 @@ class CommitFolder:
     def read(self, table: str, schema: str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows that the given steps, by default all, wrote to a table."""
         paths = [self.path(number, table) for number in (self.numbers() if numbers is None else numbers)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every step replaces; empty before the first."""

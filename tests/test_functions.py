@@ -14,8 +14,8 @@ def apply(spark, function, values, data_type="STRING"):
 
 
 def test_an_id_is_one_to_eighteen_ascii_digits(spark):
-    assert apply(spark, text.parse_item, ["07", "0", "9" * 18]) == [7, 0, 10**18 - 1]
-    assert set(apply(spark, text.parse_item, ["", "-1", "+1", " 1", "1\r", "1 ", "１", "1.0", "1" * 19, None])) == {None}
+    assert apply(spark, text.parse_id, ["07", "0", "9" * 18]) == [7, 0, 10**18 - 1]
+    assert set(apply(spark, text.parse_id, ["", "-1", "+1", " 1", "1\r", "1 ", "１", "1.0", "1" * 19, None])) == {None}
 
 
 def test_a_date_must_be_real_and_exactly_of_its_form(spark):
@@ -25,22 +25,6 @@ def test_a_date_must_be_real_and_exactly_of_its_form(spark):
     ) == {None}
 
 
-def test_a_fraction_lies_above_zero_and_at_most_at_one(spark):
-    assert apply(spark, text.parse_fraction, ["0.25", "1.0", "9.5E-4", "0.05E1"]) == [0.25, 1.0, 0.00095, 0.5]
-    assert set(
-        apply(spark, text.parse_fraction, ["0.0", "1.01", "1", ".5", "NaN", "5.0e-1", "0.5d", "1.0E-400"])
-    ) == {None}
-
-
-def test_one_bad_id_spoils_a_list(spark):
-    assert apply(spark, text.parse_set, ["10,2,02", "2,", ",2", "2, 3", ""]) == [[2, 10], None, None, None, None]
-
-
-def test_a_very_long_list_is_parsed_whole(spark):
-    ids = list(range(200_000))
-    assert apply(spark, text.parse_set, [",".join(map(str, ids))]) == [ids]
-
-
 @pytest.mark.parametrize("max_size", [None, 3, 40])
 def test_containment_is_the_same_spelled_out_or_not(spark, max_size):
     def holds(itemset):

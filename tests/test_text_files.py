@@ -16,9 +16,18 @@ from basketry.sinks.results import basket_lines, candidate_lines, itemset_lines,
 from basketry.sources import lines as line_source
 from basketry.sources.lines import read_numbered_lines
 from basketry.sources.ratings import parse_raw_lines, read_rating_files
-from basketry.sources.results import read_baskets, read_candidates, read_itemset_runs, read_itemsets, read_rules
+from basketry.sources.results import (
+    parse_candidates,
+    parse_itemsets,
+    parse_rules,
+    read_baskets,
+    read_candidates,
+    read_itemset_runs,
+    read_itemsets,
+    read_rules,
+)
 from basketry.sources.tables import LINE_SCHEMA
-from tests.support import baskets_of, random_baskets, rows, snapshot, views_of
+from tests.support import baskets_of, mapping, random_baskets, rows, snapshot, views_of
 
 
 def long_export(separator):
@@ -122,6 +131,41 @@ def test_converting_puts_one_empty_line_between_blocks(spark, tmp_path, monkeypa
     ) == {(1, "1:\n5\nbad:"), (2, "2:"), (3, "3:\n5\n5")}
 
 
+def test_a_support_lies_above_zero_and_at_most_at_one(spark):
+    sound = ["0.25", "1.0", "9.5E-4", "0.05E1"]
+    broken = ["0.0", "1.01", "1", ".5", "NaN", "5.0e-1", "0.5d", "1.0E-400"]
+    lines = [f"{item}\t{support}" for item, support in enumerate([*sound, *broken])]
+    parsed = parse_itemsets(numbered(spark, {"a": lines}))
+    assert mapping(parsed.rows, value="support") == {(0,): 0.25, (1,): 1.0, (2,): 0.00095, (3,): 0.5}
+    assert set(rows(parsed.rejects, "line_text")) == {(line,) for line in lines[len(sound) :]}
+
+
+def test_one_bad_id_spoils_a_list(spark):
+    parsed = parse_candidates(numbered(spark, {"a": ["10,2,02", "2,", ",2", "2, 3", ""]}))
+    assert set(rows(parsed.rows, "itemset")) == {((2, 10),)}
+    assert set(rows(parsed.rejects, "line_no")) == {(2,), (3,), (4,)}
+
+
+def test_a_very_long_list_is_parsed_whole(spark):
+    ids = list(range(200_000))
+    assert parse_candidates(numbered(spark, {"a": [",".join(map(str, ids))]})).rows.first().itemset == ids
+
+
+def test_every_rule_line_is_either_read_or_rejected(spark):
+    lines = [
+        "[2, 1] -> 3\t0.5",
+        "[1, 3] -> 3\t0.5",
+        "[] -> 3\t0.5",
+        "[1,2] -> 3\t0.5",
+        "[1] -> x\t0.5",
+        "[1] -> 3",
+        "x",
+    ]
+    parsed = parse_rules(numbered(spark, {"a": lines}))
+    assert set(rows(parsed.rows)) == {((1, 2), 3, 3, 0.5)}
+    assert set(rows(parsed.rejects, "line_text")) == {(line,) for line in lines[1:]}
+
+
 def test_every_format_survives_a_round_trip_exactly(spark, tmp_path):
     baskets = random_baskets(3, n_baskets=1_300)
     itemsets = frequent_itemsets(views_of(spark, baskets), 0)
