@@ -7,7 +7,6 @@ and a match never becomes a row of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +14,6 @@ import pyarrow.compute as pc
 
 # Words in the intermediate result of one step, chosen to stay in the processor's cache.
 _STEP_WORDS = 1 << 16
-_BASKETS_PER_BITMAP = 16_384
-
-
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The baskets in slices that bound the size of a bitmap, whatever the session's batch size."""
-    for batch in batches:
-        for start in range(0, len(batch), _BASKETS_PER_BITMAP):
-            yield batch.slice(start, _BASKETS_PER_BITMAP)
 
 
 def bitmaps_of(items: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -42,7 +33,7 @@ def owners(lists: pa.Array) -> np.ndarray:
 
 def population(bitmaps: np.ndarray) -> np.ndarray:
     """The number of baskets in each bitmap."""
-    return np.bitwise_count(bitmaps).sum(axis=-1, dtype=np.int64)
+    return np.add.reduce(np.bitwise_count(bitmaps), axis=-1, dtype=np.uint32).astype(np.int64)
 
 
 def intersections(bitmaps: np.ndarray, sets: np.ndarray) -> Iterator[np.ndarray]:
@@ -56,38 +47,6 @@ def intersections(bitmaps: np.ndarray, sets: np.ndarray) -> Iterator[np.ndarray]
         yield joint
 
 
-def count_sets(bitmaps: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
-    """How many baskets hold each set of each group, in order."""
-    return np.concatenate([population(joint) for sets in groups for joint in intersections(bitmaps, sets)])
-
-
-def holders_of_any(bitmaps: np.ndarray, sets: np.ndarray) -> np.ndarray:
-    """The positions of the baskets that hold at least one of the sets."""
-    union = np.zeros(bitmaps.shape[1], dtype=np.uint64)
-    for joint in intersections(bitmaps, sets):
-        union |= np.bitwise_or.reduce(joint, axis=0)
-    return _set_bits(union)
-
-
-def chain_forward(bitmaps: np.ndarray, groups: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Apply rules until they add nothing, yielding each step's added codes and the baskets that got them.
-
-    A rule is a row of codes with its consequent last; each group has rules of one size.
-    """
-    while True:
-        added = np.zeros_like(bitmaps)
-        for rules in groups:
-            holders = chain.from_iterable(intersections(bitmaps, rules[:, :-1]))
-            for consequent, antecedent in zip(rules[:, -1], holders):
-                added[consequent] |= antecedent
-        added &= ~bitmaps
-        codes, words = np.nonzero(added)
-        if not len(codes):
-            return
-        entries, bits = np.divmod(_set_bits(added[codes, words]), 64)
-        yield codes[entries], words[entries] * 64 + bits
-        bitmaps = bitmaps | added
-
-
-def _set_bits(words: np.ndarray) -> np.ndarray:
+def set_bits(words: np.ndarray) -> np.ndarray:
+    """The positions of the bits that are set in a row of words."""
     return np.flatnonzero(np.unpackbits(words.astype("<u8").view(np.uint8), bitorder="little"))

@@ -1,30 +1,40 @@
 """Counting given sets in baskets, and finding the baskets that hold any of them.
 
-A dense basket can hold thousands of candidate sets, and neither question needs those matches as rows.
-When the sets fit a broadcast, each task turns its baskets into bitmaps and only its totals are shuffled.
-Otherwise the same answers come from the containment join.
+A dense basket can hold thousands of candidate sets, and neither question needs those matches as rows. So
+tasks answer them on bitmaps, and Spark combines the answers. There are three ways to the same rows:
+
+- Sets that fit a broadcast go to the baskets, which are not shuffled.
+- More sets are cut into pages and the baskets into shards, and each page meets each shard in a cogroup.
+- Sets over very many items are sparse, and are better found by the containment join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from basketry.kernels.bitmaps import bitmaps_of, count_sets, holders_of_any, in_slices
-from basketry.operators.baskets import baskets_over, count_baskets, with_support
+from basketry.kernels.sets import SetPage
+from basketry.operators.baskets import baskets_over, count_baskets, members, with_support
 from basketry.operators.containment import SetIndex, match_itemsets
 from basketry.operators.joins import SizedTable
+from basketry.operators.partitioning import spread
+from basketry.session import first_value
 
 # Keeps the bitmaps of a slice of baskets within 64 MB.
 MOST_BITMAP_ITEMS = 32_768
+PAGE_BYTES = 32 << 20
+ENTRIES_PER_SHARD = 16_000_000
+
+Work = Callable[[SetPage, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class SetCounter:
@@ -36,38 +46,27 @@ class SetCounter:
 
     def __init__(self, itemsets: DataFrame, labels: Sequence[str] = ()):
         self._labels = [*labels, "k"]
-        sized = SizedTable.of(itemsets.select("itemset", *labels, F.size("itemset").alias("k")))
-        self.sets = sized.rows
-        self.is_empty = sized.n_bytes == 0
-        self._shipped = ship_sets(sized, self._labels)
+        self._sized = SizedTable.of(itemsets.select("itemset", *labels, F.size("itemset").alias("k")))
+        self._shipped = ship_sets(self._sized)
+        self.sets = self._sized.rows
+        self._is_sparse = self._shipped is None and members(self.sets).count() > MOST_BITMAP_ITEMS
 
     def count(self, baskets: DataFrame, per: str | None = None) -> DataFrame:
         """``itemset, k, support_count`` for the sets that at least one basket holds.
 
         ``per`` names a column of ``baskets`` with a few non-null values, each of which is counted apart.
         """
-        shipped, apart = self._shipped, [per] if per else []
-        baskets = baskets.select(*apart, "items")
-        if shipped is None:
-            return self._index.match(baskets).groupBy(*apart, "itemset", "k").agg(F.count("*").alias("support_count"))
-
-        def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, vocabulary, groups = shipped.value
-            totals: dict[pa.Scalar | None, np.ndarray] = {}
-            for batch in in_slices(batches):
-                for value in batch[per].unique() if per else [None]:
-                    items = batch["items"].filter(pc.equal(batch[per], value)) if per else batch["items"]
-                    totals[value] = totals.get(value, 0) + count_sets(bitmaps_of(items, vocabulary), groups)
-            for value, counts in totals.items():
-                counted = table.select(["itemset", "k"]).append_column("support_count", pa.array(counts))
-                if per:
-                    counted = counted.append_column(per, pa.repeat(value, len(counted)))
-                yield from counted.filter(counts > 0).to_batches()
-
-        fields = [*self.sets.select("itemset", "k").schema, StructField("support_count", LongType())]
-        schema = StructType([*fields, *(baskets.schema[name] for name in apart)]).toNullable()
-        partial = self._worth_reading(baskets).mapInArrow(count_in_task, schema)
-        return partial.groupBy(*apart, "itemset", "k").agg(F.sum("support_count").alias("support_count"))
+        apart = [per] if per else []
+        baskets = baskets.select("basket_id", "items", *apart)
+        if self._is_sparse:
+            counts = self._index.match(baskets).withColumn("support_count", F.lit(1))
+        else:
+            fields = [
+                *self.sets.selectExpr("itemset", "k", "0L AS support_count").schema,
+                *baskets.select(*apart).schema,
+            ]
+            counts = self._on_bitmaps(baskets, partial(SetPage.count, per=per), StructType(fields))
+        return counts.groupBy(*apart, "itemset", "k").agg(F.sum("support_count").alias("support_count"))
 
     def count_all(self, baskets: DataFrame) -> DataFrame:
         """Like `count`, but with a count of 0 for the sets that no basket holds."""
@@ -75,51 +74,56 @@ class SetCounter:
 
     def holders(self, baskets: DataFrame) -> DataFrame:
         """The rows of ``baskets``, once for each label and ``k`` under which they hold at least one set."""
-        shipped, labels = self._shipped, self._labels
-        if shipped is None:
-            held = self._index.match(baskets.select("basket_id", "items")).select("basket_id", *labels).distinct()
-            return baskets.join(held, "basket_id")
-
-        def find_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, vocabulary, groups = shipped.value
-            first_rows = np.cumsum([0, *map(len, groups)])
-            for batch in in_slices(batches):
-                bitmaps = bitmaps_of(batch["items"], vocabulary)
-                for first_row, sets in zip(first_rows, groups):
-                    held = batch.take(holders_of_any(bitmaps, sets))
-                    for label in labels:
-                        held = held.append_column(label, pa.repeat(table[label][first_row], len(held)))
-                    yield held
-
-        fields = [*baskets.schema, *(self.sets.schema[label] for label in labels)]
-        return self._worth_reading(baskets).mapInArrow(find_in_task, StructType(fields).toNullable())
-
-    def _worth_reading(self, baskets: DataFrame) -> DataFrame:
-        return baskets.limit(0) if self.is_empty else baskets
+        if self._is_sparse:
+            matches = self._index.match(baskets.select("basket_id", "items"))
+            return baskets.join(matches.select("basket_id", *self._labels).distinct(), "basket_id")
+        schema = StructType([*baskets.schema, *self.sets.select(*self._labels).schema])
+        held = self._on_bitmaps(baskets, SetPage.holders, schema)
+        return held if self._shipped else held.distinct()
 
     @cached_property
     def _index(self) -> SetIndex:
         return SetIndex(self.sets)
 
+    def _on_bitmaps(self, baskets: DataFrame, work: Work, schema: StructType) -> DataFrame:
+        if self._sized.n_bytes == 0:
+            baskets = baskets.limit(0)
+        if self._shipped:
+            return with_shipped_sets(baskets, self._shipped, work, schema, self._labels)
+        return self._page_by_shard(baskets, work, schema.toNullable())
 
-def ship_sets(sets: SizedTable, labels: Sequence[str]) -> Broadcast | None:
-    """Broadcast ``itemset, k`` rows for use on bitmaps; None if they are too large or have too many items.
+    def _page_by_shard(self, baskets: DataFrame, work: Work, schema: StructType) -> DataFrame:
+        labels, arrow_schema = self._labels, to_arrow_schema(schema)
 
-    The value is the rows sorted by ``labels``, which must include ``k``; their distinct items; and for each
-    combination of the labels, its sets as rows of positions among those items.
-    """
+        def work_on_cell(shard: pa.Table, page: pa.Table) -> pa.Table:
+            batches = list(work(SetPage(page, labels), shard.drop(["shard", "page"]).to_batches())) if len(page) else []
+            return pa.Table.from_batches(batches) if batches else arrow_schema.empty_table()
+
+        def in_cells(rows: DataFrame, shard: str, page: str) -> GroupedData:
+            cells = rows.selectExpr("*", f"{shard} AS shard", f"{page} AS page")
+            return spread(cells, "shard", "page").groupBy("shard", "page")
+
+        n_shards = max(1, math.ceil(first_value(baskets, F.sum(F.size("items"))) / ENTRIES_PER_SHARD))
+        n_pages = max(1, math.ceil(self._sized.n_bytes / PAGE_BYTES))
+        shards = in_cells(baskets, f"pmod(xxhash64(basket_id), {n_shards})", f"explode(sequence(0L, {n_pages - 1}))")
+        pages = in_cells(self.sets, f"explode(sequence(0L, {n_shards - 1}))", f"pmod(xxhash64(itemset), {n_pages})")
+        return shards.cogroup(pages).applyInArrow(work_on_cell, schema)
+
+
+def ship_sets(sets: SizedTable) -> Broadcast[pa.Table] | None:
+    """Broadcast ``itemset, k`` rows for use on bitmaps; None if they are too large or have too many items."""
     if not sets.fits_broadcast:
         return None
-    order = [(label, "ascending") for label in labels]
-    table = sets.rows.toArrow().sort_by(order).combine_chunks()
-    entries = pc.list_flatten(table["itemset"]).combine_chunks().dictionary_encode()
-    if len(entries.dictionary) > MOST_BITMAP_ITEMS:
-        return None
-    shapes = table.group_by(labels).aggregate([([], "count_all")]).sort_by(order)
-    sizes, lengths = shapes["k"].to_numpy(), shapes["count_all"].to_numpy()
-    codes = np.split(entries.indices.to_numpy(), np.cumsum(sizes * lengths)[:-1])
-    groups = [group.reshape(-1, size) for group, size in zip(codes, sizes)]
-    return sets.rows.sparkSession.sparkContext.broadcast((table, entries.dictionary, groups))
+    table = sets.rows.toArrow()
+    n_items = len(pc.list_flatten(table["itemset"]).unique())
+    return sets.rows.sparkSession.sparkContext.broadcast(table) if n_items <= MOST_BITMAP_ITEMS else None
+
+
+def with_shipped_sets(
+    baskets: DataFrame, shipped: Broadcast[pa.Table], work: Work, schema: StructType, labels: Sequence[str] = ("k",)
+) -> DataFrame:
+    """Run one of a page's methods over the baskets of each partition."""
+    return baskets.mapInArrow(lambda batches: work(SetPage(shipped.value, labels), batches), schema.toNullable())
 
 
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
 from basketry.operators.partitioning import HotKeys, spread
 from basketry.storage.scratch import checkpoint_with
@@ -72,8 +72,9 @@ def lookup(facts: DataFrame, table: DataFrame | SizedTable, on: str | Sequence[s
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each hot key of ``facts`` over tasks and copies only its rows of ``table``."""
     hot = HotKeys(facts, keys)
+    scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
     # The partition id separates rows that are exact copies, which a hash of their values cannot.
-    salted = hot.attach(facts).withColumn("_salt", hot.part_of(F.spark_partition_id(), *facts.columns))
+    salted = hot.attach(facts).withColumn("_salt", hot.part_of(F.spark_partition_id(), *scalars))
     copied = hot.attach(table).withColumn("_salt", hot.every_part())
     return salted.drop(hot.COLUMN).join(copied.drop(hot.COLUMN), [*keys, "_salt"], how).drop("_salt")
 

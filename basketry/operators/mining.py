@@ -7,9 +7,11 @@ So the number of passes does not depend on the size of the largest set, and no i
 for the baskets, however popular it is.
 
 Mining goes level by level instead (Agrawal and Srikant, VLDB 1994) at thresholds so low that a shard could
-not tell frequent from rare, and whenever a shard finds more sets than it may report. The latter guards
-against copies of one long basket that fall just short of the threshold, and would make every subset of
-that basket look common in a shard. Both methods give the same rows.
+not tell frequent from rare, and whenever a shard finds more sets than it may report. Counting given
+candidates is then cheaper than searching, and it is not misled by copies of one long basket that fall just
+short of the threshold, which make every subset of that basket look common in a shard.
+
+Both methods give the same rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ from basketry.operators.shards import ShardPlan
 from basketry.session import first_value
 from basketry.storage.scratch import checkpoint, checkpoint_with, stash, stash_with
 
-SETS_PER_SHARD = 1_000_000
+# Searching for this many sets costs a shard about as much as reading its baskets did.
+SETS_PER_SHARD = 200_000
 
 
 def frequent_itemsets(

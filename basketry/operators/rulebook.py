@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property, reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
 from basketry.functions.sets import with_item
-from basketry.kernels.bitmaps import bitmaps_of, chain_forward, in_slices
+from basketry.kernels.sets import SetPage
 from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views, members
 from basketry.operators.containment import SetIndex
-from basketry.operators.counting import SetCounter, ship_sets
+from basketry.operators.counting import SetCounter, ship_sets, with_shipped_sets
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.partitioning import spread
@@ -59,20 +57,11 @@ class RuleBook:
         Baskets don't affect each other, so rules that fit a broadcast take all their steps in one pass.
         """
         baskets = build_baskets(self.relevant(views))
-        shipped = ship_sets(SizedTable(self._as_sets(), self._rules.n_bytes), ["k"])
+        shipped = ship_sets(SizedTable(self._as_sets(), self._rules.n_bytes))
         if shipped is None:
             return self._chain_by_joins(baskets)
-
-        def chain_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, items, groups = shipped.value
-            for batch in in_slices(batches):
-                additions = chain_forward(bitmaps_of(batch["items"], items), groups)
-                for step, (codes, owners) in enumerate(additions, 1):
-                    added = pa.record_batch({"basket_id": batch["basket_id"].take(owners), "item": items.take(codes)})
-                    yield added.append_column("step", pa.repeat(pa.scalar(step, pa.int32()), len(added)))
-
-        schema = views.selectExpr("basket_id", "item", "1 AS step").schema.toNullable()
-        return spread(baskets, "basket_id").mapInArrow(chain_in_task, schema)
+        schema = views.selectExpr("basket_id", "item", "1 AS step").schema
+        return with_shipped_sets(spread(baskets, "basket_id"), shipped, SetPage.chain_forward, schema)
 
     def _chain_by_joins(self, growing: DataFrame) -> DataFrame:
         """One join per step, on only the baskets that grew in the step before."""

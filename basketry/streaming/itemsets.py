@@ -37,7 +37,8 @@ class WatchedSets(CommittingJob):
         tagged = first_arrivals(views).withColumn("batch", this_batch)
         baskets = tagged.groupBy("basket_id").agg(F.collect_list(F.struct("item", "batch")).alias("views"))
         earlier = F.filter("views", lambda view: view["batch"] != this_batch)
-        super().__init__(baskets.select(F.col("views.item").alias("after"), earlier["item"].alias("before")), root)
+        changes = baskets.select("basket_id", F.col("views.item").alias("after"), earlier["item"].alias("before"))
+        super().__init__(changes, root)
         schema = "itemset ARRAY<BIGINT>, k INT, support_count BIGINT"
         self._counts = MergedTable(self.store, "counts", schema, summed("support_count"))
 
@@ -48,7 +49,7 @@ class WatchedSets(CommittingJob):
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
         changed = self._keep(batch)
-        signed = changed.selectExpr("stack(2, 1, after, -1, before) AS (sign, items)").where(F.size("items") > 0)
+        signed = changed.selectExpr("basket_id", "stack(2, 1, after, -1, before) AS (sign, items)")
         counts = self._counter.count(signed, per="sign")
         gains = counts.selectExpr("itemset", "k", "sign * support_count AS support_count")
         newcomers = changed.where(F.size("before") == 0).selectExpr("before", "0", "1L")

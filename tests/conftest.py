@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from basketry import build_session
-from basketry.operators import joins, partitioning
+from basketry.operators import counting, joins, partitioning
 
 
 @pytest.fixture(scope="session")
@@ -51,5 +51,7 @@ def either_join(request, monkeypatch, spark_setting):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
         monkeypatch.setattr(joins, "TILE_ROWS", 3)
+        monkeypatch.setattr(counting, "PAGE_BYTES", 200)
+        monkeypatch.setattr(counting, "ENTRIES_PER_SHARD", 150)
         spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     return request.param

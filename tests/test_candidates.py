@@ -77,6 +77,8 @@ def test_sets_over_too_many_items_are_counted_by_a_join(spark, monkeypatch):
     monkeypatch.setattr(counting, "MOST_BITMAP_ITEMS", 2)
     expected = subset_counts(BASKETS, 2)
     assert mapping(SetCounter(sets_of(spark, expected)).count(baskets_of(spark, BASKETS))) == expected
+    reduced = reduce_baskets(baskets_of(spark, BASKETS), sets_of(spark, CANDIDATES))
+    assert rows(reduced, "basket_id", "k") == Counter({(basket, len(itemset)) for basket, itemset in MATCHES})
 
 
 def test_no_sets_give_no_rows(spark):

@@ -1,12 +1,12 @@
 from collections import Counter
 from unittest import mock
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketry.kernels import bitmaps, products, search, splits, trades
+from basketry.kernels import products, search, splits, trades
+from basketry.kernels.sets import SetPage
 from tests.support import subset_counts
 
 BASKETS = st.lists(st.sets(st.integers(-3, 6), min_size=1, max_size=6).map(sorted), min_size=1, max_size=140)
@@ -46,12 +46,12 @@ def test_best_sets_break_ties_by_lower_items(baskets, size, limit):
 @examples
 @given(BASKETS)
 def test_bitmaps_count_and_locate_holders(baskets):
-    packed = bitmaps.bitmaps_of(sliced(baskets), pa.array([2, -1, 5, 77]))
-    pairs = np.array([[0, 1], [0, 2], [1, 3]])
-    expected = counts_of(baskets, 2)
-    assert list(bitmaps.count_sets(packed, [pairs])) == [expected[-1, 2], expected[2, 5], 0]
-    holders = [index for index, items in enumerate(baskets) if 2 in items and {-1, 5} & set(items)]
-    assert list(bitmaps.holders_of_any(packed, pairs)) == holders
+    page = SetPage(pa.table({"itemset": [[2, 5], [6], [-1, 2], [-1, 77]], "k": [2, 1, 2, 2]}), ["k"])
+    batches = pa.table({"basket_id": range(len(baskets)), "items": sliced(baskets)}).to_batches(70)
+    counted = {tuple(row["itemset"]): row["support_count"] for part in page.count(batches) for row in part.to_pylist()}
+    assert counted == {itemset: n for itemset, n in counts_of(baskets, 2).items() if itemset in [(2, 5), (6,), (-1, 2)]}
+    held = [row["basket_id"] for part in page.holders(batches) for row in part.to_pylist() if row["k"] == 2]
+    assert held == [index for index, items in enumerate(baskets) if 2 in items and {-1, 5} & set(items)]
 
 
 @examples

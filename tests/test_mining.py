@@ -138,7 +138,7 @@ def test_top_sets_do_not_list_the_ties_of_a_long_basket(spark):
     assert set(rows(top)) == {(4, 1, (5, 7, 8, 9), 3), (4, 2, (0, 1, 2, 3), 2), (4, 3, (0, 1, 2, 4), 2)}
 
 
-def test_sequences_equal_enumeration(spark):
+def test_sequences_equal_enumeration(spark, either_join):
     generator = random.Random(11)
     views = [
         (user, item, item // 2 + generator.randrange(3) + item)
