@@ -61,11 +61,9 @@ class SetCounter:
         if self._is_sparse:
             counts = self._index.match(baskets).withColumn("support_count", F.lit(1))
         else:
-            fields = [
-                *self.sets.selectExpr("itemset", "k", "0L AS support_count").schema,
-                *baskets.select(*apart).schema,
-            ]
-            counts = self._on_bitmaps(baskets, partial(SetPage.count, per=per), StructType(fields))
+            counted = self.sets.selectExpr("itemset", "k", "0L AS support_count")
+            schema = StructType([*counted.schema, *baskets.select(*apart).schema])
+            counts = self._on_bitmaps(baskets, partial(SetPage.count, per=per), schema)
         return counts.groupBy(*apart, "itemset", "k").agg(F.sum("support_count").alias("support_count"))
 
     def count_all(self, baskets: DataFrame) -> DataFrame:
@@ -96,8 +94,10 @@ class SetCounter:
         labels, arrow_schema = self._labels, to_arrow_schema(schema)
 
         def work_on_cell(shard: pa.Table, page: pa.Table) -> pa.Table:
-            batches = list(work(SetPage(page, labels), shard.drop(["shard", "page"]).to_batches())) if len(page) else []
-            return pa.Table.from_batches(batches) if batches else arrow_schema.empty_table()
+            if not len(page):
+                return arrow_schema.empty_table()
+            found = work(SetPage(page, labels), shard.drop_columns(["shard", "page"]).to_batches())
+            return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
 
         def in_cells(rows: DataFrame, shard: str, page: str) -> GroupedData:
             cells = rows.selectExpr("*", f"{shard} AS shard", f"{page} AS page")

@@ -21,7 +21,7 @@ RECORDS_PER_PIECE = 2_000_000
 
 _RENAMES_AT_ONCE = 8
 # Where a name would make Spark skip the file as hidden, or take plain text for compressed.
-_MISLEADING = re.compile(r"(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.IGNORECASE)
+_MISLEADING = re.compile(r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)(?=$|\.piece-)")
 
 
 def write_folders(lines: DataFrame, root: str) -> None:

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from basketry.operators import counting
-from basketry.operators.baskets import cap_baskets, cap_items, combine_views
+from basketry.operators.baskets import build_baskets, cap_baskets, cap_items, combine_views
 from basketry.operators.candidates import distinct_itemsets, generate_candidates
 from basketry.operators.containment import match_itemsets
 from basketry.operators.counting import SetCounter, itemset_support, reduce_baskets
@@ -62,7 +62,8 @@ def test_support_divides_by_all_baskets_and_skips_unmatched_sets(spark, either_j
 
 def test_reduced_baskets_stay_whole(spark, either_join):
     expected = {(basket, tuple(sorted(set(BASKETS[basket]))), len(itemset)) for basket, itemset in MATCHES}
-    assert rows(reduce_baskets(baskets_of(spark, BASKETS), sets_of(spark, CANDIDATES))) == Counter(expected)
+    baskets = build_baskets(views_of(spark, BASKETS))
+    assert rows(reduce_baskets(baskets, sets_of(spark, CANDIDATES))) == Counter(expected)
 
 
 def test_counts_add_up_over_batches_and_stay_apart_per_group(spark, either_join, spark_setting):

@@ -92,6 +92,13 @@ def test_the_pieces_of_a_long_file_are_read_as_one_file(spark, tmp_path):
     assert rows(read_numbered_lines(spark, str(tmp_path))) == rows(table)
 
 
+@pytest.mark.parametrize("name", ["_hidden/.a", "plain.gz", "a*[1]:é"])
+def test_a_file_with_a_misleading_name_is_still_read_whole(spark, tmp_path, name):
+    table = numbered(spark, {name: ["1:", "10", "11"]})
+    write_files(table.selectExpr("file_name", "line_no AS position", "line_text AS text"), tmp_path, 2)
+    assert set(rows(read_rating_files(spark, [tmp_path], "raw").ratings, "movie_id", "user_id")) == {(1, 10), (1, 11)}
+
+
 def test_an_empty_line_ends_a_block_but_not_a_raw_section(spark, tmp_path):
     (tmp_path / "a").write_text("1:\n10\n \n11\n\n12\n")
     assert set(rows(read_rating_files(spark, [tmp_path], "blocks").ratings, "user_id")) == {(10,), (11,)}
