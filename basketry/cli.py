@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             options.run(spark, options)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"basketry: {error}", file=sys.stderr)
         return 1
     return 0
@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     paths = argparse.ArgumentParser(add_help=False)
-    paths.add_argument("inputs", type=lambda text: text.split(","), help="files, folders or globs, separated by commas")
+    paths.add_argument("inputs", type=_paths, help="files, folders or globs, separated by commas")
     paths.add_argument("output", help="the output root")
     limits = argparse.ArgumentParser(add_help=False)
     limits.add_argument("--min-support", type=_share, default=DEFAULT_MIN_SUPPORT, help="the share of users to exceed")
@@ -103,8 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--layout", choices=LAYOUTS, default="blocks")
     load.set_defaults(run=_load)
 
-    convert = commands.add_parser("convert", help="rewrite a folder of raw exports as block files")
-    convert.add_argument("input", help="the folder of raw exports, which stays unchanged")
+    convert = commands.add_parser("convert", help="rewrite raw exports as block files")
+    convert.add_argument("input", help="a file or folder, which stays unchanged")
     convert.add_argument("output", help="the output root")
     convert.set_defaults(run=_convert)
 
@@ -118,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _paths(text: str) -> list[str]:
+    if not all(text.split(",")):
+        raise argparse.ArgumentTypeError("must not hold an empty path")
+    return text.split(",")
+
+
 def _share(text: str) -> float:
     if not 0 <= float(text) <= 1:
         raise argparse.ArgumentTypeError("must lie between 0 and 1")

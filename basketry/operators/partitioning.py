@@ -81,7 +81,10 @@ class HotKeys:
         """Add the number of parts of each row's key, which `part_of` and `every_part` read."""
         if not self._n_hot:
             return rows.withColumn(self.COLUMN, F.lit(1).cast("bigint"))
-        return rows.join(F.broadcast(self._hot), self._keys, "left").fillna(1, [self.COLUMN])
+        hot = self._hot.select(F.struct(*self._keys).alias("_hot_key"), self.COLUMN)
+        # As structs, null keys are equal too. They match nothing in a join, but an outer join must still spread them.
+        joined = rows.join(F.broadcast(hot), F.struct(*self._keys) == F.col("_hot_key"), "left")
+        return joined.drop("_hot_key").fillna(1, [self.COLUMN])
 
     def part_of(self, *columns: Column | str) -> Column:
         """The one part that a row belongs to, by a hash of ``columns``."""

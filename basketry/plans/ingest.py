@@ -13,14 +13,11 @@ from basketry.sources.lines import Paths
 from basketry.sources.ratings import Layout, read_rating_files
 from basketry.sources.results import Parsed
 from basketry.sources.tables import RATING_SCHEMA
-from basketry.storage.folders import Folder
+from basketry.storage.folders import REJECTED, Folder
 from basketry.storage.scratch import stash
 
 BLOCKS_PER_PIECE = 10_000
 
-# The leading underscore hides the table from readers of the results beside it.
-REJECTED = "_rejected/rows"
-
 
 def set_aside(rejects: DataFrame, output_root: str) -> None:
     """Keep the rows that a job could not use as a table below its output root."""

@@ -62,17 +62,24 @@ def mine_files(
     """
     Folder(spark, output_root).require_empty()
     text = read_rating_files(spark, paths, layout, strict=strict, ids_only=True)
-    set_aside(text.faults, output_root)
-    return mine_ratings(text.ratings, output_root, settings)
+    return mine_ratings(text.ratings, output_root, settings, rejects=text.faults)
 
 
-def mine_ratings(ratings: DataFrame, output_root: str, settings: MiningSettings = MiningSettings()) -> MiningResult:
-    """Mine ``user_id, movie_id`` rows into ``iteration_k/itemsets`` and ``iteration_k/probabilities``."""
+def mine_ratings(
+    ratings: DataFrame, output_root: str, settings: MiningSettings = MiningSettings(), rejects: DataFrame | None = None
+) -> MiningResult:
+    """Mine ``user_id, movie_id`` rows into ``iteration_k/itemsets`` and ``iteration_k/probabilities``.
+
+    Nothing is written, not even the ``rejects`` of an earlier step, until mining has succeeded. The file
+    ``_SUCCESS`` comes last.
+    """
     root = Folder(ratings.sparkSession, output_root)
     root.require_empty()
     views = cap_baskets(cap_items(movie_views(ratings), settings.max_movie_id), settings.max_user_id)
     itemsets = frequent_itemsets(views, settings.min_support, max_size=settings.max_size)
     rules = association_rules(itemsets)
     write_results(output_root, itemset_lines(itemsets), rule_lines(rules))
+    if rejects is not None:
+        set_aside(rejects, output_root)
     root.touch("_SUCCESS")
     return MiningResult(itemsets, rules)

@@ -46,11 +46,14 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_name, line_no, line_text`` for the files below a folder, with names relative to it."""
+    """``file_name, line_no, line_text`` for one file, or for those below a folder with names relative to it."""
+    if not Folder(spark, root).holds(""):
+        raise FileNotFoundError(f"{root} is neither a file nor a folder")
     scan = scan_lines(spark, root).withColumn("line_no", F.expr("1L"))
     numbering = RunningValues(counted=("line_no",))
     lines = numbering.across_splits(numbering.within_splits(scan))
-    relative = f"substring(parse_url(file_name, 'PATH'), {len(Folder(spark, root).uri_path()) + 2})"
+    below_root = f"substring(parse_url(file_name, 'PATH'), {len(Folder(spark, root).uri_path()) + 2})"
+    relative = f"coalesce(nullif({below_root}, ''), substring_index(file_name, '/', -1))"
     return lines.selectExpr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name", "line_no", "line_text")
 
 

@@ -12,6 +12,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Where a job keeps the input that it could not use. The underscore hides it from readers of the results.
+REJECTED = "_rejected/rows"
+
 
 class Folder:
     """A folder that may not exist yet. Names given to its methods are relative to it."""
@@ -50,7 +53,7 @@ class Folder:
 
     def require_empty(self) -> None:
         """Raise ``FileExistsError`` if the folder holds results, so that a job fails before it does any work."""
-        if self.names():
+        if self.names() or self.holds(REJECTED):
             raise FileExistsError(f"{self.path} is not empty")
 
     def touch(self, name: str) -> None:

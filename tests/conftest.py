@@ -11,12 +11,12 @@ from basketry.operators import counting, joins, partitioning
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.default.parallelism": "4",
+        "spark.default.parallelism": "2",
         # Jobs this short never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.sql.crossJoin.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

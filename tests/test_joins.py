@@ -35,12 +35,13 @@ def test_a_loose_bound_on_rows_falls_back_to_measuring(spark):
     assert SizedTable.of(spark.range(3), max_rows=10**12).fits_broadcast
 
 
-def test_a_hot_key_is_spread_evenly_and_others_stay_whole(spark):
-    facts = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, -1, id % 100) AS key")
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_spread_evenly_and_others_stay_whole(spark, hot_key):
+    facts = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 100))
     hot = HotKeys(facts, ["key"], 500)
     parts = rows(hot.attach(facts).groupBy("key", hot.part_of("id")).count())
     assert max(n for _, _, n in parts) < 600
-    assert all(part == 0 for key, part, _ in parts if key != -1)
+    assert all(part == 0 for key, part, _ in parts if key != hot_key)
 
 
 def test_join_within_groups_has_each_pair_once(spark, either_join):

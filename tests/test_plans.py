@@ -8,13 +8,13 @@ import pytest
 from basketry import MalformedInputError, MiningSettings, RunStopped, mine_files, mine_resumably
 from basketry.cli import main
 from basketry.operators.baskets import explode_baskets
-from basketry.plans import resumable
-from basketry.plans.ingest import REJECTED
+from basketry.plans import mining_run, resumable
 from basketry.plans.maintenance import LatestRatings, StoredItemsets, merge_into_baskets
 from basketry.plans.stages import write_counted_candidates, write_first_level, write_next_candidates
 from basketry.session import small_frame
 from basketry.sources.results import read_baskets, read_candidates, read_itemsets
 from basketry.sources.tables import RATING_LOG_SCHEMA
+from basketry.storage.folders import REJECTED
 from tests.support import TINY, as_export, frequent_counts, mapping, rows, snapshot, views_of, written_lines
 
 
@@ -68,6 +68,12 @@ def test_bad_lines_are_set_aside_or_end_a_strict_run(spark, tiny_blocks, tmp_pat
     assert not (tmp_path / "strict").exists()
 
 
+def test_a_run_that_fails_while_mining_can_be_repeated_in_the_same_root(spark, tiny_blocks, tmp_path):
+    with mock.patch.object(mining_run, "frequent_itemsets", side_effect=OSError), pytest.raises(OSError):
+        mine_files(spark, [tiny_blocks], tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_stages_chain_into_the_same_result_as_one_run(spark, tiny_blocks, tmp_path):
     root = tmp_path / "stages"
     write_first_level(views_of(spark, TINY), root)
@@ -159,7 +165,8 @@ def test_the_command_line_converts_loads_and_mines(spark, tmp_path, capsys):
     raw.mkdir()
     (raw / "a.txt").write_text(as_export(TINY, "\n"))
     assert main(["convert", str(raw), str(blocks)]) == 0
-    assert (blocks / "a.txt").read_text() == as_export(TINY)
+    assert main(["convert", str(raw / "a.txt"), str(tmp_path / "single")]) == 0
+    assert (blocks / "a.txt").read_text() == (tmp_path / "single/a.txt").read_text() == as_export(TINY)
     assert main(["load", f"{blocks},{blocks}/a.txt", str(loaded), "--strict"]) == 0
     assert main(
         ["mine", f"{loaded}/ratings", str(tmp_path / "out"), "--layout", "parquet", "--min-support", "0.6"]
@@ -179,6 +186,6 @@ def test_the_command_line_keeps_a_query_result(spark, data_root, tmp_path):
 def test_the_command_line_reports_failure(spark, tiny_blocks, tmp_path):
     assert main(["mine", str(tmp_path / "missing"), str(tmp_path / "out")]) == 1
     assert main(["mine", tiny_blocks, str(tmp_path)]) == 1
-    for arguments in (["mine", tiny_blocks], ["mine", tiny_blocks, "out", "--min-support", "2"]):
+    for arguments in (["mine", "in"], ["mine", "in,", "out"], ["mine", "in", "out", "--min-support", "2"]):
         with pytest.raises(SystemExit, match="2"):
             main(arguments)
