@@ -34,7 +34,10 @@ class NeighbourModel:
         nearest = audiences.nearest(squared_cosine, n_neighbours, min_shared)
         nearest = lookup(nearest, self._ranks.select("item", "rank AS voter"), "item")
         nearest = lookup(nearest, self._ranks.select("item AS other", "rank"), "other")
-        self._votes = SizedTable.of(nearest.selectExpr("voter", "rank", f"bigint(sqrt(similarity) * {_PARTS}) AS vote"))
+        votes = nearest.selectExpr("voter", "rank", f"bigint(sqrt(similarity) * {_PARTS}) AS vote", "place")
+        # Each item also names itself once. That marks a basket's own items without searching the basket for them.
+        named = "explode(if(place = 1, array(rank, voter), array(rank))) AS rank"
+        self._votes = SizedTable.of(votes.selectExpr("voter", named, "vote"))
         ranked_views = lookup(audiences.views, self._ranks, "item")
         self._baskets = stash(ranked_views.groupBy("basket_id").agg(F.collect_list("rank").alias("ranks")))
 
@@ -47,9 +50,11 @@ class NeighbourModel:
         # The fillers ride along as negative voters, which match no neighbour and so stand for themselves.
         voters = f"explode(concat(ranks, transform({_most_popular_unseen(limit)}, rank -> -rank)))"
         votes = lookup(baskets.withColumn("voter", F.expr(voters)), self._votes, "voter", "left")
-        votes = votes.withColumn("rank", F.expr("coalesce(rank, abs(voter))")).where("NOT array_contains(ranks, rank)")
-        scores = votes.groupBy("basket_id", "rank").agg(F.expr(f"coalesce(sum(vote), 0) / {_PARTS} AS score"))
-        best = top_per_group(scores, ["basket_id"], [F.desc("score"), "rank"], limit)
+        votes = votes.withColumn("rank", F.expr("coalesce(rank, abs(voter))"))
+        scores = votes.groupBy("basket_id", "rank").agg(
+            F.expr(f"coalesce(sum(vote), 0) / {_PARTS} AS score"), F.expr("bool_or(rank = voter) AS is_own")
+        )
+        best = top_per_group(scores.where("NOT is_own"), ["basket_id"], [F.desc("score"), "rank"], limit)
         return lookup(best, self._ranks, "rank").select("basket_id", "place", "item", "score")
 
     def most_popular(self, limit: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stages of a level-wise run as jobs of their own, which hand each other text files.
 
-`basketry.plans.mining_run` gets the same sets and rules much faster. These jobs are for pipelines that
+`basketry.plans.mining_run` gets the same sets and rules much faster. These jobs are for workflows that
 inspect or edit the candidates or baskets between levels.
 """
 
