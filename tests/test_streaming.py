@@ -163,6 +163,9 @@ def test_block_files_are_ingested_once_and_bad_lines_set_aside(spark, tmp_path):
     for note in (tmp_path / "job/_checkpoint/commits").iterdir():
         note.unlink()
     (inbox / "b.txt").write_text("1:\n10\n12\n")
+    job = BlockIngest(line_stream(spark, str(inbox)), str(tmp_path / "job"))
+    for query in job.start_both(availableNow=True):
+        query.awaitTermination()
     job = restart()
     assert set(rows(job.result())) == {(1, 4, 2, 2 / 3), (2, 1, 1, 1 / 3)}
     assert job.ratings().count() == 5

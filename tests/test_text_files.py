@@ -12,7 +12,15 @@ from basketry.operators.exports import assemble_blocks, export_totals
 from basketry.plans.ingest import convert_to_blocks, restore_files
 from basketry.session import small_frame
 from basketry.sinks.files import write_files, write_folders
-from basketry.sinks.results import basket_lines, candidate_lines, itemset_lines, rule_lines, write_results
+from basketry.sinks.results import (
+    basket_lines,
+    candidate_lines,
+    itemset_lines,
+    rule_lines,
+    write_itemsets,
+    write_results,
+    write_rules,
+)
 from basketry.sources import lines as line_source
 from basketry.sources.lines import read_numbered_lines
 from basketry.sources.ratings import parse_raw_lines, read_rating_files
@@ -191,8 +199,11 @@ def test_every_format_survives_a_round_trip_exactly(spark, tmp_path):
 
 
 def test_named_items_survive_a_round_trip(spark, tmp_path):
-    rules = association_rules(frequent_itemsets(views_of(spark, {1: ["Brand#1", "tea bag", "é"]}, "STRING")))
-    write_results(tmp_path, rule_lines(rules))
+    itemsets = frequent_itemsets(views_of(spark, {1: ["Brand#1", "tea bag", "é"]}, "STRING"))
+    rules = association_rules(itemsets)
+    write_itemsets(itemsets, tmp_path)
+    assert rows(read_itemsets(spark, [tmp_path], "string").rows, "itemset") == rows(itemsets, "itemset")
+    write_rules(rules, tmp_path)
     assert rows(read_rules(spark, [tmp_path], "string").rows) == rows(
         rules, "antecedent", "consequent", "k", "confidence"
     )
