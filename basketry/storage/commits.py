@@ -45,11 +45,12 @@ class Commit:
 
 
 class CommitFolder:
-    """The committed steps under one root."""
+    """The committed steps under one root. They must be numbered without gaps."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
+        self._last_seen: int | None = None
         # For each table, the steps in which this object wrote it: since its last replacement, and before that.
         self._current: dict[str, list[int]] = {}
         self._previous: dict[str, list[int]] = {}
@@ -60,12 +61,17 @@ class CommitFolder:
         return sorted(int(match[1]) for match in matches if match)
 
     def latest(self) -> int | None:
-        """The number of the last finished step."""
-        return max(self.numbers(), default=None)
+        """The number of the last finished step. Only the first call lists the folder, which a stream makes long."""
+        latest = max(self.numbers(), default=None) if self._last_seen is None else self._last_seen
+        while latest is not None and self.holds(latest + 1):
+            latest += 1
+        self._last_seen = latest
+        return latest
 
     def next_number(self) -> int:
         """The number of the step to write next, counting from 0."""
-        return max(self.numbers(), default=-1) + 1
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
 
     def holds(self, number: int) -> bool:
         """Whether that step has finished."""
@@ -101,7 +107,8 @@ class CommitFolder:
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every step replaces; empty before the first."""
-        return self.read(table, schema, self.numbers()[-1:])
+        latest = self.latest()
+        return self.read(table, schema, [] if latest is None else [latest])
 
     def _drop_superseded(self, commit: Commit) -> None:
         """Remove this run's own copies of a table that it has replaced twice. One old version stays for readers."""

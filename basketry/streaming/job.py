@@ -59,6 +59,8 @@ class CommittingJob(StreamJob):
         return self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self._commit_once)
 
     def _commit_once(self, batch: DataFrame, number: int) -> None:
+        if self.store.holds(number + 1):
+            raise RuntimeError(f"the checkpoint in {self.root} is behind its tables; new rows would be skipped")
         if self.store.holds(number):
             # Stateful operators save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()

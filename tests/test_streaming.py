@@ -102,6 +102,14 @@ def test_the_feed_has_each_pair_once_even_if_a_batch_is_repeated(spark, tmp_path
     assert rows(feed.send(view(1, 1, at(10**7)), view(1, 2, at(-(10**7)))).result()) == {(1, 1): 1, (1, 2): 1}
 
 
+def test_a_job_that_lost_its_checkpoint_fails_rather_than_skips_rows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SessionBaskets)
+    for number in range(2):
+        (feed.root / f"commit_{number:08d}").mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        feed.send(view(1, 1))
+
+
 def test_a_set_completes_across_batches_and_counts_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, partial(WatchedSets, itemsets=sets_of(spark, [[1, 2]])))
     assert not rows(feed.send(view(1, 1), view(2, 9)).result())
