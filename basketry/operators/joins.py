@@ -69,9 +69,17 @@ def lookup(facts: DataFrame, table: DataFrame | SizedTable, on: str | Sequence[s
     return salted_join(facts, sized.rows, keys, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads each hot key of ``facts`` over tasks and copies only its rows of ``table``."""
-    hot = HotKeys(facts, keys)
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Shuffle join that spreads each hot key of ``facts`` over tasks and copies only its rows of ``table``.
+
+    A caller who already knows the ``hot`` keys spares ``facts`` the pass that finds them.
+    """
+    if hot is None:
+        hot = HotKeys(facts, keys)
+    if not hot:
+        return facts.join(table, keys, how)
     scalars = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
     # The partition id separates rows that are exact copies, which a hash of their values cannot.
     salted = hot.attach(facts).withColumn("_salt", hot.part_of(F.spark_partition_id(), *scalars))

@@ -31,6 +31,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def address(self) -> str:
+        """The folder's address with scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def uri_path(self) -> str:
         """The folder's absolute path within its file system, escaped as in the addresses of its files."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getRawPath()
