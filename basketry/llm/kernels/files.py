@@ -1,0 +1,32 @@
+"""Binary files on shared storage, as tasks see them. Spark itself has no writer for such files."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def locate(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a fully qualified Hadoop address."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/+", "/", address)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
+def write_once(address: str, content: bytes) -> None:
+    """Write a file that appears whole or not at all. Every attempt at a task must give it the same content."""
+    files, path = locate(address)
+    attempt = f"{path}.{uuid.uuid4().hex}"
+    with files.open_output_stream(attempt, compression=None) as stream:
+        stream.write(content)
+    files.move(attempt, path)
+
+
+def map_file(address: str) -> pa.Buffer:
+    """The content of a file: memory-mapped where the storage is mounted, and fetched where it is remote."""
+    files, path = locate(address)
+    with files.open_input_file(path) as file:
+        return file.read_buffer()
