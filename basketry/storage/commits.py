@@ -1,14 +1,13 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
-A step (a mining level, a load, a micro-batch) writes its tables into a hidden folder, which one
-rename then turns into ``commit_NNNNNNNN``. Readers see whole steps only, and a job that restarts asks
-which step came last. Like Spark's own streaming checkpoints, this needs storage with atomic renames
-and one writer at a time.
+A step (a mining level, a load, a micro-batch) writes its tables straight into a new folder
+``commit_NNNNNNNN/attempt-<id>``, and then the file ``_FINISHED``. Readers ignore a folder without that file, so they
+see whole steps only, also on storage that cannot rename a folder atomically. A job that restarts asks which step
+came last. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,7 +20,7 @@ from basketry.session import small_frame
 from basketry.sinks.tables import write_table
 from basketry.storage.folders import Folder
 
-_COMMIT_NAME = re.compile(r"commit_([0-9]+)")
+_FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class Commit:
     replaced: set[str] = field(default_factory=set)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add a table to the step. The rows that are returned can be read until the step is committed."""
+        """Add a table to the step, and return what it holds."""
         self.tables.add(table)
         return write_table(rows, f"{self.path}/{table}")
 
@@ -51,14 +50,15 @@ class CommitFolder:
         self.spark = spark
         self._root = Folder(spark, root)
         self._last_seen: int | None = None
+        self._folders: dict[int, str] = {}
         # For each table, the steps in which this object wrote it: since its last replacement, and before that.
         self._current: dict[str, list[int]] = {}
         self._previous: dict[str, list[int]] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the finished steps, ascending."""
-        matches = (_COMMIT_NAME.fullmatch(name) for name in self._root.names())
-        return sorted(int(match[1]) for match in matches if match)
+        self._look_for("commit_*")
+        return sorted(self._folders)
 
     def latest(self) -> int | None:
         """The number of the last finished step. Only the first call lists the folder, which a stream makes long."""
@@ -75,30 +75,38 @@ class CommitFolder:
 
     def holds(self, number: int) -> bool:
         """Whether that step has finished."""
-        return self._root.holds(_name(number))
+        if number not in self._folders:
+            self._look_for(_name(number))
+        return number in self._folders
 
     def holds_label(self, label: str) -> bool:
         """Whether a step with that label has finished."""
-        return self._root.holds_any(f"commit_*/{_marker(label)}")
+        attempts = (marker.rpartition("/")[0] for marker in self._root.glob(f"commit_*/*/{_marker(label)}"))
+        return any(self._root.holds(f"{folder}/{_FINISHED}") for folder in attempts)
 
     @contextmanager
     def commit(self, number: int, label: str | None = None) -> Iterator[Commit]:
         """Write a step. It becomes visible when the block ends without an error, and not otherwise."""
-        with self._root.staging() as staged:
-            commit = Commit(number, self._root / staged)
+        if self.holds(number):
+            raise FileExistsError(f"{self._root.path} already holds step {number}")
+        with self._root.attempt(f"{_name(number)}/attempt") as folder:
+            commit = Commit(number, self._root / folder)
             yield commit
             if label is not None:
-                self._root.touch(f"{staged}/{_marker(label)}")
-            self._root.publish(staged, _name(number))
+                self._root.touch(f"{folder}/{_marker(label)}")
+        self._root.touch(f"{folder}/{_FINISHED}")
+        self._folders[number] = folder
         self._drop_superseded(commit)
 
     def path(self, number: int, table: str) -> str:
         """Where a finished step keeps one of its tables."""
-        return self._root / f"{_name(number)}/{table}"
+        if not self.holds(number):
+            raise FileNotFoundError(f"{self._root.path} holds no finished step {number}")
+        return self._root / f"{self._folders[number]}/{table}"
 
     def pattern(self, table: str) -> str:
-        """A glob for a table in every finished step, past and future."""
-        return self._root / f"commit_*/{table}"
+        """A glob for a table in every attempt at a step, past and future. A repeated step may match twice."""
+        return self._root / f"commit_*/*/{table}"
 
     def read(self, table: str, schema: str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows that the given steps, by default all, wrote to a table."""
@@ -110,11 +118,21 @@ class CommitFolder:
         latest = self.latest()
         return self.read(table, schema, [] if latest is None else [latest])
 
+    def forget(self, number: int, table: str) -> None:
+        """Remove a step's table if this run wrote it. What earlier runs wrote stays."""
+        if self._root.made(self._folders.get(number, "")):
+            self._root.withdraw(self._folders[number], table)
+
+    def _look_for(self, pattern: str) -> None:
+        for marker in self._root.glob(f"{pattern}/*/{_FINISHED}"):
+            folder = marker.rpartition("/")[0]
+            self._folders[int(folder.removeprefix("commit_").partition("/")[0])] = folder
+
     def _drop_superseded(self, commit: Commit) -> None:
         """Remove this run's own copies of a table that it has replaced twice. One old version stays for readers."""
         for table in commit.replaced:
             for number in self._previous.get(table, []):
-                self._root.withdraw(_name(number), table)
+                self.forget(number, table)
             self._previous[table] = self._current.pop(table, [])
         for table in commit.tables:
             self._current.setdefault(table, []).append(commit.number)

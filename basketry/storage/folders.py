@@ -26,7 +26,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
-        self._published: set[str] = set()
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -43,9 +43,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._hadoop_path(self / name))
 
-    def holds_any(self, pattern: str) -> bool:
-        """Whether anything matches a glob with a wildcard."""
-        return len(self._files.globStatus(self._hadoop_path(self / pattern))) > 0
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern with a wildcard."""
+        paths = (entry.getPath().toString() for entry in self._files.globStatus(self._hadoop_path(self / pattern)))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def names(self, within: str = "") -> list[str]:
         """The entries that Spark would read, sorted: those not starting with ``_`` or ``.``."""
@@ -60,6 +61,10 @@ class Folder:
         if self.names() or self.holds(REJECTED):
             raise FileExistsError(f"{self.path} is not empty")
 
+    def create(self) -> None:
+        """Make the folder if it doesn't exist."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.createNewFile(self._hadoop_path(self / name))
@@ -73,21 +78,32 @@ class Folder:
             self._files.mkdirs(target.getParent())
         if not self._files.rename(self._hadoop_path(self / staged), target):
             raise OSError(f"could not move {self / staged} to {self / name}")
-        self._published.add(name)
+
+    def made(self, name: str) -> bool:
+        """Whether this very object has made a subfolder by `attempt`."""
+        return name in self._made
 
     def withdraw(self, name: str, part: str) -> None:
-        """Remove a part of a folder that this very object has published. Anything else is refused."""
-        if name not in self._published:
+        """Remove a part of a subfolder that this very object has made. Anything else is refused."""
+        if not self.made(name):
             raise PermissionError(f"{self / name} was not made by this run")
         self._files.delete(self._hadoop_path(self / f"{name}/{part}"), True)
 
+    @contextmanager
+    def attempt(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new name and yield that. It is removed if the block fails."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(self / name))
+        self._made.add(name)
+        try:
+            yield name
+        except BaseException:
+            self.withdraw(name, "")
+            raise
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a new hidden subfolder and yield its name. What is not published from it is removed."""
-        name = f"_staging-{uuid.uuid4().hex}"
-        made = self._hadoop_path(self / name)
-        self._files.mkdirs(made)
-        try:
+        with self.attempt("_staging") as name:
             yield name
-        finally:
-            self._files.delete(made, True)
+        self.withdraw(name, "")

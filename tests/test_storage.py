@@ -59,6 +59,18 @@ def test_a_failed_step_leaves_nothing_behind(spark, tmp_path):
     assert store.latest() is None and not snapshot(tmp_path)
 
 
+def test_a_half_written_step_is_neither_read_nor_in_the_way(spark, tmp_path):
+    with CommitFolder(spark, tmp_path).commit(0, "may") as commit:
+        commit.write("numbers", spark.range(3))
+    # As if the process had been killed just before its last write.
+    Path(commit.path, "_FINISHED").unlink()
+    store = CommitFolder(spark, tmp_path)
+    assert store.latest() is None and not store.holds(0) and not store.holds_label("may")
+    with mock.patch.object(Folder, "publish", side_effect=AssertionError), store.commit(0, "may") as commit:
+        commit.write("numbers", spark.range(9))
+    assert store.read("numbers", "id BIGINT").count() == 9 and store.holds_label("may")
+
+
 def test_a_step_cannot_be_committed_twice(spark, tmp_path):
     store = CommitFolder(spark, tmp_path)
     with store.commit(0) as commit:
@@ -92,6 +104,4 @@ def test_compaction_keeps_the_contents_and_bounds_what_is_read(spark, tmp_path):
             table.upsert(commit, small_frame(spark, [(number % 2, 1)], schema))
     assert mapping(table.read(), "key", "n") == {0: 4, 1: 4}
     assert mapping(table.read(as_of=4), "key", "n") == {0: 3, 1: 2}
-    assert {
-        Path(path).parent.parent.name for path in table.read().inputFiles()
-    } == {"commit_00000006", "commit_00000007"}
+    assert {Path(path).parents[2].name for path in table.read().inputFiles()} == {"commit_00000006", "commit_00000007"}
