@@ -16,6 +16,7 @@ def run_down(
     """Fill the ``carried`` columns forward and sum the ``counted`` ones, starting anew in each split.
 
     A batch is a number that identifies each line's split, then the carried and then the counted columns.
+    The result also has ``is_last``, which marks the last line that a batch has of each split.
     """
     names = [*carried, *counted]
     current_split, last = None, {}
@@ -27,6 +28,7 @@ def run_down(
             marks = {name: column[start:end] for name, column in zip(names, columns)}
             filled = [pc.fill_null_forward(marks[name]).fill_null(last[name]) for name in carried]
             summed = [pc.cumulative_sum(marks[name], start=last[name]) for name in counted]
-            parts.append(pa.StructArray.from_arrays([*filled, *summed], names))
+            is_last = pa.array(np.arange(start, end) == end - 1)
+            parts.append(pa.StructArray.from_arrays([*filled, *summed, is_last], [*names, "is_last"]))
             last = parts[-1][-1].as_py()
         yield pa.concat_arrays(parts)

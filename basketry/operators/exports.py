@@ -45,7 +45,7 @@ def validate_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def number_blocks(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line, block_no, follows_break`` for the nonblank lines of raw exports, stripped.
+    """``file_name, line_no, line, block_no`` for the nonblank lines of raw exports, stripped.
 
     A block starts at the first line of a file and at every line of digits and a colon. Blocks count from 1.
     """
@@ -53,11 +53,7 @@ def number_blocks(lines: DataFrame) -> DataFrame:
     marked = filled.withColumn("is_header", F.col("line").endswith(":") & has_form(F.col("line"), "[0-9]+:"))
     first_lines = marked.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
     starts = lookup(marked, first_lines, "file_name").selectExpr(
-        "file_name",
-        "line_no",
-        "line",
-        "bigint(is_header OR line_no = first_line) AS block_no",
-        "is_header AND line_no > first_line AS follows_break",
+        "file_name", "line_no", "line", "bigint(is_header OR line_no = first_line) AS block_no"
     )
     return RunningValues(counted=("block_no",)).down_table(starts)
 

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry.operators.exports import number_blocks
-from basketry.sinks.files import write_files
+from basketry.operators.joins import lookup
+from basketry.operators.ratings import HIGHEST_RATING, LOWEST_RATING, latest_ratings
+from basketry.sinks.files import block_parts, write_files
 from basketry.sinks.tables import write_table
-from basketry.sources.lines import Paths
+from basketry.sources.lines import PIECE_FORMAT, Paths
 from basketry.sources.ratings import Layout, read_rating_files
 from basketry.sources.results import Parsed
 from basketry.sources.tables import RATING_SCHEMA
 from basketry.storage.folders import REJECTED, Folder
 from basketry.storage.scratch import stash
 
-BLOCKS_PER_PIECE = 10_000
+LINES_PER_PIECE = 2_000_000
+
+_HIGHEST_ID = 10**18 - 1
+# An export deals its movies over this many series of files, each of which is cut into parts on its own.
+_EXPORT_SERIES = 8
 
 
 def set_aside(rejects: DataFrame, output_root: str) -> None:
@@ -40,26 +46,68 @@ def accept(parsed: Parsed, output_root: str) -> DataFrame:
     return parsed.rows
 
 
-def convert_to_blocks(lines: DataFrame, output_root: str) -> DataFrame:
-    """Write raw ``file_name, line_no, line_text`` rows as files with an empty line between the blocks.
+def convert_to_blocks(lines: DataFrame, output_root: str, part_bytes: int | None = None) -> DataFrame:
+    """Write raw ``file_name, line_no, line_text`` rows into an empty root, with an empty line between the blocks.
 
-    Lines are stripped and blank ones dropped, but none is judged. Returns the rows of `number_blocks`.
+    Each source becomes a folder of its name, with parts that sort in order. A part holds whole blocks, so it can be
+    read alone, and exceeds ``part_bytes`` only if it is a single block. Lines are stripped and blank ones dropped,
+    but none is judged. The file ``_SUCCESS`` comes last. Returns the rows of `number_blocks`.
     """
+    Folder(lines.sparkSession, output_root).require_empty()
     numbered = stash(number_blocks(lines))
-    text = F.when(F.col("follows_break"), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
-    write_files(numbered.select("file_name", F.col("line_no").alias("position"), text.alias("text")), output_root)
+    _write_blocks(numbered, output_root, part_bytes)
     return numbered
 
 
+def export_blocks(log: DataFrame, output_root: str, part_bytes: int | None = None) -> None:
+    """Write the ratings log into an empty root as block files, in parts like those of `convert_to_blocks`.
+
+    Each movie gets one block, with a line for each user's latest rating. Ids that the format cannot hold are left
+    out, and so are stars that are off the scale or undated.
+    """
+    Folder(log.sparkSession, output_root).require_empty()
+    writable = log.where(F.col("user_id").between(0, _HIGHEST_ID) & F.col("movie_id").between(0, _HIGHEST_ID))
+    stars = f"if(rated_on IS NOT NULL AND rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}, rating, NULL)"
+    line = f"concat_ws(',', user_id, {stars}, rated_on) AS line"
+    views = stash(latest_ratings(writable).selectExpr("movie_id AS block_no", "user_id AS line_no", line))
+    headers = views.select("block_no").distinct().selectExpr("block_no", "-1L", "concat(block_no, ':')")
+    series = F.expr(f"concat('ratings_', pmod(xxhash64(block_no), {_EXPORT_SERIES}))")
+    _write_blocks(views.union(headers).withColumn("file_name", series), output_root, part_bytes)
+
+
 def restore_files(records: DataFrame, output_root: str) -> None:
     """Lay out text that is archived as a table, one line or one block per row, as the files it came from.
 
-    Rows with a ``run_id`` go below a folder like ``run_id=17``.
+    A file too long for one task continues in numbered pieces beside it. Pieces of blocks hold whole blocks. Pieces
+    of lines must be read together, as this library's readers then take them for one file. Rows with a ``run_id`` go
+    below a folder like ``run_id=17``.
     """
+    Folder(records.sparkSession, output_root).require_empty()
     if "run_id" in records.columns:
         records = records.withColumn("file_name", F.expr("concat('run_id=', run_id, '/', file_name)"))
     if "block_text" in records.columns:
-        blocks = records.selectExpr("file_name", "block_no AS position", r"concat(block_text, '\n') AS text")
-        write_files(blocks, output_root, BLOCKS_PER_PIECE)
+        blocks = records.selectExpr("file_name", "block_no", r"concat(block_text, '\n') AS text")
+        later_parts = block_parts(blocks.withColumn("n_bytes", F.octet_length("text") + 1)).where("part > 0")
+        placed = lookup(blocks, later_parts, ["file_name", "block_no"], "left")
+        placed = placed.withColumnRenamed("block_no", "position")
     else:
-        write_files(records.selectExpr("file_name", "line_no AS position", "line_text AS text"), output_root)
+        part = f"(line_no - 1) DIV {LINES_PER_PIECE} AS part"
+        placed = records.selectExpr("file_name", "line_no AS position", "line_text AS text", part)
+    name = F.when(F.col("part") > 0, F.format_string(PIECE_FORMAT, "file_name", "part")).otherwise(F.col("file_name"))
+    write_files(placed.select(name.alias("file_name"), "position", "text"), output_root)
+
+
+def _write_blocks(lines: DataFrame, output_root: str, part_bytes: int | None) -> None:
+    """Write ``file_name, block_no, line_no, line`` rows as the parts of folders ``file_name``."""
+    block = ["file_name", "block_no"]
+    sizes = (F.sum(F.octet_length("line") + 1) + 1).alias("n_bytes"), F.min("line_no").alias("first_line")
+    blocks = stash(lines.groupBy(*block).agg(*sizes))
+    opens_part = F.expr("block_no = min(block_no) OVER (PARTITION BY file_name, part)")
+    parts = block_parts(blocks, part_bytes).withColumn("opens_part", opens_part).join(blocks.drop("n_bytes"), block)
+    records = lookup(lines, parts, block).selectExpr(
+        "concat(file_name, '/part-', lpad(part, 10, '0')) AS file_name",
+        "struct(block_no, line_no) AS position",
+        r"if(line_no = first_line AND NOT opens_part, concat('\n', line), line) AS text",
+    )
+    write_files(records, output_root)
+    Folder(lines.sparkSession, output_root).touch("_SUCCESS")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from basketry.operators import exports
 from basketry.operators.baskets import combine_views
 from basketry.operators.ratings import HAS_IDS
-from basketry.plans.ingest import convert_to_blocks, load_ratings
+from basketry.plans.ingest import convert_to_blocks, export_blocks, load_ratings
 from basketry.queries.common import output_folder, text_files
 from basketry.sinks.tables import write_table
-from basketry.sources.ratings import RATING_COLUMNS, explode_blocks, parse_raw_lines
+from basketry.sources.lines import read_numbered_lines
+from basketry.sources.ratings import RATING_COLUMNS, explode_blocks, header_movie, parse_raw_lines
 from basketry.sources.tables import read_table
 from basketry.storage.scratch import stash
 
@@ -22,6 +23,15 @@ def convert_raw_to_blocks(spark: SparkSession, data_dir: str, output_root: str |
     return exports.assemble_blocks(numbered)
 
 
+def export_rating_blocks(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the log as block files, with one block per movie and each user once in it; return the written lines."""
+    root = output_folder(spark, output_root)
+    export_blocks(read_table(spark, data_dir, "ratings"), root)
+    views = read_numbered_lines(spark, root, with_blocks=True).where("line_text NOT IN ('', header)")
+    user = F.substring_index("line_text", ",", 1).cast("bigint").alias("user_id")
+    return views.select(header_movie(F.col("header")).alias("movie_id"), user, "line_text", "file_name", "block_no")
+
+
 def read_rating_blocks(
     spark: SparkSession, data_dir: str, output_root: str | None = None, strict: bool = False
 ) -> DataFrame:

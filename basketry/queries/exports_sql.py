@@ -64,3 +64,13 @@ blocks AS (
 SELECT movie_id, n_blocks, most_lines / n_baskets AS block_support, n / n_baskets AS support,
     (block_support > 0.1::DOUBLE) <> (support > 0.1::DOUBLE) AS verdict_differs
 FROM blocks JOIN audiences ON item = movie_id, total"""
+
+# Which file and place a block gets is open, so this states the other columns of `export_rating_blocks`.
+EXPORTED_RATING_LINES = """
+SELECT movie_id, user_id, CASE
+    WHEN rated_on IS NULL THEN user_id::TEXT
+    WHEN rating BETWEEN 1 AND 5 THEN concat(user_id, ',', rating, ',', rated_on)
+    ELSE concat(user_id, ',', rated_on) END AS line_text
+FROM ratings WHERE regexp_full_match(concat(user_id, ' ', movie_id), '[0-9]{1,18} [0-9]{1,18}')
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_on DESC NULLS LAST, loaded_at DESC, rating DESC NULLS LAST) = 1"""

@@ -1,67 +1,92 @@
-"""Text under names that come from the data.
-
-All rows go through one partitioned write into a staging folder, however many folders or files they fill.
-Renames then turn Spark's ``column=value`` folders into the wanted names.
-"""
+"""Text under names that come from the data. The work of the submitting process doesn't grow with the files."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.kernels.files import write_once
 from basketry.operators.partitioning import spread
-from basketry.sources.lines import PIECE_FORMAT
+from basketry.sources.lines import RunningValues
 from basketry.storage.folders import Folder
+from basketry.storage.scratch import stash_with
 
-RECORDS_PER_PIECE = 2_000_000
+PART_BYTES = 128 << 20
 
-_RENAMES_AT_ONCE = 8
+_WRITES_AT_ONCE = 8
+_NOT_BELOW_ROOT = r"(^|/)\.{0,2}(/|$)"
 # Where a name would make Spark skip the file as hidden, or take plain text for compressed.
-_MISLEADING = re.compile(r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)(?=$|\.piece-)")
+_MISLEADING = r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)(?=$|\.piece-)"
 
 
 def write_folders(lines: DataFrame, root: str) -> None:
-    """Write ``folder, line`` rows as part files of ``root/folder``, from the partitions that they are in."""
-    _write_and_publish(lines.selectExpr("folder AS target", "line"), root, as_files=False)
+    """Write ``folder, line`` rows as part files of ``root/folder``, from the partitions that they are in.
+
+    Each folder is one plain Spark write, which ends with ``_SUCCESS``, so there should be few. Rows with a
+    ``run_id`` go to its subfolders ``run_id=17``, of which there may be any number.
+    """
+    runs = ["run_id"] if "run_id" in lines.columns else []
+    lines, folders = stash_with(lines, F.collect_set("folder"))
+    destination = Folder(lines.sparkSession, root)
+    for folder in folders:
+        if re.search(_NOT_BELOW_ROOT, folder):
+            raise ValueError(f"{folder!r} is not a plain path below the output root")
+        if destination.holds(folder):
+            raise FileExistsError(f"{destination / folder} already exists")
 
+    def write(folder: str) -> None:
+        own = lines.where(F.col("folder") == folder).select(*runs, "line")
+        own.write.partitionBy(runs).text(destination / folder, lineSep="\n")
 
-def write_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_PER_PIECE) -> None:
-    """Write ``file_name, position, text`` rows as the files ``root/file_name``, in order of position.
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        list(pool.map(write, folders))
 
-    Positions count from 1. One task writes at most ``records_per_piece`` of them; a longer file continues
-    in numbered pieces beside it, which this library's readers take for one file. Names that Spark could
-    not read back are escaped.
+
+def write_files(records: DataFrame, root: str) -> None:
+    """Write ``file_name, position, text`` rows as the lines of the files ``root/file_name``, in order of position.
+
+    One task streams each file to its place, where it appears whole or not at all. A file that exists is left as it
+    is, so repeating a write that failed completes it. Names that Spark could not read back are escaped.
     """
-    piece = F.expr(f"greatest(position - 1, 0) DIV {records_per_piece}")
-    target = F.when(piece == 0, F.col("file_name")).otherwise(F.format_string(PIECE_FORMAT, "file_name", piece))
-    gathered = spread(records.withColumn("target", target), "target")
-    in_order = gathered.sortWithinPartitions("target", "position").select("target", "text")
-    _write_and_publish(in_order, root, as_files=True)
-
-
-def _write_and_publish(rows: DataFrame, root: str, as_files: bool) -> None:
-    """Write rows by ``target``, then give that name to each target's folder, or to the one file in it."""
-    destination = Folder(rows.sparkSession, root)
-    with destination.staging() as staging:
-        written = f"{staging}/text"
-        rows.write.partitionBy("target").option("maxRecordsPerFile", 0).text(destination / written, lineSep="\n")
-        targets = {f"{written}/{entry}": unquote(entry.removeprefix("target=")) for entry in destination.names(written)}
-        for name in targets.values():
-            if {"", ".", ".."} & set(name.split("/")):
+    folder = Folder(records.sparkSession, root)
+    folder.create()
+    address = folder.address()
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            names = pc.run_end_encode(batch["file_name"])
+            lines = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["text"])
+            texts = pc.binary_join(lines, pa.scalar("", batch["text"].type))
+            yield from zip(names.values.to_pylist(), (text.as_buffer() for text in texts))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, own in groupby(chunks(batches), itemgetter(0)):
+            if re.search(_NOT_BELOW_ROOT, name):
                 raise ValueError(f"{name!r} is not a plain path below the output root")
+            readable = re.sub(_MISLEADING, r"\g<0>~", quote(name, safe="/ =+").replace("~", "%7E"))
+            write_once(f"{address}/{readable}", map(itemgetter(1), own))
+            yield pa.record_batch({"file_name": [name]})
 
-        def publish(staged: str) -> None:
-            source = f"{staged}/{destination.names(staged)[0]}" if as_files else staged
-            destination.publish(source, _readable(targets[staged]))
+    in_order = spread(records, "file_name").sortWithinPartitions("file_name", "position")
+    lines = in_order.selectExpr("file_name", r"concat(text, '\n') AS text")
+    lines.mapInArrow(write, "file_name STRING").write.format("noop").mode("append").save()
 
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(publish, targets))
 
+def block_parts(blocks: DataFrame, part_bytes: int | None = None) -> DataFrame:
+    """``file_name, block_no, part`` for ``file_name, block_no, n_bytes`` rows.
 
-def _readable(name: str) -> str:
-    """Percent-escape glob characters and colons, and put a tilde wherever the name would mislead a reader."""
-    return _MISLEADING.sub(r"\g<0>~", quote(name, safe="/ =+").replace("~", "%7E"))
+    Part numbers ascend from 0, with gaps. A part is one block, or several that together fit ``part_bytes``.
+    """
+    part_bytes = part_bytes or PART_BYTES
+    sizes = blocks.selectExpr("file_name", "block_no AS line_no", "n_bytes", "bigint(n_bytes) AS stop")
+    part = f"(stop - n_bytes) DIV {part_bytes} + (stop - 1) DIV {part_bytes} AS part"
+    return RunningValues(counted=("stop",)).down_table(sizes).selectExpr("file_name", "line_no AS block_no", part)

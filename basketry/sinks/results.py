@@ -7,8 +7,8 @@ Below an output root, level ``k`` of a run has these folders::
     iteration_k/users           user<TAB>a,b,c
     join_iteration_k            a,b,c
 
-Rows with a ``run_id`` go below a folder like ``run_000017``. Each ``_lines`` function returns ``folder, line``
-rows, so that `write_results` can write several kinds in one job.
+Rows with a ``run_id`` go to a subfolder of these like ``run_id=17``. Each ``_lines`` function returns
+``folder, line`` rows, so that `write_results` can write several kinds side by side.
 """
 
 from __future__ import annotations
@@ -69,18 +69,18 @@ def write_candidates(candidates: DataFrame, root: str) -> None:
 
 
 def write_results(root: str, *lines: DataFrame) -> None:
-    """Write lines of several kinds in one job."""
+    """Write lines of several kinds side by side."""
     write_folders(reduce(DataFrame.unionByName, lines), root)
 
 
 def _lines(rows: DataFrame, folder_format: str, items: Column, *fields: Column | str) -> DataFrame:
     folder = F.format_string(folder_format, "k") if "%d" in folder_format else F.lit(folder_format)
-    if "run_id" in rows.columns:
-        folder = F.concat(F.format_string("run_%06d/", "run_id"), folder)
+    runs = ["run_id"] if "run_id" in rows.columns else []
+    if runs:
         # Runs are many, and every task would otherwise write a small file for each.
-        rows = gather(rows, ["run_id"])
+        rows = gather(rows, runs)
     line = F.concat_ws("\t", *fields)
     if isinstance(rows.select(items).schema[0].dataType.elementType, StringType):
         unreadable = F.raise_error(F.concat(F.lit("an item holds a separator of the text format: "), line))
         line = F.when(F.forall(items, lambda item: has_form(item, NAME)), line).otherwise(unreadable)
-    return rows.select(folder.alias("folder"), line.alias("line"))
+    return rows.select(*runs, folder.alias("folder"), line.alias("line"))

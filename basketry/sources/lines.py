@@ -45,16 +45,24 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_name, line_no, line_text`` for one file, or for those below a folder with names relative to it."""
+def read_numbered_lines(spark: SparkSession, root: str, *, with_blocks: bool = False) -> DataFrame:
+    """``file_name, line_no, line_text`` for one file, or for those below a folder with names relative to it.
+
+    ``with_blocks`` adds ``block_no``, which counts from 1 and rises at each empty line, and ``header``, the nearest
+    line so far that ends in a colon.
+    """
     if not Folder(spark, root).holds(""):
         raise FileNotFoundError(f"{root} is neither a file nor a folder")
-    scan = scan_lines(spark, root).withColumn("line_no", F.expr("1L"))
-    numbering = RunningValues(counted=("line_no",))
-    lines = numbering.across_splits(numbering.within_splits(scan))
+    scan, numbering, extras = scan_lines(spark, root), RunningValues(counted=("line_no",)), []
+    if with_blocks:
+        marks = "bigint(line_text = '') AS n_breaks", "if(endswith(line_text, ':'), line_text, NULL) AS header"
+        scan, extras = scan.selectExpr("*", *marks), ["n_breaks + 1 AS block_no", "header"]
+        numbering = RunningValues(carried=("header",), counted=("line_no", "n_breaks"))
+    lines = numbering.across_splits(numbering.within_splits(scan.withColumn("line_no", F.expr("1L"))))
     below_root = f"substring(parse_url(file_name, 'PATH'), {len(Folder(spark, root).uri_path()) + 2})"
     relative = f"coalesce(nullif({below_root}, ''), substring_index(file_name, '/', -1))"
-    return lines.selectExpr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name", "line_no", "line_text")
+    name = f"url_decode(replace({relative}, '+', '%2B')) AS file_name"
+    return lines.selectExpr(name, "line_no", "line_text", *extras)
 
 
 @dataclass(frozen=True)
@@ -82,7 +90,7 @@ class RunningValues:
         names = [*carried, *counted]
 
         # An iterator function sees a task's rows in order, and only its own arguments leave the JVM.
-        @F.arrow_udf(scan.select(*names).schema.toNullable())
+        @F.arrow_udf(scan.selectExpr(*names, "true AS is_last").schema.toNullable())
         def run_down_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             return run_down(batches, carried, counted)
 
@@ -90,23 +98,23 @@ class RunningValues:
         running = keyed.withColumn("running", run_down_task.asNondeterministic()("split", *names))
         return running.select(*(name for name in keyed.columns if name not in names), "running.*")
 
-    def across_splits(self, lines: DataFrame) -> DataFrame:
+    def across_splits(self, lines: DataFrame, unwanted: str = "false") -> DataFrame:
         """Second half: continue the values from split to split. ``line_no`` must be among the counted ones.
 
         The lines are stored first, since a second scan might cut the files at other places. Only the
-        first line of each split stores the name of the file.
+        first line of each split stores the name of the file. Lines that meet the condition ``unwanted``
+        are not stored, but for the few at the edges that the values are read from.
         """
-        origin = F.expr("if(line_no = 1, struct(file_name, split_start), NULL)")
+        origin, is_edge = F.expr("if(line_no = 1, struct(file_name, split_start), NULL)"), "line_no = 1 OR is_last"
+        lines = lines.where(f"{is_edge} OR ({unwanted}) IS NOT TRUE")
         lines = stash(lines.withColumn("origin", origin).drop("file_name", "split_start"))
-        ends = lines.groupBy("split").agg(
+        ends = lines.where(is_edge).groupBy("split").agg(
             *(F.max_by(name, "line_no").alias(name) for name in self.carried),
-            *(F.max(name).alias(name) for name in self.counted),
-        )
-        origins = lines.where("line_no = 1").select(
-            "split", "origin", F.regexp_replace("origin.file_name", _PIECE_SUFFIX, "").alias("file_name")
+            *(F.max(name).alias(name) for name in (*self.counted, "origin")),
         )
-        earlier = self._earlier(origins.join(ends, "split"), "split", F.length("origin.file_name"), "origin")
-        return self._add_earlier(lookup(lines.drop("origin"), earlier, "split"))
+        ends = ends.withColumn("file_name", F.regexp_replace("origin.file_name", _PIECE_SUFFIX, ""))
+        earlier = self._earlier(ends, "split", F.length("origin.file_name"), "origin")
+        return self._add_earlier(lookup(lines.drop("origin", "is_last"), earlier, "split"))
 
     def _over(self, window: WindowSpec) -> dict[str, Column]:
         return {

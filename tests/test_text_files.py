@@ -2,16 +2,22 @@
 
 import gzip
 import random
+import shutil
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from basketry import MalformedInputError, association_rules, frequent_itemsets, generate_candidates
 from basketry.operators.exports import assemble_blocks, export_totals
+from basketry.plans import ingest
 from basketry.plans.ingest import convert_to_blocks, restore_files
+from basketry.queries.exports import export_rating_blocks
+from basketry.queries.exports_sql import EXPORTED_RATING_LINES
 from basketry.session import small_frame
-from basketry.sinks.files import write_files, write_folders
+from basketry.sinks import files as file_sink
+from basketry.sinks.files import write_folders
 from basketry.sinks.results import (
     basket_lines,
     candidate_lines,
@@ -23,7 +29,7 @@ from basketry.sinks.results import (
 )
 from basketry.sources import lines as line_source
 from basketry.sources.lines import read_numbered_lines
-from basketry.sources.ratings import parse_raw_lines, read_rating_files
+from basketry.sources.ratings import explode_blocks, parse_raw_lines, read_rating_files
 from basketry.sources.results import (
     parse_candidates,
     parse_itemsets,
@@ -35,7 +41,11 @@ from basketry.sources.results import (
     read_rules,
 )
 from basketry.sources.tables import LINE_SCHEMA
-from tests.support import baskets_of, mapping, random_baskets, rows, snapshot, views_of
+from basketry.storage.folders import Folder
+from basketry.streaming.audiences import BlockIngest
+from basketry.streaming.inbox import line_stream
+from tests.odd_tables import write_odd
+from tests.support import baskets_of, mapping, random_baskets, rows, run_sql, snapshot, views_of
 
 
 def long_export(separator):
@@ -89,21 +99,20 @@ def test_headers_reach_across_the_chunks_of_a_table(spark, monkeypatch):
     assert rows(parse_raw_lines(numbered(spark, {"a": lines, "b": lines})).ratings) == ratings + ratings
 
 
-def test_the_pieces_of_a_long_file_are_read_as_one_file(spark, tmp_path):
+def test_the_pieces_of_a_restored_file_are_read_as_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_PIECE", 300)
     lines, ratings = long_export([])
     table = numbered(spark, {"in put/a+b": lines})
-    write_files(
-        table.selectExpr("file_name", "line_no AS position", "line_text AS text"), tmp_path, records_per_piece=300
-    )
+    restore_files(table, tmp_path)
     assert len(list(tmp_path.glob("in put/a+b*"))) == 7
     assert rows(read_rating_files(spark, [tmp_path], "raw").ratings) == ratings
     assert rows(read_numbered_lines(spark, str(tmp_path))) == rows(table)
 
 
 @pytest.mark.parametrize("name", ["_hidden/.a", "plain.gz", "a*[1]:é"])
-def test_a_file_with_a_misleading_name_is_still_read_whole(spark, tmp_path, name):
-    table = numbered(spark, {name: ["1:", "10", "11"]})
-    write_files(table.selectExpr("file_name", "line_no AS position", "line_text AS text"), tmp_path, 2)
+def test_a_file_with_a_misleading_name_is_still_read_whole(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(ingest, "LINES_PER_PIECE", 2)
+    restore_files(numbered(spark, {name: ["1:", "10", "11"]}), tmp_path)
     assert set(rows(read_rating_files(spark, [tmp_path], "raw").ratings, "movie_id", "user_id")) == {(1, 10), (1, 11)}
 
 
@@ -139,13 +148,79 @@ def test_converting_puts_one_empty_line_between_blocks(spark, tmp_path, monkeypa
         spark, {"x/a": ["", " 1:\r", "5", "", "bad:", "2:", "3:", "5", "5"], "b": ["junk", "1:"], "c": [" "]}
     )
     blocks = assemble_blocks(convert_to_blocks(raw, tmp_path))
-    assert (tmp_path / "x/a").read_text() == "1:\n5\nbad:\n\n2:\n\n3:\n5\n5\n"
-    assert (tmp_path / "b").read_text() == "junk\n\n1:\n"
+    assert (tmp_path / "x/a/part-0000000000").read_text() == "1:\n5\nbad:\n\n2:\n\n3:\n5\n5\n"
+    assert (tmp_path / "b/part-0000000000").read_text() == "junk\n\n1:\n"
     assert set(
         rows(blocks.where("file_name = 'x/a'"), "block_no", "block_text")
     ) == {(1, "1:\n5\nbad:"), (2, "2:"), (3, "3:\n5\n5")}
 
 
+def test_converted_parts_hold_whole_blocks_and_give_every_rating_back(spark, tmp_path):
+    lengths = {1: 2, 2: 2, 3: 300, 4: 2}
+    ratings = Counter((movie, user) for movie, length in lengths.items() for user in range(length))
+    lines = [str(line) for movie, length in lengths.items() for line in (f"{movie}:", *range(length))]
+    convert_to_blocks(numbered(spark, {"a.txt": lines}), tmp_path / "out", part_bytes=50)
+    parts = sorted((tmp_path / "out/a.txt").iterdir())
+    assert [part.read_text().count(":") for part in parts] == [2, 1, 1]
+    assert [part.stat().st_size <= 50 for part in parts] == [True, False, True]
+    assert [line for part in parts for line in part.read_text().split()] == lines
+
+    def read(path):
+        return rows(read_rating_files(spark, [path], "blocks", strict=True).ratings, "movie_id", "user_id")
+
+    assert read(tmp_path / "out/a.txt") == sum(map(read, parts), Counter()) == ratings
+    (tmp_path / "inbox").mkdir()
+    job = BlockIngest(line_stream(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
+    for part in parts:
+        shutil.copy(part, tmp_path / "inbox")
+        job.catch_up()
+    assert rows(job.ratings(), "movie_id", "user_id") == ratings and job.faults().isEmpty()
+
+
+def test_restored_blocks_are_cut_by_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sink, "PART_BYTES", 40)
+    texts = ["1:\n5", "2:\n5", "3:" + "\n5" * 100, "4:\n5"]
+    blocks = [("a", number, text) for number, text in enumerate(texts, 1)]
+    restore_files(small_frame(spark, blocks, "file_name STRING, block_no BIGINT, block_text STRING"), tmp_path)
+    assert [path.read_text().count(":") for path in sorted(tmp_path.iterdir())] == [2, 1, 1]
+    assert read_rating_files(spark, [tmp_path], "blocks", strict=True).ratings.count() == 103
+
+
+def test_an_export_has_one_block_per_movie_in_parts_that_stand_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sink, "PART_BYTES", 300)
+    write_odd(tmp_path)
+    exported = export_rating_blocks(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = run_sql(tmp_path, EXPORTED_RATING_LINES)[1]
+    assert rows(exported, "movie_id", "user_id", "line_text") == Counter(expected)
+    places = set(rows(exported, "movie_id", "file_name", "block_no"))
+    assert len(places) == len({place[0] for place in places}) == len({place[1:] for place in places})
+    n_blocks = Counter(name for _, name, _ in places)
+    assert all(1 <= number <= n_blocks[name] for _, name, number in places)
+    assert read_rating_files(spark, [tmp_path / "out"], "blocks", strict=True).ratings.count() == len(expected)
+
+
+def test_exploding_gives_each_line_the_nearest_header_of_its_block(spark):
+    texts = ["9\n07:\n1,4,2024-03-01\n 2,2024-03-02\r\nx\n8: \n3\nbad:\n4", "5", "6:", "", None, "7:\n1,6\n1,6"]
+    blocks = small_frame(spark, list(enumerate(texts)), "block_no INT, block_text STRING")
+    assert rows(explode_blocks(blocks)) == {
+        (0, 7, 1, 4, date(2024, 3, 1)): 1,
+        (0, 7, 2, None, date(2024, 3, 2)): 1,
+        (0, 8, 3, None, None): 1,
+        (5, 7, 1, None, None): 2,
+    }
+
+
+def test_the_calls_that_a_write_makes_itself_do_not_grow_with_the_runs(spark, tmp_path):
+    def n_calls(n_runs):
+        itemsets = spark.range(n_runs).selectExpr("id AS run_id", "array(id) AS itemset", "1 AS k", "0.5D AS support")
+        with mock.patch.object(Folder, "__truediv__", autospec=True, side_effect=Folder.__truediv__) as path_of:
+            write_itemsets(itemsets, tmp_path / str(n_runs))
+        assert rows(read_itemset_runs(spark, [tmp_path / str(n_runs)]).rows, *itemsets.columns) == rows(itemsets)
+        return path_of.call_count
+
+    assert n_calls(1) == n_calls(25)
+
+
 def test_a_support_lies_above_zero_and_at_most_at_one(spark):
     sound = ["0.25", "1.0", "9.5E-4", "0.05E1"]
     broken = ["0.0", "1.01", "1", ".5", "NaN", "5.0e-1", "0.5d", "1.0E-400"]
@@ -231,6 +306,8 @@ def test_run_folders_keep_runs_apart_and_bad_lines_are_rejected(spark, tmp_path)
 def test_nothing_is_written_outside_the_root(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="below the output root"):
         write_folders(small_frame(spark, [(folder, "x")], "folder STRING, line STRING"), tmp_path / "root")
+    with pytest.raises(Exception, match="below the output root"):
+        restore_files(numbered(spark, {folder: ["x"]}), tmp_path / "root")
     assert not snapshot(tmp_path)
 
 
