@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,10 @@ Found = tuple[pa.Array, pa.Array]
 
 def common_sets(items: pa.Array, floor: int, max_size: int | None) -> Iterator[Found]:
     """Batches of the sets that at least ``floor`` of the baskets hold, unsorted, with their counts."""
-    # Starting from the rarest items keeps the lists of extensions short.
-    vocabulary = _common_items(items, floor, order="counts")
+    vocabulary = _common_items(items, floor)
     waiting: dict[int, list[Family]] = defaultdict(list)
     n_waiting = 0
-    for family in _families(bitmaps_of(items, vocabulary), lambda: floor, max_size):
+    for family in _families(bitmaps_of(items, vocabulary), floor, max_size):
         waiting[len(family[0])].append(family)
         n_waiting += len(family[1])
         if n_waiting >= _SETS_PER_BATCH:
@@ -45,37 +44,19 @@ def within_budget(batches: Iterator[Found], budget: float) -> Iterator[Found]:
         yield sets, counts
 
 
-def best_sets(items: pa.Array, floor: int, size: int, limit: int) -> Found:
-    """The ``limit`` most common sets of one size that reach ``floor``, ties by lower items.
-
-    Sets come up in the order that breaks ties, so once ``limit`` are known only higher counts matter.
-    """
-    vocabulary = _common_items(items, floor, order="values")
-    sets, counts = np.empty((0, size), dtype=np.int64), np.empty(0, dtype=np.int64)
-
-    def count_to_reach() -> int:
-        return counts[-1] + 1 if len(counts) == limit else floor
-
-    for family in _families(bitmaps_of(items, vocabulary), count_to_reach, size):
-        if len(family[0]) + 1 == size:
-            sets, counts = (np.concatenate(both) for both in zip((sets, counts), _spell_out([family])))
-            best = np.argsort(-counts, kind="stable")[:limit]
-            sets, counts = sets[best], counts[best]
-    return _decode(sets, counts, vocabulary)
-
-
-def _common_items(items: pa.Array, floor: int, order: str) -> pa.Array:
+def _common_items(items: pa.Array, floor: int) -> pa.Array:
+    """From the rarest on, which keeps the lists of extensions short."""
     tally = pc.value_counts(items.flatten())
     tally = tally.filter(pc.greater_equal(tally.field("counts"), floor))
-    return tally.field("values").take(pc.sort_indices(tally.field(order)))
+    return tally.field("values").take(pc.sort_indices(tally.field("counts")))
 
 
-def _families(bitmaps: np.ndarray, floor: Callable[[], int], max_size: int | None) -> Iterator[Family]:
-    """The sets that reach the current floor, in lexicographic order of their codes within each size."""
+def _families(bitmaps: np.ndarray, floor: int, max_size: int | None) -> Iterator[Family]:
+    """The sets that reach the floor, in lexicographic order of their codes within each size."""
 
     def extend(prefix: tuple[int, ...], codes: np.ndarray, holders: np.ndarray) -> Iterator[Family]:
         counts = population(holders)
-        common = np.flatnonzero(counts >= floor())
+        common = np.flatnonzero(counts >= floor)
         if len(common):
             codes = codes[common]
             yield prefix, codes, counts[common]

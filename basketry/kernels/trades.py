@@ -9,18 +9,17 @@ import pyarrow as pa
 
 from basketry.kernels.bitmaps import owners
 
-_FIRST_TRADES = 12
-_LATER_TRADES = 4
+_TRADES_PER_COPY = 3
 
 
 def random_copies(items: pa.Array, n_copies: int, seed: list[int]) -> Iterator[pa.Array]:
-    """Copies of the baskets in which each keeps its length and each item its count, but nothing else."""
+    """Copies of the baskets, a few trades apart, in which each keeps its length and each item its count."""
     random = np.random.default_rng(seed)
     entries = items.flatten().dictionary_encode()
     codes, baskets = entries.indices.to_numpy().astype(np.int64), owners(items)
     offsets = np.searchsorted(baskets, np.arange(len(items) + 1)).astype(np.int32)
-    for copy in range(n_copies):
-        for _ in range(_LATER_TRADES if copy else _FIRST_TRADES):
+    for _ in range(n_copies):
+        for _ in range(_TRADES_PER_COPY):
             # All baskets pair off, and each couple deals out anew the items that only one of the two holds.
             couples = (random.permutation(len(items)) // 2)[baskets]
             keys = couples * len(entries.dictionary) + codes

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from basketry.operators.baskets import explode_baskets, keep_items, members
 from basketry.operators.candidates import generate_candidates
-from basketry.operators.counting import count_itemsets
+from basketry.operators.counting import count_itemsets, reduce_baskets
 from basketry.operators.pairs import pair_counts
+from basketry.storage.scratch import stash
 
 # With more frequent items than this, most of their pairs occur in no basket and are not worth listing.
 MOST_PAIRED_ITEMS = 1_000
@@ -33,3 +34,11 @@ def count_next_level(
         pairs = pair_counts(keep_items(explode_baskets(baskets), members(previous)), min_count)
         return pairs.selectExpr("array(item_a, item_b) AS itemset", "2 AS k", "support_count")
     return count_itemsets(baskets, generate_candidates(previous, prune=True, by=by, n_sets=n_previous), by)
+
+
+def baskets_for_next_level(baskets: DataFrame, level: DataFrame, k: int) -> DataFrame:
+    """The baskets that can hold a larger frequent set: those with one of the ``level`` of size ``k``, and more."""
+    long_enough = baskets.where(F.size("items") > k)
+    if k == 1:
+        return long_enough
+    return stash(reduce_baskets(long_enough, level.select("itemset").distinct()).drop("k"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_max_size, check_min_support, share
 from basketry.kernels.search import common_sets, within_budget
 from basketry.operators.counting import count_itemsets
-from basketry.operators.levels import count_first_level, count_next_level
+from basketry.operators.levels import baskets_for_next_level, count_first_level, count_next_level
 from basketry.operators.shards import ShardPlan
 from basketry.session import first_value
 from basketry.storage.scratch import checkpoint, checkpoint_with, stash, stash_with
@@ -44,7 +44,6 @@ def frequent_itemsets(
     max_size: int | None = None,
     min_count: int = 1,
     by: Sequence[str] = (),
-    max_error: float = 0.0,
     method: Literal["auto", "levels"] = "auto",
 ) -> DataFrame:
     """Find every set of items whose support is strictly above ``min_support``.
@@ -56,8 +55,6 @@ def frequent_itemsets(
         max_size: The most items in a set; None for no limit.
         min_count: The fewest baskets that must hold a set, whatever its support.
         by: Columns that split the views into populations, each judged against its own number of baskets.
-        max_error: How far, as a share of the baskets, a count may fall short if that spares it the second
-            pass. No frequent set is lost, but sets up to this far below the threshold may appear.
         method: ``"levels"`` forces level-wise mining.
 
     Returns:
@@ -70,35 +67,48 @@ def frequent_itemsets(
 
     plan = ShardPlan(views.select(*by, "basket_id", "item").dropna(), min_support, min_count, by)
     if method == "levels" or plan.is_sparse:
-        itemsets = _mine_by_level(plan, max_size)
+        itemsets = _mine_by_level(plan, stash(plan.baskets()), max_size)
     else:
-        itemsets = _mine_in_shards(plan, max_size, max_error)
+        itemsets = _mine_in_shards(plan, max_size)
     counts = itemsets.select(*by, "itemset", "k", "support_count", "n_baskets")
     return counts.withColumn("support", share("support_count", "n_baskets"))
 
 
+def heavy_itemsets(views: DataFrame, min_support: float, max_error: float, max_size: int | None = None) -> DataFrame:
+    """``itemset, k, support_count`` from one search of each shard, which forgets the sets that are rare in it.
+
+    What the shards forget of a set adds up to ``max_error`` times the baskets at most, so a count falls short by no
+    more than that. Every frequent set appears, and none whose support is further than that below the threshold.
+    """
+    check_max_size(max_size)
+    if not 0 <= max_error <= min_support <= 1:
+        raise ValueError("max_error must lie between 0 and min_support, and that must be a share")
+    plan = ShardPlan(views.select("basket_id", "item").dropna(), min_support, max_error=max_error)
+    tallies = plan.tally(plan.baskets(), lambda items, floor: common_sets(items, floor, max_size))
+    return tallies.where("support_count + unreported >= min_count").select("itemset", "k", "support_count")
+
+
 def mined_baskets(itemsets: DataFrame) -> int:
     """The number of baskets that the sets of one population were mined from; 0 if there are no sets."""
     return first_value(itemsets, "n_baskets")
 
 
-def _mine_in_shards(plan: ShardPlan, max_size: int | None, max_error: float) -> DataFrame:
-    baskets = plan.baskets()
-    budget = SETS_PER_SHARD if plan.n_shards > 1 else math.inf
+def _mine_in_shards(plan: ShardPlan, max_size: int | None) -> DataFrame:
+    # The counts of a single shard are final. Several may need the baskets again, to recount or to go by level.
+    baskets, budget = (stash(plan.baskets()), SETS_PER_SHARD) if plan.n_shards > 1 else (plan.baskets(), math.inf)
     tallies = plan.tally(baskets, lambda items, floor: within_budget(common_sets(items, floor, max_size), budget))
-    gave_up, is_open = F.col("k") == 0, F.col("unreported") > F.col("n_baskets") * max_error
+    gave_up, is_open = F.col("k") == 0, F.col("unreported") > 0
     possible = tallies.where(F.expr("support_count + unreported >= min_count") | gave_up)
     possible, any_gave_up, n_open = checkpoint_with(possible, F.bool_or(gave_up), F.count_if(is_open))
     if any_gave_up:
-        return _mine_by_level(plan, max_size)
+        return _mine_by_level(plan, baskets, max_size)
     if not n_open:
         return possible
     recounted = _keep_frequent(count_itemsets(baskets, possible.where(is_open), plan.by), plan)
     return checkpoint(recounted.unionByName(possible.where(~is_open).select(*recounted.columns)))
 
 
-def _mine_by_level(plan: ShardPlan, max_size: int | None) -> DataFrame:
-    baskets = stash(plan.baskets())
+def _mine_by_level(plan: ShardPlan, baskets: DataFrame, max_size: int | None) -> DataFrame:
     counts = count_first_level(baskets, plan.by)
     levels = []
     for k in count(1):
@@ -107,7 +117,8 @@ def _mine_by_level(plan: ShardPlan, max_size: int | None) -> DataFrame:
         # A set of k + 1 items has k + 1 subsets of k items, and all of them must be frequent.
         if n_sets <= k or k == max_size:
             return reduce(DataFrame.unionByName, levels)
-        counts = count_next_level(baskets.where(F.size("items") > k), level, k + 1, n_sets, plan.least_count, plan.by)
+        baskets = baskets_for_next_level(baskets, level, k)
+        counts = count_next_level(baskets, level, k + 1, n_sets, plan.least_count, plan.by)
 
 
 def _keep_frequent(counts: DataFrame, plan: ShardPlan) -> DataFrame:

@@ -36,10 +36,18 @@ class ShardPlan:
     It gives each population four numbers: ``n_baskets``; ``min_count``, the baskets that a frequent
     set needs; ``n_shards``; and ``floor``, the count from which a shard reports a set. The floor lies
     below an even share of ``min_count``, so a frequent set is always reported by some shard, and far
-    enough below that it is almost always reported by all.
+    enough below that it is almost always reported by all. Given a ``max_error``, it is instead as high as
+    keeps the unreported baskets of any set within that share of all.
     """
 
-    def __init__(self, views: DataFrame, min_support: float, min_count: int = 1, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        views: DataFrame,
+        min_support: float,
+        min_count: int = 1,
+        by: Sequence[str] = (),
+        max_error: float | None = None,
+    ):
         self.by = list(by)
         self._views = views
         threshold = F.greatest(least_frequent_count(F.col("n_baskets"), min_support), F.lit(min_count))
@@ -50,7 +58,7 @@ class ShardPlan:
             .withColumn("min_count", threshold)
             .withColumn("most_items", F.expr("n_views DIV min_count"))
             .withColumn("n_shards", _shard_count(task_slots(views.sparkSession)))
-            .withColumn("floor", _safe_floor())
+            .withColumn("floor", _safe_floor() if max_error is None else _lossy_floor(max_error))
             .withColumn("is_sparse", F.expr(f"n_shards > 1 AND min_count < {LEAST_SHARE} * n_shards"))
         )
         if by:
@@ -118,6 +126,10 @@ def _shard_count(slots: int) -> Column:
     )
 
 
+def _lossy_floor(max_error: float) -> Column:
+    return F.floor(F.col("n_baskets") * max_error / F.col("n_shards")) + 1
+
+
 def _safe_floor() -> Column:
     """A shard's count of a set is binomial; allow for the largest shortfall likely in any of the shards.
 

@@ -22,20 +22,15 @@ BASKETS_PER_SHARD = 4_000
 def randomize_baskets(baskets: DataFrame, n_baskets: int, n_copies: int, seed: int = 0) -> DataFrame:
     """``copy, basket_id, items``: random copies that keep every basket's length and every item's count.
 
-    Baskets trade items within random shards of a few thousand. What holds in each shard holds overall,
-    and the result doesn't depend on partitioning. ``n_baskets`` only sizes the shards.
+    Baskets trade items within random shards of a few thousand, which are dealt anew after every few trades, so
+    any two baskets can meet. The result doesn't depend on partitioning. ``n_baskets`` only sizes the shards.
     """
-
-    def trade_in_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.concat_batches(list(batches)).sort_by("basket_id")
-        for copy, items in enumerate(random_copies(shard["items"], n_copies, [seed, key[0].as_py()])):
-            copies = pa.repeat(pa.scalar(copy, pa.int32()), len(items))
-            yield pa.record_batch([copies, shard["basket_id"], items], names=["copy", "basket_id", "items"])
-
     n_shards = max(1, math.ceil(n_baskets / BASKETS_PER_SHARD))
-    rows = baskets.selectExpr("basket_id", "items", f"pmod(xxhash64(basket_id), {n_shards}) AS shard")
-    schema = rows.selectExpr("0 AS copy", "basket_id", "items").schema.toNullable()
-    return deal(rows, "shard", "shard").applyInArrow(trade_in_shard, schema)
+    copies = baskets.selectExpr("0 AS copy", "basket_id", "items")
+    # The copies share their first two deals, branch off in the third, and have a fourth each.
+    for turn, n_branches in enumerate((1, 1, n_copies, 1)):
+        copies = _trade(copies, n_shards, n_branches, [seed, turn])
+    return copies
 
 
 def surprising_itemsets(
@@ -79,3 +74,17 @@ def surprising_itemsets(
         f"(n_reaching + 1) / {n_copies + 1} AS p_value",
         f"n_reaching = 0 AND z_score > {min_z_score} AS is_surprising",
     )
+
+
+def _trade(copies: DataFrame, n_shards: int, n_branches: int, seed: list[int]) -> DataFrame:
+    """Deal each copy into shards by a hash of the ``seed``, and trade it into ``n_branches`` new copies."""
+
+    def trade_in_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, copy = pa.concat_batches(list(batches)).sort_by("basket_id"), key[0].as_py()
+        for branch, items in enumerate(random_copies(shard["items"], n_branches, [*seed, copy, key[1].as_py()])):
+            numbers = pa.repeat(pa.scalar(copy * n_branches + branch, pa.int32()), len(items))
+            yield pa.record_batch([numbers, shard["basket_id"], items], names=["copy", "basket_id", "items"])
+
+    rows = copies.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "copy", "basket_id"), F.lit(n_shards)))
+    shards = deal(rows, F.expr(f"copy * {n_shards}L + shard"), "copy", "shard")
+    return shards.applyInArrow(trade_in_shard, copies.schema.toNullable())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,10 +15,8 @@ from basketry.operators.baskets import baskets_over, build_baskets, distinct_vie
 from basketry.operators.counting import SetCounter
 from basketry.operators.mining import frequent_itemsets
 from basketry.session import small_frame
-from basketry.storage.scratch import stash, stash_with
+from basketry.storage.scratch import checkpoint, stash, stash_with
 
-# One pass weighs this many of the best sets; the others are weighed again in the next.
-_SHORTLIST = 2_000
 # A set is picked beside the best one of its pass if it saves at least this share of what that one saves.
 _GOOD_ENOUGH = 0.25
 
@@ -60,10 +58,10 @@ def summary_itemsets(views: DataFrame, min_support: float, limit: int) -> DataFr
     while len(picks) < limit:
         usage = counter.count(baskets.withColumn("items", _left_over([pick.itemset for pick in picks])))
         worth = usage.withColumn("n_saved", F.expr("(k - 1) * support_count - k")).where("n_saved > 0")
-        shortlist = worth.orderBy(F.desc("n_saved"), "itemset").take(_SHORTLIST)
-        if not shortlist:
+        new_picks = list(islice(_best_disjoint(checkpoint(worth)), limit - len(picks)))
+        if not new_picks:
             break
-        picks = [*picks, *_best_disjoint(shortlist)][:limit]
+        picks += new_picks
 
     n_explained = accumulate(pick.k * pick.support_count for pick in picks)
     rows = [(place, *pick, n_views) for place, (pick, n_views) in enumerate(zip(picks, n_explained), 1)]
@@ -73,13 +71,12 @@ def summary_itemsets(views: DataFrame, min_support: float, limit: int) -> DataFr
     return summary.withColumn("explained", share("explained", distinct_views(views).count()))
 
 
-def _best_disjoint(shortlist: list[Row]) -> Iterator[Row]:
+def _best_disjoint(worth: DataFrame) -> Iterator[Row]:
     """The best set, and the good enough ones after it that share no item with an earlier pick."""
-    taken: set[Any] = set()
-    for row in shortlist:
-        if row.n_saved >= _GOOD_ENOUGH * shortlist[0].n_saved and taken.isdisjoint(row.itemset):
-            taken.update(row.itemset)
-            yield row
+    while best := worth.orderBy(F.desc("n_saved"), "itemset").first():
+        yield best
+        is_disjoint = ~F.arrays_overlap("itemset", F.lit(best.itemset))
+        worth = worth.where(is_disjoint & (F.col("n_saved") >= _GOOD_ENOUGH * best.n_saved))
 
 
 def _left_over(itemsets: list[list[Any]]) -> Column:

@@ -1,60 +1,82 @@
-"""The most common sets of given sizes, without a threshold to guess."""
+"""The most common sets of given sizes, without a threshold to guess.
+
+Sets rank by falling count, then by their items. A set that gains a higher item never ranks better than before, so
+the search can go best first: it extends the best sets that it hasn't extended yet, until all that are left rank
+behind the last place of every larger size. Since the rank includes the items, ties are cut off like anything else,
+and a long basket is never multiplied out.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import combinations, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketry.kernels.search import best_sets
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.baskets import baskets_over, item_counts
+from basketry.operators.counting import count_itemsets
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.ranking import top_per_group
-from basketry.operators.shards import COMFORTABLE_SHARE, ShardPlan
-from basketry.session import first_value
-from basketry.storage.scratch import checkpoint_with
+from basketry.session import small_frame
+from basketry.storage.scratch import stash
 
-_DESCENT = 4
+# For each place, how many sets are guessed at the start, and how many of each size the first pass extends.
+_SETS_PER_PLACE = 4
 
 
 def top_itemsets(views: DataFrame, sizes: Sequence[int], limit: int) -> DataFrame:
-    """``k, place, itemset, support_count`` for the ``limit`` most common sets of each size, ties by lower items.
-
-    The sets are mined at ever lower counts until each size has enough of them, which proves that no
-    set below that count belongs to the answer.
-    """
+    """``k, place, itemset, support_count`` for the ``limit`` most common sets of each size, ties by lower items."""
     if not sizes or min(sizes) < 1 or limit < 1:
         raise ValueError("sizes and limit must be at least 1")
-    open_sizes = set(sizes)
-    min_count = _highest_useful_count(views, min(sizes), limit)
-    finished = []
-    while open_sizes:
-        min_count = max(1, min_count // _DESCENT)
-        found = _sets_reaching(views, min_count, sorted(open_sizes), limit).select("k", "itemset", "support_count")
-        ranked = top_per_group(found, ["k"], [F.desc("support_count"), "itemset"], limit)
-        ranked, full = checkpoint_with(ranked, F.collect_set(F.when(F.col("place") == limit, F.col("k"))))
-        settled = set(open_sizes if min_count == 1 else full)
-        finished.append(ranked.where(F.col("k").isin(settled)))
-        open_sizes -= settled
-    return reduce(DataFrame.union, finished).select("k", "place", "itemset", "support_count")
-
-
-def _highest_useful_count(views: DataFrame, size: int, limit: int) -> int:
-    """So many sets need a certain number of items, and the views of the least seen of those cap their count."""
-    n_items = next(n for n in count(size) if math.comb(n, size) >= limit)
-    most_seen = views.groupBy("item").count().orderBy(F.desc("count")).limit(n_items)
-    return first_value(most_seen, F.min("count"), 1)
-
-
-def _sets_reaching(views: DataFrame, min_count: int, sizes: list[int], limit: int) -> DataFrame:
-    """The sets of the sizes in ``min_count`` baskets or more, or at least the best ``limit`` of each size.
-
-    At the lowest counts, one long basket alone can hold billions of tied sets. That happens when the
-    baskets are few enough for one shard, whose counts are final, so that it can skip the ties.
-    """
-    if min_count < COMFORTABLE_SHARE and (plan := ShardPlan(views, 0, min_count)).n_shards == 1:
-        return plan.tally(plan.baskets(), lambda items, floor: (best_sets(items, floor, size, limit) for size in sizes))
-    return frequent_itemsets(views, 0, min_count=min_count, max_size=max(sizes)).where(F.col("k").isin(sizes))
+    by_rank, batch_size = [F.desc("support_count"), "itemset"], _SETS_PER_PLACE * limit
+    known = stash(item_counts(views).selectExpr("array(item) AS itemset", "1 AS k", "support_count", "true AS is_open"))
+    guesses = _guesses(known.orderBy(*by_rank), sizes, batch_size)
+    guesses = stash(count_itemsets(baskets_over(views, guesses), guesses))
+    baskets = None
+    while True:
+        counted = known.drop("is_open").union(guesses).where(F.col("k").isin(*sizes)).distinct()
+        ranked = top_per_group(counted, ["k"], by_rank, limit)
+        last_places = dict.fromkeys(sizes) | {row.k: row for row in ranked.where(F.col("place") == limit).collect()}
+        least_count = min(row.support_count if row else 1 for row in last_places.values())
+        known = known.where(F.col("support_count") >= least_count)
+        if baskets is None:
+            baskets = stash(baskets_over(views, known))
+
+        promising = (known.where(_may_lead_to(last_places, k)) for k in range(1, max(sizes)))
+        batch = [sets.orderBy(*by_rank).limit(batch_size) for sets in promising]
+        batch = SizedTable.of(reduce(DataFrame.union, batch, known.limit(0)).select("itemset"))
+        if not batch.n_bytes:
+            return ranked.select("k", "place", "itemset", "support_count")
+        found = count_itemsets(baskets, _extensions(batch, known)).withColumn("is_open", F.lit(True))
+        marked = lookup(known, batch.select("itemset", "true AS is_extended"), "itemset", "left")
+        known = stash(marked.selectExpr(*guesses.columns, "is_open AND is_extended IS NULL AS is_open").union(found))
+        batch_size *= 2
+
+
+def _guesses(singles: DataFrame, sizes: Sequence[int], n_sets: int) -> DataFrame:
+    """About ``n_sets`` sets of each size over the first few items. Their counts show how good a last place is."""
+    n_items = {size: next(n for n in count(size) if math.comb(n, size) >= n_sets) for size in sizes}
+    items = [row.itemset[0] for row in singles.take(max(n_items.values()))]
+    sets = [(list(itemset),) for size, n in n_items.items() for itemset in combinations(sorted(items[:n]), size)]
+    return small_frame(singles.sparkSession, sets, singles.select("itemset").schema.toNullable().toDDL())
+
+
+def _may_lead_to(last_places: dict[int, Row | None], k: int) -> Column:
+    """Whether a row is an open set of size ``k`` that ranks before the last place of a larger size."""
+    larger = [row for size, row in last_places.items() if size > k]
+    is_open = F.col("is_open") & (F.col("k") == k)
+    if None in larger:
+        return is_open
+    last = max(larger, key=lambda row: (-row.support_count, row.itemset))
+    wins_tie = (F.col("support_count") == last.support_count) & (F.col("itemset") < F.lit(last.itemset))
+    return is_open & ((F.col("support_count") > last.support_count) | wins_tie)
+
+
+def _extensions(batch: SizedTable, known: DataFrame) -> DataFrame:
+    """Each set of the batch with the last item of each known set that differs from it only by a higher one."""
+    stem, last = "slice(itemset, 1, size(itemset) - 1) AS stem", "element_at(itemset, -1)"
+    siblings = lookup(known.selectExpr(stem, f"{last} AS added"), batch.rows.selectExpr(stem, "itemset"), "stem")
+    return siblings.where(f"added > {last}").selectExpr("array_append(itemset, added) AS itemset")

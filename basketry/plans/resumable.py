@@ -19,7 +19,7 @@ from basketry.operators.baskets import (
     members,
     with_support,
 )
-from basketry.operators.levels import count_next_level
+from basketry.operators.levels import baskets_for_next_level, count_next_level
 from basketry.session import small_frame
 from basketry.storage.commits import Commit, CommitFolder
 
@@ -66,8 +66,8 @@ def mine_resumably(
     n_sets = store.read("itemsets", level_schema, [k]).count()
     while n_sets > k and k < (max_size or math.inf):
         previous, k = store.read("itemsets", level_schema, [k]), k + 1
-        long_enough = baskets.where(F.size("items") >= k)
-        counts = count_next_level(long_enough, previous, k, n_sets, math.floor(min_support * n_baskets))
+        baskets = baskets_for_next_level(baskets, previous, k - 1)
+        counts = count_next_level(baskets, previous, k, n_sets, math.floor(min_support * n_baskets))
         with store.commit(k) as commit:
             level = filter_frequent(with_support(counts, n_baskets), min_support)
             n_sets = commit.write("itemsets", level).count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import sketches
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.mining import heavy_itemsets
 from basketry.queries.common import flat, listed_candidates, logged_views, output_folder
 from basketry.sinks.tables import write_table
 
@@ -24,8 +24,7 @@ def approx_heavy_pairs(
 
     A count may fall short by ``max_error`` times the number of users, and is never too high.
     """
-    itemsets = frequent_itemsets(logged_views(spark, data_dir), min_support, max_size=2, max_error=max_error)
-    pairs = itemsets.where("k = 2")
+    pairs = heavy_itemsets(logged_views(spark, data_dir), min_support, max_error, max_size=2).where("k = 2")
     return pairs.selectExpr("itemset[0] AS movie_a", "itemset[1] AS movie_b", "support_count AS est_count")
 
 

@@ -35,14 +35,6 @@ def test_common_sets_equal_enumeration(baskets, floor, max_size):
     assert sorted(found) == sorted(pair for pair in counts_of(baskets, max_size).items() if pair[1] >= floor)
 
 
-@examples
-@given(BASKETS, st.integers(1, 4), st.integers(1, 12))
-def test_best_sets_break_ties_by_lower_items(baskets, size, limit):
-    sets, counts = search.best_sets(sliced(baskets), 1, size, limit)
-    ranked = sorted((-n, list(itemset)) for itemset, n in counts_of(baskets).items() if len(itemset) == size)
-    assert [(-n, itemset) for itemset, n in zip(sets.to_pylist(), counts.to_pylist())] == ranked[:limit]
-
-
 @examples
 @given(BASKETS)
 def test_bitmaps_count_and_locate_holders(baskets):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import levels, mining, shards
 from basketry.operators.baskets import movie_views
-from basketry.operators.mining import frequent_itemsets
+from basketry.operators.mining import frequent_itemsets, heavy_itemsets
 from basketry.operators.sequences import frequent_sequences
 from basketry.operators.shards import ShardPlan
 from basketry.operators.top_sets import top_itemsets
@@ -60,7 +60,7 @@ def test_sets_that_some_shards_miss_are_counted_again(spark, many_small_shards,
 
 def test_an_allowed_error_bounds_the_counts_and_loses_no_set(spark, many_small_shards):
     baskets = random_baskets(4, n_baskets=300)
-    found, exact = mapping(frequent_itemsets(views_of(spark, baskets), 0.08, max_error=0.02)), subset_counts(baskets)
+    found, exact = mapping(heavy_itemsets(views_of(spark, baskets), 0.08, max_error=0.02)), subset_counts(baskets)
     assert set(found) >= set(frequent_counts(baskets, 0.08))
     shortfalls = {exact[itemset] - n for itemset, n in found.items()}
     assert min(shortfalls) == 0 < max(shortfalls) <= 6
@@ -133,11 +133,31 @@ def test_top_sets_equal_enumeration_across_shards(spark, many_small_shards):
     assert rows(top_itemsets(views_of(spark, baskets), (2, 3), 12)) == expected
 
 
-def test_top_sets_do_not_list_the_ties_of_a_long_basket(spark):
-    top = top_itemsets(views_of(spark, {1: range(3_000), 2: range(3_000), 3: [5, 7, 8, 9]}), [4], 3)
+@pytest.mark.parametrize("n_casual_users", [0, 70_000])
+def test_top_sets_do_not_list_the_ties_of_a_long_basket(spark, n_casual_users):
+    casual = {10 + user: [10_000 + user] for user in range(n_casual_users)}
+    top = top_itemsets(views_of(spark, {1: range(3_000), 2: range(3_000), 3: [5, 7, 8, 9], **casual}), [4], 3)
     assert set(rows(top)) == {(4, 1, (5, 7, 8, 9), 3), (4, 2, (0, 1, 2, 3), 2), (4, 3, (0, 1, 2, 4), 2)}
 
 
+def test_top_sets_find_ties_that_hide_behind_popular_items_and_may_be_too_few(spark):
+    popular = {10 + user: [10_000 + user % 20] for user in range(200)}
+    top = top_itemsets(views_of(spark, {1: range(1_000), 2: range(1_000), **popular}), [4], 2)
+    assert set(rows(top)) == {(4, 1, (0, 1, 2, 3), 2), (4, 2, (0, 1, 2, 4), 2)}
+    top = top_itemsets(views_of(spark, {1: [1, 2], 2: [2]}), [1, 2, 3], 5)
+    assert set(rows(top)) == {(1, 1, (2,), 2), (1, 2, (1,), 1), (2, 1, (1, 2), 1)}
+
+
+def test_each_level_is_counted_in_fewer_baskets(spark):
+    # The long baskets hold only items that never meet often, so their length alone would keep them to the end.
+    generator = random.Random(0)
+    baskets = {user: generator.sample(range(10, 30), 6) if user % 4 else [1, 2, 3, 4] for user in range(200)}
+    with mock.patch.object(mining, "count_next_level", wraps=mining.count_next_level) as counted:
+        found = frequent_itemsets(views_of(spark, baskets), 0.15, method="levels")
+    assert mapping(found) == frequent_counts(baskets, 0.15)
+    assert [call.args[0].count() for call in counted.call_args_list] == [200, 50, 50]
+
+
 def test_sequences_equal_enumeration(spark, either_join):
     generator = random.Random(11)
     views = [

@@ -11,7 +11,7 @@ from tests.support import audiences, baskets_of, frequent_counts, mapping, rando
 
 
 def test_typical_sets_are_the_closed_sets_of_each_group_against_all_baskets(spark):
-    baskets = random_baskets(5)
+    baskets = random_baskets(5) | {100 + number: [0, 1, 2, 3, 4 + number % 2] for number in range(24)}
     overall, expected = subset_counts(baskets), Counter()
     for group in range(3):
         members = {basket: items for basket, items in baskets.items() if basket % 3 == group}
@@ -21,6 +21,7 @@ def test_typical_sets_are_the_closed_sets_of_each_group_against_all_baskets(spar
                 expected[group, itemset, n / len(members) / (overall[itemset] / len(baskets))] += 1
     views = views_of(spark, baskets).selectExpr("*", "basket_id % 3 AS third")
     assert rows(typical_itemsets(views, "third", 0.12), "third", "itemset", "lift") == expected
+    assert max(len(itemset) for _, itemset, _ in expected) > 3
 
 
 def test_covering_stops_once_everyone_is_covered(spark):
@@ -94,3 +95,9 @@ def test_only_a_real_link_is_surprising(spark):
     verdicts = mapping(surprising_itemsets(views_of(spark, baskets), 0.13).where("k = 2"), value="is_surprising")
     assert len(verdicts) > 100
     assert [itemset for itemset, is_surprising in verdicts.items() if is_surprising] == [(0, 100)]
+
+
+def test_items_travel_beyond_the_shard_that_they_start_in(spark, monkeypatch):
+    monkeypatch.setattr(significance, "BASKETS_PER_SHARD", 10)
+    copies = rows(randomize_baskets(baskets_of(spark, {basket: [basket] for basket in range(100)}), 100, 40))
+    assert len({(basket, items) for _, basket, items in copies}) > 100 * 20
