@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from basketry.functions.sets import contains_all
 from basketry.operators.joins import SizedTable, lookup, total_bytes
-from basketry.storage.scratch import checkpoint_with
+from basketry.storage.scratch import checkpoint_with, stash
 
 
 class SetIndex:
@@ -39,10 +40,21 @@ class SetIndex:
         return self._anchored.rows.drop("_anchor")
 
     def match(self, baskets: DataFrame, items: str = "items") -> DataFrame:
-        """One row, with the columns of both, for each basket and indexed row whose set it holds."""
-        probes = baskets.withColumn("_anchor", F.explode(items))
-        met = lookup(probes, self._anchored, self._keys)
-        return met.where(contains_all(items, self._column, self._max_size)).drop("_anchor")
+        """One row, with the columns of both, for each basket and indexed row whose set it holds.
+
+        An index that fits a broadcast goes to the baskets. Otherwise they ask it with narrow rows, one per
+        item, and the answers come back to them, so a basket is shuffled whole only once.
+        """
+        holds_set = contains_all(items, self._column, self._max_size)
+        if self._anchored.fits_broadcast:
+            probes = baskets.withColumn("_anchor", F.explode(items))
+            return lookup(probes, self._anchored, self._keys).where(holds_set).drop("_anchor")
+        scalars = [field.name for field in baskets.schema if isinstance(field.dataType, AtomicType)]
+        named = stash(baskets.withColumn("_basket", F.xxhash64(*scalars, items)))
+        address = [*self._keys[:-1], "_basket"]
+        probes = named.select(*address, F.explode(items).alias("_anchor")).distinct()
+        answers = lookup(probes, self._anchored, self._keys).drop("_anchor")
+        return answers.join(named, address).where(holds_set).drop("_basket")
 
 
 def match_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

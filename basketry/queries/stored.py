@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import counting
+from basketry.operators.baskets import baskets_over
 from basketry.operators.candidates import generate_candidates
 from basketry.operators.containment import match_itemsets
 from basketry.operators.lattice import audit_itemsets, compare_runs
+from basketry.operators.partitioning import spread
 from basketry.plans.ingest import accept
 from basketry.plans.stages import write_rules_of
 from basketry.queries.common import (
@@ -20,6 +22,7 @@ from basketry.queries.common import (
     text_files,
 )
 from basketry.sources.results import (
+    parse_basket_views,
     parse_baskets,
     parse_itemsets,
     read_baskets,
@@ -28,7 +31,7 @@ from basketry.sources.results import (
     read_rules,
 )
 from basketry.sources.tables import read_table
-from basketry.storage.scratch import stash
+from basketry.storage.scratch import checkpoint, stash
 
 
 def read_basket_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -84,7 +87,9 @@ def compare_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which baskets of the basket files hold which candidate sets."""
-    matches = match_itemsets(_stored_baskets(spark, data_dir), listed_candidates(spark, data_dir))
+    views = parse_basket_views(read_table(spark, data_dir, "basket_lines")).rows
+    candidates = checkpoint(listed_candidates(spark, data_dir))
+    matches = match_itemsets(spread(baskets_over(views, candidates), "basket_id"), candidates)
     return flat(matches, "basket_id AS user_id", "itemset", "k")
 
 

@@ -103,3 +103,10 @@ def run_sql(data_dir, statement):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(plan):
+    """What the exchanges of a physical plan have written."""
+    own, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(index)) for index in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)

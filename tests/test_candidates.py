@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from basketry.operators import counting
+from basketry.operators import counting, joins
 from basketry.operators.baskets import build_baskets, cap_baskets, cap_items, combine_views
 from basketry.operators.candidates import distinct_itemsets, generate_candidates
 from basketry.operators.containment import match_itemsets
@@ -16,6 +16,7 @@ from tests.support import (
     random_baskets,
     rows,
     sets_of,
+    shuffled_bytes,
     subset_counts,
     views_of,
 )
@@ -85,3 +86,17 @@ def test_sets_over_too_many_items_are_counted_by_a_join(spark, monkeypatch):
 def test_no_sets_give_no_rows(spark):
     counter = SetCounter(sets_of(spark, []))
     assert not rows(counter.count(baskets_of(spark, TINY))) and not rows(counter.holders(baskets_of(spark, TINY)))
+
+
+def test_the_shuffle_of_a_containment_join_is_linear_in_the_length_of_a_basket(spark, monkeypatch, spark_setting):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark_setting("spark.sql.adaptive.enabled", "false")
+
+    def shuffled(length):
+        pairs = sets_of(spark, [(item, item + 1) for item in range(49)])
+        matches = match_itemsets(baskets_of(spark, {1: range(length)}), pairs)
+        assert len(matches.collect()) == 49
+        return shuffled_bytes(matches._jdf.queryExecution().executedPlan())
+
+    assert 0 < shuffled(10_000) < 2.2 * shuffled(5_000)
