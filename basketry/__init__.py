@@ -9,6 +9,7 @@ from basketry.operators.lattice import closed_itemsets, maximal_itemsets
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rulebook import RuleBook
 from basketry.operators.rules import association_rules, measure_rules
+from basketry.plans.level_tree import mine_level_tree
 from basketry.plans.mining_run import MiningSettings, mine_files, mine_ratings
 from basketry.plans.resumable import mine_resumably
 from basketry.session import build_session
@@ -32,6 +33,7 @@ __all__ = [
     "maximal_itemsets",
     "measure_rules",
     "mine_files",
+    "mine_level_tree",
     "mine_ratings",
     "mine_resumably",
     "movie_views",

@@ -15,6 +15,7 @@ from basketry.functions.measures import DEFAULT_MIN_SUPPORT
 from basketry.operators.baskets import movie_views
 from basketry.operators.lattice import level_stats
 from basketry.plans.ingest import convert_to_blocks, load_ratings
+from basketry.plans.level_tree import mine_level_tree
 from basketry.plans.mining_run import MiningSettings, mine_files, mine_ratings
 from basketry.plans.resumable import mine_resumably
 from basketry.queries.catalog import all_queries
@@ -60,6 +61,12 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     level_stats(itemsets).orderBy("k").show()
 
 
+def _tree(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = {"max_size": options.max_size, "layout": options.layout, "strict": options.strict}
+    last = mine_level_tree(spark, options.inputs, options.output, options.min_support, **settings)
+    print(f"finished {last} levels")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     ratings = load_ratings(spark, options.inputs, options.output, options.layout, strict=options.strict)
     print(f"loaded {ratings.count()} ratings")
@@ -99,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     resume = commands.add_parser("resume", parents=[paths, limits], help="mine Parquet ratings level by stored level")
     resume.set_defaults(run=_resume)
 
+    tree = commands.add_parser("tree", parents=[paths, limits, strictness], help="write all levels' files; restartable")
+    tree.add_argument("--layout", choices=LAYOUTS, default="raw")
+    tree.set_defaults(run=_tree)
+
     load = commands.add_parser("load", parents=[paths, strictness], help="load exports into a Parquet table")
     load.add_argument("--layout", choices=LAYOUTS, default="blocks")
     load.set_defaults(run=_load)

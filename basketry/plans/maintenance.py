@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_min_support
 from basketry.functions.sets import collect_canonical
-from basketry.operators.baskets import build_baskets, combine_views, distinct_views, keep_items, members
+from basketry.operators.baskets import (
+    build_baskets,
+    combine_views,
+    distinct_views,
+    filter_frequent,
+    keep_items,
+    members,
+    with_support,
+)
+from basketry.operators.candidates import generate_candidates
+from basketry.operators.contrast import border_counts
 from basketry.operators.counting import SetCounter
+from basketry.operators.joins import lookup
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.ratings import HAS_IDS, latest_ratings
+from basketry.session import first_value
 from basketry.sinks.results import write_baskets
 from basketry.sources.tables import ITEMSET_SCHEMA, RATING_LOG_SCHEMA, VIEW_SCHEMA
-from basketry.storage.commits import CommitFolder, MergedTable
+from basketry.storage.commits import CommitFolder, MergedTable, summed
 from basketry.storage.scratch import stash
 
 
@@ -45,22 +57,39 @@ class LatestRatings:
 class StoredItemsets:
     """Frequent movie sets, kept current without going back to the log.
 
-    Beside the sets it stores each load's distinct views, because a new view can complete a set with
-    movies that the user saw long before.
+    Beside the sets it stores the distinct views, because a new view can complete a set with movies that the user
+    saw long before. It also stores the counts of the sets' *border*: the single movies, and the rare sets whose
+    subsets are all frequent. A load updates these counts from the baskets that it touches. All views are mined
+    again only if that makes a set possible which has never been counted (Thomas et al., KDD 1997).
     """
 
+    _COUNTS_SCHEMA = "itemset ARRAY<BIGINT>, k INT, support_count BIGINT"
+
     def __init__(self, spark: SparkSession, root: str, min_support: float = DEFAULT_MIN_SUPPORT):
         check_min_support(min_support)
         self._min_support = min_support
         self._store = CommitFolder(spark, root)
         self._views = MergedTable(self._store, "views", VIEW_SCHEMA)
 
-    def refresh(self, views: DataFrame) -> None:
-        """Add a load of views and replace the frequent sets, all or nothing. Repeating a load does no harm."""
-        with self._store.commit(self._store.next_number()) as commit:
-            load = stash(distinct_views(views))
-            commit.replace("itemsets", frequent_itemsets(self._views.preview(load), self._min_support))
-            self._views.upsert(commit, load)
+    def refresh(self, load_id: str, views: DataFrame) -> bool:
+        """Add a load of views and replace the frequent sets, all or nothing.
+
+        Returns False, doing nothing, if that load was applied before.
+        """
+        if self._store.holds_label(load_id):
+            return False
+        with self._store.commit(self._store.next_number(), load_id) as commit:
+            added, counts = stash(distinct_views(views)), None
+            if commit.number:
+                touched = added.select("basket_id").distinct()
+                known = stash(lookup(self._views.read(), touched, "basket_id", "left_semi"))
+                added = stash(added.join(known, ["basket_id", "item"], "left_anti"))
+                counts = self._updated_counts(known, added)
+            if counts is None:
+                counts = self._mined_counts(self._views.preview(added))
+            commit.replace("itemsets", self._frequent(commit.replace("counts", counts)))
+            self._views.upsert(commit, added)
+        return True
 
     def read(self) -> DataFrame:
         """The current frequent sets."""
@@ -89,6 +118,26 @@ class StoredItemsets:
         counts = [f"coalesce({name}, support_count, 0) AS {name}" for name in ("old_count", "new_count")]
         return completed.selectExpr("itemset", "k", *counts, "status")
 
+    def _updated_counts(self, known: DataFrame, added: DataFrame) -> DataFrame | None:
+        """The stored counts after some baskets got more views than the ``known`` ones; None if they don't suffice."""
+        stored = self._store.read_latest("counts", self._COUNTS_SCHEMA)
+        counter = SetCounter(stored.where("k > 1"))
+        signed = known.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(added.selectExpr("*", "1 AS sign"))
+        in_both = counter.count(build_baskets(keep_items(signed, members(counter.sets)), ["sign"]), per="sign")
+        gains = in_both.selectExpr("itemset", "k", "sign * support_count")
+        simple_gains = _simple_counts(added, added.join(known, "basket_id", "left_anti"))
+        counts = stash(summed("support_count")(stored.union(gains).union(simple_gains)))
+        uncounted = generate_candidates(self._frequent(counts), prune=True).join(counts, "itemset", "left_anti")
+        return counts if uncounted.isEmpty() else None
+
+    def _mined_counts(self, views: DataFrame) -> DataFrame:
+        itemsets = frequent_itemsets(views, self._min_support).select("itemset", "k", "support_count")
+        return itemsets.where("k > 1").union(border_counts(views, itemsets)).union(_simple_counts(views, views))
+
+    def _frequent(self, counts: DataFrame) -> DataFrame:
+        n_baskets = first_value(counts.where("k = 0"), "support_count")
+        return filter_frequent(with_support(counts.where("k > 0"), n_baskets), self._min_support)
+
 
 def merge_into_baskets(stored: DataFrame, arriving: DataFrame, output_root: str) -> DataFrame:
     """Merge arriving views into stored ones and write the baskets as text to ``users`` below a new root.
@@ -104,3 +153,9 @@ def merge_into_baskets(stored: DataFrame, arriving: DataFrame, output_root: str)
     baskets = stash(merged.selectExpr("basket_id", "items", "size(items) - n_stored AS n_added", f"{status} AS status"))
     write_baskets(baskets, output_root)
     return baskets
+
+
+def _simple_counts(views: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """What distinct views add to the single items, and the baskets of ``newcomers`` to the empty set."""
+    singles = views.groupBy("item").count().selectExpr("array(item)", "1", "count")
+    return singles.union(newcomers.selectExpr("array()", "0", "count(DISTINCT basket_id)"))

@@ -61,7 +61,9 @@ def mine_files(
     Lines that must be dropped go to the table ``_rejected`` below the root, or in strict mode end the run.
     """
     Folder(spark, output_root).require_empty()
-    text = read_rating_files(spark, paths, layout, strict=strict, ids_only=True)
+    caps = {"heading >": settings.max_movie_id, "user_id >=": settings.max_user_id}
+    beyond_caps = " OR ".join(f"{test} {cap:d}" for test, cap in caps.items() if cap is not None)
+    text = read_rating_files(spark, paths, layout, strict=strict, ids_only=True, unwanted=beyond_caps or "false")
     return mine_ratings(text.ratings, output_root, settings, rejects=text.faults)
 
 

@@ -61,8 +61,8 @@ def refresh_itemsets(
     views = logged_views(spark, data_dir, "loaded_at")
     is_new = views.loaded_at >= F.lit(new_from).cast("timestamp_ntz")
     stored = StoredItemsets(spark, output_folder(spark, output_root))
-    stored.refresh(views.where(~is_new))
-    stored.refresh(views.where(is_new))
+    stored.refresh(f"before {new_from}", views.where(~is_new))
+    stored.refresh(f"from {new_from}", views.where(is_new))
     return flat(stored.last_changes(), "itemset", "k", "old_count", "new_count", "status")
 
 

@@ -10,12 +10,20 @@ from basketry.errors import RunStopped
 from basketry.operators.baskets import movie_views
 from basketry.operators.exports import export_totals
 from basketry.operators.reports import level_report
+from basketry.plans import level_tree
 from basketry.plans.mining_run import MiningSettings, mine_files
 from basketry.plans.resumable import mine_resumably
 from basketry.plans.stages import write_counted_candidates, write_first_level, write_next_candidates
 from basketry.queries.common import BASKET_COLUMNS, ITEMSET_COLUMNS, flat, logged_views, output_folder, text_files
 from basketry.sources.ratings import explode_blocks, read_rating_files
-from basketry.sources.results import parse_basket_views, parse_itemsets, read_baskets, read_candidates, read_run_lines
+from basketry.sources.results import (
+    parse_basket_views,
+    parse_itemsets,
+    read_baskets,
+    read_candidates,
+    read_level_tree,
+    read_run_lines,
+)
 from basketry.sources.tables import read_table
 from basketry.storage.scratch import stash
 
@@ -54,6 +62,16 @@ def mine_capped_blocks(
     return flat(result.itemsets, "itemset", "k", "support_count", "n_baskets AS n_users", "support")
 
 
+def mine_level_tree(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Mine the raw exports into each level's candidates, baskets, sets and rules; return the written lines.
+
+    Called again with the same root, it keeps the finished levels and completes the rest.
+    """
+    root = output_folder(spark, output_root)
+    level_tree.mine_level_tree(spark, [text_files(spark, data_dir, "raw_lines")], root)
+    return read_level_tree(spark, root)
+
+
 def count_block_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users, movies, views and blocks in the block files exactly; the first divides every support."""
     text = read_rating_files(spark, text_files(spark, data_dir, "rating_blocks"), "blocks", ids_only=True)

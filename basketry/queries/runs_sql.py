@@ -34,6 +34,30 @@ WITH RECURSIVE {BLOCK_RATINGS}, {views_of('block_ratings WHERE movie_id <= 10000
     {frequent_sets(0.1)}
 SELECT {label('itemset')} AS itemset, k, support_count, n_baskets AS n_users, support FROM frequent"""
 
+MINE_LEVEL_TREE = f"""
+WITH RECURSIVE {RAW_RATINGS}, {views_of('raw_ratings')}, {frequent_sets(0.1)}, {RULES},
+candidates AS MATERIALIZED (
+    SELECT itemset FROM frequent WHERE k = 1
+    UNION
+    SELECT list_sort(list_distinct(a.itemset || b.itemset)) FROM frequent a JOIN frequent b USING (k)
+    WHERE len(list_distinct(a.itemset || b.itemset)) = k + 1),
+{holders_of('candidates')},
+trimmed AS (
+    SELECT basket_id, string_agg(itemset[1], ',' ORDER BY itemset) AS movies
+    FROM held WHERE len(itemset) = 1 GROUP BY basket_id)
+SELECT concat('iteration_', k, '/itemsets') AS folder, {label('itemset')} AS label, support AS measure,
+    NULL::TEXT AS movies
+FROM frequent
+UNION ALL
+SELECT concat('iteration_', k, '/probabilities'), concat('[', array_to_string(antecedent, ', '), '] -> ', consequent),
+    support / antecedent_support, NULL
+FROM rules
+UNION ALL
+SELECT concat('join_iteration_', len(itemset)), {label('itemset')}, NULL, NULL FROM candidates WHERE len(itemset) > 1
+UNION ALL
+SELECT concat('iteration_', k, '/users'), basket_id::TEXT, NULL, movies
+FROM (SELECT DISTINCT len(itemset) AS k, basket_id FROM held) JOIN trimmed USING (basket_id)"""
+
 COUNT_BLOCK_USERS = f"""
 WITH {BLOCK_RATINGS}
 SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, count(*) AS n_views,

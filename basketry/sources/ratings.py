@@ -81,20 +81,30 @@ class RatingText:
 
 
 def read_rating_files(
-    spark: SparkSession, paths: Paths, layout: Layout, *, strict: bool = False, ids_only: bool = False
+    spark: SparkSession,
+    paths: Paths,
+    layout: Layout,
+    *,
+    strict: bool = False,
+    ids_only: bool = False,
+    unwanted: str = "false",
 ) -> RatingText:
     """Read exports of either layout.
 
     In ``strict`` mode, fail on lines that would otherwise be dropped. With ``ids_only``, ratings and dates
-    are neither read nor judged, which is all that mining needs and much faster.
+    are neither read nor judged, which is all that mining needs and much faster. ``unwanted`` is a condition on
+    ``heading``, the movie, and ``user_id`` for ratings that the caller will drop. Most of those are then never
+    stored; faults are still reported in full.
     """
     if not paths:
         raise ValueError("at least one input path is needed")
-    text = parse_rating_scan(scan_lines(spark, paths), layout, ids_only=ids_only)
+    text = parse_rating_scan(scan_lines(spark, paths), layout, ids_only=ids_only, unwanted=unwanted)
     return text.require_sound() if strict else text
 
 
-def parse_rating_scan(scan: DataFrame, layout: Layout, *, ids_only: bool = False) -> RatingText:
+def parse_rating_scan(
+    scan: DataFrame, layout: Layout, *, ids_only: bool = False, unwanted: str = "false"
+) -> RatingText:
     """Parse the rows of a line scan in one pass and without a shuffle."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
@@ -109,7 +119,7 @@ def parse_rating_scan(scan: DataFrame, layout: Layout, *, ids_only: bool = False
     running = RunningValues(carried=("heading",), counted=("line_no", "block_no"))
     text_if_faulty = F.expr(f"if(own_fault IS NOT NULL OR {_LACKS_MOVIE}, line_text, NULL)")
     lines = running.within_splits(marked).withColumn("line_text", text_if_faulty)
-    return RatingText(running.across_splits(lines), layout)
+    return RatingText(running.across_splits(lines, f"is_view AND line_text IS NULL AND ({unwanted})"), layout)
 
 
 def parse_raw_lines(lines: DataFrame) -> RatingText:

@@ -131,6 +131,28 @@ def read_run_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.where("folder != ''")
 
 
+def read_level_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``folder, label, measure, movies`` for every line in the level folders of a run, as written."""
+    folder = F.regexp_extract("file_name", r"/(join_iteration_[0-9]+|iteration_[0-9]+/[a-z]+)/[^/]+\z", 1)
+    label, value = _around_tab("line_text")
+    lines = scan_lines(spark, root).withColumn("folder", folder).where("folder != ''")
+    return lines.select(
+        "folder",
+        label.alias("label"),
+        F.when(F.col("folder").rlike("/(itemsets|probabilities)"), value.try_cast("double")).alias("measure"),
+        F.when(F.col("folder").endswith("/users"), value).alias("movies"),
+    )
+
+
+def read_written_itemsets(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``itemset, k, support`` from files that this library wrote, which need no checking or merging."""
+    head, tail = _around_tab("line_text")
+    itemset = F.split(head, ",").cast("array<bigint>")
+    return scan_lines(spark, paths).select(
+        itemset.alias("itemset"), F.size(itemset).alias("k"), tail.cast("double").alias("support")
+    )
+
+
 def read_written_baskets(spark: SparkSession, paths: Paths) -> DataFrame:
     """``basket_id, items`` from files that this library wrote. They need no merging, and may hold any BIGINT ids."""
     head, tail = _around_tab("line_text")

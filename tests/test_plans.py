@@ -5,16 +5,19 @@ from unittest import mock
 
 import pytest
 
-from basketry import MalformedInputError, MiningSettings, RunStopped, mine_files, mine_resumably
+from basketry import MalformedInputError, MiningSettings, RunStopped, mine_files, mine_level_tree, mine_resumably
 from basketry.cli import main
 from basketry.operators.baskets import explode_baskets
-from basketry.plans import mining_run, resumable
+from basketry.plans import maintenance, mining_run, resumable
 from basketry.plans.maintenance import LatestRatings, StoredItemsets, merge_into_baskets
 from basketry.plans.stages import write_counted_candidates, write_first_level, write_next_candidates
 from basketry.session import small_frame
+from basketry.sinks import files
+from basketry.sources import lines
 from basketry.sources.results import read_baskets, read_candidates, read_itemsets
 from basketry.sources.tables import RATING_LOG_SCHEMA
 from basketry.storage.folders import REJECTED
+from basketry.storage.scratch import stash
 from tests.support import TINY, as_export, frequent_counts, mapping, rows, snapshot, views_of, written_lines
 
 
@@ -57,6 +60,52 @@ def test_caps_apply_before_the_users_are_counted(spark, tiny_blocks, tmp_path, s
     assert lines_per_level(tmp_path / "out", "itemsets") == per_level
 
 
+def test_a_capped_run_stores_fewer_lines_and_still_places_every_fault(spark, spark_setting, tmp_path, monkeypatch):
+    spark_setting("spark.sql.files.maxPartitionBytes", "5000")
+    spark_setting("spark.sql.files.openCostInBytes", "0")
+    # The last line is broken for the test.
+    (tmp_path / "a").write_text(as_export({user: range(30) for user in range(40)}) + "nobody\n")
+    stored = []
+    monkeypatch.setattr(lines, "stash", lambda frame: stored.append(stash(frame)) or stored[-1])
+    result = mine_files(spark, [tmp_path / "a"], tmp_path / "out", MiningSettings(max_movie_id=1, max_user_id=5))
+    assert mapping(result.itemsets) == {(0,): 5, (1,): 5, (0, 1): 5}
+    assert stored[0].count() < 30 * 40 / 4
+    assert set(rows(spark.read.parquet(f"{tmp_path}/out/{REJECTED}"), "line_no")) == {(30 * 42,)}
+
+
+def test_one_run_writes_the_whole_tree_and_a_restart_completes_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PART_BYTES", 40)
+    root, export = tmp_path / "tree", tmp_path / "raw.txt"
+    # The last line is broken for the test.
+    export.write_text(as_export(TINY, "\n") + "nobody\n")
+    with pytest.raises(RunStopped):
+        mine_level_tree(spark, [export], root, should_stop=lambda level: level == 3)
+    # As if the process had been killed while it wrote the third level.
+    next((root / "iteration_3/probabilities").iterdir()).unlink()
+    stopped = snapshot(root)
+
+    assert mine_level_tree(spark, [tmp_path / "gone"], root) == 4
+    per_level = {kind: lines_per_level(root, kind) for kind in ("itemsets", "probabilities", "users")}
+    assert per_level == {"itemsets": [4, 6, 4, 1], "probabilities": [12, 12, 4], "users": [5, 4, 4, 3]}
+    assert [len(written_lines(root / f"join_iteration_{k}")) for k in (2, 3, 4)] == [6, 4, 1]
+    assert "[2, 3, 4] -> 1\t0.7499999999999999" in written_lines(root / "iteration_4/probabilities")
+    assert rows(spark.read.json(str(root / "rejected")), "line_text") == {("nobody",): 1}
+    ended = snapshot(root)
+    assert stopped.items() < ended.items()
+
+    assert mine_level_tree(spark, [export], root) == 4 and snapshot(root) == ended
+    with pytest.raises(ValueError, match="holds a run with"):
+        mine_level_tree(spark, [export], root, 0.5)
+
+
+def test_a_half_written_tree_is_not_completed_from_other_exports(spark, tiny_blocks, tmp_path):
+    with pytest.raises(RunStopped):
+        mine_level_tree(spark, [tiny_blocks], tmp_path / "tree", should_stop=lambda level: True)
+    (tmp_path / "other.txt").write_text(as_export({**TINY, 3: [2]}))
+    with pytest.raises(ValueError, match="holds a run with"):
+        mine_level_tree(spark, [tmp_path / "other.txt"], tmp_path / "tree")
+
+
 def test_bad_lines_are_set_aside_or_end_a_strict_run(spark, tiny_blocks, tmp_path):
     # A broken export, made up for the test.
     (tmp_path / "more.txt").write_text("1:\n5\nnobody,3\n")
@@ -94,8 +143,9 @@ def test_a_restart_reuses_finished_levels_and_ignores_unfinished_ones(spark, tmp
     views = views_of(spark, {**TINY, 6: [9]})
     with pytest.raises(RunStopped):
         mine_resumably(views, tmp_path, 0.2, should_stop=lambda level: level == 3)
-    # What a killed process leaves behind: a level that was written but never committed.
-    shutil.copytree(tmp_path / "commit_00000002", tmp_path / "_staging-killed")
+    # What a killed process leaves behind: a level that was written but never marked as finished.
+    unmarked = shutil.ignore_patterns("_FINISHED")
+    shutil.copytree(tmp_path / "commit_00000002", tmp_path / "commit_00000003", ignore=unmarked, dirs_exist_ok=True)
     stopped = snapshot(tmp_path)
 
     with mock.patch.object(resumable, "count_next_level", wraps=resumable.count_next_level) as counted:
@@ -130,9 +180,9 @@ def test_upserts_ignore_late_rows_order_and_repeated_loads(spark, tmp_path):
 
 
 def test_a_refresh_completes_sets_across_loads(spark, tmp_path):
-    StoredItemsets(spark, tmp_path, 0.4).refresh(views_of(spark, {1: [1, 3], 2: [1]}))
+    StoredItemsets(spark, tmp_path, 0.4).refresh("old", views_of(spark, {1: [1, 3], 2: [1]}))
     stored = StoredItemsets(spark, tmp_path, 0.4)
-    stored.refresh(views_of(spark, {1: [2], 2: [2, 1], 3: [4]}))
+    stored.refresh("new", views_of(spark, {1: [2], 2: [2, 1], 3: [4]}))
     assert mapping(stored.read()) == {(1,): 2, (2,): 2, (1, 2): 2}
     assert rows(stored.last_changes(), "itemset", "old_count", "new_count", "status") == Counter(
         [
@@ -145,6 +195,20 @@ def test_a_refresh_completes_sets_across_loads(spark, tmp_path):
     )
 
 
+def test_a_refresh_mines_again_only_when_it_crosses_the_border_and_stores_only_new_views(spark, tmp_path):
+    loads = [{1: [1, 2], 2: [1, 2], 3: [1, 3], 4: [3]}, {4: [1, 3], 5: [2, 9]}, {3: [2], 4: [2], 5: [9], 6: [9]}]
+    stored, baskets, mined = StoredItemsets(spark, tmp_path, 0.3), {}, []
+    for number, load in enumerate(loads):
+        with mock.patch.object(maintenance, "frequent_itemsets", wraps=maintenance.frequent_itemsets) as mining:
+            assert stored.refresh(str(number), views_of(spark, load))
+        mined.append(mining.called)
+        baskets |= {basket: {*baskets.get(basket, ()), *items} for basket, items in load.items()}
+        assert mapping(stored.read()) == frequent_counts(baskets, 0.3)
+    assert mined == [True, False, True]
+    assert not stored.refresh("1", views_of(spark, loads[1]))
+    assert spark.read.parquet(f"{tmp_path}/commit_*/*/views").count() == sum(map(len, baskets.values()))
+
+
 def test_merging_the_same_views_again_changes_no_basket(spark, tmp_path):
     arriving = views_of(spark, {1: [2, 9], 3: [4]})
     first = merge_into_baskets(views_of(spark, {1: [10, 2], 2: [5]}), arriving, tmp_path / "first")
@@ -166,7 +230,10 @@ def test_the_command_line_converts_loads_and_mines(spark, tmp_path, capsys):
     (raw / "a.txt").write_text(as_export(TINY, "\n"))
     assert main(["convert", str(raw), str(blocks)]) == 0
     assert main(["convert", str(raw / "a.txt"), str(tmp_path / "single")]) == 0
-    assert (blocks / "a.txt").read_text() == (tmp_path / "single/a.txt").read_text() == as_export(TINY)
+    for folder in (blocks, tmp_path / "single"):
+        assert [part.read_text() for part in (folder / "a.txt").iterdir()] == [as_export(TINY)]
+    assert main(["tree", str(raw), str(tmp_path / "tree"), "--max-size", "1"]) == 0
+    assert lines_per_level(tmp_path / "tree", "users") == [5]
     assert main(["load", f"{blocks},{blocks}/a.txt", str(loaded), "--strict"]) == 0
     assert main(
         ["mine", f"{loaded}/ratings", str(tmp_path / "out"), "--layout", "parquet", "--min-support", "0.6"]
