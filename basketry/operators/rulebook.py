@@ -30,7 +30,7 @@ class RuleBook:
 
     def relevant(self, views: DataFrame) -> DataFrame:
         """The views of the items that some rule mentions; no other affects what fires."""
-        return lookup(views, self._items, "item", "left_semi")
+        return lookup(views, self.items, "item", "left_semi")
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row, with the columns of both, for each basket and rule whose whole antecedent it holds."""
@@ -80,7 +80,8 @@ class RuleBook:
         return self._rules.rows.selectExpr("array_append(antecedent, consequent) AS itemset", "size(itemset) AS k")
 
     @cached_property
-    def _items(self) -> SizedTable:
+    def items(self) -> SizedTable:
+        """``item`` for everything that some rule mentions."""
         return SizedTable.of(members(self._as_sets()))
 
     @cached_property

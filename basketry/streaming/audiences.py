@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,63 +16,61 @@ from basketry.session import first_value
 from basketry.sources.ratings import FAULT_SCHEMA, parse_rating_scan
 from basketry.sources.tables import RATING_SCHEMA
 from basketry.storage.commits import Commit, MergedTable, summed
-from basketry.storage.scratch import stash
 from basketry.streaming.job import CommittingJob, first_arrivals
 
 
 class AudienceCounts(CommittingJob):
-    """Exact numbers of distinct baskets, per item and in all, for each combination of ``by``.
+    """Exact numbers of distinct baskets, per item and in all; the null item stands for all.
 
-    Every view also counts for the null item, which stands for the whole population. Only first arrivals
-    get through, so a batch just adds its counts to the stored ones.
+    Only first arrivals get through, so a batch just adds its counts to the stored ones.
     """
 
-    def __init__(self, views: DataFrame, root: str, by: Sequence[str] = ()):
-        super().__init__(first_arrivals(views.selectExpr(*by, "basket_id", "explode(array(item, NULL)) AS item")), root)
-        self._keys = [*by, "item"]
-        schema = f"{views.select(*self._keys).schema.toNullable().toDDL()}, n_baskets BIGINT"
+    def __init__(self, views: DataFrame, root: str):
+        super().__init__(_new_viewers(views), root)
+        schema = f"{views.select('item').schema.toNullable().toDDL()}, n_baskets BIGINT"
         self._counts = MergedTable(self.store, "counts", schema, summed("n_baskets"))
 
     def result(self) -> DataFrame:
-        """``item, n_baskets`` and the columns of ``by``."""
+        """``item, n_baskets``."""
         return self._counts.read()
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        self._counts.upsert(commit, self._gains(batch))
+        self._counts.upsert(commit, batch.groupBy("item").agg(F.count("*").alias("n_baskets")))
 
-    def _gains(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*self._keys).agg(F.count("*").alias("n_baskets"))
 
-
-class WeeklyChart(AudienceCounts):
+class WeeklyChart(CommittingJob):
     """The movies with the most users in each Monday-to-Sunday week of ``rated_on``.
 
-    A batch draws up anew the charts of the weeks that it touches, however long ago they were.
+    Spark's state store keeps the counts and hands a batch those that it changed, however long ago their week was.
+    Counts only grow, so a week's new chart is the best of its old chart and its changed counts.
     """
 
+    output_mode = "update"
+
     def __init__(self, ratings: DataFrame, root: str, length: int = 10):
         dated = movie_views(ratings.where("rated_on IS NOT NULL"), F.trunc("rated_on", "week").alias("week_start"))
-        super().__init__(dated, root, ["week_start"])
+        counts = _new_viewers(dated, "week_start").groupBy("week_start", "item").agg(F.count("*").alias("n_baskets"))
+        super().__init__(counts, root)
         self._length = length
-        schema = "week_start DATE, place INT, item BIGINT, n_baskets BIGINT, support DOUBLE, commit BIGINT"
+        schema = "week_start DATE, place INT, item BIGINT, n_baskets BIGINT, commit BIGINT"
         self._charts = MergedTable(self.store, "charts", schema, _newest_places)
 
     def result(self) -> DataFrame:
         """``week_start, place, item, n_baskets, support``."""
-        return self._charts.read().drop("commit")
+        support = "n_baskets / max(n_baskets) OVER (PARTITION BY week_start) AS support"
+        charts = self._charts.read().selectExpr("week_start", "place - 1 AS place", "item", "n_baskets", support)
+        return charts.where("item IS NOT NULL")
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        gains = self._keep(self._gains(batch))
-        touched = gains.select("week_start").distinct()
-        counts = stash(lookup(self._counts.preview(gains), touched, "week_start", "left_semi"))
-        movies = counts.where("item IS NOT NULL")
-        best = top_per_group(movies, ["week_start"], [F.desc("n_baskets"), "item"], self._length)
-        totals = counts.where("item IS NULL").selectExpr("week_start", "n_baskets AS n_all")
-        charts = best.join(totals, "week_start").selectExpr(
-            "week_start", "place", "item", "n_baskets", "n_baskets / n_all AS support", f"{commit.number}L AS commit"
-        )
-        self._counts.upsert(commit, gains)
-        self._charts.upsert(commit, charts)
+        changed = self._keep(batch)
+        listed = lookup(self._charts.read(), changed.select("week_start").distinct(), "week_start", "left_semi")
+        contenders = self._best(changed).unionByName(listed.drop("commit"))
+        counts = contenders.groupBy("week_start", "item").agg(F.max("n_baskets").alias("n_baskets"))
+        self._charts.upsert(commit, self._best(counts).withColumn("commit", F.lit(commit.number).cast("bigint")))
+
+    def _best(self, counts: DataFrame) -> DataFrame:
+        """Each week's chart, headed by the null item with the number of all its users."""
+        return top_per_group(counts, ["week_start"], [F.desc("n_baskets"), "item"], self._length + 1)
 
 
 class BlockIngest(CommittingJob):
@@ -86,8 +83,10 @@ class BlockIngest(CommittingJob):
     def __init__(self, lines: DataFrame, root: str):
         super().__init__(lines, root)
         self._view_counts = MergedTable(self.store, "view_counts", "item BIGINT, n_views BIGINT", summed("n_views"))
-        appended = self.spark.readStream.schema(RATING_SCHEMA).parquet(self.store.pattern("ratings"))
-        self.audiences = AudienceCounts(movie_views(appended), f"{root}/audiences")
+        # A batch that fails takes its files away, and its retry brings the same views again.
+        appended = self.spark.readStream.schema(RATING_SCHEMA).option("ignoreMissingFiles", "true")
+        views = movie_views(appended.parquet(self.store.pattern("ratings")))
+        self.audiences = AudienceCounts(views, f"{root}/audiences")
 
     def start_both(self, **trigger: Any) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the parsing and the counting query side by side."""
@@ -119,8 +118,13 @@ class BlockIngest(CommittingJob):
         self._view_counts.upsert(commit, movie_views(ratings).groupBy("item").agg(F.count("*").alias("n_views")))
 
 
+def _new_viewers(views: DataFrame, *by: str) -> DataFrame:
+    """The first arrival of each view, and of each basket under the null item."""
+    return first_arrivals(views.selectExpr(*by, "basket_id", "explode(array(item, NULL)) AS item"))
+
+
 def _newest_places(versions: DataFrame) -> DataFrame:
     """A chart never gets shorter, so the newest row of each place makes up the newest chart."""
-    newest = F.max(F.struct("commit", "item", "n_baskets", "support")).alias("newest")
+    newest = F.max(F.struct("commit", "item", "n_baskets")).alias("newest")
     places = versions.groupBy("week_start", "place").agg(newest)
     return places.select("week_start", "place", "newest.*").select(*versions.columns)

@@ -14,6 +14,7 @@ from basketry.plans.ingest import restore_files
 from basketry.session import first_value
 from basketry.sources.lines import TEXT_OPTIONS, locate_lines
 from basketry.sources.tables import RATING_LOG_SCHEMA
+from basketry.storage.commits import CommitFolder
 from basketry.storage.folders import Folder
 from basketry.streaming.job import StreamJob
 
@@ -33,12 +34,16 @@ def line_stream(spark: SparkSession, inbox: str) -> DataFrame:
 def replay_log(log: DataFrame, make_job: Callable[[DataFrame, str], Job], root: str, n_loads: int = 3) -> Job:
     """Backfill a job from the ratings log, cut by ``loaded_at`` into loads of about equal size.
 
-    The job stops after each load and resumes from its checkpoint for the next.
+    The job stops after each load and resumes from its checkpoint for the next. A backfill that was itself
+    stopped goes on if it is called again with the same root, and a finished one then changes nothing.
     """
-    shares = [index / n_loads for index in range(1, n_loads + 1)]
-    ends = first_value(log, F.percentile_approx(micros("loaded_at"), shares, 100), [])
-    load = sum(((micros("loaded_at") > end).cast("int") for end in ends[:-1]), F.lit(0))
-    write_loads = log.withColumn("load", load).write.partitionBy("load").parquet
+
+    def write_loads(path: str) -> None:
+        shares = [index / n_loads for index in range(1, n_loads + 1)]
+        ends = first_value(log, F.percentile_approx(micros("loaded_at"), shares, 100), [])
+        load = sum(((micros("loaded_at") > end).cast("int") for end in ends[:-1]), F.lit(0))
+        log.withColumn("load", load).write.partitionBy("load").parquet(path)
+
     return _replay(log.sparkSession, root, write_loads, rating_stream, make_job)
 
 
@@ -56,13 +61,17 @@ def _replay(
     read_stream: Callable[[SparkSession, str], DataFrame],
     make_job: Callable[[DataFrame, str], Job],
 ) -> Job:
-    """Write one hidden folder per load, then move them into the inbox one by one and let the job catch up."""
-    inbox = Folder(spark, f"{root}/inbox")
-    with inbox.staging() as staging:
-        waiting = f"{staging}/loads"
-        write_loads(inbox / waiting)
-        job = make_job(read_stream(spark, inbox.path), f"{root}/job")
-        for name in sorted(inbox.names(waiting), key=len):
-            inbox.publish(f"{waiting}/{name}", name)
-            job.catch_up()
+    """Store one folder per load, once. Then move those that still wait into the inbox, catching up after each."""
+    base, inbox, backlog = Folder(spark, root), Folder(spark, f"{root}/inbox"), CommitFolder(spark, f"{root}/backlog")
+    if not backlog.holds(0):
+        with backlog.commit(0) as commit:
+            write_loads(f"{commit.path}/loads")
+    inbox.create()
+    job = make_job(read_stream(spark, inbox.path), base / "job")
+    if inbox.names():
+        job.catch_up()
+    waiting = backlog.path(0, "loads").removeprefix(base / "")
+    for name in sorted(base.names(waiting), key=len):
+        base.publish(f"{waiting}/{name}", f"inbox/{name}")
+        job.catch_up()
     return job

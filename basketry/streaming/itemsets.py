@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, check_min_support
 from basketry.functions.times import in_micros, micros
 from basketry.operators.baskets import members, movie_views, with_support
 from basketry.operators.counting import SetCounter
-from basketry.operators.joins import SizedTable, lookup
+from basketry.operators.joins import SizedTable
 from basketry.operators.mining import frequent_itemsets
-from basketry.session import first_value
+from basketry.session import first_value, small_frame
 from basketry.sources.tables import ITEMSET_SCHEMA, VIEW_SCHEMA
 from basketry.storage.commits import Commit, MergedTable, summed
-from basketry.streaming.job import CommittingJob, first_arrivals
+from basketry.streaming.job import CommittingJob, basket_changes
+
+_DAY = in_micros(timedelta(days=1))
 
 
 class WatchedSets(CommittingJob):
@@ -31,14 +33,7 @@ class WatchedSets(CommittingJob):
 
     def __init__(self, ratings: DataFrame, root: str, itemsets: DataFrame):
         self._counter = SetCounter(itemsets)
-        views = _blank_unwatched(movie_views(ratings), SizedTable.of(members(self._counter.sets)))
-        # In a stream, this is one value per micro-batch, and the same again if the batch is repeated.
-        this_batch = F.current_timestamp()
-        tagged = first_arrivals(views).withColumn("batch", this_batch)
-        baskets = tagged.groupBy("basket_id").agg(F.collect_list(F.struct("item", "batch")).alias("views"))
-        earlier = F.filter("views", lambda view: view["batch"] != this_batch)
-        changes = baskets.select("basket_id", F.col("views.item").alias("after"), earlier["item"].alias("before"))
-        super().__init__(changes, root)
+        super().__init__(basket_changes(movie_views(ratings), SizedTable.of(members(self._counter.sets))), root)
         schema = "itemset ARRAY<BIGINT>, k INT, support_count BIGINT"
         self._counts = MergedTable(self.store, "counts", schema, summed("support_count"))
 
@@ -59,11 +54,12 @@ class WatchedSets(CommittingJob):
 class WindowItemsets(CommittingJob):
     """The frequent sets among the ratings loaded within ``length`` of the newest one.
 
-    The state is one row per user and movie with its latest ``loaded_at``, and loses the rows that fall out
-    of the window. Expiry can change any count, so each batch mines that state anew.
+    A batch appends its views as a *segment*, into which it merges the segments of the current day. A segment is
+    forgotten when its newest row leaves the window. Expiry can change any count, so each batch mines the window anew.
     """
 
-    _STATE_SCHEMA = f"{VIEW_SCHEMA}, loaded_at TIMESTAMP_NTZ"
+    _VIEWS_SCHEMA = f"{VIEW_SCHEMA}, loaded_at TIMESTAMP_NTZ"
+    _SEGMENTS_SCHEMA = "number BIGINT, opened BIGINT, newest BIGINT"
 
     def __init__(
         self,
@@ -75,6 +71,7 @@ class WindowItemsets(CommittingJob):
         check_min_support(min_support)
         super().__init__(movie_views(ratings, "loaded_at"), root)
         self._length, self._min_support = in_micros(length), min_support
+        self._written: set[int] = set()
 
     def result(self) -> DataFrame:
         """The frequent sets of the current window."""
@@ -82,19 +79,37 @@ class WindowItemsets(CommittingJob):
 
     def views(self) -> DataFrame:
         """``basket_id, item, loaded_at`` for the views in the current window."""
-        return self.store.read_latest("views", self._STATE_SCHEMA)
+        segments = self._segments()
+        return _latest(self._recent(self._read(segments), max((segment.newest for segment in segments), default=0)))
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        known = self.views().unionByName(batch)
-        now = first_value(known, F.max(micros("loaded_at")))
-        recent = known.where(micros("loaded_at") > now - self._length)
-        window = recent.groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))
-        commit.replace("itemsets", frequent_itemsets(commit.replace("views", window), self._min_support))
-
-
-def _blank_unwatched(views: DataFrame, watched: SizedTable) -> DataFrame:
-    """Turn the items that are in no set into null, so that they take no state but their user still counts."""
-    if not watched.fits_broadcast:
-        return views
-    marked = lookup(views, watched.select("item", "item AS watched"), "item", "left")
-    return marked.selectExpr("basket_id", "watched AS item")
+        segments, arrivals = self._segments(), self._keep(_latest(batch))
+        times = [first_value(arrivals, F.max(micros("loaded_at")), None), *(segment.newest for segment in segments)]
+        now = max((time for time in times if time is not None), default=0)
+        live = [segment for segment in segments if segment.newest > now - self._length]
+        today = [segment for segment in live if segment.opened // _DAY == now // _DAY]
+        kept = [segment for segment in live if segment not in today]
+
+        added = commit.write("views", _latest(self._recent(arrivals.unionByName(self._read(today)), now)))
+        newest = first_value(added, F.max(micros("loaded_at")), None)
+        listed = kept if newest is None else [*kept, (commit.number, max(times[1:], default=0), newest)]
+        commit.replace("segments", small_frame(self.spark, listed, self._SEGMENTS_SCHEMA))
+        window = self._recent(self._read(kept), now).unionByName(added)
+        commit.replace("itemsets", frequent_itemsets(window, self._min_support))
+        # What the last finished batch no longer lists can be needed neither by a reader nor by a retry.
+        for number in self._written - {segment.number for segment in segments}:
+            self.store.forget(number, "views")
+        self._written = {commit.number, *(segment.number for segment in segments)}
+
+    def _segments(self) -> list[Row]:
+        return self.store.read_latest("segments", self._SEGMENTS_SCHEMA).collect()
+
+    def _read(self, segments: list[Row]) -> DataFrame:
+        return self.store.read("views", self._VIEWS_SCHEMA, [segment.number for segment in segments])
+
+    def _recent(self, views: DataFrame, now: int) -> DataFrame:
+        return views.where(micros("loaded_at") > now - self._length)
+
+
+def _latest(views: DataFrame) -> DataFrame:
+    return views.groupBy("basket_id", "item").agg(F.max("loaded_at").alias("loaded_at"))

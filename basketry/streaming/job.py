@@ -8,8 +8,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketry.operators.joins import SizedTable, lookup
 from basketry.storage.commits import Commit, CommitFolder
 from basketry.storage.scratch import scratch_path, scratch_scope
 
@@ -87,3 +89,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
+
+
+def basket_changes(views: DataFrame, watched: SizedTable) -> DataFrame:
+    """``basket_id, before, after`` for the baskets that a batch adds to, from Spark's state store, in update mode.
+
+    Items that are not ``watched`` may turn into one null, so that they take no state but their basket still counts.
+    """
+    views = views.select("basket_id", "item")
+    if watched.fits_broadcast:
+        marked = lookup(views, watched.select("item", "item AS watched"), "item", "left")
+        views = marked.selectExpr("basket_id", "watched AS item")
+    # In a stream, this is one value per micro-batch, and the same again if the batch is repeated.
+    this_batch = F.current_timestamp()
+    tagged = first_arrivals(views).withColumn("batch", this_batch)
+    baskets = tagged.groupBy("basket_id").agg(F.collect_list(F.struct("item", "batch")).alias("views"))
+    earlier = F.filter("views", lambda view: view["batch"] != this_batch)
+    return baskets.select("basket_id", earlier["item"].alias("before"), F.col("views.item").alias("after"))

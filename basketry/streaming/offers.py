@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from basketry.functions.times import micros
 from basketry.operators.baskets import movie_views
-from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.rulebook import RuleBook
 from basketry.operators.sequences import timelines
+from basketry.session import first_value
 from basketry.sources.tables import VIEW_SCHEMA
-from basketry.storage.commits import Commit, MergedTable
+from basketry.storage.commits import Commit
 from basketry.storage.scratch import stash
-from basketry.streaming.job import CommittingJob
+from basketry.streaming.job import CommittingJob, basket_changes
 
 _PAIR = ["basket_id", "item"]
 _OFFER_SCHEMA = f"{VIEW_SCHEMA}, fired_at TIMESTAMP_NTZ, confidence DOUBLE"
+# The time of the movies that a user had before a batch.
+_LONG_AGO = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 class RuleTriggers(CommittingJob):
@@ -26,15 +28,17 @@ class RuleTriggers(CommittingJob):
     then. Rows should arrive in order of ``loaded_at``. A firing at the very last instant of a batch waits
     in the table ``pending`` until time moves on, since the next batch may bring more rows of that instant.
 
-    The job remembers when each user first had each movie that a rule mentions, and what they were offered.
-    A batch scans that history but shuffles only the part of its own users.
+    Spark's state store keeps each user's movies that a rule mentions, and a batch gets only those of its own users.
+    A rule whose antecedent they had before the batch has had its turn, so no list of sent offers is read.
     """
 
+    output_mode = "update"
+
     def __init__(self, ratings: DataFrame, root: str, rules: DataFrame):
-        super().__init__(movie_views(ratings, F.col("loaded_at").alias("time")), root)
         self._rules = RuleBook(rules)
-        self._seen = MergedTable(self.store, "seen", f"{VIEW_SCHEMA}, time TIMESTAMP_NTZ", _earliest)
-        self._offered = MergedTable(self.store, "offered", VIEW_SCHEMA)
+        views = movie_views(ratings, F.col("loaded_at").alias("time"))
+        histories = basket_changes(views, self._rules.items).drop("after")
+        super().__init__(views.unionByName(histories, allowMissingColumns=True), root)
 
     def result(self) -> DataFrame:
         """``basket_id, item, fired_at, confidence`` for all offers, sent or pending."""
@@ -48,29 +52,28 @@ class RuleTriggers(CommittingJob):
         return self.store.read_latest("pending", _OFFER_SCHEMA)
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        now, n_rows = batch.agg(F.max(micros("time")), F.count("*")).first()
-        arrivals = self._keep(_earliest(self._rules.relevant(batch)))
-        users = SizedTable.of(arrivals.select("basket_id").distinct(), max_rows=n_rows)
-
-        firings = self._first_firings(lookup(self._seen.preview(arrivals), users, "basket_id", "left_semi"))
-        unsent = firings.join(lookup(self._offered.read(), users, "basket_id", "left_semi"), _PAIR, "left_anti")
-        due = stash(unsent.unionByName(lookup(self._pending(), users, "basket_id", "left_anti")))
-
+        rows = self._keep(batch)
+        histories = rows.where("before IS NOT NULL")
+        arrivals = self._rules.relevant(rows).join(histories.select("basket_id"), "basket_id", "left_semi")
+        earlier = histories.selectExpr("basket_id", "explode(array_compact(before)) AS item", f"{_LONG_AGO} AS time")
+        firsts = stash(earlier.unionByName(arrivals.drop("before")).groupBy(*_PAIR).agg(F.min("time").alias("time")))
+
+        pending = self._pending().join(firsts, _PAIR, "left").where("coalesce(time > fired_at, true)").drop("time")
+        firings = self._firings(firsts).unionByName(pending.selectExpr("*", "true AS waits"), allowMissingColumns=True)
+        first = firings.groupBy(*_PAIR).agg(
+            F.expr(f"min(struct(fired_at, -confidence AS doubt)) FILTER (WHERE fired_at > {_LONG_AGO}) AS first"),
+            F.expr(f"min(fired_at) > {_LONG_AGO} OR count(waits) > 0 AS is_unsent"),
+        )
+        due = stash(first.where("is_unsent").selectExpr(*_PAIR, "first.fired_at", "-first.doubt AS confidence"))
+
+        now = first_value(rows, F.max(micros("time")), None)
         is_final = F.lit(False) if now is None else micros("fired_at") < now
-        sent = commit.write("offers", due.where(is_final))
+        commit.write("offers", due.where(is_final))
         commit.replace("pending", due.where(~is_final))
-        self._offered.upsert(commit, sent.select(*_PAIR))
-        self._seen.upsert(commit, arrivals)
 
-    def _first_firings(self, firsts: DataFrame) -> DataFrame:
-        """The earliest firing for each user and consequent, with the best confidence among the rules firing then."""
+    def _firings(self, firsts: DataFrame) -> DataFrame:
+        """``basket_id, item, fired_at, confidence`` for each rule completed before its consequent was seen."""
         matches = self._rules.match(timelines(firsts))
         timed = matches.withColumn("fired_at", F.expr("array_max(transform(antecedent, item -> times[item]))"))
         firings = timed.where("coalesce(times[consequent] > fired_at, true)")
-        earliest = F.expr("min(struct(fired_at, -confidence AS doubt)) AS first")
-        first = firings.groupBy("basket_id", "consequent").agg(earliest)
-        return first.selectExpr("basket_id", "consequent AS item", "first.fired_at", "-first.doubt AS confidence")
-
-
-def _earliest(views: DataFrame) -> DataFrame:
-    return views.groupBy(*_PAIR).agg(F.min("time").alias("time"))
+        return firings.selectExpr("basket_id", "consequent AS item", "fired_at", "confidence")

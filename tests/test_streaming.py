@@ -13,9 +13,10 @@ from basketry.streaming.audiences import BlockIngest, WeeklyChart
 from basketry.streaming.baskets import DistinctViews, LiveBaskets
 from basketry.streaming.inbox import line_stream, rating_stream
 from basketry.streaming.itemsets import WatchedSets, WindowItemsets
+from basketry.streaming.job import CommittingJob
 from basketry.streaming.offers import RuleTriggers
 from basketry.streaming.sessions import SessionBaskets
-from tests.support import mapping, rows, sets_of
+from tests.support import mapping, rows, sets_of, snapshot
 
 NOON = datetime(2024, 6, 3, 12)
 
@@ -76,19 +77,19 @@ def test_crashes_on_either_side_of_a_commit_neither_lose_nor_double(spark, tmp_p
         for minute in range(0, 400, 7)
     ]
     expected = rows(Feed(spark, tmp_path / "calm", JOBS[name](spark)).send(*log).result())
-    publish = Folder.publish
+    mark = Folder.touch
 
     def crash(*arguments):
         raise OSError("lost before the commit")
 
-    def publish_and_crash(*arguments):
-        publish(*arguments)
+    def mark_and_crash(*arguments):
+        mark(*arguments)
         raise OSError("lost after the commit")
 
     feed = Feed(spark, tmp_path / "rough", JOBS[name](spark))
-    with mock.patch.object(Folder, "publish", crash), pytest.raises(StreamingQueryException):
+    with mock.patch.object(Folder, "touch", crash), pytest.raises(StreamingQueryException):
         feed.send(*log[:25])
-    with mock.patch.object(Folder, "publish", publish_and_crash), pytest.raises(StreamingQueryException):
+    with mock.patch.object(Folder, "touch", mark_and_crash), pytest.raises(StreamingQueryException):
         feed.job.catch_up()
     assert rows(feed.send(*log[24:]).result()) == expected != {}
 
@@ -105,7 +106,8 @@ def test_the_feed_has_each_pair_once_even_if_a_batch_is_repeated(spark, tmp_path
 def test_a_job_that_lost_its_checkpoint_fails_rather_than_skips_rows(spark, tmp_path):
     feed = Feed(spark, tmp_path, SessionBaskets)
     for number in range(2):
-        (feed.root / f"commit_{number:08d}").mkdir(parents=True)
+        with feed.job.store.commit(number):
+            pass
     with pytest.raises(StreamingQueryException, match="behind its tables"):
         feed.send(view(1, 1))
 
@@ -133,6 +135,47 @@ def test_the_window_forgets_old_rows_but_keeps_renewed_ones(spark, tmp_path):
     assert job.views().count() == 2
 
 
+def test_the_window_rewrites_only_the_current_day_and_removes_expired_days(spark, tmp_path):
+    feed, day = Feed(spark, tmp_path, partial(WindowItemsets, length=timedelta(days=3))), 24 * 60
+    job = feed.job
+    with mock.patch.object(Feed, "job", job):
+        feed.send(*(view(user, 1) for user in range(50)))
+        first_day = snapshot(job.store.path(0, "views"))
+        feed.send(view(1, 2, at(day)))
+        feed.send(view(2, 2, at(day + 1)))
+        feed.send(view(3, 2, at(day + 2)))
+        assert [spark.read.parquet(job.store.path(number, "views")).count() for number in range(4)] == [50, 1, 1, 2]
+        assert snapshot(job.store.path(0, "views")) == first_day
+        feed.send(view(4, 3, at(3 * day)))
+        feed.send(view(5, 3, at(3 * day)))
+    assert not snapshot(job.store.path(0, "views"))
+    assert mapping(job.result()) == {(2,): 3, (3,): 2}
+
+
+@pytest.mark.parametrize("name", ["chart", "triggers"])
+def test_a_small_batch_gets_and_writes_only_what_it_touches(spark, tmp_path, name):
+    feed, monday = Feed(spark, tmp_path, JOBS[name](spark)), date(2024, 1, 1)
+    history = [view(user, user % 40, at(user), monday + timedelta(weeks=user % 7)) for user in range(400)]
+    feed.send(*history)
+    handled, keep = [], CommittingJob._keep
+
+    def keep_and_count(job, batch):
+        handled.append((kept := keep(job, batch)).count())
+        return kept
+
+    with mock.patch.object(CommittingJob, "_keep", keep_and_count):
+        feed.send(view(1_000, 1, at(999), monday))
+    assert handled == [2]
+    assert sum(spark.read.parquet(str(table)).count() for table in feed.root.glob("commit_00000001/*/[a-z]*")) <= 3
+
+
+def test_late_rows_never_make_an_offer_go_out_twice(spark, tmp_path):
+    feed = Feed(spark, tmp_path, with_rules(spark, ([1], 2, 0.8), ([3], 2, 0.9)))
+    feed.send(view(10, 1), view(11, 9, at(5)))
+    job = feed.send(view(10, 3, at(-5)), view(10, 1, at(-9)), view(12, 1, at(-1)), view(11, 9, at(6)))
+    assert rows(job.sent()) == {(10, 2, NOON, 0.8): 1, (12, 2, at(-1), 0.8): 1}
+
+
 def test_a_gap_of_exactly_thirty_minutes_continues_a_session_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, SessionBaskets)
     feed.send(view(1, 1), view(2, 1), view(3, 1, at(30)))
