@@ -2,12 +2,14 @@
 
 import importlib
 import inspect
+import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from basketry.queries.catalog import all_queries
+from basketry.storage.scratch import checkpoint, stash
 from tests.odd_tables import write_empty, write_odd
 from tests.support import physical_plan, rows, run_sql
 
@@ -28,12 +30,31 @@ def folders(data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def stored_plans(spark):
+    """Holds, for each thread, the plans of the batch DataFrames that it has written or checkpointed."""
+    frame_type, seen = type(spark.range(0)), threading.local()
+
+    def noting(method):
+        def noted(frame):
+            vars(seen).setdefault("plans", []).append(physical_plan(frame))
+            return method(frame)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+        yield seen
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, stored_plans):
     """The selected cases, run side by side: on so few rows a job mostly waits for its own planning."""
 
     def run(name, data):
+        stored_plans.plans = []
         result = QUERIES[name](spark, str(folders[data]))
-        return result.columns, rows(result), physical_plan(result)
+        return result.columns, rows(result), "\n".join([*stored_plans.plans, physical_plan(result)])
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -54,6 +75,12 @@ def test_query_has_a_scalable_plan_and_matches_its_statement(outcomes, folders,
         assert bool(found) == (data == "sample")
 
 
+def test_the_plans_before_a_stored_step_are_seen_too(spark, stored_plans):
+    stored_plans.plans = []
+    stash(checkpoint(spark.range(3).distinct()).orderBy("id"))
+    assert "HashAggregate" in stored_plans.plans[0] and "Sort" in stored_plans.plans[1]
+
+
 def test_every_query_says_what_it_does_and_needs_only_a_session_and_a_folder():
     for query in QUERIES.values():
         assert inspect.getdoc(query)

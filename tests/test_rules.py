@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,8 +7,9 @@ from basketry.operators.lattice import closed_itemsets, compare_runs, level_stat
 from basketry.operators.mining import frequent_itemsets
 from basketry.operators.rulebook import RuleBook
 from basketry.operators.rules import association_rules, non_redundant_rules
+from basketry.queries.rules import sitting_rules
 from basketry.session import small_frame
-from basketry.sources.tables import ITEMSET_SCHEMA
+from basketry.sources.tables import ITEMSET_SCHEMA, RATING_LOG_SCHEMA
 from tests.support import TINY, frequent_counts, mapping, random_baskets, rows, views_of
 
 RULE_SCHEMA = "antecedent ARRAY<BIGINT>, consequent BIGINT, confidence DOUBLE"
@@ -89,3 +91,11 @@ def test_runs_follow_each_other_across_any_gap(spark):
         spark, [(run, [1], 0.5) for run in ids], "run_id BIGINT, itemset ARRAY<BIGINT>, support DOUBLE"
     )
     assert rows(compare_runs(stored), "previous_run_id", "run_id") == Counter(zip(ids, ids[1:]))
+
+
+def test_sitting_rules_count_sittings_and_not_users(spark, tmp_path):
+    # Three sittings: user 1 has movies 5 and 6, and 31 minutes later 5 alone; user 2 has 7.
+    log = [(5, 1, 0), (6, 1, 30), (5, 1, 61), (7, 2, 0), (7, 2, 1)]
+    log = [(movie, user, None, None, datetime(2024, 1, 1) + timedelta(minutes=minute)) for movie, user, minute in log]
+    small_frame(spark, log, RATING_LOG_SCHEMA).write.parquet(str(tmp_path / "ratings.parquet"))
+    assert set(rows(sitting_rules(spark, str(tmp_path)))) == {("5", 6, 1 / 3, 0.5, 1.5), ("6", 5, 1 / 3, 1.0, 1.5)}
