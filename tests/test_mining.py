@@ -58,7 +58,9 @@ def test_sets_that_some_shards_miss_are_counted_again(spark, many_small_shards,
     assert recount.called
 
 
-def test_an_allowed_error_bounds_the_counts_and_loses_no_set(spark, many_small_shards):
+def test_an_allowed_error_bounds_the_counts_and_loses_no_set(spark, monkeypatch):
+    # Shards so small that exact mining would give up on them and go level by level.
+    monkeypatch.setattr(shards, "VIEWS_PER_SHARD", 220)
     baskets = random_baskets(4, n_baskets=300)
     found, exact = mapping(heavy_itemsets(views_of(spark, baskets), 0.08, max_error=0.02)), subset_counts(baskets)
     assert set(found) >= set(frequent_counts(baskets, 0.08))
