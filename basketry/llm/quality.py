@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from basketry.llm.kernels.arrays import flat_bytes, row_sums, slices, struct_array
 from basketry.llm.kernels.features import MOST_BITS, SparseRows, fit_logistic, hashed_counts
 from basketry.llm.kernels.texts import Words, code_points, row_hashes
-from basketry.llm.rows import bounded_sample, clean_text, map_texts, store, store_sized
-from basketry.operators.joins import lookup
+from basketry.llm.rows import bounded_sample, clean_text, map_texts, store
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.partitioning import deal
+from basketry.operators.ranking import top_per_group
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -51,16 +52,18 @@ class QualityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 8_000, bits: int = 18) -> QualityModel:
         """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1; a document with both has 0.
 
-        At most ``sample_size`` rows are used, chosen by a hash, and each kind of n-gram gets ``2 ** bits`` buckets.
-        Rows that the rules reject are left out, since the classifier never decides on such texts. Without any rows,
-        every text gets the probability 0.5 and the rules decide alone.
+        At most ``sample_size`` ids are used, chosen by a hash, with one row each. Each kind of n-gram gets
+        ``2 ** bits`` buckets. Rows that the rules reject are left out, since the classifier never decides on such
+        texts. Without any rows, every text gets the probability 0.5 and the rules decide alone.
         """
         if sample_size < 1 or not 1 <= bits <= MOST_BITS:
             raise ValueError(f"sample_size must be at least 1, and bits from 1 to {MOST_BITS}")
         labels = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        labels = store_sized(labels.groupBy("doc_id").agg(F.min("quality").alias("label")))
-        known = lookup(docs.select("doc_id", clean_text("text").alias("text")), labels, "doc_id")
-        sample = store(bounded_sample(known, sample_size, ["doc_id", "text"]).select("text", "label"))
+        labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
+        labels = store(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        drawn = SizedTable.of(bounded_sample(labels, sample_size, ["doc_id"]), max_rows=sample_size)
+        known = lookup(docs.select("doc_id", clean_text("text").alias("text")), drawn, "doc_id")
+        sample = store(top_per_group(known, ["doc_id"], ["text"], 1).select("text", "label"))
         # Copies of a text stay on one side, or the calibration would trust what the fit has learned by heart.
         is_spare = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ON_ONE_IN)) == 0
 

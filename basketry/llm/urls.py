@@ -82,7 +82,7 @@ class UrlRules:
             raise ValueError("min_support and min_confidence must be shares, and the sizes at least 1")
         spark = labelled.sparkSession
         usable = labelled.select("url", "verdict").where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
-        sample = bounded_sample(store(usable.distinct()), sample_size, ["url", "verdict"])
+        sample = bounded_sample(usable, sample_size, ["url", "verdict"])
         sample = store(sample.select(F.xxhash64("url", "verdict").alias("example"), url_tokens(), "verdict"))
         n_urls, n_blocked = sample.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
         least = max(min_count, math.ceil(min_support * n_urls), 1)
