@@ -20,6 +20,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CLASSES = class_table()
 
 
+def plain_encoding(name):
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 @settings(deadline=None, max_examples=1_000)
 @given(st.lists(st.text("''  \n\t\x1c\x85\xa0stremvldS1½é.中\U0001f600́", max_size=14), min_size=1))
 def test_pieces_are_the_matches_of_the_pattern(texts):
@@ -39,9 +45,7 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it(pattern, member):
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
-    path = Path(os.environ["TOKENIZER_DIR"], name)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    path, encoding = Path(os.environ["TOKENIZER_DIR"], name), plain_encoding(name)
     texts = [prose(1, 500), "It's  we'll\n\n <|endoftext|> 12345", "中文" * 300, prose(2, 900).replace(" ", "")]
     rows = with_odd_rows(list(enumerate([*texts, prose(3, 300_000), "=" * 999, " " * 200])))
 
