@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents through a positional inverted index.
 
-The index stores a posting ``term, key, position`` for every word. Like a search engine's, it is partitioned by
-document and sorted by term within each file, so building it takes no shuffle and a frequent word is spread over
-all files. One index serves any number of benchmarks. Everything here is built-in Spark SQL.
+The index stores a posting ``term, key, position`` for each word. Like a search engine's, it is partitioned by
+document, so building it takes no shuffle and a frequent word is spread over all files. Everything here is built-in
+Spark SQL.
 
 A *word* is a run of digits, ASCII letters and non-ASCII characters, with A-Z lower-cased, and its term is its
 64-bit hash. A *window* is a run of consecutive words of a benchmark item; a shorter item is one window.
@@ -19,7 +19,12 @@ from basketry.llm.rows import document_key, lower_ascii, store, store_sized, wra
 from basketry.operators.joins import SizedTable, lookup
 from basketry.sinks.tables import write_table
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+MAX_SLOP = 9
+
+# Java tests single characters with one table lookup, but ranges one after another.
+_BETWEEN_WORDS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# The term of the empty word, which is posted after the last word of each text.
+_END = "xxhash64('')"
 # Postings are joined within blocks of 2 ** 5 positions, so a word that fills a long text meets few of its own.
 _BLOCK_BITS = 5
 
@@ -28,7 +33,7 @@ _BLOCK_BITS = 5
 class Windows:
     """The distinct windows of a benchmark: ``slots`` are ``window, length, offset, term``, ``items`` their sources."""
 
-    slots: DataFrame
+    slots: SizedTable
     items: DataFrame
 
     @classmethod
@@ -42,7 +47,7 @@ class Windows:
         windows = store(windows.withColumn("window", F.xxhash64("terms")))
         slots = windows.select("window", "terms").distinct()
         slots = slots.selectExpr("window", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        return cls(store(slots), windows.select("window", "item_id").distinct())
+        return cls(store_sized(slots), windows.select("window", "item_id").distinct())
 
 
 @dataclass(frozen=True)
@@ -52,53 +57,59 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
-        """Index every word of the documents as a Parquet table at ``path``, by default in scratch."""
-        keyed = docs.select(document_key(), "text")
-        words = keyed.select("key", F.posexplode(_words("text")).alias("position", "word"))
-        postings = words.select(_term(F.col("word")).alias("term"), "key", "position").sortWithinPartitions("term")
-        return cls(write_table(postings, path) if path else store(postings))
+    def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
+        """Index every word, for any number of benchmarks, as a Parquet table whose files are sorted by term."""
+        return cls(write_table(_postings(docs).sortWithinPartitions("term"), path))
+
+    @classmethod
+    def build_for(cls, docs: DataFrame, windows: Windows) -> PositionalIndex:
+        """Index in scratch what one benchmark needs: the whole list of each of its words."""
+        postings = _postings(docs)
+        if windows.slots.fits_broadcast:
+            terms = windows.slots.rows.select("term").union(docs.sparkSession.sql(f"SELECT {_END}"))
+            postings = lookup(postings, SizedTable(terms.distinct(), windows.slots.n_bytes), "term", "left_semi")
+        return cls(store(postings))
 
     def lengths(self) -> DataFrame:
-        """``key, n_words`` for the documents that have words."""
-        return self.postings.groupBy("key").agg((F.max("position") + 1).cast("bigint").alias("n_words"))
+        """``key, n_words`` for the documents whose text is not null."""
+        return self.postings.where(f"term = {_END}").selectExpr("key", "bigint(position) AS n_words").distinct()
 
     def search(self, windows: Windows, slop: int = 0) -> DataFrame:
         """``key, window, start, length, distance`` for each place where a window occurs.
 
-        Each of its words lies from 0 to ``distance`` positions after ``start`` plus its offset in the window, and
-        one lies exactly there. Distance 0 is an exact phrase. Up to ``slop``, it allows for words put in or swapped.
+        Each of its words lies from 0 to ``distance`` positions after ``start`` plus its offset in the window.
+        Distance 0 is an exact phrase. Up to ``slop``, it allows for words put in or swapped, and the tightest such
+        match is reported for each occurrence of the window's rarest word.
 
-        The list of a window's rarest word proposes the starts, and that of the next rarest rules out nearly all
-        wrong ones. Only then are the long lists of common words joined.
+        The list of that word proposes the starts, and the list of the next rarest rules out nearly all wrong
+        ones. Only then are the long lists of common words joined.
         """
-        if slop < 0:
-            raise ValueError(f"slop must not be negative, not {slop}")
-        frequencies = self._postings_of(windows.slots).groupBy("term").count()
+        if not 0 <= slop <= MAX_SLOP:
+            raise ValueError(f"slop must be from 0 to {MAX_SLOP}, not {slop}")
+
+        def sized(rows: DataFrame) -> SizedTable:
+            """For a table with no more rows than there are slots, and at most twice as wide."""
+            return SizedTable(rows, 2 * windows.slots.n_bytes)
+
+        def postings_of(slots: DataFrame) -> DataFrame:
+            return lookup(self.postings, sized(slots.select("term").distinct()), "term", "left_semi")
+
+        frequencies = postings_of(windows.slots.rows).groupBy("term").count()
         by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-        slots = lookup(windows.slots, store_sized(frequencies), "term", "left")
+        slots = lookup(windows.slots.rows, sized(frequencies), "term", "left")
         slots = slots.withColumns({"rank": F.row_number().over(by_rarity), "least": F.first("count").over(by_rarity)})
         slots = store(slots.where("least IS NOT NULL").drop("count", "least"))
 
-        proposed = lookup(self.postings, SizedTable.stored(slots.where("rank = 1")), "term")
-        starts = f"explode(sequence(position - offset - {slop}, position - offset)) AS start"
-        proposed = proposed.selectExpr("key", "window", starts)
-        second = slots.where("rank = least(2, length)")
-        likely = _intersect(proposed, second, self._postings_of(second), slop, "left_semi")
+        rare = store(postings_of(slots.where("rank <= 2")))
+        proposed = lookup(rare, sized(slots.where("rank = 1")), "term")
+        proposed = proposed.selectExpr("key", "window", "position - offset AS start")
+        likely = _intersect(proposed, sized(slots.where("rank = least(2, length)")), rare, slop, "left_semi")
         likely = store(likely.select("key", "window", "start").distinct())
 
-        postings = self._postings_of(slots)
-        suspects = store_sized(likely.select("key").distinct())
+        postings, suspects = postings_of(slots), SizedTable.of(likely.select("key").distinct())
         if suspects.fits_broadcast:
             postings = lookup(postings, suspects, "key", "left_semi")
-        place = "key", "window", "start", "length"
-        shifts = _intersect(likely, slots, postings, slop, "inner").groupBy(*place, "offset")
-        shifts = shifts.agg(F.expr("min(position - start - offset) AS shift")).groupBy(*place)
-        found = shifts.agg(F.count("*").alias("n"), F.min("shift").alias("least"), F.max("shift").alias("distance"))
-        return store(found.where("n = length AND least = 0").select(*place, "distance"))
-
-    def _postings_of(self, slots: DataFrame) -> DataFrame:
-        return lookup(self.postings, slots.select("term").distinct(), "term", "left_semi")
+        return store(_tightest(_intersect(likely, sized(slots), postings, slop, "inner"), slop))
 
 
 def contamination_report(
@@ -111,7 +122,8 @@ def contamination_report(
     ``near_item_ids`` the other items with a window within ``slop``, both sorted. An item with a null id causes hits
     but is not listed. A null text has no words, and an empty benchmark hits nothing.
     """
-    index, windows = PositionalIndex.build(docs), Windows.of(benchmark, window_words)
+    windows = Windows.of(benchmark, window_words)
+    index = PositionalIndex.build_for(docs, windows)
     matches = index.search(windows, slop)
     items = lookup(matches.groupBy("key", "window").agg(F.min("distance").alias("distance")), windows.items, "window")
     exact = F.collect_set(F.when(F.col("distance") == 0, F.col("item_id")))
@@ -130,9 +142,10 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """The rows that `contamination_report` does not call contaminated."""
-    index = PositionalIndex.build(docs)
-    hits = store_sized(_hits(index.search(Windows.of(benchmark, window_words))))
-    contaminated = lookup(index.lengths(), hits, "key").where(_is_contaminated(min_percent)).select("key")
+    windows = Windows.of(benchmark, window_words)
+    index = PositionalIndex.build_for(docs, windows)
+    hits = _hits(index.search(windows)).join(index.lengths(), "key")
+    contaminated = hits.where(_is_contaminated(min_percent)).select("key")
     return lookup(wrapped(docs, document_key()), store_sized(contaminated), "key", "left_anti").select("row.*")
 
 
@@ -144,16 +157,39 @@ def _term(word: Column) -> Column:
     return F.xxhash64(lower_ascii(word))
 
 
-def _intersect(starts: DataFrame, slots: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
+def _postings(docs: DataFrame) -> DataFrame:
+    words = F.posexplode(F.array_append(_words("text"), "")).alias("position", "word")
+    located = docs.select(document_key(), "text").select("key", words)
+    return located.select(_term(F.col("word")).alias("term"), "key", "position")
+
+
+def _intersect(starts: DataFrame, slots: SizedTable, postings: DataFrame, slop: int, how: str) -> DataFrame:
     """Join each start to the postings that its window's slots call for, once their offsets are added."""
-    blocks = f"sequence(shiftright(start + offset, {_BLOCK_BITS}), shiftright(start + offset + {slop}, {_BLOCK_BITS}))"
-    wanted = lookup(starts, SizedTable.stored(slots), "window").selectExpr("*", f"explode({blocks}) AS block")
+    first, last = (f"shiftright(start + offset + {shift}, {_BLOCK_BITS})" for shift in (-slop, slop))
+    wanted = lookup(starts, slots, "window").selectExpr("*", f"explode(sequence({first}, {last})) AS block")
     listed = postings.selectExpr("key AS found_key", "term AS found_term", "position")
     fits = f"""key = found_key AND term = found_term AND block = shiftright(position, {_BLOCK_BITS})
-        AND position - start - offset BETWEEN 0 AND {slop}"""
+        AND abs(position - start - offset) <= {slop}"""
     return wanted.join(listed, F.expr(fits), how)
 
 
+def _tightest(found: DataFrame, slop: int) -> DataFrame:
+    """Keep the starts at which one range of shifts has a posting for every slot. Each range is a bit of a mask."""
+    ranges = [(low, width) for width in range(slop + 1) for low in range(-width, 1)]
+    masks = [
+        F.lit(sum(1 << bit for bit, (low, width) in enumerate(ranges) if low <= shift <= low + width))
+        for shift in range(-slop, slop + 1)
+    ]
+    place = "key", "window", "start", "length"
+    mask = F.array(masks)[F.expr(f"position - start - offset + {slop}")]
+    fitting = found.select(*place, "offset", mask.alias("mask")).repartition(*place)
+    slots = fitting.groupBy(*place, "offset").agg(F.bit_or("mask").alias("mask"))
+    starts = slots.groupBy(*place).agg(F.count("*").alias("n_slots"), F.bit_and("mask").alias("mask"))
+    best = F.lit([list(pair) for pair in ranges])[F.expr("bit_count((mask & -mask) - 1)")]
+    matches = starts.where("n_slots = length AND mask > 0").withColumn("start", F.col("start") + best[0])
+    return matches.select(*place, best[1].alias("distance"))
+
+
 def _hits(matches: DataFrame) -> DataFrame:
     """``key, n_hit``: each exact match adds the words that no match before it has covered."""
     earlier = Window.partitionBy("key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
