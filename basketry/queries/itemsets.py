@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT
-from basketry.operators import contrast, lattice, mining, significance, summaries, top_sets
+from basketry.operators import contrast, lattice, mining, significance, summaries, top_sets, utility
+from basketry.operators.baskets import movie_views
+from basketry.operators.ratings import current_stars
 from basketry.operators.reports import threshold_sweep
 from basketry.operators.sequences import frequent_sequences
 from basketry.operators.taxonomy import generalized_itemsets, movie_genres
@@ -91,6 +93,13 @@ def viewing_sequences(spark: SparkSession, data_dir: str, min_support: float = D
     return flat(sequences, "sequence AS movie_sequence", "k", "support_count", "support")
 
 
+def high_utility_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.05, min_users: int = 5) -> DataFrame:
+    """Find the movie sets that earn a large share of all stars given, also those too rare to be frequent."""
+    stars = current_stars(read_table(spark, data_dir, "ratings")).where("rating IS NOT NULL")
+    itemsets = utility.high_utility_itemsets(movie_views(stars, stars.rating.alias("utility")), min_share, min_users)
+    return flat(itemsets, "itemset", "k", "support_count AS n_users", "utility", "share")
+
+
 def summary_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05, limit: int = 30) -> DataFrame:
     """Pick a few dozen movie sets that describe the baskets most briefly, in place of thousands that overlap."""
     summary = summaries.summary_itemsets(logged_views(spark, data_dir), min_support, limit)

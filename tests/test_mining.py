@@ -12,6 +12,7 @@ from basketry.operators.mining import frequent_itemsets, heavy_itemsets
 from basketry.operators.sequences import frequent_sequences
 from basketry.operators.shards import ShardPlan
 from basketry.operators.top_sets import top_itemsets
+from basketry.operators.utility import high_utility_itemsets
 from basketry.session import small_frame
 from basketry.sources.tables import read_table
 from tests.support import TINY, frequent_counts, mapping, physical_plan, random_baskets, rows, subset_counts, views_of
@@ -160,6 +161,24 @@ def test_each_level_is_counted_in_fewer_baskets(spark):
     assert [call.args[0].count() for call in counted.call_args_list] == [200, 50, 50]
 
 
+def test_valuable_sets_equal_enumeration_although_their_subsets_are_not_valuable(spark):
+    generator = random.Random(12)
+    baskets = random_baskets(12, n_baskets=150, longest=4)
+    stars = {(basket, item): generator.randint(0, 5) for basket, items in baskets.items() for item in items}
+    # One long set is just common enough, and another is one basket short.
+    stars |= {(200 + user, 20 + item): 5 for user in range(5) for item in range(6)}
+    stars |= {(300 + user, 30 + item): 5 for user in range(4) for item in range(9)}
+    baskets = {basket: {item for other, item in stars if other == basket} for basket, _ in stars}
+    expected = Counter()
+    for itemset, n in subset_counts(baskets).items():
+        utility = sum(stars[basket, item] for basket in baskets if baskets[basket] >= set(itemset) for item in itemset)
+        if n >= 5 and utility / sum(stars.values()) > 0.08:
+            expected[itemset, len(itemset), n, utility, utility / sum(stars.values())] += 1
+    views = small_frame(spark, [(*view, n) for view, n in stars.items()], "basket_id INT, item INT, utility INT")
+    assert rows(high_utility_itemsets(views, 0.08, min_count=5)) == expected
+    assert {k for itemset, k, *_ in expected if 20 in itemset} == {4, 5, 6}
+
+
 def test_sequences_equal_enumeration(spark, either_join):
     generator = random.Random(11)
     views = [
