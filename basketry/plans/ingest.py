@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from basketry.operators.exports import number_blocks
 from basketry.operators.joins import lookup
 from basketry.operators.ratings import HIGHEST_RATING, LOWEST_RATING, latest_ratings
-from basketry.sinks.files import block_parts, write_files
+from basketry.session import first_value
+from basketry.sinks import files
 from basketry.sinks.tables import write_table
 from basketry.sources.lines import PIECE_FORMAT, Paths
 from basketry.sources.ratings import Layout, read_rating_files
@@ -87,14 +88,17 @@ def restore_files(records: DataFrame, output_root: str) -> None:
         records = records.withColumn("file_name", F.expr("concat('run_id=', run_id, '/', file_name)"))
     if "block_text" in records.columns:
         blocks = records.selectExpr("file_name", "block_no", r"concat(block_text, '\n') AS text")
-        later_parts = block_parts(blocks.withColumn("n_bytes", F.octet_length("text") + 1)).where("part > 0")
-        placed = lookup(blocks, later_parts, ["file_name", "block_no"], "left")
+        blocks = blocks.withColumn("n_bytes", F.octet_length("text") + 1)
+        if first_value(blocks, F.sum("n_bytes")) <= files.PART_BYTES:
+            placed = blocks.withColumn("part", F.lit(0))
+        else:
+            placed = lookup(blocks, files.block_parts(blocks).where("part > 0"), ["file_name", "block_no"], "left")
         placed = placed.withColumnRenamed("block_no", "position")
     else:
         part = f"(line_no - 1) DIV {LINES_PER_PIECE} AS part"
         placed = records.selectExpr("file_name", "line_no AS position", "line_text AS text", part)
     name = F.when(F.col("part") > 0, F.format_string(PIECE_FORMAT, "file_name", "part")).otherwise(F.col("file_name"))
-    write_files(placed.select(name.alias("file_name"), "position", "text"), output_root)
+    files.write_files(placed.select(name.alias("file_name"), "position", "text"), output_root)
 
 
 def _write_blocks(lines: DataFrame, output_root: str, part_bytes: int | None) -> None:
@@ -103,11 +107,11 @@ def _write_blocks(lines: DataFrame, output_root: str, part_bytes: int | None) ->
     sizes = (F.sum(F.octet_length("line") + 1) + 1).alias("n_bytes"), F.min("line_no").alias("first_line")
     blocks = stash(lines.groupBy(*block).agg(*sizes))
     opens_part = F.expr("block_no = min(block_no) OVER (PARTITION BY file_name, part)")
-    parts = block_parts(blocks, part_bytes).withColumn("opens_part", opens_part).join(blocks.drop("n_bytes"), block)
-    records = lookup(lines, parts, block).selectExpr(
+    parts = files.block_parts(blocks, part_bytes).withColumn("opens_part", opens_part)
+    records = lookup(lines, parts.join(blocks.drop("n_bytes"), block), block).selectExpr(
         "concat(file_name, '/part-', lpad(part, 10, '0')) AS file_name",
         "struct(block_no, line_no) AS position",
         r"if(line_no = first_line AND NOT opens_part, concat('\n', line), line) AS text",
     )
-    write_files(records, output_root)
+    files.write_files(records, output_root)
     Folder(lines.sparkSession, output_root).touch("_SUCCESS")

@@ -7,18 +7,17 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketry.kernels.files import write_once
 from basketry.operators.partitioning import spread
 from basketry.sources.lines import RunningValues
 from basketry.storage.folders import Folder
-from basketry.storage.scratch import stash_with
+from basketry.storage.scratch import scratch_path
 
 PART_BYTES = 128 << 20
 
@@ -29,22 +28,25 @@ _MISLEADING = r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd
 
 
 def write_folders(lines: DataFrame, root: str) -> None:
-    """Write ``folder, line`` rows as part files of ``root/folder``, from the partitions that they are in.
+    """Write ``folder, line`` rows as part files of ``root/folder``, without a shuffle.
 
     Each folder is one plain Spark write, which ends with ``_SUCCESS``, so there should be few. Rows with a
     ``run_id`` go to its subfolders ``run_id=17``, of which there may be any number.
     """
     runs = ["run_id"] if "run_id" in lines.columns else []
-    lines, folders = stash_with(lines, F.collect_set("folder"))
-    destination = Folder(lines.sparkSession, root)
+    spark, schema = lines.sparkSession, lines.drop("folder").schema
+    destination, sorted_out = Folder(spark, root), Folder(spark, scratch_path(spark, "lines"))
+    lines.write.partitionBy("folder").parquet(sorted_out.path)
+    folders = {unquote(name.removeprefix("folder=")): name for name in sorted_out.names()}
     for folder in folders:
         if re.search(_NOT_BELOW_ROOT, folder):
             raise ValueError(f"{folder!r} is not a plain path below the output root")
         if destination.holds(folder):
             raise FileExistsError(f"{destination / folder} already exists")
+    destination.create()
 
     def write(folder: str) -> None:
-        own = lines.where(F.col("folder") == folder).select(*runs, "line")
+        own = spark.read.schema(schema).parquet(sorted_out / folders[folder])
         own.write.partitionBy(runs).text(destination / folder, lineSep="\n")
 
     with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
