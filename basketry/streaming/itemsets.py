@@ -59,6 +59,7 @@ class WindowItemsets(CommittingJob):
     """
 
     _VIEWS_SCHEMA = f"{VIEW_SCHEMA}, loaded_at TIMESTAMP_NTZ"
+    # A segment's commit, the stream's time before that commit, and its newest row, in microseconds.
     _SEGMENTS_SCHEMA = "number BIGINT, opened BIGINT, newest BIGINT"
 
     def __init__(
