@@ -3,46 +3,43 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketry.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, owners, run_offsets
+from basketry.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, run_offsets
 from basketry.llm.kernels.texts import Words, row_hashes
 
 # Zero pads a window. The two marks are their own hashes and codes.
 START, END = 1, 2
-_FIRST_WORD = 3
 
 
-def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased texts, each between its marks: indices into the distinct tokens, their hashes, and offsets."""
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of lower-cased texts, each text between its marks, and the texts' offsets."""
     words = Words(pc.ascii_lower(texts))
-    indices, hashes = words.encoded()
     offsets = words.offsets + 2 * np.arange(len(texts) + 1)
-    tokens = np.zeros(offsets[-1], np.int32)
-    tokens[offsets[1:] - 1] = 1
-    tokens[np.arange(len(indices)) + 2 * owners(words.offsets) + 1] = indices + 2
-    return tokens, np.append([START, END], (hashes >> 2 | 1 << 62).view(np.int64)), offsets
+    tokens = np.zeros(offsets[-1], np.int64)
+    tokens[offsets[:-1]], tokens[offsets[1:] - 1] = START, END
+    tokens[tokens == 0] = (words.hashes() >> 2 | 1 << 62).view(np.int64)
+    return tokens, offsets
 
 
 class CodeBook:
     """Short codes for frequent words, given their hashes from the most frequent on. Others keep their hashes."""
 
     def __init__(self, ranked: np.ndarray):
-        order = np.argsort(ranked)
-        self._hashes = np.append([START, END], ranked[order])
-        self._codes = np.append([START, END], order + _FIRST_WORD).astype(np.int32)
+        self._by_code = pd.Index(np.append([0, START, END], ranked))
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The code of each token."""
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        return np.where(self._hashes[at] == hashes, self._codes[at], hashes)
+        codes = self._by_code.get_indexer(hashes)
+        return np.where(codes < 0, hashes, codes)
 
     def windows(self, texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``size`` codes from each token on, padded at the end of its text, and the texts' offsets."""
-        tokens, hashes, offsets = token_hashes(texts)
+        tokens, offsets = token_hashes(texts)
         windows = np.zeros((len(tokens), size), np.int64)
-        windows[:, 0] = self.codes(hashes)[tokens]
+        windows[:, 0] = self.codes(tokens)
         for column in range(1, size):
             windows[:-1, column] = windows[1:, column - 1]
             windows[offsets[1:] - 1, column] = 0
@@ -61,9 +58,9 @@ def tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def pack(table: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each range of rows as one binary of base-128 varints."""
     values = table.ravel()
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, 63, 7):
-        sizes += values >= 1 << bits
+    sizes = np.ones(len(values), np.uint8) + (values >= 1 << 7) + (values >= 1 << 14)
+    large = np.flatnonzero(values >= 1 << 21)
+    sizes[large] = np.searchsorted(1 << np.arange(0, 63, 7), values[large], "right")
     starts = offsets_of(sizes)
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(values):

@@ -15,6 +15,8 @@ SPACE = 0x20
 
 # The seed of Spark's own xxhash64, so that both give a string the same hash.
 _SEED = 42
+_LONG_WORD = 48
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 class Words:
@@ -37,11 +39,19 @@ class Words:
         self.data = source[solid]
         self.data[self.starts[1:] - 1] = SPACE
 
-    def encoded(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each word its index among the distinct words, and the 64-bit hashes of those."""
-        words = binary_array(self.data, self.starts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        return words.indices.to_numpy(), np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. All words are hashed together, eight bytes at a time; long ones one by one."""
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        sizes = np.diff(self.starts)
+        hashes = _mix(eights[self.starts[:-1]] & _FIRST_BYTES.take(sizes, mode="clip"))
+        longer = np.flatnonzero(sizes > 8)
+        for done in range(8, _LONG_WORD, 8):
+            left = sizes[longer] - done
+            chunk = eights[self.starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[longer] = _mix(hashes[longer] + chunk)
+            longer = longer[left > 8]
+        hashes[longer] = self.digests(longer, longer + 1)
+        return hashes
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words that begin a run of ``size`` words within one text."""
@@ -95,3 +105,11 @@ def row_hashes(columns: list[np.ndarray]) -> np.ndarray:
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> 32
     return hashes
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """One step of SplitMix64, a bijection in which every bit affects every other."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

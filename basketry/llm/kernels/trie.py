@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from basketry.llm.kernels.arrays import offsets_of
+from basketry.llm.kernels.arrays import offsets_of, owners, run_offsets
 from basketry.llm.kernels.elias_fano import EliasFano, Packed
 
 
@@ -61,10 +61,10 @@ class Trie:
 
     def walk(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of words: the count of the first, and the total weight of its prefixes in the trie."""
-        numbers = self._numbers(windows)
+        numbers, word_bits = self._numbers(windows), len(self._vocabulary).bit_length()
         counts, totals = np.zeros((2, len(windows)), np.int64)
         alive = np.flatnonzero(numbers[:, 0] >= 0)
-        nodes, places = np.unique(numbers[alive, 0], return_inverse=True)
+        nodes, places = _distinct(numbers[alive, 0])
         counts[alive] = (self._counts_before[nodes + 1] - self._counts_before[nodes])[places]
         totals[alive] = _signed(self._root_weights[nodes])[places]
 
@@ -72,9 +72,9 @@ class Trie:
             firsts, lasts = pointers[nodes], pointers[nodes + 1]
             hopeful = (firsts < lasts)[places] & (numbers[alive, depth] >= 0)
             alive = alive[hopeful]
-            asked, places = np.unique(places[hopeful] << 32 | numbers[alive, depth], return_inverse=True)
-            contexts = asked >> 32
-            positions, found = words.successor(words[firsts][contexts] + (asked & 0xFFFFFFFF) + 1)
+            asked, places = _distinct(places[hopeful] << word_bits | numbers[alive, depth])
+            contexts = asked >> word_bits
+            positions, found = words.successor(words[firsts][contexts] + (asked & (1 << word_bits) - 1) + 1)
             found &= positions <= lasts[contexts]
             nodes, stays = positions[found] - 1, found[places]
             alive, places = alive[stays], (np.cumsum(found) - 1)[places[stays]]
@@ -88,6 +88,17 @@ class Trie:
         return np.where(self._vocabulary[at] == distinct, at, -1)[places].reshape(windows.shape)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's place among them. Sorting is faster than finding an order."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        return np.unique(values, return_inverse=True)
+    tagged = np.sort(values << index_bits | np.arange(len(values)))
+    offsets, places = run_offsets(tagged >> index_bits), np.empty(len(values), np.int64)
+    places[tagged & (1 << index_bits) - 1] = owners(offsets)
+    return tagged[offsets[:-1]] >> index_bits, places
+
+
 def _sections(words: np.ndarray) -> Iterator[np.ndarray]:
     sizes = words[1 : 1 + int(words[0])].view(np.int64)
     return iter(np.split(words[1 + len(sizes) :], np.cumsum(sizes)[:-1]))

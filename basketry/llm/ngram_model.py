@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.kernels.files import map_file, write_once
 from basketry.llm.kernels.arrays import offsets_of, owners, row_sums, run_offsets, runs, slices
-from basketry.llm.kernels.files import map_file, write_once
 from basketry.llm.kernels.ngrams import END, START, CodeBook, pack, tally, token_hashes, unpack
 from basketry.llm.kernels.trie import Trie, encode_trie
 from basketry.llm.rows import clean_text, document_key, map_slices, store
@@ -171,8 +171,8 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     """``token, count``, always with a row for the start mark."""
 
     def count(docs: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, hashes, _ = token_hashes(docs["text"])
-        return pa.record_batch({"token": hashes, "count": np.bincount(tokens)})
+        tokens, counts = np.unique(token_hashes(docs["text"])[0], return_counts=True)
+        return pa.record_batch({"token": tokens, "count": counts})
 
     schema = "token BIGINT, count BIGINT"
     tallies = map_slices(texts, count, schema, 4 * _SLICE_BYTES)
@@ -280,7 +280,7 @@ def _write_tries(nodes: DataFrame, order: int, n_tries: int, folder: str) -> Dat
     def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         grams = np.column_stack([table[name].to_numpy() for name in names])
         content = encode_trie(grams, table["count"].to_numpy(), table["quanta"].to_numpy())
-        write_once(_trie_file(folder, key[0].as_py()), content)
+        write_once(_trie_file(folder, key[0].as_py()), [content])
         return pa.table({"n_ngrams": [len(table)], "n_bytes": [len(content)]})
 
     return deal(placed, "trie", "trie").applyInArrow(write, "n_ngrams BIGINT, n_bytes BIGINT")

@@ -154,8 +154,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _describe(texts: pa.Array, bits: int) -> tuple[dict[str, np.ndarray], SparseRows, SparseRows]:
     """The measures of some texts, and their unit vectors of word and of character n-grams."""
     words = Words(texts)
-    indices, hashes = words.encoded()
-    hashes, n_words, byte_offsets = hashes[indices], np.diff(words.offsets), words.starts[words.offsets]
+    hashes, n_words, byte_offsets = words.hashes(), np.diff(words.offsets), words.starts[words.offsets]
     n_repeat_words = _count_repeat_words(words, hashes)
     measures = {
         "n_words": n_words,

@@ -65,6 +65,13 @@ def test_words_are_the_runs_between_ascii_white_space(texts):
     assert words.data.tobytes().decode() == "".join(f"{word} " for text in texts for word in words_of(text))
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    words = [stem * size + end for stem in "a\x00" for size in range(70) for end in ("b", "c", "é")] * 2
+    hashes = Words(pa.array([" ".join(words), ""])).hashes().tolist()
+    assert len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes, strict=True)))
+    assert not len(Words(pa.array([""])).hashes())
+
+
 def test_slices_are_bounded_in_rows_and_bytes():
     assert max(part.stop - part.start for part in slices(pa.array([""] * 10_000))) == 4_096
     assert [part.stop for part in slices(pa.array(["x" * 600, None, "x" * 5_000, "x"]), 1_000)] == [2, 3, 4]
