@@ -60,8 +60,8 @@ class Words:
     def digests(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The XXH64 of each range of words, joined by single spaces."""
         data, digest, seed = self.data.tobytes(), xxhash.xxh64_intdigest, _SEED
-        spans = zip(self.starts[firsts].tolist(), (self.starts[stops] - 1).tolist())
-        return np.array([digest(data[start:stop], seed) for start, stop in spans], np.uint64)
+        spans = zip(memoryview(self.starts[firsts]), memoryview(self.starts[stops] - 1))
+        return np.fromiter((digest(data[start:stop], seed) for start, stop in spans), np.uint64, len(firsts))
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text that each of these words lies in."""
