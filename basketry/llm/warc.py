@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.kernels.files import locate
 from basketry.llm.kernels.arrays import slices
-from basketry.llm.kernels.files import locate
 from basketry.llm.kernels.records import parse_records, render_record
 from basketry.llm.rows import keep_one_per_group, row_key, store, store_sized, wrapped
 from basketry.operators.joins import lookup, salted_join
@@ -127,7 +127,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A request or metadata record belongs to the response that it names or is named by, or else to the capture of a
     record that it names. Of several, it takes the lowest id. Without any, it is a capture of its own with a null
     ``response``, as is each record without an id. Repeated requests and metadata count once, and a repeated
-    response repeats its row. Other types of record are left out.
+    response repeats its row. Other types of record are left out. The records of one capture must fit one row.
     """
     records = store(wrapped(records, *map(F.col, ("record_id", "record_type", "concurrent_to"))))
     names = F.explode(F.array_prepend(F.coalesce("concurrent_to", F.array()), F.col("record_id"))).alias("name")

@@ -14,7 +14,8 @@ CLASHING_NAMES = (
     "key row count line lines removed site owner digest bounds repeated fingerprint component_id term position "
     "n_words found guess tokens draw stratum share label score kept chosen payload verdict host a.b"
 ).split()
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ÉCOLE École\x0bécole\x1c İI\xa0x \U0001f600\x00", "x" * 70_000, "ab " * 30_000]
+ODD_CHARACTERS = "ÉCOLE École\x0bécole\x1c İI\xa0x \U0001f600\x00"
+ODD_TEXTS = [None, "", " \t\r\n", "one", ODD_CHARACTERS, "x" * 70_000, "ab " * 30_000]
 
 
 def words_of(text):
