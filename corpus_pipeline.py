@@ -17,9 +17,12 @@ from basketry.llm.quality import QualityModel
 from basketry.llm.queries import default_tokenizer, read_corpus_table
 from basketry.llm.rows import store
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules or a classifier fitted to the labels reject, null and empty texts among it."""
+    _use_small_batches(spark)
     return QualityModel.fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
@@ -31,6 +34,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of near duplicates. Texts without words are one group."""
+    _use_small_batches(spark)
     return remove_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -44,6 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The digest is of the bytes that the ids decode to, so a reader can check them against the text.
     """
+    _use_small_batches(spark)
     tokens = default_tokenizer().round_trip(docs)
     return tokens.selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
@@ -65,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session says otherwise.
+
+    A task holds several copies of a batch outside the heap, and the operators work on a megabyte at a time anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
