@@ -26,7 +26,7 @@ URL_LIST = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
     ("example.com", "/de/", BLOCK),
-    ("org", "/fr/", BLOCK),
+    ("org", "/fr/", ALLOW),
 )
 
 

@@ -105,6 +105,8 @@ def test_benchmark_overlap(found, folder):
 
 def test_url_verdicts(found, folder):
     assert len(found) == len(table(folder, "pages"))
+    policy = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    assert {(row.rule, row.verdict) for row in found if row.rule} <= policy.items()
     for row in found:
         fits = {
             host + path: verdict

@@ -17,8 +17,10 @@ LISTED = [
     ("http://example.net?to=http://a.org/fr/", "example.net", "", None, None),
     ("http://example.net:80/", "example.net:80", "/", None, None),
     ("http://planet/", "planet", "/", None, None),
-    ("://É.b.org/fr/\nx", "É.b.org", "/fr/\nx", "org/fr/", "block"),
-    ("http://" + "a." * 20_000 + "org/fr/", "a." * 20_000 + "org", "/fr/", "org/fr/", "block"),
+    ("://É.b.org/fr/\nx", "É.b.org", "/fr/\nx", "org/fr/", "allow"),
+    ("http://" + "a." * 20_000 + "org/fr/", "a." * 20_000 + "org", "/fr/", "org/fr/", "allow"),
+    ("http://shop.example.com/de/1", "shop.example.com", "/de/1", "example.com/de/", "block"),
+    ("http://tied.test/", "tied.test", "/", "tied.test/", "block"),
     ("example.net/", "", "", None, None),
     ("", "", "", None, None),
     (None, "", "", None, None),
@@ -38,7 +40,8 @@ def examples(seeds):
 
 def test_the_longest_listed_rule_wins(spark, either_join):
     pages = frame(spark, [(1, case[0]) for case in LISTED], PAGES)
-    listed = frame(spark, [*URL_LIST, (None, "/", "block"), ("org", "/fr/", "allow")], LIST_SCHEMA)
+    tied = [("tied.test", "/", verdict) for verdict in ("block", "allow")]
+    listed = frame(spark, [*URL_LIST, (None, "/", "block"), *tied], LIST_SCHEMA)
     assert bag(apply_list(pages, listed)) == Counter((1, *case) for case in LISTED)
 
 
