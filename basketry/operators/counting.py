@@ -4,7 +4,8 @@ A dense basket can hold thousands of candidate sets, and neither question needs
 tasks answer them on bitmaps, and Spark combines the answers. There are three ways to the same rows:
 
 - Sets that fit a broadcast go to the baskets, which are not shuffled.
-- More sets are cut into pages and the baskets into shards, and each page meets each shard in a cogroup.
+- More sets are cut into pages by their prefixes and the baskets into shards, and each page meets in a cogroup
+  what it needs of each shard.
 - Sets over very many items are sparse, and are better found by the containment join.
 """
 
@@ -25,9 +26,10 @@ from pyspark.sql.types import StructType
 from basketry.kernels.sets import SetPage
 from basketry.operators.baskets import baskets_over, count_baskets, members, with_support
 from basketry.operators.containment import SetIndex, match_itemsets
-from basketry.operators.joins import SizedTable
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.partitioning import spread
 from basketry.session import first_value
+from basketry.storage.scratch import stash
 
 # Keeps the bitmaps of a slice of baskets within 64 MB.
 MOST_BITMAP_ITEMS = 32_768
@@ -37,6 +39,23 @@ ENTRIES_PER_SHARD = 16_000_000
 Work = Callable[[SetPage, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+class SetPages:
+    """Sets in sorted ranges of about equal size. Those of one ``page`` share prefixes, and so use few items."""
+
+    def __init__(self, sets: DataFrame, n_pages: int):
+        self.sets = stash(sets.repartitionByRange(n_pages, "itemset").withColumn("page", F.spark_partition_id()))
+        entries = self.sets.selectExpr("page", "itemset[0] AS lead", "explode(itemset) AS item")
+        used = F.collect_set("lead").alias("_leads"), F.collect_set("item").alias("_members")
+        self._directory = SizedTable.of(entries.groupBy("page").agg(*used))
+
+    def route(self, baskets: DataFrame) -> DataFrame:
+        """Each basket for each ``page`` with a set that starts with one of its items, cut down to the page's items."""
+        last_page = first_value(self._directory.rows, F.max("page"))
+        offered = lookup(baskets.selectExpr("*", f"explode(sequence(0, {last_page})) AS page"), self._directory, "page")
+        wanted = offered.where(F.arrays_overlap("items", "_leads"))
+        return wanted.withColumn("items", F.array_intersect("_members", "items")).select(*baskets.columns, "page")
+
+
 class SetCounter:
     """Distinct, nonempty sets, prepared once for being looked for in any number of tables of baskets.
 
@@ -72,17 +91,24 @@ class SetCounter:
 
     def holders(self, baskets: DataFrame) -> DataFrame:
         """The rows of ``baskets``, once for each label and ``k`` under which they hold at least one set."""
-        if self._is_sparse:
-            matches = self._index.match(baskets.select("basket_id", "items"))
-            return baskets.join(matches.select("basket_id", *self._labels).distinct(), "basket_id")
-        schema = StructType([*baskets.schema, *self.sets.select(*self._labels).schema])
-        held = self._on_bitmaps(baskets, SetPage.holders, schema)
-        return held if self._shipped else held.distinct()
+        if self._shipped:
+            return self._held_on_bitmaps(baskets)
+        bare = baskets.select("basket_id", "items")
+        matches = self._index.match(bare) if self._is_sparse else self._held_on_bitmaps(bare)
+        return baskets.join(matches.select("basket_id", *self._labels).distinct(), "basket_id")
 
     @cached_property
     def _index(self) -> SetIndex:
         return SetIndex(self.sets)
 
+    @cached_property
+    def _pages(self) -> SetPages:
+        return SetPages(self.sets, max(1, math.ceil(self._sized.n_bytes / PAGE_BYTES)))
+
+    def _held_on_bitmaps(self, baskets: DataFrame) -> DataFrame:
+        schema = StructType([*baskets.schema, *self.sets.select(*self._labels).schema])
+        return self._on_bitmaps(baskets, SetPage.holders, schema)
+
     def _on_bitmaps(self, baskets: DataFrame, work: Work, schema: StructType) -> DataFrame:
         if self._sized.n_bytes == 0:
             baskets = baskets.limit(0)
@@ -94,19 +120,17 @@ class SetCounter:
         labels, arrow_schema = self._labels, to_arrow_schema(schema)
 
         def work_on_cell(shard: pa.Table, page: pa.Table) -> pa.Table:
-            if not len(page):
+            if not len(shard) or not len(page):
                 return arrow_schema.empty_table()
             found = work(SetPage(page, labels), shard.drop_columns(["shard", "page"]).to_batches())
             return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
 
-        def in_cells(rows: DataFrame, shard: str, page: str) -> GroupedData:
-            cells = rows.selectExpr("*", f"{shard} AS shard", f"{page} AS page")
-            return spread(cells, "shard", "page").groupBy("shard", "page")
+        def in_cells(rows: DataFrame, shard: str) -> GroupedData:
+            return spread(rows.selectExpr("*", f"{shard} AS shard"), "shard", "page").groupBy("shard", "page")
 
         n_shards = max(1, math.ceil(first_value(baskets, F.sum(F.size("items"))) / ENTRIES_PER_SHARD))
-        n_pages = max(1, math.ceil(self._sized.n_bytes / PAGE_BYTES))
-        shards = in_cells(baskets, f"pmod(xxhash64(basket_id), {n_shards})", f"explode(sequence(0L, {n_pages - 1}))")
-        pages = in_cells(self.sets, f"explode(sequence(0L, {n_shards - 1}))", f"pmod(xxhash64(itemset), {n_pages})")
+        shards = in_cells(self._pages.route(baskets), f"pmod(xxhash64(basket_id), {n_shards})")
+        pages = in_cells(self._pages.sets, f"explode(sequence(0L, {n_shards - 1}))")
         return shards.cogroup(pages).applyInArrow(work_on_cell, schema)
 
 

@@ -7,7 +7,7 @@ from basketry.operators import counting, joins
 from basketry.operators.baskets import build_baskets, cap_baskets, cap_items, combine_views
 from basketry.operators.candidates import distinct_itemsets, generate_candidates
 from basketry.operators.containment import match_itemsets
-from basketry.operators.counting import SetCounter, itemset_support, reduce_baskets
+from basketry.operators.counting import SetCounter, SetPages, itemset_support, reduce_baskets
 from tests.support import (
     TINY,
     baskets_of,
@@ -83,7 +83,15 @@ def test_sets_over_too_many_items_are_counted_by_a_join(spark, monkeypatch):
     assert rows(reduced, "basket_id", "k") == Counter({(basket, len(itemset)) for basket, itemset in MATCHES})
 
 
-def test_no_sets_give_no_rows(spark):
+def test_a_page_gets_only_the_baskets_and_items_that_it_can_use(spark):
+    pages = SetPages(sets_of(spark, [(5, 7), (1, 2), (5, 6), (1, 3)]), n_pages=2)
+    assert mapping(pages.sets, value="page") == {(1, 2): 0, (1, 3): 0, (5, 6): 1, (5, 7): 1}
+    routed = pages.route(baskets_of(spark, {10: range(100), 11: [1, 3, 6, 7], 12: [2, 3, 6], 13: []}))
+    found = sorted((basket, page, sorted(items)) for basket, items, page in routed.collect())
+    assert found == [(10, 0, [1, 2, 3]), (10, 1, [5, 6, 7]), (11, 0, [1, 3])]
+
+
+def test_no_sets_give_no_rows(spark, either_join):
     counter = SetCounter(sets_of(spark, []))
     assert not rows(counter.count(baskets_of(spark, TINY))) and not rows(counter.holders(baskets_of(spark, TINY)))
 
