@@ -24,12 +24,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_width(rows.sparkSession), *keys)
 
 
-def gather(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring the distinct rows of each key into one partition, or into several if the key is hot. Reads them twice."""
-    hot = HotKeys(rows, keys)
-    return spread(hot.attach(rows), *keys, hot.part_of(*rows.columns)).drop(hot.COLUMN)
-
-
 def deal(rows: DataFrame, number: Column | str, *keys: str) -> GroupedData:
     """Group rows by ``keys`` and hand the groups to the tasks in turn, by a ``number`` that the keys determine.
 

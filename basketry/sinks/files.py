@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
@@ -12,9 +12,10 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry.kernels.files import write_once
-from basketry.operators.partitioning import spread
+from basketry.operators.partitioning import HotKeys, spread
 from basketry.sources.lines import RunningValues
 from basketry.storage.folders import Folder
 from basketry.storage.scratch import scratch_path
@@ -28,29 +29,13 @@ _MISLEADING = r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd
 
 
 def write_folders(lines: DataFrame, root: str) -> None:
-    """Write ``folder, line`` rows as part files of ``root/folder``, without a shuffle.
+    """Write ``folder, line`` rows as part files of the new folders ``root/folder``, each ending with ``_SUCCESS``.
 
-    Each folder is one plain Spark write, which ends with ``_SUCCESS``, so there should be few. Rows with a
-    ``run_id`` go to its subfolders ``run_id=17``, of which there may be any number.
+    There should be few folders. Rows with a ``run_id`` go to their subfolders ``run_id=17``, of which there may be
+    any number; such rows are read more than once.
     """
-    runs = ["run_id"] if "run_id" in lines.columns else []
-    spark, schema = lines.sparkSession, lines.drop("folder").schema
-    destination, sorted_out = Folder(spark, root), Folder(spark, scratch_path(spark, "lines"))
-    lines.write.partitionBy("folder").parquet(sorted_out.path)
-    folders = {unquote(name.removeprefix("folder=")): name for name in sorted_out.names()}
-    for folder in folders:
-        if re.search(_NOT_BELOW_ROOT, folder):
-            raise ValueError(f"{folder!r} is not a plain path below the output root")
-        if destination.holds(folder):
-            raise FileExistsError(f"{destination / folder} already exists")
-    destination.create()
-
-    def write(folder: str) -> None:
-        own = spark.read.schema(schema).parquet(sorted_out / folders[folder])
-        own.write.partitionBy(runs).text(destination / folder, lineSep="\n")
-
-    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-        list(pool.map(write, folders))
+    write = _write_runs if "run_id" in lines.columns else _write_plain
+    write(lines, Folder(lines.sparkSession, root))
 
 
 def write_files(records: DataFrame, root: str) -> None:
@@ -92,3 +77,45 @@ def block_parts(blocks: DataFrame, part_bytes: int | None = None) -> DataFrame:
     sizes = blocks.selectExpr("file_name", "block_no AS line_no", "n_bytes", "bigint(n_bytes) AS stop")
     part = f"(stop - n_bytes) DIV {part_bytes} + (stop - 1) DIV {part_bytes} AS part"
     return RunningValues(counted=("stop",)).down_table(sizes).selectExpr("file_name", "line_no AS block_no", part)
+
+
+def _write_plain(lines: DataFrame, root: Folder) -> None:
+    """One Spark write for each folder, without a shuffle."""
+    spark, schema = lines.sparkSession, lines.drop("folder").schema
+    sorted_out = Folder(spark, scratch_path(spark, "lines"))
+    lines.write.partitionBy("folder").parquet(sorted_out.path)
+    folders = {unquote(name.removeprefix("folder=")): name for name in sorted_out.names()}
+    _require_new(root, folders)
+    root.create()
+
+    def write(folder: str) -> None:
+        spark.read.schema(schema).parquet(sorted_out / folders[folder]).write.text(root / folder, lineSep="\n")
+
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        list(pool.map(write, folders))
+
+
+def _write_runs(lines: DataFrame, root: Folder) -> None:
+    """Tasks write the parts of all runs in place, since Spark's committer would move their folders one by one.
+
+    A run gets one part for every ``PART_BYTES`` in a folder, so a large one is written by many tasks.
+    """
+    keys, line_bytes = ["folder", "run_id"], F.octet_length("line") + 1
+    sizes = lines.groupBy(*keys).agg(F.sum(line_bytes).alias("n_bytes"))
+    largest_run = dict(sizes.groupBy("folder").max("n_bytes").collect())
+    _require_new(root, largest_run)
+
+    hot = HotKeys(sizes, keys, PART_BYTES, load=F.col("n_bytes"), max_load=max(largest_run.values(), default=0))
+    name = F.format_string("%s/run_id=%s/part-%06d", *keys, hot.part_of("line"))
+    records = hot.attach(lines).withColumn("file_name", name)
+    write_files(records.selectExpr("file_name", "line AS position", "line AS text"), root.path)
+    for folder in largest_run:
+        root.touch(f"{folder}/_SUCCESS")
+
+
+def _require_new(root: Folder, folders: Iterable[str]) -> None:
+    for folder in folders:
+        if re.search(_NOT_BELOW_ROOT, folder):
+            raise ValueError(f"{folder!r} is not a plain path below the output root")
+        if root.holds(folder):
+            raise FileExistsError(f"{root / folder} already exists")

@@ -21,7 +21,6 @@ from pyspark.sql.types import StringType
 
 from basketry.functions.sets import rule_label, set_label
 from basketry.functions.text import NAME, has_form
-from basketry.operators.partitioning import gather
 from basketry.sinks.files import write_folders
 
 
@@ -76,9 +75,6 @@ def write_results(root: str, *lines: DataFrame) -> None:
 def _lines(rows: DataFrame, folder_format: str, items: Column, *fields: Column | str) -> DataFrame:
     folder = F.format_string(folder_format, "k") if "%d" in folder_format else F.lit(folder_format)
     runs = ["run_id"] if "run_id" in rows.columns else []
-    if runs:
-        # Runs are many, and every task would otherwise write a small file for each.
-        rows = gather(rows, runs)
     line = F.concat_ws("\t", *fields)
     if isinstance(rows.select(items).schema[0].dataType.elementType, StringType):
         unreadable = F.raise_error(F.concat(F.lit("an item holds a separator of the text format: "), line))

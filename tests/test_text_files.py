@@ -45,7 +45,7 @@ from basketry.storage.folders import Folder
 from basketry.streaming.audiences import BlockIngest
 from basketry.streaming.inbox import line_stream
 from tests.odd_tables import write_odd
-from tests.support import baskets_of, mapping, random_baskets, rows, run_sql, snapshot, views_of
+from tests.support import baskets_of, mapping, random_baskets, rows, run_sql, snapshot, views_of, written_lines
 
 
 def long_export(separator):
@@ -318,3 +318,14 @@ def test_existing_output_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_folders(lines, tmp_path)
     assert snapshot(tmp_path) == before
+
+
+def test_a_large_run_is_written_in_several_parts_and_a_small_one_in_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sink, "PART_BYTES", 100)
+    lines = {1: [f"1,{item}" for item in range(100, 200)], 2: ["5,6"]}
+    listed = [(run, "join_iteration_2", line) for run in lines for line in lines[run]]
+    write_folders(small_frame(spark, listed, "run_id BIGINT, folder STRING, line STRING"), tmp_path)
+    level = tmp_path / "join_iteration_2"
+    assert {run: written_lines(level / f"run_id={run}") for run in lines} == lines
+    assert [len(list(level.glob(f"run_id={run}/part-*"))) for run in lines] == [6, 1]
+    assert (level / "_SUCCESS").exists()
