@@ -13,12 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.kernels.arrays import flat_values, list_array, offsets_of, row_sums, struct_array
 from basketry.llm.kernels.features import MOST_BITS, SparseRows, hashed_counts, spherical_k_means
 from basketry.llm.kernels.texts import SPACE, character_table, code_points, padded
+from basketry.llm.model_files import read_model, write_model
 from basketry.llm.rows import bounded_sample, map_texts, store
 
 UNDETERMINED = "und"
@@ -95,6 +96,19 @@ class LanguageModel:
         centroids = np.ascontiguousarray(values.reshape(-1, 1 << bits).T)
         return cls(letters, idf, centroids, model["lang"].to_pylist(), model["radius"].to_numpy())
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A model that `save` wrote."""
+        parts = read_model(spark, path)
+        idf, languages = parts["idf"], parts["languages"].tolist()
+        centroids = parts["centroids"].reshape(len(idf), len(languages))
+        return cls(character_table(pc.utf8_is_alpha), idf, centroids, languages, parts["radii"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new path, for corpora that have no labels of their own."""
+        languages = np.array(self.languages, str)
+        write_model(spark, path, idf=self.idf, centroids=self.centroids.ravel(), languages=languages, radii=self.radii)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id, nearest, similarity, rejected, language`` for each row, from its text alone.
 

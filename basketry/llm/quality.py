@@ -15,12 +15,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.kernels.arrays import flat_bytes, row_sums, slices, struct_array
 from basketry.llm.kernels.features import MOST_BITS, SparseRows, fit_logistic, hashed_counts
 from basketry.llm.kernels.texts import Words, code_points, row_hashes
+from basketry.llm.model_files import read_model, write_model
 from basketry.llm.rows import bounded_sample, clean_text, map_texts, store
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.partitioning import deal
@@ -74,6 +75,15 @@ class QualityModel:
         slope, shift = _platt_line(spare["margin"].to_numpy(), spare["label"].to_numpy())
         return replace(model, slope=slope, shift=shift)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A model that `save` wrote."""
+        return cls(**read_model(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new path, so that later crawls are held to the same standard."""
+        write_model(spark, path, **vars(self))
+
     def report(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the measures below, and ``base_failed, kept, probability, grade`` for each row.
 

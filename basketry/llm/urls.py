@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.rows import bounded_sample, lower_ascii, store, store_sized
@@ -109,6 +109,15 @@ class UrlRules:
         rules = counts.where(F.col("count") >= least).select("anchor", "antecedent", "verdict", *measures)
         return cls(_without_redundant(store_sized(rules.where(F.col("confidence") >= min_confidence))))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlRules:
+        """Rules that `save` wrote, or a table of the same columns."""
+        return cls(SizedTable.stored(spark.read.schema(_RULE_SCHEMA).parquet(path)))
+
+    def save(self, path: str) -> None:
+        """Write the rules as a new Parquet table, in which they can be read and weeded out before they are used."""
+        self.rules.rows.write.parquet(path)
+
     def judge(self, pages: DataFrame, listed: DataFrame) -> DataFrame:
         """The columns of `apply_list`, then ``learned_rule, learned_verdict, confidence``, for each row.
 

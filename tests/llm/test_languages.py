@@ -50,7 +50,16 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert tied.predict(frame(spark, [(1, "same text")])).first().language == "a"
 
 
-def test_empty_tables(spark, model):
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    path = str(tmp_path / "model")
+    docs = frame(spark, [(number, prose(100, 30, syllables)) for number, (_, syllables) in enumerate(SYLLABLES)])
+    model.save(spark, path)
+    assert bag(LanguageModel.load(spark, path).predict(docs)) == bag(model.predict(docs))
+
+
+def test_empty_tables(spark, model, tmp_path):
     assert model.predict(frame(spark, [])).isEmpty()
     untrained = LanguageModel.fit(frame(spark, [], LABELLED))
     assert untrained.predict(frame(spark, [(1, "word")])).first().nearest == "und"
+    untrained.save(spark, str(tmp_path / "model"))
+    assert LanguageModel.load(spark, str(tmp_path / "model")).languages == []

@@ -62,6 +62,18 @@ def test_probabilities_match_the_rates_of_noisy_labels(spark, monkeypatch):
     assert mean(row.probability for row in found if not row.doc_id % 3) == pytest.approx(0.2, abs=0.1)
 
 
+def test_a_saved_model_gives_the_same_report(spark, model, tmp_path):
+    path, docs = str(tmp_path / "model"), frame(spark, list(map(example, range(1_000, 1_020))))
+    model.save(spark, path)
+    assert bag(QualityModel.load(spark, path).report(docs)) == bag(model.report(docs))
+
+
+def test_another_table_is_not_taken_for_a_model(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="does not hold a model"):
+        QualityModel.load(spark, str(tmp_path / "table"))
+
+
 def test_empty_tables(spark, model):
     assert model.report(frame(spark, [])).isEmpty()
     docs = frame(spark, [example(1), (2, "short")])

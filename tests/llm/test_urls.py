@@ -45,7 +45,7 @@ def test_the_longest_listed_rule_wins(spark, either_join):
     assert bag(apply_list(pages, listed)) == Counter((1, *case) for case in LISTED)
 
 
-def test_rules_equal_brute_force_and_judge_unseen_urls(spark, either_join):
+def test_rules_equal_brute_force_and_judge_unseen_urls(spark, either_join, tmp_path):
     training = list(examples(range(300)))
     rows = [*(row[:2] for row in training), training[0][:2], (None, "block"), ("http://free.test/", None)]
     model = UrlRules.fit(frame(spark, rows, LABELLED), min_support=0.05)
@@ -59,6 +59,9 @@ def test_rules_equal_brute_force_and_judge_unseen_urls(spark, either_join):
         if not any(set(other) < set(part) and its == verdict and strong[other, its] >= share for other, its in strong)
     }
     assert {(tuple(rule.antecedent), *rule[2:]) for rule in model.rules.rows.collect()} == expected
+    model.save(str(tmp_path / "rules"))
+    loaded = UrlRules.load(spark, str(tmp_path / "rules")).rules
+    assert sorted(loaded.rows.collect()) == sorted(model.rules.rows.collect()) and loaded.n_bytes == model.rules.n_bytes
 
     unseen = [row[:2] for row in examples(range(1_000, 1_050))]
     unseen += [("http://free.example.net/en/prizes", "allow"), ("http://news.net/", "block"), (None, "allow")] * 2
