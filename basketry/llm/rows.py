@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.llm.kernels.arrays import SLICE_BYTES, slices
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.ranking import top_per_group
+from basketry.sinks.tables import write_table
 from basketry.storage.scratch import stash
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,8 +47,8 @@ def wrapped(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *columns)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute rows into a scratch table, and free the shuffle files that led to it.
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows into a new table, by default in scratch, and free the shuffle files that led to it.
 
     A job of many steps then needs the disk of its largest step, not that of all together.
     """
@@ -55,7 +56,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        stored = stash(rows)
+        stored = write_table(rows, path) if path else stash(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
     return stored
