@@ -16,6 +16,8 @@ from basketry.llm.near_duplicates import remove_near_duplicates
 from basketry.llm.quality import QualityModel
 from basketry.llm.queries import default_tokenizer, read_corpus_table
 from basketry.llm.rows import store
+from basketry.storage.commits import CommitFolder
+from basketry.storage.scratch import scratch_path
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -64,11 +66,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that."""
+def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    The results lie below ``output_root``, by default in scratch. Called again with the same root, a run keeps its
+    finished stages and does the rest, so give each corpus a root of its own. A half-written result is never read.
+    """
+    steps = CommitFolder(spark, output_root or scratch_path(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES):
+        if not steps.holds(number):
+            with steps.commit(number) as step:
+                store(stage(spark, docs, sf_dir), f"{step.path}/{name}")
+        docs = spark.read.parquet(steps.path(number, name))
     return docs
 
 
