@@ -52,6 +52,23 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_tokenized(spark, tmp_p
     assert inputs["tokenization"].where("NOT n_chars <=> length(text)").isEmpty()
 
 
+def test_a_run_that_failed_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    spark.range(5).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def run(**conditions):
+        def keeping(name):
+            return lambda spark, docs, folder: calls.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+        return sorted(row.id for row in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run")).collect())
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run(first="id > 0", second="if(id < 4, true, raise_error('made-up failure'))")
+    assert run(first="id > 0", second="id < 4") == run(first="id > 0", second="id < 4") == [1, 2, 3]
+    assert calls == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
