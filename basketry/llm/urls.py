@@ -1,16 +1,16 @@
 """Judging URLs by a list of rules, and the rest by association rules that are learned from labelled URLs.
 
 A URL's *tokens* are its runs of letters, each named by where it stands: ``host:shop``, ``path:en``, ``query:ref``.
-FP-growth finds the combinations of tokens that go with a verdict. The rules that survive pruning are indexed by
-their rarest token, so a URL meets only the few that could fit it. No Python runs on the executors.
+The combinations of tokens that go with a verdict are grown level by level, from all tokens of each URL. The rules
+are indexed by their rarest token, so a URL meets only the few that could fit it. No Python runs on the executors.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,51 +63,37 @@ class UrlRules:
         min_count: int = 3,
         min_confidence: float = 0.9,
         max_size: int = 3,
-        mined_tokens: int = 10,
         sample_size: int = 200_000,
     ) -> UrlRules:
         """Learn from the distinct rows ``url, verdict`` that have a URL and say allow or block. None give no rules.
 
+        Every rule with enough support and confidence is found, unless a part of its tokens gives the same verdict
+        with no less confidence.
+
         Args:
             labelled: The training rows.
             min_support: The share of the sample that must have a rule's tokens and verdict.
             min_count: The same as a number, which protects small samples from chance.
             min_confidence: The share of the URLs with those tokens that must have the verdict.
             max_size: The most tokens of a rule.
-            mined_tokens: How many tokens of a URL, the most telling first, FP-growth may combine. It lists every
-                subset, so this bounds its work. Supports and confidences are then counted on all tokens.
             sample_size: The most rows to learn from. A hash of the rows chooses them.
         """
-        if not (0 < min_support <= 1 and 0 <= min_confidence <= 1) or min(max_size, mined_tokens, sample_size) < 1:
+        if not (0 < min_support <= 1 and 0 <= min_confidence <= 1) or min(max_size, sample_size) < 1:
             raise ValueError("min_support and min_confidence must be shares, and the sizes at least 1")
         spark = labelled.sparkSession
         usable = labelled.select("url", "verdict").where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
         sample = bounded_sample(usable, sample_size, ["url", "verdict"])
         sample = store(sample.select(F.xxhash64("url", "verdict").alias("example"), url_tokens(), "verdict"))
-        n_urls, n_blocked = sample.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+        n_urls = sample.count()
         least = max(min_count, math.ceil(min_support * n_urls), 1)
         if least > n_urls:
             return cls(SizedTable.stored(small_frame(spark, [], _RULE_SCHEMA)))
 
-        occurrences = sample.select("example", "verdict", F.explode("tokens").alias("token"))
-        surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (n_blocked / n_urls)
-        telling = (F.abs(surplus) / F.sqrt(F.count("*"))).alias("telling")
-        tokens = occurrences.groupBy("token").agg(F.count("*").alias("count"), telling)
-        tokens = store_sized(tokens.where(F.col("count") >= least))
-
-        ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-        items = F.array_append(F.slice(ranked, 1, mined_tokens), F.col("verdict")).alias("items")
-        baskets = lookup(occurrences, tokens, "token").groupBy("example", "verdict").agg(items)
-        proposed = _frequent_antecedents(store(baskets.coalesce(task_slots(spark))), least, max_size)
-        members = lookup(proposed.select("antecedent", F.explode("antecedent").alias("token")), tokens, "token")
-        proposed = store_sized(members.groupBy("antecedent").agg(F.expr("min(struct(count, token)).token AS anchor")))
-
-        examples = _match(sample.groupBy("tokens", "verdict").count(), proposed).groupBy("anchor", "antecedent")
-        counts = examples.agg(F.sum("count").alias("total"), F.expr(f"sum(if(verdict = '{BLOCK}', count, 0)) AS bad"))
-        counts = counts.selectExpr("*", f"stack(2, '{BLOCK}', bad, '{ALLOW}', total - bad) AS (verdict, count)")
-        measures = (F.col("count") / n_urls).alias("support"), F.expr("count / total AS confidence")
-        rules = counts.where(F.col("count") >= least).select("anchor", "antecedent", "verdict", *measures)
-        return cls(_without_redundant(store_sized(rules.where(F.col("confidence") >= min_confidence))))
+        items = _fold_tokens(sample, least)
+        levels = _grow_sets(_baskets(sample, items), least, max_size)
+        rules = reduce(DataFrame.unionByName, levels).withColumn("support", F.col("count") / n_urls)
+        rules = rules.where(F.col("confidence") >= min_confidence).where("confidence > best_part")
+        return cls(store_sized(_unfold(rules, items, len(levels))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> UrlRules:
@@ -152,24 +138,80 @@ def _part(number: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL_PARTS, number)
 
 
-def _frequent_antecedents(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """The token sets that ``min_count`` baskets have together with one verdict."""
-    share = min((min_count - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    antecedent = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    with_verdict = itemsets.withColumn("antecedent", antecedent).where("size(antecedent) < size(items)")
-    return with_verdict.where(F.size("antecedent").between(1, max_size)).select("antecedent")
+def _fold_tokens(sample: DataFrame, least: int) -> SizedTable:
+    """``item, tokens, count``: the frequent tokens, with those that occur in exactly the same URLs as one item."""
+    occurrences = sample.select("example", F.explode("tokens").alias("token"))
+    covers = occurrences.groupBy("token").agg(F.sort_array(F.collect_list("example")).alias("examples"))
+    items = covers.where(F.size("examples") >= least).groupBy("examples").agg(F.collect_list("token").alias("tokens"))
+    return store_sized(items.selectExpr("monotonically_increasing_id() AS item", "tokens", "size(examples) AS count"))
+
+
+def _baskets(sample: DataFrame, items: SizedTable) -> DataFrame:
+    """``rest, bad, good`` for each URL: its items, the rarest first, and a 1 for its verdict."""
+    names = items.select("tokens[0] AS token", "item", "count")
+    occurrences = lookup(sample.select("example", "verdict", F.explode("tokens").alias("token")), names, "token")
+    rest = F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("rest")
+    baskets = occurrences.groupBy("example", "verdict").agg(rest)
+    return baskets.selectExpr("rest", f"bigint(verdict = '{BLOCK}') AS bad", f"bigint(verdict = '{ALLOW}') AS good")
+
+
+def _grow_sets(baskets: DataFrame, least: int, max_size: int) -> list[DataFrame]:
+    """``items, verdict, count, against, confidence, best_part`` for the sets that may be rules, a table per size.
+
+    ``against`` counts the URLs with the other verdict, and ``best_part`` is the highest confidence of a smaller part.
+    As in FP-growth, a set grows within its conditional base: the ``rest`` of the baskets that have it as ``prefix``.
+    Each item of a set must rule out a URL that speaks against it. If one doesn't, the set and all that contain it
+    are at least as confident without that item, so no rule is lost by stopping there.
+    """
+    bases, levels, growing = baskets.withColumn("prefix", F.array().cast("array<bigint>")), [], None
+    sums = F.sum("bad").alias("bad"), F.sum("good").alias("good")
+    sides = f"stack(2, '{BLOCK}', bad, good, '{ALLOW}', good, bad) AS (verdict, count, against)"
+    while True:
+        bases = store(bases.groupBy("prefix", "rest").agg(*sums))
+        sets = bases.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(*sums)
+        sets = sets.selectExpr("array_append(prefix, item) AS items", sides).where(F.col("count") >= least)
+        sets = sets.withColumn("confidence", F.expr("count / (count + against)"))
+        levels.append(store(_with_best_part(sets, growing) if growing else sets.withColumn("best_part", F.lit(0.0))))
+        growing = SizedTable.stored(levels[-1].where("against > 0"))
+        if not growing.n_bytes or len(levels) == max_size:
+            return levels
+        bases = _longer_bases(bases, growing)
+
+
+def _with_best_part(sets: DataFrame, shorter: SizedTable) -> DataFrame:
+    """Add ``best_part``, keeping the sets that, less any one item, are in ``shorter`` with more URLs against them."""
+    parts = sets.selectExpr("*", "explode(transform(items, item -> array_remove(items, item))) AS part")
+    known = shorter.select("items AS part", "verdict", "against AS before", "greatest(confidence, best_part) AS best")
+    parts = lookup(parts, known, ["part", "verdict"]).where("against < before")
+    sets = parts.groupBy(*sets.columns).agg(F.count("*").alias("n_parts"), F.max("best").alias("best_part"))
+    return sets.where("n_parts = size(items)").drop("n_parts")
+
+
+def _longer_bases(bases: DataFrame, growing: SizedTable) -> DataFrame:
+    """The conditional bases of the ``growing`` sets, from those of their prefixes."""
+    ends = growing.rows.selectExpr("slice(items, 1, size(items) - 1) AS prefix", "element_at(items, -1) AS item")
+    ends = SizedTable(ends.groupBy("prefix").agg(F.collect_set("item").alias("ends")), growing.n_bytes)
+    bases = lookup(bases, ends, "prefix").withColumn("rest", F.array_intersect("rest", "ends")).drop("ends")
+    bases = bases.selectExpr("*", "posexplode(rest) AS (place, item)").where("place + 1 < size(rest)")
+    longer = "array_append(prefix, item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest"
+    return bases.selectExpr(*longer, "bad", "good")
+
+
+def _unfold(rules: DataFrame, items: SizedTable, most_items: int) -> DataFrame:
+    """Spell each rule out with every choice of one token for each of its items, as new URLs may have only some."""
+    measures = "verdict", "support", "confidence"
+    members = lookup(rules.select("items", *measures, F.explode("items").alias("item")), items, "item")
+    choices = F.expr("collect_list(transform(tokens, token -> named_struct('count', count, 'token', token)))")
+    rules = members.groupBy("items", *measures).agg(choices.alias("choices"))
+    names = [f"choice{place}" for place in range(most_items)]
+    for place, name in enumerate(names):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
+    chosen = F.array_compact(F.array(*names))
+    anchor, antecedent = F.array_min(chosen)["token"], F.sort_array(chosen["token"])
+    return rules.select(anchor.alias("anchor"), antecedent.alias("antecedent"), *measures)
 
 
 def _match(rows: DataFrame, index: SizedTable) -> DataFrame:
     """Join rows to the entries of an inverted index whose ``antecedent`` is among their ``tokens``."""
     candidates = lookup(rows.withColumn("anchor", F.explode("tokens")), index, "anchor")
     return candidates.where(F.forall("antecedent", lambda token: F.array_contains("tokens", token)))
-
-
-def _without_redundant(rules: SizedTable) -> SizedTable:
-    """Drop each rule for which a part of its tokens gives the same verdict with no less confidence."""
-    longer = rules.rows.selectExpr("antecedent AS tokens", "verdict AS own_verdict", "confidence AS own_confidence")
-    beaten = _match(longer, rules).where("antecedent != tokens AND verdict = own_verdict")
-    beaten = beaten.where("confidence >= own_confidence").selectExpr("tokens AS antecedent", "verdict")
-    return store_sized(rules.rows.join(beaten, ["antecedent", "verdict"], "left_anti").select(*rules.rows.columns))

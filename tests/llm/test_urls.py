@@ -38,6 +38,33 @@ def examples(seeds):
         yield f"http://{host}.test/{section}/{seed}?{page}", verdict, tokens
 
 
+def labelled_paths(spark, paths):
+    """A URL without a host for each pair of path words and verdict."""
+    rows = [(f"http:///{'/'.join(words)}/{n}", verdict) for n, (words, verdict) in enumerate(paths)]
+    return frame(spark, rows, LABELLED)
+
+
+def plain_rules(paths, least, max_size):
+    """The rules for `labelled_paths`, by counting every combination of tokens."""
+
+    def parts(tokens, most):
+        return (part for n in range(1, most + 1) for part in combinations(tokens, n))
+
+    rows = [(sorted(f"path:{word}" for word in words), verdict) for words, verdict in paths]
+    counts = Counter((part, verdict) for tokens, verdict in rows for part in parts(tokens, max_size))
+    totals = {part: counts[part, "allow"] + counts[part, "block"] for part, _ in counts}
+    return Counter(
+        (min(part, key=lambda token: totals[token,]), part, verdict, n / len(rows), n / totals[part])
+        for (part, verdict), n in counts.items()
+        if n >= least and n / totals[part] >= 0.9
+        if all(counts[other, verdict] / totals[other] < n / totals[part] for other in parts(part, len(part) - 1))
+    )
+
+
+def rules_of(model):
+    return Counter((rule.anchor, tuple(rule.antecedent), *rule[2:]) for rule in model.rules.rows.collect())
+
+
 def test_the_longest_listed_rule_wins(spark, either_join):
     pages = frame(spark, [(1, case[0]) for case in LISTED], PAGES)
     tied = [("tied.test", "/", verdict) for verdict in ("block", "allow")]
@@ -77,6 +104,21 @@ def test_many_urls_that_share_many_tokens_do_not_explode(spark):
     assert bag(rules, "anchor", "verdict") == Counter([("host:x", "block"), ("host:y", "allow")])
 
 
+def test_a_long_template_of_a_hot_source_hides_no_rule(spark, either_join):
+    template, generator = [f"t{letter}" for letter in "abcdefghijklmn"], random.Random(0)
+    paths = [(template, "block")] * 120 + [(template, "allow")] * 40 + [(["news"], "allow")] * 160
+    paths += [([*template, "casino"], "block")] * 6
+    for _ in range(80):
+        words = generator.sample(["p", "q", "r", "s", "u", "v"], 3)
+        verdict = "block" if {"p", "q"} <= set(words) or generator.random() < 0.3 else "allow"
+        paths.append(([*template[: generator.choice([0, 11, 12, 14])], *words], verdict))
+    model = UrlRules.fit(labelled_paths(spark, paths), max_size=3)
+    found, expected = rules_of(model), plain_rules(paths, 3, 3)
+    assert len(found) == len(expected) and found == expected
+    judged = model.judge(frame(spark, [(1, "http://new.test/casino")], PAGES), frame(spark, [], LIST_SCHEMA))
+    assert bag(judged, "learned_rule", "verdict") == Counter([("path:casino", "block")])
+
+
 def test_empty_tables(spark):
     model, listed = UrlRules.fit(frame(spark, [], LABELLED)), frame(spark, [], LIST_SCHEMA)
     assert model.judge(frame(spark, [(1, "http://a.net/")], PAGES), listed).first().verdict == "allow"
