@@ -85,15 +85,16 @@ def keep_one_per_group(rows: DataFrame, key: Column, members: DataFrame) -> Data
 def bounded_sample(rows: DataFrame, size: int, identity: Sequence[str], by: Column | None = None) -> DataFrame:
     """At most ``size`` rows, or as many for each value of ``by``: those whose ``identity`` hashes lowest.
 
-    Each identity is drawn once at most. A filter on the hash comes first, so little more than the sample is
-    shuffled. Reads the rows twice.
+    Each identity is drawn once at most, and its copies don't change the sample. A filter on the hash comes first,
+    so little more than the distinct hashes and the sample is shuffled. Reads the rows twice.
     """
     draw, enough = (F.xxhash64(F.lit("sample"), *identity) / 2.0**64 + 0.5).alias("draw"), 1.1 * size + 100
     if by is None:
-        likely = wrapped(rows, draw).where(F.col("draw") * rows.count() <= enough)
+        likely = wrapped(rows, draw).where(F.col("draw") * rows.select(draw).distinct().count() <= enough)
         return likely.dropDuplicates(["draw"]).orderBy("draw").limit(size).select("row.*")
     drawn = wrapped(rows, F.xxhash64(by).alias("stratum"), draw)
-    likely = lookup(drawn, drawn.groupBy("stratum").count(), "stratum").where(F.col("draw") * F.col("count") <= enough)
+    identities = drawn.select("stratum", "draw").distinct().groupBy("stratum").count()
+    likely = lookup(drawn, identities, "stratum").where(F.col("draw") * F.col("count") <= enough)
     return top_per_group(likely.dropDuplicates(["stratum", "draw"]), ["stratum"], ["draw"], size).select("row.*")
 
 
