@@ -1,8 +1,8 @@
 """Scoring texts with an n-gram language model that is as large as its corpus needs.
 
 Tokens are the words of a text, with A-Z lower-cased, and one end mark. Words are told apart by 62-bit hashes.
-Single tokens have add-one probabilities. Longer n-grams are smoothed by interpolated absolute discounting, and
-the mass of those seen fewer than ``min_count`` times goes to the shorter context as well.
+Single tokens have add-one probabilities. Longer n-grams are smoothed by interpolated absolute discounting. All are
+kept, unless a ``min_count`` above 1 is asked for: the mass of rarer ones then goes to the shorter context as well.
 
 The model is a folder of Elias-Fano tries of bounded size. No machine holds all of it: each window of a text is
 sent to the one trie that has its prefixes. To make that one visit enough, a node stores its smoothed log
@@ -59,7 +59,7 @@ class NgramModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, min_count: int = 3, discount: float = 0.9, folder: str | None = None
+        cls, docs: DataFrame, order: int = 3, min_count: int = 1, discount: float = 0.9, folder: str | None = None
     ) -> NgramModel:
         """Count every n-gram of the texts and write the model to an empty ``folder``, by default in scratch.
 

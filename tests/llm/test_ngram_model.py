@@ -61,6 +61,14 @@ def test_scores_equal_those_of_a_plain_model_up_to_quantisation(spark, either_jo
         assert row.score == pytest.approx(plain.score(text, order), abs=(row.n_tokens + 1) * order * QUANTUM / 2)
 
 
+def test_ngrams_seen_once_or_twice_are_kept(spark):
+    texts = ["red green blue", "one two three", "one two three"]
+    docs, plain = frame(spark, list(enumerate(texts))), PlainModel(texts, 3, 1)
+    found = {row.doc_id: row.score for row in NgramModel.fit(docs).score(docs).collect()}
+    expected = {doc_id: plain.score(text, 3) for doc_id, text in enumerate(texts)}
+    assert found == pytest.approx(expected, abs=5 * 3 * QUANTUM / 2)
+
+
 def test_a_stored_model_scores_the_same_however_it_is_sharded(spark, tmp_path, monkeypatch):
     docs = frame(spark, TRAINING)
     expected = bag(NgramModel.fit(docs, order=2).score(docs), "doc_id", "score")

@@ -62,7 +62,7 @@ def sha256(text):
 
 def test_ngram_scores(found, folder):
     texts = texts_of(folder)
-    plain = PlainModel([text for doc_id, text in texts.items() if fold(doc_id, 7) != 2], 3, 3)
+    plain = PlainModel([text for doc_id, text in texts.items() if fold(doc_id, 7) != 2], 3, 1)
     assert {row.doc_id: row.held_out for row in found} == {doc_id: fold(doc_id, 7) == 2 for doc_id in texts}
     for row in found:
         tokens = tokens_of(texts[row.doc_id])[1:]
