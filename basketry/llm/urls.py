@@ -62,7 +62,7 @@ class UrlRules:
         min_support: float = 0.002,
         min_count: int = 3,
         min_confidence: float = 0.9,
-        max_size: int = 3,
+        max_size: int | None = None,
         sample_size: int = 200_000,
     ) -> UrlRules:
         """Learn from the distinct rows ``url, verdict`` that have a URL and say allow or block. None give no rules.
@@ -75,10 +75,11 @@ class UrlRules:
             min_support: The share of the sample that must have a rule's tokens and verdict.
             min_count: The same as a number, which protects small samples from chance.
             min_confidence: The share of the URLs with those tokens that must have the verdict.
-            max_size: The most tokens of a rule.
+            max_size: The most tokens of a rule. By default there is no limit.
             sample_size: The most rows to learn from. A hash of the rows chooses them.
         """
-        if not (0 < min_support <= 1 and 0 <= min_confidence <= 1) or min(max_size, sample_size) < 1:
+        sizes = [sample_size] if max_size is None else [sample_size, max_size]
+        if not (0 < min_support <= 1 and 0 <= min_confidence <= 1) or min(sizes) < 1:
             raise ValueError("min_support and min_confidence must be shares, and the sizes at least 1")
         spark = labelled.sparkSession
         usable = labelled.select("url", "verdict").where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
@@ -155,7 +156,7 @@ def _baskets(sample: DataFrame, items: SizedTable) -> DataFrame:
     return baskets.selectExpr("rest", f"bigint(verdict = '{BLOCK}') AS bad", f"bigint(verdict = '{ALLOW}') AS good")
 
 
-def _grow_sets(baskets: DataFrame, least: int, max_size: int) -> list[DataFrame]:
+def _grow_sets(baskets: DataFrame, least: int, max_size: int | None) -> list[DataFrame]:
     """``items, verdict, count, against, confidence, best_part`` for the sets that may be rules, a table per size.
 
     ``against`` counts the URLs with the other verdict, and ``best_part`` is the highest confidence of a smaller part.

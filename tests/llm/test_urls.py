@@ -119,6 +119,14 @@ def test_a_long_template_of_a_hot_source_hides_no_rule(spark, either_join):
     assert bag(judged, "learned_rule", "verdict") == Counter([("path:casino", "block")])
 
 
+def test_rules_are_as_long_as_the_labels_need(spark):
+    subsets = [(part, words) for words in ("abcd", "pqrst") for n in range(6) for part in combinations(words, n)]
+    paths = [(part, "block" if len(part) == len(words) else "allow") for part, words in subsets] * 3
+    found = rules_of(UrlRules.fit(labelled_paths(spark, paths)))
+    assert sorted(len(rule[1]) for rule in found if rule[2] == "block") == [4, 5]
+    assert found == plain_rules(paths, 3, 5)
+
+
 def test_empty_tables(spark):
     model, listed = UrlRules.fit(frame(spark, [], LABELLED)), frame(spark, [], LIST_SCHEMA)
     assert model.judge(frame(spark, [(1, "http://a.net/")], PAGES), listed).first().verdict == "allow"
