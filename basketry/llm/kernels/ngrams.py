@@ -83,3 +83,13 @@ def unpack(binaries: pa.Array, n_columns: int) -> np.ndarray:
         goes_on = np.flatnonzero(data[at - 1] > 0x7F)
         longer, at = longer[goes_on], at[goes_on] - 1
     return values.reshape(-1, n_columns)
+
+
+def unsigned(values: np.ndarray) -> np.ndarray:
+    """Codes that are never negative, and small for values near zero."""
+    return values << 1 ^ values >> 63
+
+
+def signed(codes: np.ndarray) -> np.ndarray:
+    """The inverse of `unsigned`."""
+    return codes >> 1 ^ -(codes & 1)

@@ -14,6 +14,7 @@ import pandas as pd
 
 from basketry.llm.kernels.arrays import offsets_of, owners, run_offsets
 from basketry.llm.kernels.elias_fano import EliasFano, Packed
+from basketry.llm.kernels.ngrams import signed, unsigned
 
 
 def encode_trie(grams: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> bytes:
@@ -21,19 +22,20 @@ def encode_trie(grams: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> b
 
     Every prefix of an n-gram must be among them. Only the counts of single words are kept.
     """
-    vocabulary = np.unique(grams[grams > 0])
-    lengths = np.count_nonzero(grams, axis=1)
+    numbers, vocabulary = pd.factorize(np.append(0, grams.T), sort=True)
+    numbers, vocabulary = numbers[1:].reshape(grams.T.shape) - 1, vocabulary[1:]
+    lengths = np.count_nonzero(numbers >= 0, axis=0)
     roots = np.zeros((2, len(vocabulary)), np.int64)
-    roots[:, np.searchsorted(vocabulary, grams[lengths == 1, 0])] = counts[lengths == 1], weights[lengths == 1]
+    roots[:, numbers[0][lengths == 1]] = counts[lengths == 1], weights[lengths == 1]
     sections = [vocabulary.view(np.uint64), EliasFano.encode(offsets_of(roots[0])), _encode_signed(roots[1])]
 
-    nodes, n_contexts = np.searchsorted(vocabulary, grams[:, 0]), len(vocabulary)
+    rows, nodes, n_contexts = np.arange(len(grams)), numbers[0], len(vocabulary)
     for depth in range(1, grams.shape[1]):
         deeper = lengths > depth
-        grams, weights, lengths = grams[deeper], weights[deeper], lengths[deeper]
-        paths = nodes[deeper] * len(vocabulary) + np.searchsorted(vocabulary, grams[:, depth])
+        rows, weights, lengths = rows[deeper], weights[deeper], lengths[deeper]
+        paths = nodes[deeper] * len(vocabulary) + numbers[depth][rows]
         level = np.flatnonzero(lengths == depth + 1)
-        level = level[np.argsort(paths[level])]
+        level = level[np.argsort(paths[level], kind="stable")]
         contexts, words = np.divmod(paths[level], len(vocabulary))
         widths = np.zeros(n_contexts, np.int64)
         np.maximum.at(widths, contexts, words + 1)
@@ -64,21 +66,21 @@ class Trie:
         numbers, word_bits = self._numbers(windows), len(self._vocabulary).bit_length()
         counts, totals = np.zeros((2, len(windows)), np.int64)
         alive = np.flatnonzero(numbers[:, 0] >= 0)
-        nodes, places = _distinct(numbers[alive, 0])
+        nodes, places = distinct_places(numbers[alive, 0])
         counts[alive] = (self._counts_before[nodes + 1] - self._counts_before[nodes])[places]
-        totals[alive] = _signed(self._root_weights[nodes])[places]
+        totals[alive] = signed(self._root_weights[nodes])[places]
 
         for depth, (pointers, words, weights) in enumerate(self._levels, start=1):
             firsts, lasts = pointers[nodes], pointers[nodes + 1]
             hopeful = (firsts < lasts)[places] & (numbers[alive, depth] >= 0)
             alive = alive[hopeful]
-            asked, places = _distinct(places[hopeful] << word_bits | numbers[alive, depth])
+            asked, places = distinct_places(places[hopeful] << word_bits | numbers[alive, depth])
             contexts = asked >> word_bits
             positions, found = words.successor(words[firsts][contexts] + (asked & (1 << word_bits) - 1) + 1)
             found &= positions <= lasts[contexts]
             nodes, stays = positions[found] - 1, found[places]
             alive, places = alive[stays], (np.cumsum(found) - 1)[places[stays]]
-            totals[alive] += _signed(weights[nodes])[places]
+            totals[alive] += signed(weights[nodes])[places]
         return counts, totals
 
     def _numbers(self, windows: np.ndarray) -> np.ndarray:
@@ -88,7 +90,7 @@ class Trie:
         return np.where(self._vocabulary[at] == distinct, at, -1)[places].reshape(windows.shape)
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values, and each value's place among them. Sorting is faster than finding an order."""
     index_bits = len(values).bit_length()
     if int(values.max(initial=0)).bit_length() + index_bits > 63:
@@ -105,8 +107,4 @@ def _sections(words: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _encode_signed(values: np.ndarray) -> np.ndarray:
-    return Packed.encode(values << 1 ^ values >> 63)
-
-
-def _signed(codes: np.ndarray) -> np.ndarray:
-    return codes >> 1 ^ -(codes & 1)
+    return Packed.encode(unsigned(values))

@@ -8,6 +8,9 @@ The model is a folder of Elias-Fano tries of bounded size. No machine holds all
 sent to the one trie that has its prefixes. To make that one visit enough, a node stores its smoothed log
 probability in telescoped form (Heafield, Koehn and Lavie, EMNLP 2012): less what backing off would have given,
 plus its own back-off weight. The values of all n-grams in a text then add up to the text's log probability.
+
+A corpus has more distinct n-grams than tokens, so none ever becomes a row. They cross every shuffle packed in blocks,
+one for each sender and receiver, and are counted and smoothed in the shard that becomes their trie.
 """
 
 from __future__ import annotations
@@ -19,19 +22,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.kernels.files import map_file, write_once
-from basketry.llm.kernels.arrays import offsets_of, owners, row_sums, run_offsets, runs, slices
-from basketry.llm.kernels.ngrams import END, START, CodeBook, pack, tally, token_hashes, unpack
+from basketry.llm.kernels.arrays import list_array, offsets_of, owners, ranges, run_offsets, runs, slices
+from basketry.llm.kernels.ngrams import END, START, CodeBook, pack, signed, tally, token_hashes, unpack, unsigned
+from basketry.llm.kernels.smoothing import CountedShard, n_statistics
 from basketry.llm.kernels.trie import Trie, encode_trie
 from basketry.llm.rows import clean_text, document_key, map_slices, store
-from basketry.operators.joins import salted_join
-from basketry.operators.partitioning import HotKeys, deal, task_slots
+from basketry.operators.partitioning import deal, task_slots
 from basketry.session import small_frame
 from basketry.storage.folders import Folder
-from basketry.storage.scratch import scratch_path
+from basketry.storage.scratch import scratch_path, scratch_scope
 
 # These three sizes shape the plan and never change a score.
 MOST_CODED_WORDS = 1 << 20
@@ -42,6 +46,9 @@ NGRAMS_PER_TRIE = 1_500_000
 QUANTUM = 1 / 128
 
 _SLICE_BYTES = 2 << 20
+# Texts are scored in this many turns, each of which frees its shuffle files before the next.
+_TURNS = 3
+_SHARDS_PER_TASK = 16
 _SPREAD = 4
 _PRIME = 2_654_435_761
 
@@ -73,17 +80,17 @@ class NgramModel:
         target.require_empty()
         texts = docs.select(clean_text("text").alias("text"))
 
-        tokens = _count_tokens(texts)
-        n_tokens, n_distinct, n_frequent, least_coded = _summarise(tokens, min_count)
-        tokens.where(f"count >= {least_coded} AND token > {END}").write.parquet(target / "words")
+        with scratch_scope(spark):
+            tokens = _count_tokens(texts)
+            n_tokens, n_distinct, least_coded = _summarise(tokens)
+            tokens.where(f"count >= {least_coded} AND token > {END}").write.parquet(target / "words")
         book = _read_book(spark, target / "words")
-        coded = F.arrow_udf(lambda hashes: pa.array(book.codes(hashes.to_numpy())), "long")
-        words = tokens.select(coded("token").alias("w1"), "count")
 
-        ngrams = _count_ngrams(texts, book, order, min_count, n_tokens)
-        n_tries = max(task_slots(spark), math.ceil((n_distinct + ngrams.count()) / NGRAMS_PER_TRIE))
-        nodes = _smooth(words, ngrams, order, discount, n_tokens + n_distinct + 1, n_frequent)
-        store(_write_tries(nodes, order, n_tries, target.address()))
+        n_tries = max(task_slots(spark), math.ceil((order - 1) * n_tokens / NGRAMS_PER_TRIE))
+        with scratch_scope(spark):
+            shards = _Shards(Folder(spark, scratch_path(spark, "counts")).address(), order, n_tries)
+            store(shards.count(texts, book, min_count))
+            store(shards.smooth(spark, discount, n_tokens + n_distinct + 1, target.address()))
         settings = [(order, n_tries, n_tokens, n_distinct)]
         schema = "order INT, n_tries INT, n_tokens BIGINT, n_distinct BIGINT"
         small_frame(spark, settings, schema).write.parquet(target / "settings")
@@ -103,68 +110,187 @@ class NgramModel:
         single tokens, unquantised. ``n_known`` counts the tokens seen in training. A null or empty text is
         scored as its end mark.
         """
-        texts = docs.select(document_key(), clean_text("text").alias("text"))
-        request = partial(_request, book=self.book, order=self.order, n_tries=self.n_tries)
-        requests = map_slices(texts, request, "key BIGINT, trie INT, size INT, windows BINARY", _SLICE_BYTES)
-        # Rebalancing splits the requests for a popular trie over as many tasks as they need.
-        requests = requests.hint("rebalance", "trie").sortWithinPartitions("trie")
-        schema = "key BIGINT, copies BIGINT, n_tokens BIGINT, n_known BIGINT, counted DOUBLE, quanta BIGINT"
-        answers = requests.mapInArrow(partial(_answer, folder=self.folder), schema)
-        totals = store(answers.groupBy("key").agg(*(F.sum(name).alias(name) for name in answers.columns[1:])))
-        hot = HotKeys(totals.where("copies > 1"), ["key"], load=F.col("copies"))
-        unknown = F.expr("n_tokens DIV copies") * -math.log10(self.n_tokens + self.n_distinct + 1)
-        scored = salted_join(docs.select("doc_id", document_key()), totals, ["key"], hot=hot).select(
+        turns = (docs.where(F.pmod(document_key(), F.lit(_TURNS)) == turn) for turn in range(_TURNS))
+        totals = reduce(DataFrame.union, (store(self._totals(part)) for part in turns))
+        unknown = F.col("n_tokens") * -math.log10(self.n_tokens + self.n_distinct + 1)
+        scored = totals.select(
             "doc_id",
-            F.expr("n_tokens DIV copies AS n_tokens"),
-            F.expr("n_known DIV copies AS n_known"),
-            (unknown + F.expr("counted / copies")).alias("base_score"),
-            (unknown + F.expr("quanta DIV copies") * QUANTUM).alias("score"),
+            "n_tokens",
+            "n_known",
+            (unknown + F.col("counted")).alias("base_score"),
+            (unknown + F.col("quanta") * QUANTUM).alias("score"),
         )
         return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
+    def _totals(self, docs: DataFrame) -> DataFrame:
+        """Each slice of the texts sends one block of windows to each trie, and adds up the blocks that come back."""
+        # Sorting makes a repeated task cut and name its slices as it did before.
+        texts = docs.select("doc_id", "text", document_key()).sortWithinPartitions("key")
+        texts = texts.select("doc_id", clean_text("text").alias("text"), F.monotonically_increasing_id().alias("row"))
+        block = "row AS slice", "0 AS trie", "0 AS size", "X'' AS gaps", "X'' AS values", "array(doc_id) AS doc_ids"
+        schema = texts.selectExpr(*block).schema.toNullable()
+        request = partial(_request, book=self.book, order=self.order, n_tries=self.n_tries)
+        # Rebalancing splits the requests for a popular trie over as many tasks as they need.
+        requests = map_slices(texts, request, schema, _SLICE_BYTES).hint("rebalance", "trie")
+        answers = requests.sortWithinPartitions("trie").mapInArrow(partial(_answer, folder=self.folder), schema)
+        sums = StructType.fromDDL("n_tokens BIGINT, n_known BIGINT, counted DOUBLE, quanta BIGINT")
+        return answers.groupBy("slice").applyInArrow(_add_up, StructType([texts.schema["doc_id"], *sums]).toNullable())
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """The counts of a model in the making, in a scratch ``folder`` with one file for each trie."""
+
+    folder: str
+    order: int
+    n_tries: int
+
+    def count(self, texts: DataFrame, book: CodeBook, min_count: int) -> DataFrame:
+        """The job that writes the files. Slices are tallied before the shuffle, so that no window is hot."""
+        most_rows = 2 * TOKENS_PER_TALLY
+
+        def tally_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
+            windows = book.windows(docs["text"], self.order)[0]
+            table = tally(windows, np.ones(len(windows), np.int64))[0]
+            by_trie, tries, bounds = _blocks(_trie_of(table, self.n_tries), self.n_tries)
+            return pa.record_batch({"trie": tries, "windows": pack(table.take(by_trie, axis=0), bounds)})
+
+        def tally_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, split_words = key[0].as_py(), np.arange(1, _SPREAD * self.n_tries)
+            # A split word has a node in each of its tries, also where nothing followed it in training.
+            tables = [np.pad(split_words[self._starts_in(split_words, number), None], ((0, 0), (0, self.order)))]
+            n_waiting = 0
+            for blocks in (batch["windows"][part] for batch in batches for part in slices(batch["windows"])):
+                tables.append(unpack(blocks, self.order + 1))
+                n_waiting += len(tables[-1])
+                if n_waiting > most_rows:
+                    tables, n_waiting = [_merge_tallies(tables)], 0
+            table = np.concatenate(tables)
+            content = CountedShard.of(table[:, :-1], table[:, -1], min_count).encode()
+            write_once(self._file(number), [content])
+            yield pa.record_batch({"n_bytes": [len(content)]})
+
+        tallies = map_slices(texts, tally_slice, "trie INT, windows BINARY", _SLICE_BYTES)
+        tallies = tallies.union(self._numbers(texts.sparkSession).selectExpr("trie", "X''"))
+        return deal(tallies, "trie", "trie", min_tasks=self._n_tasks).applyInArrow(tally_shard, "n_bytes BIGINT")
+
+    def smooth(self, spark: SparkSession, discount: float, total: int, target: str) -> DataFrame:
+        """The job that writes the tries. Each shard asks the others, once, for the statistics that it lacks."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["trie"].to_pylist()):
+                for depth, grams in enumerate(self._read(number).needs()):
+                    rows, tries, bounds = self._route(grams)
+                    asker, depths = (np.full(len(tries), value, np.int32) for value in (number, depth))
+                    sizes, packed = np.diff(bounds).astype(np.int32), pack(grams.take(rows, axis=0), bounds)
+                    yield pa.record_batch([tries, asker, depths, sizes, packed], names)
+
+        def reply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = self._read(key[0].as_py())
+            for batch in (batch[part] for batch in batches for part in slices(batch["values"], _SLICE_BYTES)):
+                for depth in batch["depth"].unique().to_pylist():
+                    asked = batch.filter(batch["depth"].to_numpy() == depth)
+                    found = shard.statistics(unpack(asked["values"], depth + 1))
+                    packed = pack(found, offsets_of(asked["size"].to_numpy()))
+                    yield asked.select(names[:-1]).append_column("values", packed)
+
+        def write(key: tuple[pa.Scalar, ...], replies: pa.Table) -> pa.Table:
+            number, replies, statistics = key[0].as_py(), replies.sort_by("trie"), []
+            shard = self._read(number)
+            for depth, grams in enumerate(shard.needs()):
+                blocks = replies["values"].combine_chunks().filter(replies["depth"].to_numpy() == depth)
+                rows, shares = self._route(grams)[0], unpack(blocks, n_statistics(depth, self.order))
+                statistics.append(np.column_stack([np.bincount(rows, share, len(grams)) for share in shares.T]))
+            seen, weights = shard.weights(statistics, discount, total)
+            counts = np.zeros(len(weights), np.int64)
+            counts[: len(seen)] = seen * self._starts_in(shard.paths[0], number)
+            content = encode_trie(shard.grams(), counts, np.rint(weights / QUANTUM).astype(np.int64))
+            write_once(_trie_file(target, number), [content])
+            return pa.table({"n_ngrams": [len(weights)], "n_bytes": [len(content)]})
+
+        schema = StructType.fromDDL("trie INT, asker INT, depth INT, size INT, values BINARY")
+        names, by_shard = schema.names, partial(deal, min_tasks=self._n_tasks)
+        replies = by_shard(self._numbers(spark).mapInArrow(ask, schema), "trie", "trie").applyInArrow(reply, schema)
+        return by_shard(replies, "asker", "asker").applyInArrow(write, "n_ngrams BIGINT, n_bytes BIGINT")
+
+    def _route(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `_blocks` that take n-grams to where they were counted. A single word goes to each of its tries."""
+        if grams.shape[1] > 1:
+            return _blocks(_trie_of(grams, self.n_tries), self.n_tries)
+        first, n_parts = _tries_of_word(grams[:, 0], self.n_tries)
+        by_trie, tries, bounds = _blocks(ranges(first, first + n_parts) % self.n_tries, self.n_tries)
+        return owners(offsets_of(n_parts))[by_trie], tries, bounds
+
+    def _starts_in(self, words: np.ndarray, number: int) -> np.ndarray:
+        first, n_parts = _tries_of_word(words, self.n_tries)
+        return (number - first) % self.n_tries < n_parts
+
+    @property
+    def _n_tasks(self) -> int:
+        return math.ceil(self.n_tries / _SHARDS_PER_TASK)
+
+    def _numbers(self, spark: SparkSession) -> DataFrame:
+        return spark.range(0, self.n_tries, 1, max(task_slots(spark), self._n_tasks)).selectExpr("int(id) AS trie")
+
+    def _read(self, number: int) -> CountedShard:
+        return CountedShard.decode(map_file(self._file(number)), self.order)
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/counts-{number:07d}.parquet"
+
 
 def _request(docs: pa.RecordBatch, book: CodeBook, order: int, n_tries: int) -> pa.RecordBatch:
-    """The windows of each text, packed by the trie that can answer them."""
+    """The windows of a slice, packed by the trie that can answer them.
+
+    The ``gaps`` of a block add up to the place of each window's text in the slice. The first block names the texts.
+    """
     windows, offsets = book.windows(docs["text"], order)
-    parts = np.clip(_SPREAD * n_tries // windows[:, 0], 1, n_tries)
-    tries = _trie_of(windows[:, 0], windows[:, 1] % parts, n_tries)
-    by_trie = np.argsort(tries.astype(np.min_scalar_type(n_tries)), kind="stable")
-    tries, texts = tries[by_trie], owners(offsets)[by_trie]
-    bounds = run_offsets(tries * len(docs) + texts)
+    by_trie, tries, bounds = _blocks(_trie_of(windows, n_tries), n_tries)
+    texts = owners(offsets)[by_trie].astype(np.int64)
+    gaps = np.diff(texts, prepend=0)
+    gaps[bounds[:-1]] = texts[bounds[:-1]]
     columns = {
-        "key": docs["key"].take(texts[bounds[:-1]]),
-        "trie": tries[bounds[:-1]].astype(np.int32),
+        "slice": pa.repeat(docs["row"][0], len(tries)),
+        "trie": tries,
         "size": np.diff(bounds).astype(np.int32),
-        "windows": pack(windows.take(by_trie, axis=0), bounds),
+        "gaps": pack(gaps[:, None], bounds),
+        "values": pack(windows.take(by_trie, axis=0), bounds),
+        "doc_ids": list_array(docs["doc_id"], np.append(0, np.full(len(tries), len(docs)))),
     }
     return pa.record_batch(columns)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """What each request adds to the totals of its text. A task has one trie open at a time."""
+    """Replace each window by the count of its first word and its weight. A task has one trie open at a time."""
     number, trie = None, None
     for batch in batches:
         for run in (batch[part] for part in runs(batch["trie"].to_numpy())):
             if run["trie"][0].as_py() != number:
                 number = run["trie"][0].as_py()
                 trie = Trie(map_file(_trie_file(folder, number)))
-            yield from (_walk(trie, run[part]) for part in slices(run["windows"], _SLICE_BYTES))
+            yield from (_walk(trie, run[part]) for part in slices(run["values"], _SLICE_BYTES))
 
 
 def _walk(trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
-    offsets = offsets_of(requests["size"].to_numpy())
-    windows = unpack(requests["windows"], trie.order)
-    counts, quanta = trie.walk(windows)
-    copies = row_sums(windows[:, 0] == START, offsets)
+    counts, quanta = trie.walk(unpack(requests["values"], trie.order))
+    answers = pack(np.column_stack([counts, unsigned(quanta)]), offsets_of(requests["size"].to_numpy()))
+    return requests.set_column(requests.schema.get_field_index("values"), "values", answers)
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """The totals of each text of one slice. Its start mark has a window but is no token."""
+    doc_ids, sizes = answers["doc_ids"].combine_chunks().flatten(), answers["size"].to_numpy()
+    reached = offsets_of(unpack(answers["gaps"].combine_chunks(), 1)[:, 0])
+    texts = reached[1:] - np.repeat(reached[offsets_of(sizes)[:-1]], sizes)
+    counts, quanta = unpack(answers["values"].combine_chunks(), 2).T
     columns = {
-        "key": requests["key"],
-        "copies": copies,
-        "n_tokens": np.diff(offsets) - copies,
-        "n_known": row_sums(counts > 0, offsets),
-        "counted": row_sums(np.log10(counts + 1), offsets),
-        "quanta": row_sums(quanta, offsets),
+        "doc_id": doc_ids,
+        "n_tokens": np.bincount(texts) - 1,
+        "n_known": np.bincount(texts, counts > 0).astype(np.int64),
+        "counted": np.bincount(texts, np.log10(counts + 1)),
+        "quanta": np.bincount(texts, signed(quanta)).astype(np.int64),
     }
-    return pa.record_batch(columns)
+    return pa.table(columns)
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
@@ -180,16 +306,16 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return store(tallies.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def _summarise(tokens: DataFrame, min_count: int) -> tuple[int, int, int, int]:
-    """The tokens, the distinct ones, those that can be in an n-gram, and the lowest count that earns a short code."""
+def _summarise(tokens: DataFrame) -> tuple[int, int, int]:
+    """The tokens, the distinct ones, and the lowest count that earns a short code."""
     bands = tokens.where(f"token != {START}").groupBy(F.expr("floor(4 * log2(count))").alias("band"))
-    measures = F.sum("count"), F.count("*"), F.count_if(F.col("count") >= min_count), F.min("count")
-    n_tokens, n_distinct, n_frequent, least_coded = 0, 0, 0, 2**62
-    for _, total, distinct, frequent, least in sorted(bands.agg(*measures).collect(), reverse=True):
-        n_tokens, n_distinct, n_frequent = n_tokens + total, n_distinct + distinct, n_frequent + frequent
+    measures = F.sum("count"), F.count("*"), F.min("count")
+    n_tokens, n_distinct, least_coded = 0, 0, 2**62
+    for _, total, distinct, least in sorted(bands.agg(*measures).collect(), reverse=True):
+        n_tokens, n_distinct = n_tokens + total, n_distinct + distinct
         if n_distinct <= MOST_CODED_WORDS:
             least_coded = least
-    return n_tokens, n_distinct, n_frequent, least_coded
+    return n_tokens, n_distinct, least_coded
 
 
 def _read_book(spark: SparkSession, path: str) -> CodeBook:
@@ -197,102 +323,31 @@ def _read_book(spark: SparkSession, path: str) -> CodeBook:
     return CodeBook(words["token"].to_numpy())
 
 
-def _count_ngrams(texts: DataFrame, book: CodeBook, order: int, min_count: int, n_tokens: int) -> DataFrame:
-    """``n, w1, ..., count`` for the frequent n-grams from 2 words on.
-
-    Slices are tallied before the shuffle, which goes by a hash of the whole n-gram, so no word or context is hot.
-    """
-    n_shards = max(task_slots(texts.sparkSession), math.ceil(n_tokens / TOKENS_PER_TALLY))
-    names, most_rows = _word_columns(order), 2 * TOKENS_PER_TALLY
-
-    def tally_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
-        windows, batches = book.windows(docs["text"], order)[0], []
-        for n in range(2, order + 1):
-            grams = windows.compress(windows[:, n - 1] > 0, axis=0)[:, :n]
-            table, hashes = tally(grams, np.ones(len(grams), np.int64))
-            shards = ((hashes >> 32) * n_shards >> 32).view(np.int64)
-            bounds = run_offsets(shards)
-            columns = {"n": np.full(len(bounds) - 1, n), "shard": shards[bounds[:-1]], "grams": pack(table, bounds)}
-            batches.append(pa.record_batch(columns))
-        return pa.concat_batches(batches)
-
-    def tally_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, tables = key[0].as_py(), []
-        for batch in batches:
-            tables += [unpack(batch["grams"][part], n + 1) for part in slices(batch["grams"])]
-            if sum(map(len, tables)) > most_rows:
-                tables = [_merge_tallies(tables)]
-        table = _merge_tallies(tables)
-        table = table[table[:, n] >= min_count]
-        words = [*table[:, :n].T, *np.zeros((order - n, len(table)), np.int64)]
-        yield pa.record_batch({"n": np.full(len(table), n), **dict(zip(names, words)), "count": table[:, n]})
-
-    tallies = map_slices(texts, tally_slice, "n BIGINT, shard BIGINT, grams BINARY", _SLICE_BYTES)
-    schema = ", ".join(f"{name} BIGINT" for name in ("n", *names, "count"))
-    return store(deal(tallies, F.col("n") * n_shards + F.col("shard"), "n", "shard").applyInArrow(tally_shard, schema))
-
-
 def _merge_tallies(tables: list[np.ndarray]) -> np.ndarray:
     table = np.concatenate(tables)
     return tally(table[:, :-1], table[:, -1])[0]
 
 
-def _smooth(words: DataFrame, ngrams: DataFrame, order: int, discount: float, total: int, n_frequent: int) -> DataFrame:
-    """``w1, ..., count, quanta`` for every node. No context or suffix has more than ``n_frequent`` n-grams."""
-    names = _word_columns(order)
-    seen = F.when(F.col("w1") != START, F.col("count")).otherwise(0)
-    level = words.withColumns({"seen": seen, "probability": (seen + 1) / total, "gain": F.log10(seen + 1)})
-    levels = []
-    for n in range(2, order + 1):
-        context, suffix = names[: n - 1], names[1:n]
-        grams = ngrams.where(F.col("n") == n).select(*names[:n], "count")
-        taken = grams.groupBy(*context).agg((F.sum("count") - discount * F.count("*")).alias("taken"))
-        backoff = F.expr("if(taken IS NULL, 1, 1 - taken / count)")
-        level = store(level.join(taken, context, "left").withColumn("backoff", backoff).drop("taken"))
-        levels.append(level)
-
-        contexts = level.where("backoff < 1").select(*context, F.col("count").alias("total"), "backoff")
-        suffixes = level.select(*context, "probability").toDF(*suffix, "shorter")
-        joined = grams
-        for keys, table in ((context, contexts), (suffix, suffixes)):
-            joined = salted_join(joined, table, keys, hot=HotKeys(grams, keys, max_load=n_frequent))
-        own, backed_off = (F.col("count") - discount) / F.col("total"), F.col("backoff") * F.col("shorter")
-        smoothed = (own + backed_off).alias("probability"), F.log10(own / backed_off + 1).alias("gain")
-        level = joined.select(*names[:n], "count", *smoothed)
-    levels.append(level.withColumn("backoff", F.lit(1.0)))
-
-    nodes = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), levels)
-    quanta = F.rint((F.col("gain") + F.log10("backoff")) / QUANTUM).cast("bigint")
-    return nodes.select(*names, F.col("seen").alias("count"), quanta.alias("quanta")).fillna(0)
-
-
-def _write_tries(nodes: DataFrame, order: int, n_tries: int, folder: str) -> DataFrame:
-    """Deal the nodes into tries by their first word, and write each as a file.
-
-    The word of rank ``r`` is at most one token in ``r``, so it is split over tries in that proportion, by the
-    word that follows. Its own node is copied to all of them.
+def _tries_of_word(words: np.ndarray, n_tries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the tries that have the n-grams starting with each word, and their number.
+
+    The word of rank ``r`` is at most one token in ``r``, so it is split over tries in that proportion.
     """
-    names = _word_columns(order)
-    parts = f"least(greatest({_SPREAD * n_tries} DIV w1, 1), {n_tries})"
-    placed = nodes.selectExpr("*", f"explode(if(w2 = 0, sequence(0L, {parts} - 1), array(w2 % {parts}))) AS part")
-    placed = placed.withColumn("trie", _trie_of(F.col("w1"), F.col("part"), n_tries)).drop("part")
+    return words % n_tries * _PRIME % n_tries, np.clip(_SPREAD * n_tries // words, 1, n_tries)
 
-    def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        grams = np.column_stack([table[name].to_numpy() for name in names])
-        content = encode_trie(grams, table["count"].to_numpy(), table["quanta"].to_numpy())
-        write_once(_trie_file(folder, key[0].as_py()), [content])
-        return pa.table({"n_ngrams": [len(table)], "n_bytes": [len(content)]})
 
-    return deal(placed, "trie", "trie").applyInArrow(write, "n_ngrams BIGINT, n_bytes BIGINT")
+def _trie_of(grams: np.ndarray, n_tries: int) -> np.ndarray:
+    """The second word chooses among the tries of the first."""
+    first, n_parts = _tries_of_word(grams[:, 0], n_tries)
+    return (first + grams[:, 1] % n_parts) % n_tries
 
 
-def _trie_of(first: Column | np.ndarray, part: Column | np.ndarray, n_tries: int) -> Column | np.ndarray:
-    return (first % n_tries * _PRIME + part) % n_tries
+def _blocks(tries: np.ndarray, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups rows by their trie, the trie of each group, and the groups' offsets."""
+    by_trie = np.argsort(tries.astype(np.min_scalar_type(n_tries)), kind="stable")
+    bounds = run_offsets(tries[by_trie])
+    return by_trie, tries[by_trie[bounds[:-1]]].astype(np.int32), bounds
 
 
 def _trie_file(folder: str, number: int) -> str:
     return f"{folder}/trie-{number:07d}.bin"
-
-
-def _word_columns(order: int) -> list[str]:
-    return [f"w{place}" for place in range(1, order + 1)]

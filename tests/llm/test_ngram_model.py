@@ -1,10 +1,13 @@
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from basketry.llm import ngram_model
 from basketry.llm.ngram_model import QUANTUM, NgramModel
+from basketry.storage.scratch import checkpoint_folder
 from tests.llm.support import bag, frame, lower_ascii, prose, with_odd_rows, words_of
 
 TRAINING = with_odd_rows([(number, prose(number % 30, 80, ("a", "B", "c"))) for number in range(50)])
@@ -85,3 +88,24 @@ def test_a_model_of_nothing_knows_only_the_unknown_token(spark):
     model = NgramModel.fit(frame(spark, []))
     assert bag(model.score(frame(spark, [(1, "a b")]))) == Counter([(1, 3, 0, 0.0, 0.0, 1.0)])
     assert model.score(frame(spark, [])).isEmpty()
+
+
+def test_ngrams_are_never_stored_as_rows_and_only_the_model_is_left(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "NGRAMS_PER_TRIE", 10_000)
+    generator, n_stored, store = random.Random(1), [], ngram_model.store
+    texts = [" ".join(f"w{generator.randrange(300)}" for _ in range(40)) for _ in range(1_000)]
+    docs, plain = frame(spark, list(enumerate(texts))), PlainModel(texts, 3, 1)
+
+    def store_and_count(rows):
+        n_stored.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(ngram_model, "store", store_and_count)
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    model = NgramModel.fit(docs)
+    assert [path.name for path in set(scratch.iterdir()) - before] == [Path(model.folder).name]
+    found = {row.doc_id: row.score for row in model.score(docs).collect()}
+    expected = {doc_id: plain.score(text, 3) for doc_id, text in enumerate(texts)}
+    assert found == pytest.approx(expected, abs=42 * 3 * QUANTUM / 2)
+    assert max(n_stored) <= len(texts) < len(plain.kept) / 60
