@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from basketry.session import small_frame
 from basketry.sources.tables import RATING_LOG_SCHEMA
 from basketry.storage.folders import Folder
+from basketry.streaming import seen
 from basketry.streaming.audiences import BlockIngest, WeeklyChart
 from basketry.streaming.baskets import DistinctViews, LiveBaskets
 from basketry.streaming.inbox import line_stream, rating_stream
@@ -221,3 +222,23 @@ def test_block_files_are_ingested_once_and_bad_lines_set_aside(spark, tmp_path):
     assert set(rows(job.result())) == {(1, 4, 2, 2 / 3), (2, 1, 1, 1 / 3)}
     assert job.ratings().count() == 5
     assert rows(job.faults(), "line_no", "line_text") == {(4, "nobody"): 1}
+
+
+def state_after(spark, folder, make_job, log_rows):
+    """The result of one batch, and Spark's report on each stateful step."""
+    job = Feed(spark, folder, make_job).job
+    small_frame(spark, log_rows, RATING_LOG_SCHEMA).write.mode("append").parquet(str(folder / "inbox"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    return job.result(), query.recentProgress[0].stateOperators
+
+
+def test_the_chart_keeps_its_views_on_disk_in_a_few_state_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "STATE_BUCKETS", 8)
+    monday = date(2024, 1, 1)
+    log = [view(2**62 + user, user % 3, rated_on=monday) for user in range(301)]
+    chart, steps = state_after(spark, tmp_path, partial(WeeklyChart, length=1), log)
+    assert rows(chart) == {(monday, 1, 0, 101, 101 / 301): 1}
+    assert sum(step.numRowsUpdated for step in steps) == 8 + 4
+    assert all("rocksdbSstFileSize" in step.customMetrics for step in steps)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
