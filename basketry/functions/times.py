@@ -16,3 +16,8 @@ def micros(timestamp: str) -> Column:
 def in_micros(duration: timedelta) -> int:
     """A duration in the unit of `micros`."""
     return duration // timedelta(microseconds=1)
+
+
+def from_micros(column: str) -> Column:
+    """The inverse of `micros`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * {column}")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from functools import cached_property, reduce
 from itertools import count
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT, share
 from basketry.functions.sets import with_item
+from basketry.kernels.firings import UNKNOWN_TIME, RulePage
 from basketry.kernels.sets import SetPage
 from basketry.operators.baskets import baskets_over, build_baskets, count_baskets, distinct_views, members
 from basketry.operators.containment import SetIndex
@@ -19,6 +23,7 @@ from basketry.operators.mining import frequent_itemsets
 from basketry.operators.partitioning import spread
 from basketry.operators.ranking import top_per_group
 from basketry.operators.rules import counted_rules
+from basketry.operators.sequences import timelines
 from basketry.storage.scratch import checkpoint, stash_with
 
 
@@ -51,6 +56,31 @@ class RuleBook:
         )
         return top_per_group(offers, ["basket_id"], [F.desc("score"), "item"], limit)
 
+    def first_firings(self, firsts: DataFrame, since: int) -> DataFrame:
+        """``basket_id, item, confidence, fired_at, is_repeat``: the first firing after ``since`` for each item.
+
+        ``firsts`` has one ``basket_id, item, time`` row per view, with long times. A rule fires when its antecedent
+        is complete, unless the basket has the consequent by then. ``confidence`` is the highest of the rules that fire
+        at that time, and ``is_repeat`` tells whether any fired up to ``since`` as well.
+        """
+        if shipped := self._shipped:
+            views = spread(firsts, "basket_id").groupBy("basket_id")
+            times = F.collect_list(F.coalesce("time", F.lit(UNKNOWN_TIME)))
+            views = views.agg(F.collect_list("item").alias("items"), times.alias("times"))
+            return views.mapInArrow(
+                lambda batches: RulePage(shipped.value).first_firings(batches, since),
+                self._offer_schema(firsts, "confidence", "0L AS fired_at", "false AS is_repeat"),
+            )
+        completed_at = F.expr("array_max(transform(antecedent, item -> times[item]))")
+        timed = self.match(timelines(firsts)).withColumn("at", completed_at)
+        firings = timed.where("coalesce(times[consequent] > at, true)")
+        first = firings.groupBy("basket_id", F.col("consequent").alias("item")).agg(
+            F.expr(f"min(struct(at AS fired_at, -confidence AS doubt)) FILTER (WHERE at > {since}) AS first"),
+            F.expr(f"min(at) <= {since} AS is_repeat"),
+        )
+        columns = "basket_id", "item", "-first.doubt AS confidence", "first.fired_at", "is_repeat"
+        return first.where("first IS NOT NULL").selectExpr(*columns)
+
     def chain(self, views: DataFrame) -> DataFrame:
         """``basket_id, item, step``: all that the rules lead to if each step adds every item that fires.
 
@@ -75,9 +105,19 @@ class RuleBook:
                 return reduce(DataFrame.union, additions)
             growing = grown.selectExpr("basket_id", "concat(items, added) AS items")
 
-    def _as_sets(self) -> DataFrame:
+    def _as_sets(self, *carried: str) -> DataFrame:
         """``itemset, k``: each rule's items, the consequent last."""
-        return self._rules.rows.selectExpr("array_append(antecedent, consequent) AS itemset", "size(itemset) AS k")
+        itemset = "array_append(antecedent, consequent) AS itemset"
+        return self._rules.rows.selectExpr(itemset, "size(itemset) AS k", *carried)
+
+    def _offer_schema(self, views: DataFrame, *columns: str) -> StructType:
+        offers = self._rules.rows.selectExpr("consequent AS item", *columns)
+        return StructType([views.schema["basket_id"], *offers.schema]).toNullable()
+
+    @cached_property
+    def _shipped(self) -> Broadcast[pa.Table] | None:
+        """The table for a `RulePage`, unless there are no rules or too many."""
+        return ship_sets(SizedTable(self._as_sets("confidence"), self._rules.n_bytes)) if self._rules.n_bytes else None
 
     @cached_property
     def items(self) -> SizedTable:

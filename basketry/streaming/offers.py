@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.times import micros
+from basketry.functions.times import from_micros, micros
 from basketry.operators.baskets import movie_views
+from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.rulebook import RuleBook
-from basketry.operators.sequences import timelines
 from basketry.session import first_value
 from basketry.sources.tables import VIEW_SCHEMA
 from basketry.storage.commits import Commit
@@ -17,8 +17,8 @@ from basketry.streaming.job import CommittingJob, basket_changes
 
 _PAIR = ["basket_id", "item"]
 _OFFER_SCHEMA = f"{VIEW_SCHEMA}, fired_at TIMESTAMP_NTZ, confidence DOUBLE"
-# The time of the movies that a user had before a batch.
-_LONG_AGO = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
+# The time of the movies that a user had before a batch, in microseconds.
+_LONG_AGO = -(2**62)
 
 
 class RuleTriggers(CommittingJob):
@@ -53,27 +53,34 @@ class RuleTriggers(CommittingJob):
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
         rows = self._keep(batch)
-        histories = rows.where("before IS NOT NULL")
-        arrivals = self._rules.relevant(rows).join(histories.select("basket_id"), "basket_id", "left_semi")
+        rules, histories = self._rules, rows.where("before IS NOT NULL")
+        arrivals = rules.relevant(rows).select(*_PAIR, micros("time").alias("time"))
+        arrivals = arrivals.join(histories.select("basket_id"), "basket_id", "left_semi")
         earlier = histories.selectExpr("basket_id", "explode(array_compact(before)) AS item", f"{_LONG_AGO} AS time")
-        firsts = stash(earlier.unionByName(arrivals.drop("before")).groupBy(*_PAIR).agg(F.min("time").alias("time")))
+        views = earlier.unionByName(arrivals)
+        firings = stash(rules.first_firings(_earliest(views), _LONG_AGO))
 
-        pending = self._pending().join(firsts, _PAIR, "left").where("coalesce(time > fired_at, true)").drop("time")
-        firings = self._firings(firsts).unionByName(pending.selectExpr("*", "true AS waits"), allowMissingColumns=True)
-        first = firings.groupBy(*_PAIR).agg(
-            F.expr(f"min(struct(fired_at, -confidence AS doubt)) FILTER (WHERE fired_at > {_LONG_AGO}) AS first"),
-            F.expr(f"min(fired_at) > {_LONG_AGO} OR count(waits) > 0 AS is_unsent"),
-        )
-        due = stash(first.where("is_unsent").selectExpr(*_PAIR, "first.fired_at", "-first.doubt AS confidence"))
+        waiting = self._still_waiting(views)
+        rivals = lookup(firings, waiting, _PAIR, "left_semi").drop("is_repeat").unionByName(waiting.rows)
+        first = rivals.groupBy(*_PAIR).agg(F.expr("min(struct(fired_at, -confidence AS doubt)) AS first"))
+        settled = stash(first.selectExpr(*_PAIR, "first.fired_at", "-first.doubt AS confidence"))
+        fresh = lookup(firings.where("NOT is_repeat"), waiting, _PAIR, "left_anti").drop("is_repeat")
+        due = settled.unionByName(fresh)
 
         now = first_value(rows, F.max(micros("time")), None)
-        is_final = F.lit(False) if now is None else micros("fired_at") < now
-        commit.write("offers", due.where(is_final))
-        commit.replace("pending", due.where(~is_final))
-
-    def _firings(self, firsts: DataFrame) -> DataFrame:
-        """``basket_id, item, fired_at, confidence`` for each rule completed before its consequent was seen."""
-        matches = self._rules.match(timelines(firsts))
-        timed = matches.withColumn("fired_at", F.expr("array_max(transform(antecedent, item -> times[item]))"))
-        firings = timed.where("coalesce(times[consequent] > fired_at, true)")
-        return firings.selectExpr("basket_id", "consequent AS item", "fired_at", "confidence")
+        is_final, timed = F.lit(False) if now is None else F.col("fired_at") < now, from_micros("fired_at")
+        commit.write("offers", due.where(is_final).withColumn("fired_at", timed))
+        commit.replace("pending", due.where(~is_final).withColumn("fired_at", timed))
+
+    def _still_waiting(self, views: DataFrame) -> SizedTable:
+        """The pending offers, but for those whose movie turns out to have been seen by their time."""
+        pending = SizedTable.stored(self._pending().withColumn("fired_at", micros("fired_at")))
+        if not pending.n_bytes:
+            return pending
+        seen = _earliest(lookup(views, pending, _PAIR, "left_semi"))
+        unseen = pending.rows.join(seen, _PAIR, "left").where("coalesce(time > fired_at, true)")
+        return SizedTable.of(unseen.drop("time"))
+
+
+def _earliest(views: DataFrame) -> DataFrame:
+    return views.groupBy(*_PAIR).agg(F.min("time").alias("time"))

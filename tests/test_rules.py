@@ -99,3 +99,17 @@ def test_sitting_rules_count_sittings_and_not_users(spark, tmp_path):
     log = [(movie, user, None, None, datetime(2024, 1, 1) + timedelta(minutes=minute)) for movie, user, minute in log]
     small_frame(spark, log, RATING_LOG_SCHEMA).write.parquet(str(tmp_path / "ratings.parquet"))
     assert set(rows(sitting_rules(spark, str(tmp_path)))) == {("5", 6, 1 / 3, 0.5, 1.5), ("6", 5, 1 / 3, 1.0, 1.5)}
+
+
+def test_only_the_first_firing_of_an_item_is_reported(spark, either_join):
+    rules = small_frame(spark, [([1], 9, 0.8), ([1, 2], 9, 0.9), ([3], 9, 1.0), ([2], 3, 0.85)], RULE_SCHEMA)
+    times = {10: {1: 5, 2: 5, 3: 7}, 11: {1: 0, 3: 4}, 12: {1: 6, 9: 6}, 13: {1: 0}, 14: {1: None, 2: 3, 3: None}}
+    views = [(basket, *view) for basket, seen in times.items() for view in seen.items()]
+    found = RuleBook(rules).first_firings(small_frame(spark, views, "basket_id BIGINT, item BIGINT, time BIGINT"), 0)
+    assert rows(found, "basket_id", "item", "confidence", "fired_at", "is_repeat") == {
+        (10, 9, 0.9, 5, False): 1,
+        (10, 3, 0.85, 5, False): 1,
+        (11, 9, 1.0, 4, True): 1,
+        (14, 9, 0.9, 3, False): 1,
+        (14, 3, 0.85, 3, False): 1,
+    }

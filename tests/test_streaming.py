@@ -242,3 +242,12 @@ def test_the_chart_keeps_its_views_on_disk_in_a_few_state_entries(spark, tmp_pat
     assert sum(step.numRowsUpdated for step in steps) == 8 + 4
     assert all("rocksdbSstFileSize" in step.customMetrics for step in steps)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_offers_keep_their_microsecond_and_users_share_state_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "STATE_BUCKETS", 8)
+    times = [datetime(9000, 1, 1, microsecond=user) for user in range(200)]
+    log = [view(user, 1, time) for user, time in enumerate(times)]
+    offers, steps = state_after(spark, tmp_path, with_rules(spark, ([1], 2, 0.8)), log)
+    assert rows(offers) == {(user, 2, time, 0.8): 1 for user, time in enumerate(times)}
+    assert [step.numRowsUpdated for step in steps] == [8]
