@@ -13,7 +13,17 @@ from basketry.operators.similarity import similar_items
 from basketry.queries import audiences_sql
 from basketry.queries.audiences import near_duplicate_baskets as near_duplicate_accounts
 from basketry.session import small_frame
-from tests.support import audiences, baskets_of, mapping, random_baskets, rows, run_sql, subset_counts, views_of
+from tests.support import (
+    audiences,
+    baskets_of,
+    mapping,
+    physical_plan,
+    random_baskets,
+    rows,
+    run_sql,
+    subset_counts,
+    views_of,
+)
 
 SPARSE = {**random_baskets(1, n_baskets=120, n_items=60), -1: range(0, 90), -2: range(20, 70), -3: range(0, 90, 2)}
 
@@ -102,3 +112,11 @@ def test_near_duplicate_accounts_in_the_sample_data_are_found(spark, data_root):
     true_pairs = set(run_sql(data_root / "sf0.01", audiences_sql.SIMILAR_LONG_BASKETS)[1])
     found = set(rows(near_duplicate_accounts(spark, data_root / "sf0.01")))
     assert found <= true_pairs and len(found) >= 0.95 * len(true_pairs) > 0
+
+
+def test_baskets_are_not_joined_to_themselves_and_long_ones_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PRODUCTS_PER_TASK", 100_000)
+    baskets = {1: range(600), 2: range(0, 600, 5), 3: range(250, 520)}
+    counts = pair_counts(views_of(spark, baskets), 2)
+    assert "SortMergeJoin" not in physical_plan(counts)
+    assert rows(counts) == expected_pairs(baskets, 2)
