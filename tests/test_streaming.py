@@ -251,3 +251,11 @@ def test_offers_keep_their_microsecond_and_users_share_state_entries(spark, tmp_
     offers, steps = state_after(spark, tmp_path, with_rules(spark, ([1], 2, 0.8)), log)
     assert rows(offers) == {(user, 2, time, 0.8): 1 for user, time in enumerate(times)}
     assert [step.numRowsUpdated for step in steps] == [8]
+
+
+def test_the_feed_has_no_state_entry_per_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "STATE_BUCKETS", 2)
+    expected = {(2**62 + user, -movie): 1 for user in range(100) for movie in range(7)}
+    feed, steps = state_after(spark, tmp_path, DistinctViews, [view(*pair) for pair in expected] * 2)
+    assert rows(feed) == expected
+    assert [step.numRowsUpdated for step in steps] == [2]
