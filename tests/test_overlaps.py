@@ -1,10 +1,11 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from basketry.operators import graphs, pairs
+from basketry.operators import graphs, pairs, similarity
 from basketry.operators.baskets import distinct_views
 from basketry.operators.duplicates import near_duplicate_baskets
 from basketry.operators.graphs import connected_components, dense_core
@@ -120,3 +121,18 @@ def test_baskets_are_not_joined_to_themselves_and_long_ones_count_in_full(spark,
     counts = pair_counts(views_of(spark, baskets), 2)
     assert "SortMergeJoin" not in physical_plan(counts)
     assert rows(counts) == expected_pairs(baskets, 2)
+
+
+def test_families_of_more_baskets_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PRODUCTS_PER_TASK", 900)
+    n_tasks = []
+
+    def noted_counts(*arguments):
+        n_tasks.append((counts := pair_counts(*arguments)).rdd.getNumPartitions())
+        return counts
+
+    monkeypatch.setattr(similarity, "pair_counts", noted_counts)
+    views = views_of(spark, {basket: [basket % 50, basket % 50 + 50] for basket in range(400)})
+    families = similarity.item_families(views, 3, Fraction(3, 10))
+    assert rows(families) == {(item, item % 50, 2): 1 for item in range(100)}
+    assert n_tasks == [8]
