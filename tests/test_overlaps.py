@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -136,3 +137,11 @@ def test_families_of_more_baskets_take_more_tasks(spark, monkeypatch):
     families = similarity.item_families(views, 3, Fraction(3, 10))
     assert rows(families) == {(item, item % 50, 2): 1 for item in range(100)}
     assert n_tasks == [8]
+
+
+def test_similar_items_are_exact_when_spread_over_many_small_tasks(spark, monkeypatch):
+    expected = rows(similar_items(views_of(spark, SPARSE), 3))
+    monkeypatch.setattr(pairs, "PRODUCTS_PER_TASK", 500)
+    found = similar_items(views_of(spark, SPARSE), 3)
+    assert max(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", physical_plan(found)))) > 15
+    assert rows(found) == expected
