@@ -77,3 +77,18 @@ def test_running_values_cross_batches_but_not_splits():
         result = pa.concat_arrays(list(splits.run_down(batches, ["mark"], ["n"])))
         assert result.field("mark").to_pylist() == [None, 5, 5, None, 7, 7]
         assert result.field("n").to_pylist() == [1, 2, 3, 1, 2, 3]
+
+
+def test_pairs_are_counted_a_chunk_at_a_time_and_summed_across_batches():
+    baskets = [[1, 2, 3], [2, 3], [1, 3, 4]]
+    unread = iter([pa.record_batch({"items": sliced(baskets)})] * 10)
+    with mock.patch.object(products, "_ENTRIES_PER_CHUNK", 16):
+        first = next(products.partial_strips(unread))
+        rest = list(products.partial_strips(unread))
+    assert len(rest) == 4
+    strips = pa.Table.from_batches([first, *rest]).sort_by("one")
+    strips = strips.append_column("is_whole", pa.repeat(True, len(strips)))
+    sums = pa.Table.from_batches(products.summed_strips(strips.to_batches(2))).to_pylist()
+    assert sorted(((cell["one"], cell["other"]), cell["support_count"]) for cell in sums) == sorted(
+        pair for pair in counts_of(baskets * 10, 2).items() if len(pair[0]) == 2
+    )
