@@ -24,8 +24,8 @@ _DAY = in_micros(timedelta(days=1))
 class WatchedSets(CommittingJob):
     """The exact support of a fixed list of distinct sets. A changed list needs a new root.
 
-    The state store keeps each user's watched movies, tagged with the batch that brought them. A batch counts the
-    sets in the baskets that it changed, with and without its own movies, and stores the difference.
+    The state store keeps each user's watched movies. A batch counts the sets in the baskets that it changed,
+    with and without its own movies, and stores the difference.
     The empty set, which every basket holds, carries the number of users.
     """
 

@@ -259,3 +259,11 @@ def test_the_feed_has_no_state_entry_per_pair(spark, tmp_path, monkeypatch):
     feed, steps = state_after(spark, tmp_path, DistinctViews, [view(*pair) for pair in expected] * 2)
     assert rows(feed) == expected
     assert [step.numRowsUpdated for step in steps] == [2]
+
+
+def test_watched_sets_take_one_stateful_step_with_a_few_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "STATE_BUCKETS", 8)
+    log = [view(user, movie) for user in range(200) for movie in ([1, 2, 7] if user % 4 else [7])]
+    counts, steps = state_after(spark, tmp_path, partial(WatchedSets, itemsets=sets_of(spark, [[1, 2]])), log)
+    assert mapping(counts, value="support") == {(1, 2): 3 / 4}
+    assert [step.numRowsUpdated for step in steps] == [8]
