@@ -37,6 +37,25 @@ class RulePage:
             for k in np.unique(sizes[sizes > 1])
         ]
 
+    def recommend(self, baskets: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+        """``basket_id, item, score, n_rules, place`` for the best items that each basket lacks."""
+        no_rule = np.int32(len(self._offers))
+        for batch in self._in_slices(baskets):
+            bitmaps = bitmaps_of(batch["items"], self._items)
+            best = np.full(len(batch) * self._n_consequents, no_rule)
+            n_rules = np.zeros(len(best), np.int32)
+            for numbers, codes, holders in self._holders(bitmaps):
+                rules, rows = _bits(holders & ~bitmaps[codes[:, -1]])
+                cells = rows * self._n_consequents + self._consequents[numbers][rules]
+                np.minimum.at(best, cells, numbers.astype(np.int32)[rules])
+                np.add.at(n_rules, cells, np.int32(1))
+            best = np.sort(best.reshape(len(batch), -1))[:, :limit]
+            rows, places = np.nonzero(best < no_rule)
+            rules = best[rows, places]
+            counts = n_rules[rows * self._n_consequents + self._consequents[rules]].astype(np.int64)
+            columns = [batch["basket_id"].take(rows), *self._offers.take(rules).columns, counts, np.int32(places + 1)]
+            yield pa.record_batch(columns, names=["basket_id", "item", "score", "n_rules", "place"])
+
     def first_firings(self, timelines: Iterator[pa.RecordBatch], since: int) -> Iterator[pa.RecordBatch]:
         """Each basket's and consequent's first firing after ``since``, from ``items`` and their integer ``times``."""
         for batch in self._in_slices(timelines):

@@ -50,7 +50,15 @@ class RuleBook:
 
         ``score`` is the highest confidence among the ``n_rules`` rules that fire for the item.
         """
-        firings = self.fire(build_baskets(self.relevant(views))).withColumnRenamed("consequent", "item")
+        if limit < 1:
+            raise ValueError(f"limit must be at least 1, not {limit}")
+        baskets = build_baskets(self.relevant(views))
+        if shipped := self._shipped:
+            return spread(baskets, "basket_id").mapInArrow(
+                lambda batches: RulePage(shipped.value).recommend(batches, limit),
+                self._offer_schema(views, "confidence AS score", "0L AS n_rules", "1 AS place"),
+            )
+        firings = self.fire(baskets).withColumnRenamed("consequent", "item")
         offers = firings.groupBy("basket_id", "item").agg(
             F.max("confidence").alias("score"), F.count("*").alias("n_rules")
         )

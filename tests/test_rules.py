@@ -10,7 +10,7 @@ from basketry.operators.rules import association_rules, non_redundant_rules
 from basketry.queries.rules import sitting_rules
 from basketry.session import small_frame
 from basketry.sources.tables import ITEMSET_SCHEMA, RATING_LOG_SCHEMA
-from tests.support import TINY, frequent_counts, mapping, random_baskets, rows, views_of
+from tests.support import TINY, frequent_counts, mapping, physical_plan, random_baskets, rows, views_of
 
 RULE_SCHEMA = "antecedent ARRAY<BIGINT>, consequent BIGINT, confidence DOUBLE"
 
@@ -113,3 +113,17 @@ def test_only_the_first_firing_of_an_item_is_reported(spark, either_join):
         (14, 9, 0.9, 3, False): 1,
         (14, 3, 0.85, 3, False): 1,
     }
+
+
+def test_offers_equal_trying_every_rule_and_need_no_sort_of_the_firings(spark):
+    baskets = random_baskets(4, n_baskets=150)
+    antecedents = [list(items) for size in (1, 2) for items in combinations(range(9), size)]
+    rules = [(items, item, (sum(items) + item) % 4 / 4) for items in antecedents for item in range(9)]
+    expected = Counter()
+    for basket, held in baskets.items():
+        fired = {item: [c for items, to, c in rules if to == item and {*items} <= {*held}] for item in range(9)}
+        best = sorted((-max(found), item, len(found)) for item, found in fired.items() if item not in held)[:3]
+        expected.update((basket, place, item, -score, n) for place, (score, item, n) in enumerate(best, 1))
+    offers = RuleBook(small_frame(spark, rules, RULE_SCHEMA)).recommend(views_of(spark, baskets), 3)
+    assert "Window" not in physical_plan(offers)
+    assert rows(offers, "basket_id", "place", "item", "score", "n_rules") == expected
