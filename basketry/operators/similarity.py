@@ -17,6 +17,7 @@ from basketry.operators.baskets import count_baskets, distinct_views
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import SizedTable, lookup
 from basketry.operators.pairs import PairCounter, Sieve, pair_counts
+from basketry.operators.partitioning import portion
 from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import stash
 
@@ -29,7 +30,8 @@ class Audiences:
     """Distinct views, stored, and the number of baskets of each item."""
 
     def __init__(self, views: DataFrame):
-        self.views = stash(distinct_views(views))
+        views = views.select("basket_id", "item")
+        self.views = stash(distinct_views(portion(views, views.count(), "basket_id", "item")))
         self.sizes = SizedTable.of(self.views.groupBy("item").agg(F.count("*").alias("n")))
 
     def with_sizes(self, pairs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from basketry.operators import graphs, pairs, similarity
+from basketry.operators import graphs, pairs, partitioning, similarity
 from basketry.operators.baskets import distinct_views
 from basketry.operators.duplicates import near_duplicate_baskets
 from basketry.operators.graphs import connected_components, dense_core
@@ -145,3 +145,12 @@ def test_similar_items_are_exact_when_spread_over_many_small_tasks(spark, monkey
     found = similar_items(views_of(spark, SPARSE), 3)
     assert max(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", physical_plan(found)))) > 15
     assert rows(found) == expected
+
+
+@pytest.mark.parametrize("n_baskets", [100, 300])
+def test_more_views_are_made_distinct_in_more_tasks(spark, monkeypatch, n_baskets):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    views = views_of(spark, {basket: [basket % 7, 9, 9] for basket in range(n_baskets)})
+    stored = similarity.Audiences(views).views
+    assert len(stored.inputFiles()) == 3 * n_baskets / 100
+    assert rows(stored) == dict.fromkeys(rows(views), 1)
