@@ -154,3 +154,12 @@ def test_more_views_are_made_distinct_in_more_tasks(spark, monkeypatch, n_basket
     stored = similarity.Audiences(views).views
     assert len(stored.inputFiles()) == 3 * n_baskets / 100
     assert rows(stored) == dict.fromkeys(rows(views), 1)
+
+
+@pytest.mark.parametrize("n_baskets", [150, 450])
+def test_more_baskets_are_measured_in_more_tasks(spark, monkeypatch, n_baskets):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(pairs, "LONG_BASKET", 10)
+    counter = pairs.PairCounter(views_of(spark, {**dict.fromkeys(range(n_baskets), (1, 2)), -1: range(100)}))
+    assert counter._lengths.rdd.getNumPartitions() == 2 * n_baskets / 100 + 1
+    assert counter.longest_baskets(2) == {-1: 100}
