@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import SizedTable, lookup
-from basketry.operators.partitioning import spread
+from basketry.operators.partitioning import portion
 from basketry.operators.ranking import rank_all, top_per_group
 from basketry.operators.similarity import Audiences
 from basketry.storage.scratch import stash
@@ -38,7 +38,9 @@ class NeighbourModel:
         # Each item also names itself once. That marks a basket's own items without searching the basket for them.
         named = "explode(if(place = 1, array(rank, voter), array(rank))) AS rank"
         self._votes = SizedTable.of(votes.selectExpr("voter", named, "vote"))
-        ranked_views = lookup(audiences.views, self._ranks, "item")
+        n_views = audiences.views.count()
+        self._most_votes = n_views * (n_neighbours + 1)
+        ranked_views = portion(lookup(audiences.views, self._ranks, "item"), n_views, "basket_id")
         self._baskets = stash(ranked_views.groupBy("basket_id").agg(F.collect_list("rank").alias("ranks")))
 
     def recommend(self, limit: int) -> DataFrame:
@@ -46,7 +48,7 @@ class NeighbourModel:
 
         Popular items break ties, and fill up the list with a score of 0 if too few items get a vote.
         """
-        baskets = spread(self._baskets, "basket_id")
+        baskets = portion(self._baskets, self._most_votes + limit * self._baskets.count(), "basket_id")
         # The fillers ride along as negative voters, which match no neighbour and so stand for themselves.
         voters = f"explode(concat(ranks, transform({_most_popular_unseen(limit)}, rank -> -rank)))"
         votes = lookup(baskets.withColumn("voter", F.expr(voters)), self._votes, "voter", "left")

@@ -13,6 +13,7 @@ from basketry.models.holdout import hit_report, is_held_out, mark_hits, split_vi
 from basketry.models.neighbours import NeighbourModel
 from basketry.models.stars import BiasModel
 from basketry.operators.mining import frequent_itemsets
+from basketry.operators.partitioning import portion
 from basketry.operators.ratings import current_stars
 from basketry.operators.rulebook import RuleBook
 from basketry.operators.rules import counted_rules
@@ -39,6 +40,8 @@ def train_taste_recommender(views: DataFrame, output_root: str, limit: int) -> D
     training, held_out = split_views(views)
     model = NeighbourModel(training)
     offers = write_table(model.recommend(limit), f"{output_root}/offers")
+    # The model's offers and as many of the baseline follow the held-out views into their tasks.
+    held_out = portion(held_out, 2 * offers.count(), "basket_id", "item")
     _report(hit_report(held_out, model=offers, popularity=model.most_popular(limit)), output_root)
     return offers
 

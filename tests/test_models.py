@@ -10,6 +10,7 @@ from basketry.models.holdout import is_held_out
 from basketry.models.liking import most_seen_movie, predict_liking
 from basketry.models.neighbours import NeighbourModel
 from basketry.models.segments import segment_baskets
+from basketry.operators import partitioning
 from basketry.operators.ratings import current_stars
 from basketry.plans.training import train_rating_predictor, train_taste_recommender
 from basketry.queries import models, models_sql
@@ -79,6 +80,15 @@ def test_offers_run_out_only_with_the_catalogue(spark, either_join):
     assert set(rows(offers, "basket_id", "place", "item")) == {(2, 1, 4), (3, 1, 1), (3, 2, 2)}
 
 
+def test_more_votes_take_more_tasks_and_give_the_same_offers_and_report(spark, monkeypatch, tmp_path):
+    views = views_of(spark, {basket: [basket % 9, 10 + basket % 4, 20 + basket % 5] for basket in range(100)})
+    expected = rows(train_taste_recommender(views, str(tmp_path / "few"), 3))
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 200)
+    assert NeighbourModel(views).recommend(3).rdd.getNumPartitions() == (300 * 11 + 100 * 3) / 200
+    assert rows(train_taste_recommender(views, str(tmp_path / "many"), 3)) == expected
+    assert report(spark, tmp_path / "many") == report(spark, tmp_path / "few")
+
+
 def test_rating_predictions_beat_the_mean(spark, data_dir, stars, tmp_path):
     found = {
         (user, movie): (actual, guess)
