@@ -1,11 +1,16 @@
-"""Randomising one shard of baskets by Curveball trades (Strona et al., 2014)."""
+"""Randomising shards of baskets by Curveball trades (Strona et al., 2014).
+
+Copies travel to their next shard as *parcels*, which are serialised Arrow batches of ``basket_id, items, shard``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketry.kernels.bitmaps import owners
 
@@ -22,9 +27,78 @@ def random_copies(items: pa.Array, n_copies: int, seed: list[int]) -> Iterator[p
         for _ in range(_TRADES_PER_COPY):
             # All baskets pair off, and each couple deals out anew the items that only one of the two holds.
             couples = (random.permutation(len(items)) // 2)[baskets]
-            keys = couples * len(entries.dictionary) + codes
-            order = np.argsort(keys)
-            differs = np.diff(keys[order], prepend=-1, append=-1) != 0
+            keys, order = _sorted(couples * len(entries.dictionary) + codes)
+            differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])[: len(keys) + 1]
             free = order[differs[:-1] & differs[1:]]
-            codes[free] = codes[free[np.argsort(couples[free] << 32 | random.integers(1 << 32, size=len(free)))]]
+            lots = couples[free] << 32 | random.integers(1 << 32, size=len(free))
+            drawn, order = _sorted(lots)
+            # Equal lots are rare. They fall as argsort has them, whichever way the others were sorted.
+            codes[free] = codes[free[np.argsort(lots) if (drawn[1:] == drawn[:-1]).any() else order]]
         yield pa.ListArray.from_arrays(offsets, entries.dictionary.take(codes))
+
+
+def branches(batches: Iterator[pa.RecordBatch], n_copies: int, seed: list[int]) -> Iterator[pa.RecordBatch]:
+    """Copies of baskets that are sorted by ``shard``, each with its entry of ``next_shards`` as its new shard."""
+    pieces = ((number, batch[rows]) for batch in batches for number, rows in _runs(batch["shard"].to_numpy()))
+    for number, group in groupby(pieces, lambda piece: piece[0]):
+        shard = pa.concat_batches([batch for _, batch in group]).sort_by("basket_id")
+        next_shards = shard["next_shards"].flatten().to_numpy().reshape(len(shard), n_copies).T
+        for items, numbers in zip(random_copies(shard["items"], n_copies, [*seed, 0, number]), next_shards):
+            yield pa.record_batch({"basket_id": shard["basket_id"], "items": items, "shard": numbers})
+
+
+def pack_shards(
+    batches: Iterator[pa.RecordBatch], layout: pa.Schema, n_shards: int, n_tasks: int, chunk_size: int
+) -> Iterator[pa.RecordBatch]:
+    """``task, parcel``: the baskets for each task's range of shards, from about ``chunk_size`` items at a time."""
+    for chunk in _in_chunks(batches, chunk_size):
+        tasks, order = _sorted(chunk["shard"].to_numpy() * n_tasks // n_shards)
+        chunk = chunk.cast(layout).take(order)
+        parcels = {task: chunk[rows].serialize().to_pybytes() for task, rows in _runs(tasks)}
+        yield pa.record_batch({"task": pa.array(list(parcels), pa.int32()), "parcel": list(parcels.values())})
+
+
+def trade_parcels(
+    batches: Iterator[pa.RecordBatch], layout: pa.Schema, n_shards: int, seed: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """``copy, basket_id, items``: the baskets in a task's parcels after trading. Each copy has ``n_shards``."""
+    parcels = (pa.ipc.read_record_batch(parcel.as_buffer(), layout) for batch in batches for parcel in batch["parcel"])
+    baskets = pa.concat_batches([pa.RecordBatch.from_pylist([], layout), *parcels])
+    order = pc.sort_indices(baskets, [("shard", "ascending"), ("basket_id", "ascending")]).to_numpy()
+    for number, rows in _runs(baskets["shard"].to_numpy()[order]):
+        shard = baskets.take(order[rows])
+        for items in random_copies(shard["items"], 1, [*seed, *divmod(number, n_shards)]):
+            copy = pa.repeat(pa.scalar(number // n_shards, pa.int32()), len(items))
+            yield pa.record_batch({"copy": copy, "basket_id": shard["basket_id"], "items": items})
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, none negative, in ascending order, and the position that each comes from.
+
+    Where they fit, the positions ride in the low bits of the keys, as sorting values is much faster than argsort.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    packed = keys << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, np.bitwise_and(packed, (1 << bits) - 1, out=packed)
+
+
+def _runs(numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
+    for start, stop in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)).tolist()):
+        yield int(numbers[start]), slice(start, stop)
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+    held, n_entries = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_entries += len(batch["items"].flatten())
+        if n_entries >= chunk_size:
+            yield pa.concat_batches(held)
+            held, n_entries = [], 0
+    if held:
+        yield pa.concat_batches(held)

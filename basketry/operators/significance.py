@@ -3,34 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketry.functions.measures import DEFAULT_MIN_SUPPORT
-from basketry.kernels.trades import random_copies
+from basketry.kernels.trades import branches, pack_shards, random_copies, trade_parcels
 from basketry.operators.baskets import build_baskets
-from basketry.operators.counting import SetCounter
+from basketry.operators.counting import PackedBaskets, SetCounter
 from basketry.operators.mining import frequent_itemsets, mined_baskets
-from basketry.operators.partitioning import deal
+from basketry.operators.partitioning import deal, task_slots
+from basketry.storage.scratch import stash_with
 
 BASKETS_PER_SHARD = 4_000
+# The items, over all its baskets, that a task holds in Python at once.
+ENTRIES_PER_TASK = 4_000_000
 
+_SHARDS_PER_TASK = 64
+# A task that branches sends on this many times `ENTRIES_PER_TASK`, one chunk after the other.
+_CHUNKS_PER_TASK = 5
 
-def randomize_baskets(baskets: DataFrame, n_baskets: int, n_copies: int, seed: int = 0) -> DataFrame:
+
+def randomize_baskets(
+    baskets: DataFrame,
+    n_baskets: int,
+    n_copies: int,
+    seed: int = 0,
+    finish: Callable[[PackedBaskets], DataFrame] = PackedBaskets.rows,
+) -> DataFrame:
     """``copy, basket_id, items``: random copies that keep every basket's length and every item's count.
 
     Baskets trade items within random shards of a few thousand, which are dealt anew after every few trades, so
     any two baskets can meet. The result doesn't depend on partitioning. ``n_baskets`` only sizes the shards.
+    Given ``finish``, the result is what that makes of the packed copies, which spares turning them into rows.
     """
     n_shards = max(1, math.ceil(n_baskets / BASKETS_PER_SHARD))
-    copies = baskets.selectExpr("0 AS copy", "basket_id", "items")
+    shared = baskets.select("basket_id", "items")
     # The copies share their first two deals, branch off in the third, and have a fourth each.
-    for turn, n_branches in enumerate((1, 1, n_copies, 1)):
-        copies = _trade(copies, n_shards, n_branches, [seed, turn])
-    return copies
+    for turn in (0, 1):
+        shared = _trade(shared, n_shards, [seed, turn])
+    return finish(_branch(shared, n_shards, n_copies, [seed, 2], [seed, 3]))
 
 
 def surprising_itemsets(
@@ -51,8 +67,9 @@ def surprising_itemsets(
     if n_copies < 2:
         raise ValueError(f"n_copies must be at least 2, not {n_copies}")
     itemsets = frequent_itemsets(views, min_support).where("k > 1")
-    copies = randomize_baskets(build_baskets(views), mined_baskets(itemsets), n_copies, seed)
-    by_chance = SetCounter(itemsets).count(copies, per="copy").selectExpr("itemset", "double(support_count) AS chance")
+    count_per_copy = partial(SetCounter(itemsets).count, per="copy")
+    counts = randomize_baskets(build_baskets(views), mined_baskets(itemsets), n_copies, seed, count_per_copy)
+    by_chance = counts.selectExpr("itemset", "double(support_count) AS chance")
     moments = (
         itemsets.join(by_chance, "itemset", "left")
         .fillna(0, ["chance"])
@@ -76,15 +93,43 @@ def surprising_itemsets(
     )
 
 
-def _trade(copies: DataFrame, n_shards: int, n_branches: int, seed: list[int]) -> DataFrame:
-    """Deal each copy into shards by a hash of the ``seed``, and trade it into ``n_branches`` new copies."""
+def _shard_of(copy: int, n_shards: int, seed: list[int]) -> Column:
+    """The shard of a basket in the deal with this ``seed``. Shards are numbered through, copy after copy."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(copy), "basket_id"), F.lit(n_shards)) + copy * n_shards
+
+
+def _trade(baskets: DataFrame, n_shards: int, seed: list[int]) -> DataFrame:
+    """Deal the baskets into shards by a hash of the ``seed``, and trade within each."""
 
     def trade_in_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, copy = pa.concat_batches(list(batches)).sort_by("basket_id"), key[0].as_py()
-        for branch, items in enumerate(random_copies(shard["items"], n_branches, [*seed, copy, key[1].as_py()])):
-            numbers = pa.repeat(pa.scalar(copy * n_branches + branch, pa.int32()), len(items))
-            yield pa.record_batch([numbers, shard["basket_id"], items], names=["copy", "basket_id", "items"])
-
-    rows = copies.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "copy", "basket_id"), F.lit(n_shards)))
-    shards = deal(rows, F.expr(f"copy * {n_shards}L + shard"), "copy", "shard")
-    return shards.applyInArrow(trade_in_shard, copies.schema.toNullable())
+        shard = pa.concat_batches(list(batches)).sort_by("basket_id")
+        for items in random_copies(shard["items"], 1, [*seed, 0, key[0].as_py()]):
+            yield pa.record_batch({"basket_id": shard["basket_id"], "items": items})
+
+    rows = baskets.withColumn("shard", _shard_of(0, n_shards, seed))
+    shards = deal(rows, "shard", "shard", min_tasks=math.ceil(n_shards / _SHARDS_PER_TASK))
+    return shards.applyInArrow(trade_in_shard, baskets.schema.toNullable())
+
+
+def _branch(baskets: DataFrame, n_shards: int, n_copies: int, seed: list[int], next_seed: list[int]) -> PackedBaskets:
+    """Deal the baskets and trade them into ``n_copies``, each of which is then dealt and traded on its own.
+
+    The copies cross their shuffle in parcels of many baskets, since a row for each would cost more than its trades.
+    """
+    baskets, n_entries = stash_with(baskets, F.sum(F.size("items")))
+    n_chunks, slots = n_copies * (n_entries or 0) / ENTRIES_PER_TASK, task_slots(baskets.sparkSession)
+    n_senders, n_tasks = (max(slots, math.ceil(n_chunks / each)) for each in (_CHUNKS_PER_TASK, 1))
+    next_shards = F.array(*(_shard_of(copy, n_shards, next_seed) for copy in range(n_copies)))
+    rows = baskets.withColumn("shard", _shard_of(0, n_shards, seed))
+    layout, chunk_size = to_arrow_schema(rows.schema.toNullable()), ENTRIES_PER_TASK
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack_shards(branches(batches, n_copies, seed), layout, n_copies * n_shards, n_tasks, chunk_size)
+
+    shards = rows.repartitionById(n_senders, F.expr(f"int(shard % {n_senders})")).sortWithinPartitions("shard")
+    parcels = shards.withColumn("next_shards", next_shards).mapInArrow(send, "task INT, parcel BINARY")
+    return PackedBaskets(
+        parcels.repartitionById(n_tasks, "task"),
+        partial(trade_parcels, layout=layout, n_shards=n_shards, seed=next_seed),
+        baskets.selectExpr("0 AS copy", "basket_id", "items").schema.toNullable(),
+    )

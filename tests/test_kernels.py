@@ -1,6 +1,7 @@
 from collections import Counter
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,3 +93,11 @@ def test_pairs_are_counted_a_chunk_at_a_time_and_summed_across_batches():
     assert sorted(((cell["one"], cell["other"]), cell["support_count"]) for cell in sums) == sorted(
         pair for pair in counts_of(baskets * 10, 2).items() if len(pair[0]) == 2
     )
+
+
+@examples
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1), max_size=40))
+def test_keys_sort_with_their_positions_whether_or_not_both_fit_a_word(keys):
+    ordered, positions = trades._sorted(np.array(keys, dtype=np.int64))
+    assert ordered.tolist() == [keys[position] for position in positions] == sorted(keys)
+    assert sorted(positions) == list(range(len(keys)))

@@ -5,9 +5,20 @@ import pytest
 
 from basketry.operators import significance
 from basketry.operators.contrast import typical_itemsets
+from basketry.operators.counting import SetCounter
 from basketry.operators.significance import randomize_baskets, surprising_itemsets
 from basketry.operators.summaries import covering_items, summary_itemsets
-from tests.support import audiences, baskets_of, frequent_counts, mapping, random_baskets, rows, subset_counts, views_of
+from tests.support import (
+    audiences,
+    baskets_of,
+    frequent_counts,
+    mapping,
+    random_baskets,
+    rows,
+    sets_of,
+    subset_counts,
+    views_of,
+)
 
 
 def test_typical_sets_are_the_closed_sets_of_each_group_against_all_baskets(spark):
@@ -101,3 +112,28 @@ def test_items_travel_beyond_the_shard_that_they_start_in(spark, monkeypatch):
     monkeypatch.setattr(significance, "BASKETS_PER_SHARD", 10)
     copies = rows(randomize_baskets(baskets_of(spark, {basket: [basket] for basket in range(100)}), 100, 40))
     assert len({(basket, items) for _, basket, items in copies}) > 100 * 20
+
+
+def test_copies_cross_their_shuffle_in_parcels_and_more_of_them_take_more_tasks(spark, monkeypatch, spark_setting):
+    monkeypatch.setattr(significance, "BASKETS_PER_SHARD", 100)
+    baskets = baskets_of(spark, unrelated_baskets())
+    expected = rows(randomize_baskets(baskets, 900, 5))
+    assert {(copy, basket) for copy, basket, _ in expected} == {(c, b) for c in range(5) for b in range(900)}
+    monkeypatch.setattr(significance, "ENTRIES_PER_TASK", 3_000)
+    spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    def checked_rows(packed):
+        assert packed.parcels.rdd.getNumPartitions() == 5 * 6_600 / 3_000
+        assert packed.parcels.count() < expected.total() / 20
+        return packed.rows()
+
+    assert rows(randomize_baskets(baskets, 900, 5, finish=checked_rows)) == expected
+
+
+def test_packed_copies_give_the_counts_of_their_rows(spark, either_join):
+    itemsets = [(0, 1), (1, 2), (0, 1, 3)]
+    counter, baskets = SetCounter(sets_of(spark, itemsets)), baskets_of(spark, random_baskets(5))
+    copies = rows(randomize_baskets(baskets, 60, 3))
+    expected = Counter((copy, itemset) for copy, _, items in copies for itemset in itemsets if {*itemset} <= {*items})
+    counts = randomize_baskets(baskets, 60, 3, finish=lambda packed: counter.count(packed, per="copy"))
+    assert rows(counts, "copy", "itemset", "support_count") == {(*key, n): 1 for key, n in expected.items()} != {}
