stream_rule_triggers: scan each stored batch once

Symptom: The job read almost twelve rows for every rating in the log.
Evidence: Each stored batch was scanned for its views, twice for its histories and again for its last instant, and the firings were scanned for rivals of pending offers even when none was pending.
Fix: Take the last instant while storing the batch, find histories and rivals with filters that let Parquet skip the rest, and settle pending offers only when there are some.
Effect: at 1 GB of input CPU 2145 -> 1890 s, shuffle 2.74 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.63 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6930 -> 6180 s, shuffle 16.75 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 31.27 -> 20.92 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1218 -> 1455 s, shuffle 2.19 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketry.functions.times import from_micros, micros
@@ -52,34 +52,42 @@ class RuleTriggers(CommittingJob):
         return self.store.read_latest("pending", _OFFER_SCHEMA)
 
     def _apply(self, batch: DataFrame, commit: Commit) -> None:
-        rows = self._keep(batch)
-        rules, histories = self._rules, rows.where("before IS NOT NULL")
-        arrivals = rules.relevant(rows).select(*_PAIR, micros("time").alias("time"))
+        # The batch belongs to the stream's own session, so observing it leaves the caller's serializable.
+        clock = Observation()
+        rows = self._keep(batch.withColumn("time", micros("time")).observe(clock, F.max("time").alias("now")))
+        # Only histories lack an item. Unlike a test of their array, this one lets Parquet skip the files of views.
+        rules, histories = self._rules, rows.where("item IS NULL")
+        arrivals = rules.relevant(rows).select(*_PAIR, "time")
         arrivals = arrivals.join(histories.select("basket_id"), "basket_id", "left_semi")
         earlier = histories.selectExpr("basket_id", "explode(array_compact(before)) AS item", f"{_LONG_AGO} AS time")
         views = earlier.unionByName(arrivals)
-        firings = stash(rules.first_firings(_earliest(views), _LONG_AGO))
+        due = self._due(stash(rules.first_firings(_earliest(views), _LONG_AGO)), views)
 
-        waiting = self._still_waiting(views)
-        rivals = lookup(firings, waiting, _PAIR, "left_semi").drop("is_repeat").unionByName(waiting.rows)
-        first = rivals.groupBy(*_PAIR).agg(F.expr("min(struct(fired_at, -confidence AS doubt)) AS first"))
-        settled = stash(first.selectExpr(*_PAIR, "first.fired_at", "-first.doubt AS confidence"))
-        fresh = lookup(firings.where("NOT is_repeat"), waiting, _PAIR, "left_anti").drop("is_repeat")
-        due = settled.unionByName(fresh)
-
-        now = first_value(rows, F.max(micros("time")), None)
+        now = clock.get["now"]
         is_final, timed = F.lit(False) if now is None else F.col("fired_at") < now, from_micros("fired_at")
         commit.write("offers", due.where(is_final).withColumn("fired_at", timed))
         commit.replace("pending", due.where(~is_final).withColumn("fired_at", timed))
 
-    def _still_waiting(self, views: DataFrame) -> SizedTable:
-        """The pending offers, but for those whose movie turns out to have been seen by their time."""
+    def _due(self, firings: DataFrame, views: DataFrame) -> DataFrame:
+        """The offers that a batch's firings and the pending ones come to.
+
+        A pending offer lapses if its movie turns out to have been seen by its time, and yields to an earlier or
+        equally early, more confident firing. Nothing later bears on it, so scans skip nearly all of an ordered batch.
+        """
+        fresh = firings.where("NOT is_repeat").drop("is_repeat")
         pending = SizedTable.stored(self._pending().withColumn("fired_at", micros("fired_at")))
         if not pending.n_bytes:
-            return pending
-        seen = _earliest(lookup(views, pending, _PAIR, "left_semi"))
+            return fresh.select(*pending.rows.columns)
+        until = first_value(pending.rows, F.max("fired_at"))
+        seen = _earliest(lookup(views.where(F.col("time") <= until), pending, _PAIR, "left_semi"))
         unseen = pending.rows.join(seen, _PAIR, "left").where("coalesce(time > fired_at, true)")
-        return SizedTable.of(unseen.drop("time"))
+        waiting = SizedTable.of(unseen.drop("time"))
+
+        rivals = lookup(firings.where(F.col("fired_at") <= until), waiting, _PAIR, "left_semi")
+        rivals = rivals.drop("is_repeat").unionByName(waiting.rows)
+        first = rivals.groupBy(*_PAIR).agg(F.expr("min(struct(fired_at, -confidence AS doubt)) AS first"))
+        settled = stash(first.selectExpr(*_PAIR, "first.fired_at", "-first.doubt AS confidence"))
+        return settled.unionByName(lookup(fresh, waiting, _PAIR, "left_anti"))
 
 
 def _earliest(views: DataFrame) -> DataFrame:

@@ -110,3 +110,12 @@ def shuffled_bytes(plan):
     own, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
     below = sum(shuffled_bytes(children.apply(index)) for index in range(children.size()))
     return below + (own.get().value() if own.isDefined() else 0)
+
+
+def stages_of(spark, action):
+    """Spark's counters for each stage that ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    return [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]

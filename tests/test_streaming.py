@@ -17,7 +17,7 @@ from basketry.streaming.itemsets import WatchedSets, WindowItemsets
 from basketry.streaming.job import CommittingJob
 from basketry.streaming.offers import RuleTriggers
 from basketry.streaming.sessions import SessionBaskets
-from tests.support import mapping, rows, sets_of, snapshot
+from tests.support import mapping, rows, sets_of, snapshot, stages_of
 
 NOON = datetime(2024, 6, 3, 12)
 
@@ -200,6 +200,27 @@ def test_an_offer_waits_for_the_other_rows_of_its_instant(spark, tmp_path):
     }
 
 
+def test_a_batch_is_not_read_again_for_its_last_instant_or_for_pending_offers(spark, tmp_path):
+    feed = Feed(spark, tmp_path, with_rules(spark, ([1], 2, 0.8)))
+    feed.send(view(10, 1))
+    load = [view(11, 1, at(minute)) for minute in range(1, 2_001)]
+    stages = stages_of(spark, lambda: feed.send(*load))
+    # The inbox is read for the state and for the times, and the stored batch once.
+    assert len(load) <= sum(stage.inputRecords() for stage in stages) < 4 * len(load)
+    assert rows(feed.job.sent()) == {(10, 2, NOON, 0.8): 1, (11, 2, at(1), 0.8): 1}
+
+
+def test_offers_outlast_null_repeated_and_empty_loads(spark, tmp_path, either_join):
+    feed = Feed(spark, tmp_path, with_rules(spark, ([1], 2, 0.8), ([3], 2, 0.9)))
+    feed.send(view(10, 1), view(10, 1), view(11, 1), view(12, 1), view(13, 1, None))
+    job = feed.send(view(None, 1, at(1)), view(10, None, at(1)))
+    assert not rows(job.sent()) and rows(job.result(), "basket_id") == {(10,): 1, (11,): 1, (12,): 1}
+    job = feed.send(view(10, 2, None), view(10, 3, at(0, 1)), view(11, 2, at(-1)), view(12, 3, at(-1)))
+    assert rows(job.sent()) == rows(job.result()) == {(10, 2, NOON, 0.8): 1, (12, 2, at(-1), 0.9): 1}
+    # MLlib models send their session to the tasks.
+    spark._jvm.org.apache.spark.util.Utils.serialize(spark._jsparkSession)
+
+
 def test_block_files_are_ingested_once_and_bad_lines_set_aside(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
