export_rating_blocks: sort joined lines instead of a row for each

Symptom: Exporting a large log spilled to disk in the tasks that write the files.
Evidence: Each writer sorted a whole file as one wide row per short line. On 32.7 million ratings that stage held up to 403 MB in a task and caused all 324 MB of the spill.
Fix: Join a block's lines where the latest ratings are already sorted, and take more writers for more text. Files, blocks and lines stay the same, but lines within a block no longer ascend by user.
Effect: at 1 GB of input CPU 982 -> 682 s, shuffle 2.24 -> 1.83 GB, spill 0.39 -> 0.00 GB, read 4.08 -> 3.74 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 4591 -> 3865 s, shuffle 13.85 -> 11.27 GB, spill 3.02 -> 0.00 GB, read 26.26 -> 23.56 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 857 -> 920 s, shuffle 1.70 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.92 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -25,13 +25,15 @@ _LOAD_CHECKS = {
 }
 
 
-def latest_ratings(log: DataFrame) -> DataFrame:
+def latest_ratings(log: DataFrame, *, movie_first: bool = False) -> DataFrame:
     """The winning row of each user and movie: latest ``rated_on``, then ``loaded_at``, then highest rating.
 
-    Nulls lose. This is a maximum, so order and repeats don't matter and results can be merged again.
+    Nulls lose. This is a maximum, so order and repeats don't matter and results can be merged again. Spark sorts
+    each task's rows for it, by user or ``movie_first``; a caller who wants that order then needs no second sort.
     """
     winner = F.max(F.struct("rated_on", "loaded_at", "rating")).alias("winner")
-    return log.groupBy("user_id", "movie_id").agg(winner).select(
+    keys = ("movie_id", "user_id") if movie_first else ("user_id", "movie_id")
+    return log.groupBy(*keys).agg(winner).select(
         "user_id", "movie_id", "winner.rating", "winner.rated_on", "winner.loaded_at"
     )
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +29,8 @@ LINES_PER_PIECE = 2_000_000
 _HIGHEST_ID = 10**18 - 1
 # An export deals its movies over this many series of files, each of which is cut into parts on its own.
 _EXPORT_SERIES = 8
+# Enough lines to outweigh the keys of their row, and few enough to keep batches of such rows small.
+_LINES_PER_ROW = 16
 
 
 def set_aside(rejects: DataFrame, output_root: str) -> None:
@@ -63,14 +70,15 @@ def convert_to_blocks(lines: DataFrame, output_root: str, part_bytes: int | None
 def export_blocks(log: DataFrame, output_root: str, part_bytes: int | None = None) -> None:
     """Write the ratings log into an empty root as block files, in parts like those of `convert_to_blocks`.
 
-    Each movie gets one block, with a line for each user's latest rating. Ids that the format cannot hold are left
-    out, and so are stars that are off the scale or undated.
+    Each movie gets one block, with a line for each user's latest rating, in no fixed order. Ids that the format
+    cannot hold are left out, and so are stars that are off the scale or undated.
     """
     Folder(log.sparkSession, output_root).require_empty()
     writable = log.where(F.col("user_id").between(0, _HIGHEST_ID) & F.col("movie_id").between(0, _HIGHEST_ID))
     stars = f"if(rated_on IS NOT NULL AND rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}, rating, NULL)"
     line = f"concat_ws(',', user_id, {stars}, rated_on) AS line"
-    views = stash(latest_ratings(writable).selectExpr("movie_id AS block_no", "user_id AS line_no", line))
+    lines = latest_ratings(writable, movie_first=True).selectExpr("movie_id AS block_no", "user_id AS line_no", line)
+    views = stash(_join_lines(lines))
     headers = views.select("block_no").distinct().selectExpr("block_no", "-1L", "concat(block_no, ':')")
     series = F.expr(f"concat('ratings_', pmod(xxhash64(block_no), {_EXPORT_SERIES}))")
     _write_blocks(views.union(headers).withColumn("file_name", series), output_root, part_bytes)
@@ -101,6 +109,22 @@ def restore_files(records: DataFrame, output_root: str) -> None:
     files.write_files(placed.select(name.alias("file_name"), "position", "text"), output_root)
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the ``block_no, line_no, line`` rows that a task has of one block, under the first of their numbers.
+
+    One task has to sort a whole file. A row for each short line would make that several times the size of its text.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            block_ends = pc.run_end_encode(batch["block_no"]).run_ends.to_numpy()
+            bounds = np.union1d(block_ends, np.arange(0, len(batch), _LINES_PER_ROW)).astype(np.int32)
+            runs, line_feed = pa.ListArray.from_arrays(bounds, batch["line"]), pa.scalar("\n", batch["line"].type)
+            yield batch.drop_columns("line").take(bounds[:-1]).append_column("line", pc.binary_join(runs, line_feed))
+
+    return lines.sortWithinPartitions("block_no").mapInArrow(join, "block_no BIGINT, line_no BIGINT, line STRING")
+
+
 def _write_blocks(lines: DataFrame, output_root: str, part_bytes: int | None) -> None:
     """Write ``file_name, block_no, line_no, line`` rows as the parts of folders ``file_name``."""
     block = ["file_name", "block_no"]
@@ -113,5 +137,5 @@ def _write_blocks(lines: DataFrame, output_root: str, part_bytes: int | None) ->
         "struct(block_no, line_no) AS position",
         r"if(line_no = first_line AND NOT opens_part, concat('\n', line), line) AS text",
     )
-    files.write_files(records, output_root)
+    files.write_files(records, output_root, first_value(blocks, F.sum("n_bytes")))
     Folder(lines.sparkSession, output_root).touch("_SUCCESS")

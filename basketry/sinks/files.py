@@ -23,6 +23,8 @@ from basketry.storage.scratch import scratch_path
 PART_BYTES = 128 << 20
 
 _WRITES_AT_ONCE = 8
+# Files are hashed to their tasks. With several tasks for each full part, few tasks get more than one.
+_BYTES_PER_TASK = PART_BYTES // 8
 _NOT_BELOW_ROOT = r"(^|/)\.{0,2}(/|$)"
 # Where a name would make Spark skip the file as hidden, or take plain text for compressed.
 _MISLEADING = r"(?i)(?:^|/)(?=[._])|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)(?=$|\.piece-)"
@@ -38,11 +40,12 @@ def write_folders(lines: DataFrame, root: str) -> None:
     write(lines, Folder(lines.sparkSession, root))
 
 
-def write_files(records: DataFrame, root: str) -> None:
+def write_files(records: DataFrame, root: str, n_bytes: int = 0) -> None:
     """Write ``file_name, position, text`` rows as the lines of the files ``root/file_name``, in order of position.
 
     One task streams each file to its place, where it appears whole or not at all. A file that exists is left as it
     is, so repeating a write that failed completes it. Names that Spark could not read back are escaped.
+    Given the ``n_bytes`` of all files together, the tasks grow in number with them rather than in size.
     """
     folder = Folder(records.sparkSession, root)
     folder.create()
@@ -63,7 +66,9 @@ def write_files(records: DataFrame, root: str) -> None:
             write_once(f"{address}/{readable}", map(itemgetter(1), own))
             yield pa.record_batch({"file_name": [name]})
 
-    in_order = spread(records, "file_name").sortWithinPartitions("file_name", "position")
+    n_tasks, usual = n_bytes // _BYTES_PER_TASK, int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = records.repartition(n_tasks, "file_name") if n_tasks > usual else spread(records, "file_name")
+    in_order = dealt.sortWithinPartitions("file_name", "position")
     lines = in_order.selectExpr("file_name", r"concat(text, '\n') AS text")
     lines.mapInArrow(write, "file_name STRING").write.format("noop").mode("append").save()
 

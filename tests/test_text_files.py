@@ -4,7 +4,7 @@ import gzip
 import random
 import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
@@ -40,12 +40,22 @@ from basketry.sources.results import (
     read_itemsets,
     read_rules,
 )
-from basketry.sources.tables import LINE_SCHEMA
+from basketry.sources.tables import LINE_SCHEMA, RATING_LOG_SCHEMA
 from basketry.storage.folders import Folder
 from basketry.streaming.audiences import BlockIngest
 from basketry.streaming.inbox import line_stream
 from tests.odd_tables import write_odd
-from tests.support import baskets_of, mapping, random_baskets, rows, run_sql, snapshot, views_of, written_lines
+from tests.support import (
+    baskets_of,
+    mapping,
+    random_baskets,
+    rows,
+    run_sql,
+    snapshot,
+    stages_of,
+    views_of,
+    written_lines,
+)
 
 
 def long_export(separator):
@@ -199,6 +209,35 @@ def test_an_export_has_one_block_per_movie_in_parts_that_stand_alone(spark, tmp_
     assert read_rating_files(spark, [tmp_path / "out"], "blocks", strict=True).ratings.count() == len(expected)
 
 
+def test_an_export_sorts_far_fewer_rows_than_it_writes_lines(spark, tmp_path):
+    ids = "if(id % 5 = 0, 0, id % 7) AS movie_id", "id * 1000000007 AS user_id"
+    log = spark.range(6_000).selectExpr(*ids, "3 AS rating", "date'2024-05-05' AS rated_on", "0 AS loaded_at")
+    with mock.patch.object(file_sink, "write_files", wraps=file_sink.write_files) as write:
+        ingest.export_blocks(log, str(tmp_path))
+    lengths = [len(text.split()) for (text,) in rows(write.call_args.args[0], "text").elements()]
+    assert len(lengths) < 450 and max(lengths) <= 16
+    written = read_rating_files(spark, [tmp_path], "blocks", strict=True).ratings
+    assert rows(written) == rows(log.drop("loaded_at"))
+
+
+def test_a_larger_export_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sink, "_BYTES_PER_TASK", 500, raising=False)
+    log = small_frame(spark, [(user % 9, user, None, None, None) for user in range(1_000, 2_200)], RATING_LOG_SCHEMA)
+    assert stages_of(spark, lambda: ingest.export_blocks(log, str(tmp_path)))[-1].numTasks() == 12
+
+
+@pytest.mark.parametrize("is_writable", [True, False])
+def test_an_export_leaves_out_unwritable_ids_and_repeats(spark, tmp_path, is_writable):
+    day, load = date(2024, 5, 5), datetime(2024, 5, 6)
+    log = [(None, 1, 3, day, load), (1, None, 3, day, load), (1, -1, 3, day, load), (10**18, 1, 3, day, load)]
+    if is_writable:
+        log += [(0, 0, 2, day, load), (0, 0, 5, day, None), (0, 7, 4, None, load), (0, 8, 9, day, load)] * 2
+    small_frame(spark, log, RATING_LOG_SCHEMA).write.parquet(str(tmp_path / "ratings.parquet"))
+    exported = export_rating_blocks(spark, str(tmp_path))
+    lines = ["0,2,2024-05-05", "7", "8,2024-05-05"] if is_writable else []
+    assert rows(exported, "movie_id", "line_text", "block_no") == {(0, line, 1): 1 for line in lines}
+
+
 def test_exploding_gives_each_line_the_nearest_header_of_its_block(spark):
     texts = ["9\n07:\n1,4,2024-03-01\n 2,2024-03-02\r\nx\n8: \n3\nbad:\n4", "5", "6:", "", None, "7:\n1,6\n1,6"]
     blocks = small_frame(spark, list(enumerate(texts)), "block_no INT, block_text STRING")
